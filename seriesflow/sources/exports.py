@@ -1,0 +1,59 @@
+"""Text files for other systems: documents as JSON Lines, readings as CSV."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from seriesflow.functions.times import format_time
+from seriesflow.schemas import DOCUMENT_COLUMNS, TABLES
+from seriesflow.sources.store import Store
+
+# RFC 4180 quoting, with text kept exactly as it is.
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
+def export_folder(store: Store, name: str) -> str:
+    """The folder of the export that was last written under a name."""
+    return f"{store.location}/{store.notes[name]}"
+
+
+def write_json_lines(store: Store, name: str, documents: DataFrame) -> None:
+    """Export documents one per line, with the id as `_id`, an ISO time, and no null members."""
+    members = documents.withColumn("date_time", format_time(F.col("date_time")))
+    members = members.select(*DOCUMENT_COLUMNS).withColumnRenamed("doc_id", "_id")
+    store.notes[name] = store.new_part(name)
+    members.write.json(export_folder(store, name), ignoreNullFields=True)
+
+
+def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The documents of an export. A line that doesn't fit the schema is an error."""
+    schema = TABLES["traffic_docs"].replace("doc_id", "_id")
+    return spark.read.json(path, schema, mode="FAILFAST").withColumnRenamed("_id", "doc_id")
+
+
+def write_csv(store: Store, name: str, rows: DataFrame) -> None:
+    """Export flat rows as CSV files with a header and ISO times."""
+    store.notes[name] = store.new_part(name)
+    timed = rows.withColumn("date_time", format_time(F.col("date_time")))
+    timed.write.csv(export_folder(store, name), **_CSV)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Well-formed CSV files that share a header. Without a schema, Spark infers the types.
+
+    With one, a header that doesn't match it is an error. For files that may be faulty, see
+    `operators.csv_lines`.
+    """
+    return spark.read.csv(
+        path,
+        schema,
+        inferSchema=schema is None,
+        enforceSchema=False,
+        multiLine=True,
+        mode="FAILFAST",
+        **_CSV,
+    )
