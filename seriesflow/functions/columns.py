@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -38,10 +38,14 @@ def fault_list(faults: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(faults[name], name) for name in sorted(faults)))
 
 
-def computed_once(column: Column) -> Column:
-    """The same value, but out of a one-row generator, for use directly in `select` or `withColumn`.
+def with_parsed(rows: DataFrame, columns: Mapping[str, Column], per_step: int = 3) -> DataFrame:
+    """Add new columns that are costly to compute, a few at a time out of a one-row generator.
 
-    Spark pushes a filter through a projection by copying the projected expression into it, once per
-    mention. That multiplies the cost of a parse. It never pushes a filter through a generator.
+    Unlike a projection, a generator is not copied into every filter on its result. It also gets a
+    generated method of its own, and the JVM compiles only methods under 8,000 bytes.
     """
-    return F.explode(F.array(column))
+    names = list(columns)
+    for first in range(0, len(names), per_step):
+        step = {name: columns[name] for name in names[first : first + per_step]}
+        rows = rows.select("*", F.inline(F.array(named_struct(step))))
+    return rows

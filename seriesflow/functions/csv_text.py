@@ -30,9 +30,9 @@ def field_text(field: Column) -> Column:
     return F.when(bare.like('"%"'), F.trim(inner)).otherwise(bare)
 
 
-def parse_integer(text: Column) -> Column:
-    """Digits with an optional sign as a 32-bit integer; null for anything else."""
-    return F.when(text.rlike(INTEGER), text.try_cast("int"))
+def parse_integer(text: Column, width: str = "int") -> Column:
+    """Digits with an optional sign as an integer; null for anything else or beyond the type `width`."""
+    return F.when(text.rlike(INTEGER), text.try_cast(width).cast("int"))
 
 
 def parse_decimal(text: Column) -> Column:

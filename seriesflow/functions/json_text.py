@@ -23,22 +23,17 @@ def parse_object(text: Column, members: Sequence[str]) -> Column:
     first element of an array whose second element holds the text's hash: that element is reached
     intact only if nothing stands between the two.
     """
-    fields = ", ".join(f"`{name}` variant" for name in members)
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    elements = F.from_json(sealed, f"array<struct<{fields}, _seal bigint>>", _STRICT)
+    schema = f"array<struct<{_variant_fields(members)}, _seal bigint>>"
+    elements = F.from_json(sealed, schema, _STRICT)
     intact = F.filter(F.array(elements), lambda pair: F.get(pair, 1)["_seal"] == seal)
     return F.get(F.get(intact, 0), 0)
 
 
-def member_of(value: Column, name: str) -> Column:
-    """A member of a nested object. A value that is no object has no members."""
-    return F.try_variant_get(value, f"$.{name}", "variant")
-
-
-def is_object(value: Column) -> Column:
-    """Whether a value is a JSON object."""
-    return F.schema_of_variant(value).startswith("OBJECT")
+def members_of(value: Column, members: Sequence[str]) -> Column:
+    """The named members of a nested object as a struct of variants; null if it is no object."""
+    return value.try_cast(f"struct<{_variant_fields(members)}>")
 
 
 def as_string(value: Column) -> Column:
@@ -75,5 +70,8 @@ def coerce_number(value: Column) -> Column:
 
 def coerce_integer(value: Column) -> Column:
     """What `coerce_number` reads, if that is a whole number within 32 bits; else null."""
-    number = coerce_number(value)
-    return F.coalesce(as_integer(value), F.when(number % 1 == 0, number.try_cast("int")))
+    return F.when(coerce_number(value) % 1 == 0, value.try_cast("double").try_cast("int"))
+
+
+def _variant_fields(members: Sequence[str]) -> str:
+    return ", ".join(f"`{name}` variant" for name in members)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.functions.columns import aliased, computed_once, fault_list
+from seriesflow.functions.columns import fault_list, with_parsed
 from seriesflow.functions.csv_text import (
     DECIMAL,
     INTEGER,
@@ -16,7 +16,6 @@ from seriesflow.functions.times import parse_day_first
 from seriesflow.operators.joins import spread
 from seriesflow.operators.ordering import Series
 from seriesflow.schemas import (
-    CLOUD_RANGE,
     DRY,
     FLOAT_MEASURES,
     LABEL_WIDTHS,
@@ -32,7 +31,7 @@ BYTE_ORDER_MARK = "\ufeff"
 # What senders write for "no value". Only type inference reads these as missing.
 MISSING_MARKERS = ("", "None", "NaN", "n/a")
 
-_DEFAULT_TEXT = {"holiday": NO_HOLIDAY, **{name: str(value) for name, value in DRY.items()}}
+_DEFAULTS = {"holiday": NO_HOLIDAY, **DRY}
 
 
 def check_lines(deliveries: DataFrame) -> DataFrame:
@@ -41,23 +40,15 @@ def check_lines(deliveries: DataFrame) -> DataFrame:
     Columns are bound by each file's own header. `reasons` is empty for a good line, `field_count`
     for one that doesn't split into the header's fields, and otherwise lists the bad columns.
     """
-    places = {f"_{name}": F.array_position("header", name).cast("int") for name in READING_COLUMNS}
-    lines = _data_lines(deliveries, places)
-    kept = ("file_id", "station_id", "line_no", "line", "fits")
-
-    raw = {name: F.get("fields", F.col(f"_{name}") - 1) for name in READING_COLUMNS}
-    texts = {name: field_text(F.col(name)) for name in READING_COLUMNS}
-    filled = {
-        name: F.when(F.col(name) != "", F.col(name)).otherwise(_DEFAULT_TEXT.get(name))
-        for name in READING_COLUMNS
+    places = {f"{name}_at": F.array_position("header", name).cast("int") for name in READING_COLUMNS}
+    texts = {
+        f"{name}_text": field_text(F.expr(f"get(fields, {name}_at - 1)")) for name in READING_COLUMNS
     }
-    typed = {name: _typed(name, F.col(name)) for name in READING_COLUMNS}
-    for step in (raw, texts, filled, typed):
-        lines = lines.select(*kept, *aliased(step))
-
+    lines = with_parsed(_data_lines(deliveries, places), texts)
+    lines = with_parsed(lines, {name: _typed(name) for name in READING_COLUMNS})
     bad_columns = fault_list({name: F.isnull(name) for name in READING_COLUMNS})
-    reasons = F.when(F.col("fits"), bad_columns).otherwise("field_count")
-    return lines.withColumn("reasons", computed_once(reasons)).drop("fits")
+    reasons = F.when(F.col("fits"), bad_columns).otherwise("field_count").alias("reasons")
+    return lines.select("file_id", "station_id", "line_no", "line", *READING_COLUMNS, reasons)
 
 
 def infer_types(deliveries: DataFrame) -> DataFrame:
@@ -91,32 +82,34 @@ def infer_types(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _typed(name: str, text: Column) -> Column:
-    """A column's value, or null if the text breaks that column's rule."""
+def _typed(name: str) -> Column:
+    """A column's value, or null if its text breaks the column's rule or is missing without default."""
+    text = F.col(f"{name}_text")
     if name in LABEL_WIDTHS:
-        return F.when(F.length(text) <= LABEL_WIDTHS[name], text)
-    if name in FLOAT_MEASURES:
-        return parse_decimal(text)
-    if name == "date_time":
-        return parse_day_first(text)
-    number = parse_integer(text)
-    return number if name == VOLUME else F.when(number.between(*CLOUD_RANGE), number)
+        value = F.when(F.length(text) <= LABEL_WIDTHS[name], text)
+    elif name in FLOAT_MEASURES:
+        value = parse_decimal(text)
+    elif name == "date_time":
+        value = parse_day_first(text)
+    else:
+        value = parse_integer(text, "int" if name == VOLUME else "tinyint")
+    return F.when(text != "", value).otherwise(_DEFAULTS.get(name))
 
 
 def _headed(deliveries: DataFrame) -> DataFrame:
-    """Each file's `lines`, the names in its first non-empty line, and that line's number."""
-    content = F.col("content")
-    text = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
+    """Each file's `text` with plain line ends, the names in its first non-empty line, and its number."""
+    content = F.replace("content", F.lit("\r\n"), F.lit("\n"))
+    start = F.col("content").startswith(BYTE_ORDER_MARK).cast("int") + 1
+    from_header = F.ltrim("text", F.lit("\n"))
     return (
-        deliveries.withColumn("lines", F.split(text.otherwise(content), r"\r?\n"))
-        .withColumn("top", F.get(F.array_remove("lines", ""), 0))
-        .select(
-            "file_id",
-            "station_id",
-            "lines",
-            F.array_position("lines", F.col("top")).alias("header_no"),
-            F.transform(split_fields(F.col("top")), field_text).alias("header"),
+        deliveries.select("file_id", "station_id", F.substr(content, start).alias("text"))
+        .withColumns(
+            {
+                "header_no": F.octet_length("text") - F.octet_length(from_header) + 1,
+                "header": F.nullif(F.substring_index(from_header, "\n", 1), F.lit("")),
+            }
         )
+        .withColumn("header", F.transform(split_fields(F.col("header")), field_text))
     )
 
 
@@ -128,7 +121,7 @@ def _data_lines(deliveries: DataFrame, from_header: dict[str, Column]) -> DataFr
     lines = (
         _headed(deliveries)
         .withColumns({"width": F.array_size("header"), **from_header})
-        .select("*", F.posexplode_outer("lines").alias("index", "line"))
+        .select("*", F.posexplode(F.split("text", "\n")).alias("index", "line"))
         .where("index >= header_no AND line != ''")
         .selectExpr("file_id", "station_id", "index + 1 AS line_no", "line", "width", *from_header)
     )

@@ -27,8 +27,8 @@ from seriesflow.functions.columns import aliased, all_of
 from seriesflow.functions.numbers import quotient
 from seriesflow.session import MIN_BLOCK_ROWS, setting, shuffle_partitions
 
-BLOCKS_PER_PARTITION = 4
-CELLS_PER_BLOCK = 8
+BLOCKS_PER_PARTITION = 2
+CELLS_PER_BLOCK = 14
 MAX_CUTS = 2**17 - 1
 
 _EXACT_TIMES = {
@@ -84,6 +84,7 @@ class _Cells(NamedTuple):
     rows: DataFrame
     longest_uncut: int
     block_rows: int
+    partitions: int
 
 
 def windowed(
@@ -108,11 +109,16 @@ def windowed(
     last_reader = quotient(F.col("_end") + (reach - 1), cells.block_rows) if reach else home
     copied = placed.withColumn("_block", F.explode(F.sequence(home, F.coalesce(last_reader, home))))
 
-    block = Window.partitionBy(*series.keys, "_block")
+    # A series' blocks take the partitions in turn; hashing so few blocks would pile some up.
+    turn = F.col("_block") + F.hash(F.lit(0), *series.keys)
+    dealt = copied.withColumn("_partition", F.pmod(turn, F.lit(cells.partitions)).cast("int"))
+    dealt = dealt.repartitionById(cells.partitions, "_partition")
+
+    block = Window.partitionBy(*series.keys, "_block", "_partition")
     window = block.orderBy(*series.order)
     position = F.first(start).over(_so_far(window)) + _rows_before(window)
     added = dict(columns(Frame(window, position, F.coalesce("_length", F.count("*").over(block)))))
-    own = copied.withColumns(added).where(F.col("_block") == home)
+    own = dealt.withColumns(added).where(F.col("_block") == home)
     return own.select(*dict.fromkeys([*rows.columns, *added]))
 
 
@@ -192,7 +198,7 @@ def _cut(rows: DataFrame, series: Series) -> _Cells | None:
     if longest <= share:
         return None
 
-    block_rows = max(smallest, share // BLOCKS_PER_PARTITION)
+    block_rows = max(smallest, math.ceil(share / BLOCKS_PER_PARTITION))
     wanted = min(total, MAX_CUTS // 2, CELLS_PER_BLOCK * math.ceil(total / block_rows))
     key = F.struct(*series.columns)
     sample = rows.select(key.alias("key")).sample(wanted / total, seed=0).limit(MAX_CUTS)
@@ -207,7 +213,7 @@ def _cut(rows: DataFrame, series: Series) -> _Cells | None:
     for step in (1 << bit for bit in reversed(range(count.bit_length()))):
         passed = F.get(cuts, cell + (step - 1)) <= F.col("_key")
         rows = rows.withColumn("_cell", F.when(passed, cell + step).otherwise(cell))
-    return _Cells(rows.drop("_key"), share, block_rows)
+    return _Cells(rows.drop("_key"), share, block_rows, math.ceil(total / share))
 
 
 def _with_summary(

@@ -12,14 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.functions import json_text as js
-from seriesflow.functions.columns import (
-    aliased,
-    all_present,
-    any_of,
-    computed_once,
-    fault_list,
-    named_struct,
-)
+from seriesflow.functions.columns import aliased, all_present, any_of, fault_list, with_parsed
 from seriesflow.functions.labels import holiday_name
 from seriesflow.functions.times import parse_day_first
 from seriesflow.operators.joins import spread
@@ -46,24 +39,25 @@ MEASURE_MEMBERS = {
 
 Reader = Callable[[Column], Column]
 
+_RAW = ("raw", *(f"raw_{name}" for name in NESTED_MEMBERS))
+
 
 def scan(payloads: DataFrame) -> DataFrame:
     """Add `corrupt` and the document's members, each null unless it has exactly its JSON type."""
     typed = _typed(payloads, js.as_number, js.as_integer)
-    return typed.withColumn("corrupt", F.isnull("raw")).drop("raw")
+    return typed.withColumn("corrupt", F.isnull("raw")).drop(*_RAW)
 
 
 def validate(payloads: DataFrame) -> DataFrame:
     """Add the document's members and `reasons`, which lists those that break the schema."""
 
-    def mistyped(raw: Column, typed: str) -> Column:
+    def mistyped(raw: str, typed: str) -> Column:
         return F.isnotnull(raw) & F.isnull(typed)
 
-    faults = {name: mistyped(F.col(f"raw.{name}"), name) for name in DOCUMENT_MEMBERS}
+    faults = {name: mistyped(f"raw.{name}", name) for name in DOCUMENT_MEMBERS}
     faults |= {name: ~_whole(name) for name in REQUIRED_MEMBERS}
     faults["time_features"] |= any_of(
-        mistyped(js.member_of(F.col("raw.time_features"), field), f"time_features.{field}")
-        for field in CALENDAR_FIELDS
+        mistyped(f"raw_time_features.{field}", f"time_features.{field}") for field in CALENDAR_FIELDS
     )
     return _with_reasons(_typed(payloads, js.as_number, js.as_integer), faults)
 
@@ -89,19 +83,17 @@ def flatten(payloads: DataFrame) -> DataFrame:
     is present decides, so one of the wrong type gives null.
     """
 
-    def first_present(members: Sequence[Column], read: Reader, default) -> Column:
+    def first_present(members: Sequence[str], read: Reader, default) -> Column:
         member = F.coalesce(*members)
         return F.when(F.isnull(member), default).otherwise(read(member))
 
     measures = {
-        flat: first_present([F.col(f"raw.{nested}"), F.col(f"raw.{flat}")], js.as_number, 0.0)
+        flat: first_present([f"raw.{nested}", f"raw.{flat}"], js.as_number, 0.0)
         for flat, nested in MEASURE_MEMBERS.items()
     }
     labels = {
         flat: first_present(
-            [js.member_of(F.col("raw.weather"), nested), F.col(f"raw.{flat}")],
-            js.as_string,
-            DEFAULT_WEATHER[flat],
+            [f"raw_weather.{nested}", f"raw.{flat}"], js.as_string, DEFAULT_WEATHER[flat]
         )
         for flat, nested in zip(WEATHER_LABELS, NESTED_MEMBERS["weather"])
     }
@@ -130,39 +122,37 @@ def migrate_times(payloads: DataFrame) -> DataFrame:
         objects.withColumn("day_first", parse_day_first(js.as_string(raw)))
         .withColumn("source_format", source_format)
         .withColumn("date_time", F.coalesce("date_time", "day_first"))
-        .drop("raw", "day_first")
+        .drop(*_RAW, "day_first")
     )
 
 
 def _parsed(payloads: DataFrame, members: Sequence[str]) -> DataFrame:
-    """Add `raw`, the members as variants."""
-    raw = computed_once(js.parse_object(F.col("body"), members))
-    return spread(payloads, ["payload_id"]).withColumn("raw", raw)
+    """Add the members as variants in `raw`, and those of a nested object in `raw_<object>`."""
+    raw = {"raw": js.parse_object(F.col("body"), members)}
+    nested = {
+        f"raw_{name}": js.members_of(F.col(f"raw.{name}"), inner)
+        for name, inner in NESTED_MEMBERS.items()
+        if name in members
+    }
+    return with_parsed(with_parsed(spread(payloads, ["payload_id"]), raw), nested)
 
 
 def _typed(payloads: DataFrame, number: Reader, integer: Reader) -> DataFrame:
-    """Add `raw` and one typed column per member, reading numbers with the given readers."""
+    """Add the raw members and one typed column per member, reading numbers with the given readers."""
     readers = {
         "date_time": js.as_time,
-        "holiday": js.as_string,
-        "is_holiday": js.as_boolean,
+        **dict.fromkeys(("holiday", "main", "description"), js.as_string),
         **dict.fromkeys(("temp_kelvin", "temp_celsius", "rain_1h_mm", "snow_1h_mm"), number),
-        **dict.fromkeys(("clouds_pct", VOLUME), integer),
-        "weather": _object_of(dict.fromkeys(NESTED_MEMBERS["weather"], js.as_string)),
-        "time_features": _object_of(
-            dict.fromkeys(CALENDAR_FIELDS, integer) | {"is_weekend": js.as_boolean}
-        ),
+        **dict.fromkeys(("clouds_pct", VOLUME, *CALENDAR_FIELDS), integer),
+        **dict.fromkeys(("is_holiday", "is_weekend"), js.as_boolean),
     }
-    members = {name: read(F.col(f"raw.{name}")) for name, read in readers.items()}
-    return _parsed(payloads, DOCUMENT_MEMBERS).withColumns(members)
-
-
-def _object_of(readers: Mapping[str, Reader]) -> Reader:
-    def read_object(value: Column) -> Column:
-        fields = {name: read(js.member_of(value, name)) for name, read in readers.items()}
-        return F.when(js.is_object(value), named_struct(fields))
-
-    return read_object
+    holders = {field: f"raw_{name}" for name, inner in NESTED_MEMBERS.items() for field in inner}
+    values = {name: read(F.col(f"{holders.get(name, 'raw')}.{name}")) for name, read in readers.items()}
+    objects = {
+        name: F.when(F.isnotnull(f"raw_{name}"), F.struct(*inner))
+        for name, inner in NESTED_MEMBERS.items()
+    }
+    return with_parsed(_parsed(payloads, DOCUMENT_MEMBERS), values).withColumns(objects).drop(*holders)
 
 
 def _whole(member: str) -> Column:
@@ -172,4 +162,4 @@ def _whole(member: str) -> Column:
 
 def _with_reasons(typed: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
     reasons = F.when(F.isnull("raw"), "not_object").otherwise(fault_list(faults))
-    return typed.withColumn("reasons", reasons).drop("raw")
+    return typed.withColumn("reasons", reasons).drop(*_RAW)

@@ -115,9 +115,23 @@ def hourly_history(readings: DataFrame) -> DataFrame:
     home = F.floor(F.col("_hour") / BLOCK_HOURS)
     last_reader = F.floor((F.col("_hour") + HISTORY_REACH) / BLOCK_HOURS)
     by_clock = Window.partitionBy("station_id", "_block").orderBy("_hour")
+
+    def prior_sum(value: Column, hours: int) -> Column:
+        def up_to(last: int) -> Column:
+            frame = by_clock.rangeBetween(Window.unboundedPreceding, last)
+            return F.coalesce(F.sum(value).over(frame), F.lit(0))
+
+        return up_to(-1) - up_to(-hours - 1)
+
+    def prior_mean(hours: int) -> Column:
+        # Whole parts are totalled apart from fractions, so a long running total costs no precision.
+        whole = F.floor("volume")
+        total = prior_sum(whole, hours) + prior_sum(F.col("volume") - whole, hours)
+        return F.try_divide(total, prior_sum(F.lit(1), hours))
+
     history = {
         **{f"lag_{k}": F.max("volume").over(by_clock.rangeBetween(-k, -k)) for k in LAGS},
-        **{f"prior_ma_{n}": F.avg("volume").over(by_clock.rangeBetween(-n, -1)) for n in MEANS},
+        **{f"prior_ma_{n}": prior_mean(n) for n in MEANS},
     }
     calendar = {"hour_of_day": F.hour("hour_start"), "day_of_week": F.weekday("hour_start")}
     return (

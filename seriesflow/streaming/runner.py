@@ -13,6 +13,7 @@ from seriesflow.sources.store import Store
 from seriesflow.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
+SMALL_FILE_BYTES = 256 << 10
 
 Merge = Callable[[Store, DataFrame], None]
 
@@ -64,7 +65,10 @@ def replay(
 
 def cut_into_files(store: Store, rows: DataFrame, batches: int) -> tuple[str, list[str]]:
     """Copy a table into at least `batches` files; return their folder and their names in id order."""
-    files = batches * max(1, math.ceil(size_in_bytes(rows) / batches / SPLIT_BYTES))
+    batch_bytes = size_in_bytes(rows) / batches
+    cores = store.spark.sparkContext.defaultParallelism
+    per_batch = max(1, min(cores, batch_bytes // SMALL_FILE_BYTES), batch_bytes // SPLIT_BYTES)
+    files = batches * int(per_batch)
     folder = f"{store.location}/{store.new_part('arrivals')}"
     rows.repartitionByRange(files, rows.columns[0]).write.parquet(folder)
     return folder, [name for name in names_in(store.spark, folder) if name.startswith("part-")]
