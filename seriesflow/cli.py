@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from seriesflow.jobs import all_jobs
 from seriesflow.models.forest import Setting
 from seriesflow.session import local_session
+from seriesflow.sources.scratch import scratch_scope
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -16,11 +17,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, cores, result = options.pop("run"), options.pop("local"), options.pop("result")
     spark = local_session(cores) if cores else SparkSession.builder.getOrCreate()
-    rows = job(spark, **options)
-    if result:
-        rows.write.parquet(result)
-    else:
-        rows.show(truncate=False)
+    with scratch_scope(spark):
+        rows = job(spark, **options)
+        if result:
+            rows.write.parquet(result)
+        else:
+            rows.show(truncate=False)
 
 
 def forest_setting(text: str) -> Setting:

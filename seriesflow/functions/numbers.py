@@ -28,10 +28,9 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
-def share_of(count: Column, fraction: float) -> Column:
-    """The floor of `fraction` times a count, free of floating-point error."""
-    exact = Fraction(fraction).limit_denominator(10_000)
-    return quotient(count * exact.numerator, exact.denominator)
+def share_of(count: Column, share: Fraction) -> Column:
+    """The floor of a share of a count, free of floating-point error."""
+    return quotient(count * share.numerator, share.denominator)
 
 
 def rounded_mean(total: Column, count: Column, halves_to_even: bool = False) -> Column:

@@ -5,25 +5,14 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from seriesflow.operators import features
-from seriesflow.operators.features import NUMERIC_FEATURES
+from seriesflow.operators.features import Vocabulary, complete_rows
 from seriesflow.operators.ordering import Series
-from seriesflow.operators.windows import with_split
+from seriesflow.operators.splits import with_split
 from seriesflow.schemas import LABELS
 from seriesflow.sources.scratch import materialize
 
-# A model holds its feature names in memory, and so does every task that applies it.
-MAX_FEATURES = 250_000
-
-
-def feature_names(vocabulary: DataFrame) -> list[str]:
-    """The numeric features, then the indicators in the vocabulary's order."""
-    entries = vocabulary.select("feature_index", "feature_name").limit(MAX_FEATURES + 1).collect()
-    if len(entries) > MAX_FEATURES:
-        raise ValueError(f"the labels give over {MAX_FEATURES} indicators; clean them up first")
-    return [*NUMERIC_FEATURES, *(name for _, name in sorted(entries))]
-
 
 def with_vector(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add `features`, a vector that follows `names`: plain columns first, then indicators by label.
@@ -52,18 +41,26 @@ def with_vector(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Examples:
-    """Complete feature rows with `label`, split by time into training folds and a test set."""
+    """Complete feature rows with `label`, split by time into training folds and a test set.
+
+    `row_hash` tells the rows apart wherever they lie, which makes fits repeatable.
+    """
 
     rows: DataFrame
-    feature_names: list[str]
+    feature_names: Sequence[str]
+
+    @classmethod
+    def split(cls, complete: DataFrame, order: Sequence[str], names: Sequence[str]) -> "Examples":
+        """Split complete rows in the given order."""
+        rows = with_split(materialize(complete), order)
+        return cls(rows.withColumn("row_hash", F.xxhash64(*order)), names)
 
     @classmethod
     def from_readings(cls, readings: DataFrame, series: Series) -> "Examples":
         """Build the features of flat readings, and split all stations together."""
-        encoded = features.with_indicators(readings, drop_first=True)
-        complete = materialize(features.complete_rows(encoded, series))
-        split = materialize(with_split(complete, series.merged))
-        return cls(split, feature_names(features.vocabulary(encoded)))
+        vocabulary = Vocabulary.of(readings)
+        complete = complete_rows(vocabulary.encode(readings), series)
+        return cls.split(complete, series.order, vocabulary.feature_names())
 
     @property
     def train(self) -> DataFrame:

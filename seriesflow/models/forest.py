@@ -7,8 +7,7 @@ forest that tuning gets for free.
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -21,8 +20,8 @@ from seriesflow.sources.store import Store
 
 GROVE_TREES = 25
 # Every partition sends a histogram per open node, so a fit wants few, well-filled partitions.
-LEAST_PARTITION_ROWS = 100_000
-MOST_PARTITION_ROWS = 2_000_000
+LEAST_PARTITION_ROWS = 20_000
+MOST_PARTITION_ROWS = 500_000
 
 
 @dataclass(frozen=True, order=True)
@@ -59,12 +58,8 @@ class Forest:
 
     @classmethod
     def fit(cls, rows: DataFrame, feature_names: Sequence[str], setting: Setting) -> "Forest":
-        """Fit `label` on rows that have a unique `position`."""
-        with training_vectors(rows, feature_names) as vectors:
-            groves = concurrently(
-                rows.sparkSession, lambda grove: fit_grove(vectors, grove), setting.groves()
-            )
-        return cls(setting, feature_names, groves)
+        """Fit `label` on the training rows of `Examples`."""
+        return cls(setting, feature_names, fit_groves(rows, feature_names, setting.groves()))
 
     @classmethod
     def load(cls, store: Store) -> "Forest":
@@ -95,38 +90,41 @@ class Forest:
         return scored.select(*rows.columns, mean_vote(self.setting).alias(name))
 
 
-@contextmanager
-def training_vectors(rows: DataFrame, feature_names: Sequence[str]) -> Iterator[DataFrame]:
-    """The rows' labels and vectors, cached while they are fitted on.
+def fit_groves(
+    rows: DataFrame, feature_names: Sequence[str], groves: Sequence[Setting]
+) -> list[RandomForestRegressionModel]:
+    """Fit one MLlib forest per grove, all at the same time, on vectors that are cached meanwhile.
 
-    A row's partition and place in it follow from its `position` alone. The bootstrap draws by those,
-    so a fit repeats exactly, also when a lost partition is computed again.
+    A row's partition and its place there follow from `row_hash` alone. The bootstrap draws by those,
+    so a lost partition that is computed again gives the same sample.
     """
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    spark, count = rows.sparkSession, rows.count()
+    cores_each = math.ceil(spark.sparkContext.defaultParallelism / len(groves))
     partitions = max(
-        2, min(cores, count // LEAST_PARTITION_ROWS), math.ceil(count / MOST_PARTITION_ROWS)
+        2, min(cores_each, count // LEAST_PARTITION_ROWS), math.ceil(count / MOST_PARTITION_ROWS)
     )
-    dealt = rows.repartition(partitions, "position").sortWithinPartitions("position")
-    vectors = with_vector(dealt, feature_names).select("label", "features").persist()
+    dealt = rows.repartition(partitions, "row_hash").sortWithinPartitions("row_hash")
+    # Without metadata the indicators are plain numbers, which MLlib splits faster than categories.
+    vectors = with_vector(dealt, feature_names).withMetadata("features", {})
+    vectors = vectors.select("label", "features").persist()
+
+    def fit(grove: Setting) -> RandomForestRegressionModel:
+        return RandomForestRegressor(
+            predictionCol=_vote(grove),
+            numTrees=grove.trees,
+            maxDepth=grove.max_depth,
+            seed=grove.seed,
+            featureSubsetStrategy="all",
+            bootstrap=True,
+            cacheNodeIds=True,
+        ).fit(vectors)
+
     try:
-        yield vectors
+        return concurrently(spark, fit, groves)
     finally:
         vectors.unpersist()
 
 
-def fit_grove(vectors: DataFrame, grove: Setting) -> RandomForestRegressionModel:
-    """One MLlib forest, whose prediction column is named after its setting."""
-    return RandomForestRegressor(
-        predictionCol=_vote(grove),
-        numTrees=grove.trees,
-        maxDepth=grove.max_depth,
-        seed=grove.seed,
-        featureSubsetStrategy="all",
-        bootstrap=True,
-        cacheNodeIds=True,
-    ).fit(vectors)
-
-
 def with_votes(vectors: DataFrame, groves: Sequence[RandomForestRegressionModel]) -> DataFrame:
     """Add each grove's prediction, for `mean_vote` to combine."""
     for grove in groves:

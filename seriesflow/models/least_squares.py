@@ -12,7 +12,8 @@ from seriesflow.models.encoding import with_vector
 from seriesflow.models.metrics import errors
 from seriesflow.operators.joins import attach
 from seriesflow.operators.ordering import Frame, Series, windowed
-from seriesflow.operators.windows import TRAIN_FRACTION, lags
+from seriesflow.operators.splits import TRAIN_SHARE
+from seriesflow.operators.windows import lags
 from seriesflow.schemas import TABLES, VOLUME
 from seriesflow.sources.scratch import materialize
 
@@ -35,7 +36,7 @@ class LeastSquares:
         The holiday flag repeats an indicator, so the normal equations are singular and MLlib solves
         them iteratively. Those steps don't touch the rows, so a tight tolerance is cheap.
         """
-        regression = LinearRegression(predictionCol="predicted", maxIter=2000, tol=1e-12)
+        regression = LinearRegression(predictionCol="predicted", maxIter=2000, tol=1e-10)
         return cls(regression.fit(with_vector(rows, feature_names)), feature_names)
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def lag_regressions(readings: DataFrame, series: Series) -> DataFrame:
     """
 
     def columns(frame: Frame) -> dict[str, Column]:
-        trains = frame.position - DAY < share_of(frame.length - DAY, TRAIN_FRACTION)
+        trains = frame.position - DAY < share_of(frame.length - DAY, TRAIN_SHARE)
         return lags(frame, (1, DAY)) | {"trains": F.when(frame.position >= DAY, trains)}
 
     keys, row_id = list(series.keys), series.order[-1]

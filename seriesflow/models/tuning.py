@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.models.encoding import with_vector
-from seriesflow.models.forest import Setting, fit_grove, mean_vote, training_vectors, with_votes
+from seriesflow.models.forest import Setting, fit_groves, mean_vote, with_votes
 from seriesflow.models.metrics import r_squared
-from seriesflow.operators.windows import FOLDS
-from seriesflow.session import concurrently
+from seriesflow.operators.splits import FOLDS
 
 GRID = tuple(Setting(max_depth, trees) for max_depth in (10, 15) for trees in (50, 100))
 # Every fold needs two rows to have a variance.
@@ -40,10 +39,7 @@ class Search:
 
         def score_fold(fold: int):
             held_out = F.col("fold") == fold
-            with training_vectors(train.where(~held_out), feature_names) as vectors:
-                fitted = concurrently(
-                    train.sparkSession, lambda grove: fit_grove(vectors, grove), groves
-                )
+            fitted = fit_groves(train.where(~held_out), feature_names, groves)
             voted = with_votes(with_vector(train.where(held_out), feature_names), fitted)
             scores = (r_squared(F.col("label"), mean_vote(setting)) for setting in grid)
             return voted.agg(F.count("*"), *scores).first()

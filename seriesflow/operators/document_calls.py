@@ -15,7 +15,7 @@ PATCHABLE = tuple(name for name in DOCUMENT_MEMBERS if name not in ("date_time",
 
 
 def check_calls(requests: DataFrame) -> DataFrame:
-    """One row per request, with `doc_id` as it is stored and `valid` if the call is well formed.
+    """Give each of the distinct requests its `doc_id` as stored, and `valid` if it is well formed.
 
     A PUT must send something, and `weather`, which is replaced whole, with both its members.
     """
@@ -23,11 +23,8 @@ def check_calls(requests: DataFrame) -> DataFrame:
     whole_weather = F.isnull("weather") | all_present(["weather.main", "weather.description"])
     good_put = (F.col("verb") == "PUT") & sends_something & whole_weather
     valid = F.isnotnull("doc_id") & (F.col("verb").isin("GET", "DELETE") | good_put)
-    return materialize(
-        requests.dropDuplicates(["request_id"])
-        .withColumn("doc_id", canonical_doc_id(F.col("doc_id")))
-        .withColumn("valid", valid)
-    )
+    addressed = requests.withColumn("doc_id", canonical_doc_id(F.col("doc_id")))
+    return materialize(addressed.withColumn("valid", valid))
 
 
 def final_documents(documents: DataFrame, calls: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.functions.columns import aliased, named_struct
+from seriesflow.functions.columns import named_struct
 from seriesflow.functions.labels import doc_id_from, holiday_flag, holiday_name
 from seriesflow.functions.numbers import FREEZING_KELVIN, is_finite, kelvin_to_celsius
 from seriesflow.functions.times import calendar_fields

@@ -4,6 +4,9 @@ A label column sets at most one indicator per row, so a row carries the *name* o
 `<column>_indicator` rather than a column for every label.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,22 +25,16 @@ NUMERIC_FEATURES = (*WEATHER_MEASURES, "is_holiday", *HISTORY_COLUMNS)
 INDICATOR_COLUMNS = tuple(f"{label}_indicator" for label in LABELS)
 # How many of a station's newest documents live scoring looks at.
 SERVING_HISTORY = 200
+# A model holds its feature names in memory, and so does every task that applies it.
+MAX_INDICATORS = 250_000
 
 
-def with_indicators(readings: DataFrame, drop_first: bool) -> DataFrame:
-    """Add the three indicator columns. A null label sets no indicator, except that of `None`.
-
-    With `drop_first`, each column's first label in code point order is its baseline and sets none.
-    """
+def with_indicators(readings: DataFrame, baselines: Sequence[str] = ()) -> DataFrame:
+    """Add the three indicator columns. A null weather label sets none, and nor does a baseline."""
     labels = {name: F.col(name) for name in LABELS} | {"holiday": holiday_name(F.col("holiday"))}
-    if drop_first:
-        baselines = readings.agg(*map(F.min, labels.values())).first()
-        labels = {
-            name: F.when(label != F.lit(baseline), label)
-            for (name, label), baseline in zip(labels.items(), baselines)
-        }
+    named = {f"{name}_indicator": F.concat(F.lit(f"{name}_"), text) for name, text in labels.items()}
     return readings.withColumns(
-        {f"{name}_indicator": F.concat(F.lit(f"{name}_"), label) for name, label in labels.items()}
+        {column: F.when(~name.isin(*baselines), name) for column, name in named.items()}
     )
 
 
@@ -47,11 +44,40 @@ def set_indicators(encoded: DataFrame, *ids: str) -> DataFrame:
     return encoded.select(*ids, names).where("feature_name IS NOT NULL")
 
 
-def vocabulary(encoded: DataFrame) -> DataFrame:
-    """Every `feature_name` that some row sets, with its `feature_index` by column, then label."""
-    names = materialize(set_indicators(encoded).distinct())
-    numbered = with_position(names, Series(("column_no", "feature_name")))
-    return numbered.select(F.col("position").cast("int").alias("feature_index"), "feature_name")
+@dataclass(frozen=True)
+class Vocabulary:
+    """The indicators for a table's labels.
+
+    Each column's first label in code point order is its baseline, which needs no indicator.
+    """
+
+    indicators: DataFrame
+    baselines: list[str]
+
+    @classmethod
+    def of(cls, readings: DataFrame) -> "Vocabulary":
+        """Find the labels of flat readings, in one pass over them."""
+        combinations = with_indicators(readings.select(*LABELS).distinct())
+        names = materialize(set_indicators(combinations).distinct())
+        firsts = names.groupBy("column_no").agg(F.min("feature_name")).collect()
+        baselines = [name for _, name in firsts]
+        return cls(names.where(~F.col("feature_name").isin(*baselines)), baselines)
+
+    def encode(self, readings: DataFrame) -> DataFrame:
+        """Add the three indicator columns."""
+        return with_indicators(readings, self.baselines)
+
+    def table(self) -> DataFrame:
+        """Every `feature_name` with its `feature_index`, by column and then by label."""
+        numbered = with_position(self.indicators, Series(("column_no", "feature_name")))
+        return numbered.select(F.col("position").cast("int").alias("feature_index"), "feature_name")
+
+    def feature_names(self) -> list[str]:
+        """A model's features: the numeric ones, then the indicators in the order of `table`."""
+        names = self.indicators.limit(MAX_INDICATORS + 1).collect()
+        if len(names) > MAX_INDICATORS:
+            raise ValueError(f"the labels give over {MAX_INDICATORS} indicators; clean them up first")
+        return [*NUMERIC_FEATURES, *(name for _, name in sorted(names))]
 
 
 def complete_rows(encoded: DataFrame, series: Series) -> DataFrame:
@@ -93,7 +119,7 @@ def serving_rows(documents: DataFrame, history: int | None = SERVING_HISTORY) ->
         featured = featured.withColumns(
             {name: F.col(name).cast("int") for name in ("position", "history_rows")}
         )
-    return with_indicators(featured.withColumn("is_holiday", _holiday_feature()), drop_first=False)
+    return with_indicators(featured.withColumn("is_holiday", _holiday_feature()))
 
 
 def latest_serving_rows(documents: DataFrame, history: int = SERVING_HISTORY) -> DataFrame:

@@ -16,14 +16,14 @@ read more than once: materialize it first if it is costly to compute.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from seriesflow.functions.columns import aliased, all_of
+from seriesflow.functions.columns import aliased, all_of, any_of
 from seriesflow.functions.numbers import quotient
 from seriesflow.session import MIN_BLOCK_ROWS, setting, shuffle_partitions
 
@@ -102,8 +102,7 @@ def windowed(
     if cells is None:
         return rows.withColumns(dict(columns(Frame.of_short(series))))
 
-    end = F.sum("_rows").over(Window.partitionBy(*series.keys).orderBy("_cell"))
-    placed = _with_summary(cells, series, {}, {"_start": end - F.col("_rows"), "_end": end})
+    placed = _with_spans(cells, series)
     start = F.coalesce("_start", F.lit(0))
     home = quotient(start, cells.block_rows)
     last_reader = quotient(F.col("_end") + (reach - 1), cells.block_rows) if reach else home
@@ -129,6 +128,28 @@ def with_position(
     return windowed(rows, series, lambda frame: {name: frame.position + first})
 
 
+def from_positions(rows: DataFrame, order: Sequence[str], positions: Sequence[int]) -> list[Column]:
+    """For each position in the order of all rows, a test for being the row there or a later one.
+
+    Only the cells that hold those positions are sorted, so this is much cheaper than numbering.
+    """
+    series = Series(tuple(order))
+    cells = _cut(rows, series)
+    if cells is None:
+        numbered = rows.withColumn("_place", Frame.of_short(series).position)
+    else:
+        holds_one = any_of(F.expr(f"_start <= {at} AND {at} < _end") for at in positions)
+        place = F.col("_start") + _rows_before(Window.partitionBy("_cell").orderBy(*order))
+        numbered = _with_spans(cells, series).where(holds_one).withColumn("_place", place)
+    key, key_type = F.struct(*order), rows.select(*order).schema
+    wanted = numbered.where(F.col("_place").isin(*positions))
+    keys = dict(wanted.select("_place", F.to_json(key, _EXACT_TIMES)).collect())
+    return [
+        key >= F.from_json(F.lit(keys[at]), key_type, _EXACT_TIMES) if at in keys else F.lit(False)
+        for at in positions
+    ]
+
+
 def carried(
     rows: DataFrame,
     series: Series,
@@ -216,6 +237,12 @@ def _cut(rows: DataFrame, series: Series) -> _Cells | None:
     return _Cells(rows.drop("_key"), share, block_rows, math.ceil(total / share))
 
 
+def _with_spans(cells: _Cells, series: Series) -> DataFrame:
+    """Give the rows of long series the positions that their cell covers, `_start` up to `_end`."""
+    end = F.sum("_rows").over(Window.partitionBy(*series.keys).orderBy("_cell"))
+    return _with_summary(cells, series, {}, {"_start": end - F.col("_rows"), "_end": end})
+
+
 def _with_summary(
     cells: _Cells, series: Series, inside: Mapping[str, Column], across: Mapping[str, Column]
 ) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from seriesflow.functions.times import Moment, clock_time
 from seriesflow.operators.joins import stack
 from seriesflow.operators.ordering import Series, carried, windowed
+from seriesflow.session import shuffle_partitions
+from seriesflow.sources.scratch import materialize
 
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 200
@@ -64,11 +66,8 @@ def answer_pages(rows: DataFrame, series: Series, pages: DataFrame) -> DataFrame
     """
     offset = F.col("page_offset").cast("bigint")
     deepest = pages.agg(F.max(offset + F.col("page_limit"))).first()[0] or 1
-    wanted = pages.withColumn("position", F.explode(F.sequence(F.lit(1), "page_limit"))).select(
-        "request_id", "position", *series.keys, (offset + F.col("position")).alias("_rank")
-    )
-    ranked = _from_one_end(rows, series, deepest, last=True)
-    found = wanted.join(ranked, [*series.keys, "_rank"])
+    runs = pages.withColumns({"_skip": offset, "_take": F.col("page_limit")})
+    found = _fetch_runs(_from_one_end(rows, series, deepest, last=True), series, runs)
     return found.select("request_id", "position", *rows.columns)
 
 
@@ -109,26 +108,36 @@ def answer_ranges(rows: DataFrame, series: Series, ranges: DataFrame, size: int)
     which an equi-join then fetches.
     """
     marked, order = _with_range_ends(rows, series, ranges)
-    numbered = carried(marked, order, totals={"_number": _is_row().cast("int")})
+    counted = materialize(carried(marked, order, totals={"_before": _is_row().cast("int")}))
+    matches = F.max("_before") - F.min("_before")
     runs = (
-        numbered.where(~_is_row())
+        counted.where(~_is_row())
         .groupBy("request_id", *series.keys)
-        .agg(F.min("_number").alias("first"), (F.max("_number") - F.min("_number")).alias("found"))
-        .where("found > 0")
-    )
-    shown = F.least("found", F.lit(size)).cast("int")
-    wanted = runs.withColumn("position", F.explode(F.sequence(F.lit(1), shown))).select(
-        "request_id",
-        "position",
-        *series.keys,
-        F.expr("first + position - 1").alias("_number"),
-        (F.col("found") > size).alias("truncated"),
+        .agg(
+            F.min("_before").alias("_skip"),
+            F.least(matches, F.lit(size)).cast("int").alias("_take"),
+            (matches > size).alias("truncated"),
+        )
     )
-    stored = numbered.where(_is_row()).select(*rows.columns, "_number")
-    found = wanted.join(stored, [*series.keys, "_number"])
+    ranked = counted.where(_is_row()).selectExpr(*rows.columns, "_before + 1 AS _rank")
+    found = _fetch_runs(ranked, series, runs.where("_take > 0"))
     return found.select("request_id", "position", *rows.columns, "truncated")
 
 
+def _fetch_runs(ranked: DataFrame, series: Series, runs: DataFrame) -> DataFrame:
+    """For each request, the `_take` rows of its series after the first `_skip` by `_rank`.
+
+    Spark sizes the wanted ranks by the requests that they come from, which are hundreds of times
+    fewer. So the requests are spread out first, and the join is kept from broadcasting.
+    """
+    wanted = (
+        runs.repartition(shuffle_partitions(runs.sparkSession), "request_id")
+        .withColumn("position", F.explode(F.sequence(F.lit(1), "_take")))
+        .withColumn("_rank", F.col("_skip") + F.col("position"))
+    )
+    return wanted.hint("merge").join(ranked, [*series.keys, "_rank"])
+
+
 def _from_one_end(rows: DataFrame, series: Series, count: int, last: bool) -> DataFrame:
     """The `count` rows at one end of each series, with their `_rank` from that end, from 1.
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seriesflow.functions.columns import aliased
-from seriesflow.functions.numbers import quotient, share_of
 from seriesflow.functions.times import hour_number, hour_start, seconds_between
 from seriesflow.operators.ordering import Frame, Series, windowed
 from seriesflow.schemas import VOLUME
@@ -21,8 +20,6 @@ MEAN_COLUMNS = tuple(f"ma_{rows}" for rows in MEANS)
 HISTORY_COLUMNS = (*LAG_COLUMNS, *MEAN_COLUMNS)
 HISTORY_REACH = max(*LAGS, *MEANS)
 
-TRAIN_FRACTION = 0.8
-FOLDS = 3
 BLOCK_HOURS = 8 * HISTORY_REACH
 
 
@@ -77,29 +74,6 @@ def with_history(rows: DataFrame, series: Series) -> DataFrame:
     return windowed(rows, series, lambda frame: lags(frame) | moving_averages(frame), HISTORY_REACH)
 
 
-def with_split(
-    rows: DataFrame, series: Series, fraction: float = TRAIN_FRACTION, folds: int = FOLDS
-) -> DataFrame:
-    """Add `position`, `split` and `fold`: the first `fraction` of a series trains, the rest tests.
-
-    The training rows form contiguous folds, as equal as can be, the earlier ones taking the extra
-    rows. Test rows have no fold.
-    """
-    placed = windowed(
-        rows,
-        series,
-        lambda frame: {"position": frame.position, "_train": share_of(frame.length, fraction)},
-    )
-    position, train = F.col("position"), F.col("_train")
-    size, extra = quotient(train, folds), train % folds
-    in_longer_fold = position < extra * (size + 1)
-    fold = F.when(in_longer_fold, quotient(position, size + 1)).when(
-        position < train, quotient(position - extra, size)
-    )
-    split = F.when(position < train, "train").otherwise("test")
-    return placed.withColumns({"split": split, "fold": fold.cast("int")}).drop("_train")
-
-
 def hourly_history(readings: DataFrame) -> DataFrame:
     """One row per station and clock hour, with lags by the clock and means of earlier hours only.
 

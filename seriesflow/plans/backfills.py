@@ -10,7 +10,7 @@ from seriesflow.operators.reads import newest, oldest
 from seriesflow.schemas import FACT_COLUMNS
 from seriesflow.sources.scratch import materialize
 from seriesflow.sources.store import Store
-from seriesflow.sources.tables import read_star, read_table
+from seriesflow.sources.tables import read_once_each, read_star
 
 VERSIONS = Series(order=("stage_id",), keys=("record_id",))
 
@@ -25,7 +25,7 @@ def staged_records_append(
     """
     store, star = Store(spark, output), read_star(spark, data_dir)
     store.create(traffic_records=star.facts)
-    pending = store.unseen(read_table(spark, data_dir, "staged_records"), "stage_id", "outcomes")
+    pending = store.unseen(read_once_each(spark, data_dir, "staged_records"), "stage_id", "outcomes")
     checked = materialize(check_staged(pending, star))
 
     firsts = oldest(checked.where("fault IS NULL").select(*VERSIONS.columns), VERSIONS)
@@ -53,7 +53,7 @@ def staged_records_upsert(
     """
     store, star = Store(spark, output), read_star(spark, data_dir)
     facts = store.read("traffic_records") if "traffic_records" in store else star.facts
-    checked = materialize(check_staged(read_table(spark, data_dir, "staged_records"), star))
+    checked = materialize(check_staged(read_once_each(spark, data_dir, "staged_records"), star))
     winners = newest(checked.where("fault IS NULL"), VERSIONS)
     return store.publish(
         "traffic_records",

@@ -9,7 +9,7 @@ from seriesflow.operators.star import STAR_LABELS, split_linked
 from seriesflow.schemas import MEASURES, READING_COLUMNS, VOLUME, WEATHER_LABELS, WEATHER_MEASURES
 from seriesflow.sources.scratch import materialize
 from seriesflow.sources.store import Store
-from seriesflow.sources.tables import read_star, read_table
+from seriesflow.sources.tables import read_deliveries, read_star
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -18,21 +18,21 @@ def csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) ->
     Files that an earlier run loaded are skipped.
     """
     store = Store(spark, output)
-    loading.ingest_files(store, read_table(spark, data_dir, "csv_files"))
+    loading.ingest_files(store, read_deliveries(spark, data_dir))
     store.commit()
     return store.read("observations").select("file_id", "station_id", *READING_COLUMNS)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List every CSV line that cannot be loaded, with its reasons, for the sender to repair."""
-    lines = csv_lines.check_lines(read_table(spark, data_dir, "csv_files"))
+    lines = csv_lines.check_lines(read_deliveries(spark, data_dir))
     rejected = lines.where("reasons != ''").select(*loading.QUARANTINED_LINE)
     return Store(spark, output).publish("quarantine", rejected).drop("line_no")
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each CSV file's column types and missing counts, to spot layouts that have drifted."""
-    return csv_lines.infer_types(read_table(spark, data_dir, "csv_files"))
+    return csv_lines.infer_types(read_deliveries(spark, data_dir))
 
 
 def csv_load_linked_tables(
@@ -43,7 +43,7 @@ def csv_load_linked_tables(
     The three tables and the list of loaded files are published in one commit.
     """
     store = Store(spark, output)
-    accepted = loading.ingest_files(store, read_table(spark, data_dir, "csv_files"))
+    accepted = loading.ingest_files(store, read_deliveries(spark, data_dir))
     last_link = store.notes.get("last_link", 0)
     linked = with_position(accepted, Series(csv_lines.LINE_ID), "link", first=last_link + 1)
     store.append(**split_linked(materialize(linked), "link"))
@@ -62,7 +62,7 @@ def csv_load_linked_tables(
 def csv_to_star_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the good CSV lines to a copy of the star, extending its dimensions; return all its facts."""
     store = Store(spark, output)
-    accepted = loading.ingest_files(store, read_table(spark, data_dir, "csv_files"))
+    accepted = loading.ingest_files(store, read_deliveries(spark, data_dir))
     star = loading.extend_star(store, read_star(spark, data_dir), accepted)
     store.commit()
     is_new = F.col("record_id") > store.notes["last_copied_id"]

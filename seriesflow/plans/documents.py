@@ -11,7 +11,7 @@ from seriesflow.operators.ordering import Series, with_position
 from seriesflow.operators.reads import page
 from seriesflow.plans.reads import RANGE_END, RANGE_START
 from seriesflow.schemas import DOCUMENT_MEMBERS
-from seriesflow.sources import exports, monthly
+from seriesflow.sources import monthly, text_files
 from seriesflow.sources.scratch import materialize
 from seriesflow.sources.store import Store
 from seriesflow.sources.tables import read_star, read_table
@@ -143,9 +143,9 @@ def star_to_docs_migration(
 def doc_json_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the collection as JSON Lines in place of the last export, and return the lines."""
     store = Store(spark, output)
-    exports.write_json_lines(store, "export", read_table(spark, data_dir, "traffic_docs"))
+    text_files.write_json_lines(store, "export", read_table(spark, data_dir, "traffic_docs"))
     store.commit()
-    return spark.read.text(exports.export_folder(store, "export")).select(
+    return spark.read.text(text_files.export_folder(store, "export")).select(
         F.json_tuple("value", "_id", "date_time").alias("doc_id", "date_time_text"),
         F.size(F.json_object_keys("value")).alias("member_count"),
         F.col("value").alias("json"),

@@ -14,7 +14,7 @@ from seriesflow.operators.reads import top
 from seriesflow.schemas import MEASURES, READING_COLUMNS, VOLUME
 from seriesflow.sources.scratch import materialize
 from seriesflow.sources.store import Store
-from seriesflow.sources.tables import read_dated_observations, read_table
+from seriesflow.sources.tables import read_dated_observations, read_deliveries, read_table
 
 # A rank error of 0.2%.
 BAND_ACCURACY = 500
@@ -107,7 +107,7 @@ def explore_csv_series(spark: SparkSession, data_dir: str, output: str | None =
     Column counts, summaries, the histogram, the commonest gaps and the chart tables are stored.
     """
     store = Store(spark, output)
-    loading.ingest_files(store, read_table(spark, data_dir, "csv_files"))
+    loading.ingest_files(store, read_deliveries(spark, data_dir))
     lines = store.read("observations")
 
     def history(frame: Frame) -> dict[str, Column]:

@@ -7,7 +7,7 @@ from seriesflow.models.forest import TUNED, Forest, Setting
 from seriesflow.operators import documents, loading
 from seriesflow.operators.csv_lines import LINES
 from seriesflow.sources.store import Store
-from seriesflow.sources.tables import read_star, read_table
+from seriesflow.sources.tables import read_deliveries, read_star
 
 
 def end_to_end_refresh(
@@ -22,7 +22,7 @@ def end_to_end_refresh(
     store = Store(spark, output)
 
     def ingest() -> int:
-        loading.ingest_files(store, read_table(spark, data_dir, "csv_files"))
+        loading.ingest_files(store, read_deliveries(spark, data_dir))
         return store.read("observations").count()
 
     def load_star() -> int:

@@ -9,8 +9,9 @@ from seriesflow.operators.documents import unnested
 from seriesflow.operators.joins import lookup
 from seriesflow.operators.star import highest_id
 from seriesflow.schemas import DOCUMENT_COLUMNS, FACT_COLUMNS
+from seriesflow.sources.scratch import materialize
 from seriesflow.sources.store import Store
-from seriesflow.sources.tables import read_star, read_table
+from seriesflow.sources.tables import read_once_each, read_star, read_table
 
 
 def record_requests_replay(
@@ -27,11 +28,13 @@ def record_requests_replay(
         facts, last_id = store.read("traffic_records"), store.notes["last_id"]
     else:
         facts, last_id = star.facts, highest_id(star.facts, "record_id")
-    log = read_table(spark, log_dir or data_dir, "record_requests")
+    log = read_once_each(spark, log_dir or data_dir, "record_requests")
     calls = record_calls.check_calls(store.unseen(log, "request_id", "outcomes"), star)
-    created = record_calls.created_records(calls, last_id)
-    store.replace(traffic_records=record_calls.final_records(facts, calls, created))
-    store.append(outcomes=record_calls.call_outcomes(facts, calls, created))
+    created = materialize(record_calls.created_records(calls, last_id))
+    store.write(
+        replace={"traffic_records": record_calls.final_records(facts, calls, created)},
+        append={"outcomes": record_calls.call_outcomes(facts, calls, created)},
+    )
     store.commit(last_id=last_id + created.count())
     return store.read("traffic_records")
 
@@ -39,7 +42,7 @@ def record_requests_replay(
 def record_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every call to the fact table as the store would have at that moment."""
     star = read_star(spark, data_dir)
-    calls = record_calls.check_calls(read_table(spark, data_dir, "record_requests"), star)
+    calls = record_calls.check_calls(read_once_each(spark, data_dir, "record_requests"), star)
     created = record_calls.created_records(calls, highest_id(star.facts, "record_id"))
     return record_calls.call_outcomes(star.facts, calls, created)
 
@@ -55,15 +58,19 @@ def doc_requests_replay(
     store = Store(spark, output)
     name = "traffic_docs"
     documents = store.read(name) if name in store else read_table(spark, data_dir, name)
-    log = read_table(spark, log_dir or data_dir, "doc_requests")
+    log = read_once_each(spark, log_dir or data_dir, "doc_requests")
     calls = document_calls.check_calls(store.unseen(log, "request_id", "outcomes"))
-    store.append(outcomes=document_calls.call_outcomes(documents, calls))
-    return unnested(store.publish(name, document_calls.final_documents(documents, calls)))
+    store.write(
+        replace={name: document_calls.final_documents(documents, calls)},
+        append={"outcomes": document_calls.call_outcomes(documents, calls)},
+    )
+    store.commit()
+    return unnested(store.read(name))
 
 
 def doc_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every call to the documents, telling invalid from not found and idle from real changes."""
-    calls = document_calls.check_calls(read_table(spark, data_dir, "doc_requests"))
+    calls = document_calls.check_calls(read_once_each(spark, data_dir, "doc_requests"))
     return document_calls.call_outcomes(read_table(spark, data_dir, "traffic_docs"), calls)
 
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seriesflow.models import metrics, serving
+from seriesflow.models.encoding import Examples
 from seriesflow.models.forest import TUNED, Forest, Setting
 from seriesflow.models.linear_terms import FORECAST_HOURS, LinearModels
-from seriesflow.operators import features, windows
+from seriesflow.operators import features
 from seriesflow.operators.features import SERVING_HISTORY
 from seriesflow.operators.ordering import OBSERVATIONS
 from seriesflow.schemas import VOLUME
-from seriesflow.sources.scratch import materialize
 from seriesflow.sources.store import Store
 from seriesflow.sources.tables import read_table
 
@@ -65,9 +65,7 @@ def saved_model_scores(spark: SparkSession, data_dir: str, output: str | None =
 
 def saved_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the linear models by their errors on the latest fifth of the complete observations."""
-    encoded = features.with_indicators(read_table(spark, data_dir, "observations"), drop_first=True)
-    complete = materialize(features.complete_rows(encoded, OBSERVATIONS))
-    test = windows.with_split(complete, OBSERVATIONS.merged).where("split = 'test'")
+    test = Examples.from_readings(read_table(spark, data_dir, "observations"), OBSERVATIONS).test
     scored = _linear_models(spark, data_dir).score(test).withColumnRenamed("label", "actual")
     best_first = Window.orderBy("rmse", "model_name")
     return metrics.errors(scored, "model_name").withColumn("position", F.row_number().over(best_first))

@@ -17,10 +17,9 @@ from seriesflow.operators import loading, profile, windows
 from seriesflow.operators.csv_lines import LINE_ID, LINES
 from seriesflow.operators.features import NUMERIC_FEATURES
 from seriesflow.operators.joins import stack
-from seriesflow.operators.ordering import OBSERVATIONS, RECORDS, Series
-from seriesflow.sources.scratch import materialize
+from seriesflow.operators.ordering import OBSERVATIONS, RECORDS
 from seriesflow.sources.store import Store
-from seriesflow.sources.tables import read_table
+from seriesflow.sources.tables import read_deliveries, read_table
 
 LINEAR, INITIAL, OPTIMIZED = (
     "Linear Regression",
@@ -107,7 +106,7 @@ def train_compare_and_save(
     The tuned forest is saved at `output`, and is judged by the copy loaded back from there.
     """
     store = Store(spark, output)
-    loading.ingest_files(store, read_table(spark, data_dir, "csv_files"))
+    loading.ingest_files(store, read_deliveries(spark, data_dir))
     examples = Examples.from_readings(store.read("observations"), LINES)
     train, names = examples.train, examples.feature_names
     train_rows, train_mean = train.agg(F.count("*"), F.avg("label")).first()
@@ -152,9 +151,8 @@ def next_hour_forecast(
 ) -> DataFrame:
     """Learn and save a true one-hour-ahead forecast; return it on the test hours beside the naive one."""
     hours = windows.hourly_history(read_table(spark, data_dir, "observations"))
-    complete = materialize(hours.dropna().withColumnRenamed("volume", "label"))
-    split = materialize(windows.with_split(complete, Series(("hour_start", "station_id"))))
-    examples = Examples(split, list(FORECAST_FEATURES))
+    complete = hours.dropna().withColumnRenamed("volume", "label")
+    examples = Examples.split(complete, ("hour_start", "station_id"), FORECAST_FEATURES)
     if examples.train.isEmpty():
         volumes = "actual double, naive double, predicted double"
         return _nothing(spark, f"station_id bigint, hour_start timestamp_ntz, {volumes}")

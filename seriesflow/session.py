@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -9,16 +10,19 @@ from pyspark.sql import SparkSession
 MIN_BLOCK_ROWS = "spark.seriesflow.minBlockRows"
 MAX_BROADCAST_BYTES = "spark.seriesflow.maxBroadcastBytes"
 
-_DEFAULTS = {MIN_BLOCK_ROWS: 8192, MAX_BROADCAST_BYTES: 4 << 20}
+_DEFAULTS = {MIN_BLOCK_ROWS: 20_000, MAX_BROADCAST_BYTES: 4 << 20}
 
 
 def local_session(cores: int | str = "*", memory: str = "8g", partitions: int = 8) -> SparkSession:
-    """Start a session on this machine, without Spark's web page."""
+    """Start a session on this machine, tuned for small files and without Spark's web page."""
     return (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("seriesflow")
         .config("spark.driver.memory", memory)
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.sql.shuffle.partitions", partitions)
+        .config("spark.sql.files.openCostInBytes", "256k")
+        .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -43,5 +47,8 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable, at_once
     if len(items) < 2:
         return [action(item) for item in items]
     with ThreadPoolExecutor(at_once) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [run.result() for run in runs]

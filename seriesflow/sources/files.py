@@ -2,17 +2,25 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's `FileSystem` and `Path` for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    system, location = locate(spark, path)
+    return system.exists(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if it doesn't exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     entries = system.listStatus(location)
@@ -21,7 +29,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -31,7 +39,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new file appear with its whole content at once. An existing file is an error."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
@@ -44,13 +52,13 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 def move(spark: SparkSession, path: str, folder: str) -> None:
     """Move a file into an existing folder, unless it is there already."""
-    system, source = _locate(spark, path)
-    _, target = _locate(spark, f"{folder}/{source.getName()}")
+    system, source = locate(spark, path)
+    _, target = locate(spark, f"{folder}/{source.getName()}")
     if not system.exists(target) and not system.rename(source, target):
         raise OSError(f"could not move {path} to {folder}")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents where they are absent."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     system.mkdirs(location)

@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriesflow.sources.files import locate
+
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -33,4 +40,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = fresh_folder(spark, "rows")
     rows.write.parquet(folder)
+    _made_in_scope.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `materialize` writes within a block, once the block is left."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            system, location = locate(spark, folder)
+            system.delete(location, True)

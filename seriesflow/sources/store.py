@@ -8,7 +8,7 @@ deleted. One location has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,13 +67,24 @@ class Store:
 
     def replace(self, **tables: DataFrame) -> None:
         """Give each table new content."""
-        for name, part in self._write_all(tables).items():
-            self._record(name, tables[name].schema, [part])
+        self.write(replace=tables, append={})
 
     def append(self, **tables: DataFrame) -> None:
         """Add rows to each table, creating it if need be."""
-        for name, part in self._write_all(tables).items():
-            self._record(name, tables[name].schema, [*self._parts(name), part])
+        self.write(replace={}, append=tables)
+
+    def write(self, replace: Mapping[str, DataFrame], append: Mapping[str, DataFrame]) -> None:
+        """Replace some tables and add to others, all at the same time."""
+        tables = {**replace, **append}
+        parts = {name: self.new_part(name) for name in tables}
+
+        def write_part(name: str) -> None:
+            tables[name].write.parquet(f"{self.location}/{parts[name]}")
+
+        concurrently(self.spark, write_part, tables)
+        for name, part in parts.items():
+            kept = self._parts(name) if name in append else []
+            self._record(name, tables[name].schema, [*kept, part])
 
     def forget(self, name: str) -> None:
         """Leave a table out of later versions. Its files stay where they are."""
@@ -140,15 +151,6 @@ class Store:
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _write_all(self, tables: dict[str, DataFrame]) -> dict[str, str]:
-        parts = {name: self.new_part(name) for name in tables}
-
-        def write(name: str) -> None:
-            tables[name].write.parquet(f"{self.location}/{parts[name]}")
-
-        concurrently(self.spark, write, tables)
-        return parts
-
     def _write_partitioned(self, name: str, rows: DataFrame, column: str) -> tuple[str, list[str]]:
         part = self.new_part(name)
         rows.write.partitionBy(column).parquet(f"{self.location}/{part}")

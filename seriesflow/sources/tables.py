@@ -1,9 +1,13 @@
 """The input tables: one Parquet file or folder each, named `<table>.parquet` in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seriesflow.operators.star import Star
 from seriesflow.schemas import TABLES
+from seriesflow.sources import files
+
+STATION_IN_PATH = r"/station_id=(-?\d+)/"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,3 +28,28 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
 def read_dated_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the observations that have a time, and with it a place in their station's series."""
     return read_table(spark, data_dir, "observations").where("date_time IS NOT NULL")
+
+
+def read_once_each(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a log or a staged batch without its redelivered rows, which repeat their first column."""
+    rows = read_table(spark, data_dir, name)
+    return rows.dropDuplicates(rows.columns[:1])
+
+
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the delivered CSV files: the `csv_files` table, or else the `*.csv` files under a path.
+
+    A loose file's id follows from its path. Its station is that of a `station_id=N` folder above it,
+    or 0 without one.
+    """
+    if files.exists(spark, table_path(data_dir, "csv_files")):
+        return read_table(spark, data_dir, "csv_files")
+    loose = spark.read.text(
+        str(data_dir), wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True
+    )
+    station = F.regexp_extract("_metadata.file_path", STATION_IN_PATH, 1).try_cast("bigint")
+    return loose.select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.coalesce(station, F.lit(0)).alias("station_id"),
+        F.col("value").alias("content"),
+    )

@@ -1,4 +1,4 @@
-"""Text files for other systems: documents as JSON Lines, readings as CSV."""
+"""Text files exchanged with other systems: documents as JSON Lines, flat tables as CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,14 +7,6 @@ from seriesflow.functions.times import format_time
 from seriesflow.schemas import DOCUMENT_COLUMNS, TABLES
 from seriesflow.sources.store import Store
 
-# RFC 4180 quoting, with text kept exactly as it is.
-_CSV = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 def export_folder(store: Store, name: str) -> str:
     """The folder of the export that was last written under a name."""
@@ -35,25 +27,15 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path, schema, mode="FAILFAST").withColumnRenamed("_id", "doc_id")
 
 
-def write_csv(store: Store, name: str, rows: DataFrame) -> None:
-    """Export flat rows as CSV files with a header and ISO times."""
-    store.notes[name] = store.new_part(name)
-    timed = rows.withColumn("date_time", format_time(F.col("date_time")))
-    timed.write.csv(export_folder(store, name), **_CSV)
-
-
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Well-formed CSV files that share a header. Without a schema, Spark infers the types.
+    """Well-formed CSV files that share a header; for faulty ones, see `operators.csv_lines`.
 
-    With one, a header that doesn't match it is an error. For files that may be faulty, see
-    `operators.csv_lines`.
+    Without a schema, an extra pass infers the types, and ISO times are read as clock times. A header
+    or a line that doesn't match the schema is an error.
     """
-    return spark.read.csv(
-        path,
-        schema,
-        inferSchema=schema is None,
-        enforceSchema=False,
-        multiLine=True,
-        mode="FAILFAST",
-        **_CSV,
-    )
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    if schema is None:
+        inferred = reader.csv(path, inferSchema=True).dtypes
+        zoneless = {"timestamp": "timestamp_ntz"}
+        schema = ", ".join(f"`{name}` {zoneless.get(kind, kind)}" for name, kind in inferred)
+    return reader.csv(path, schema)

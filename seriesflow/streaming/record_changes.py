@@ -38,7 +38,8 @@ def merge_calls(star: Star, store: Store, requests: DataFrame) -> None:
     if not table.exists:
         table.reset(_tracked(star.facts.withColumn("created_by", F.lit(None).cast("bigint"))))
         store.notes["last_id"] = highest_id(star.facts, "record_id")
-    records, calls = table.read(), record_calls.check_calls(requests, star)
+    records = table.read()
+    calls = record_calls.check_calls(requests.dropDuplicates(["request_id"]), star)
 
     posted = records.selectExpr("created_by AS request_id").dropna()
     posts = materialize(calls.where("valid AND verb = 'POST'").join(posted, "request_id", "left_anti"))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from seriesflow.operators.joins import SPLIT_BYTES, size_in_bytes
 from seriesflow.schemas import TABLES
 from seriesflow.sources.files import names_in
+from seriesflow.sources.scratch import scratch_scope
 from seriesflow.sources.store import Store
 from seriesflow.sources.tables import read_table, table_path
 
@@ -34,7 +35,8 @@ def start(stream: DataFrame, output: str, merge: Merge, **trigger) -> StreamingQ
     def merge_once(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, output)
         if number > store.notes.get("batch", -1):
-            merge(store, batch)
+            with scratch_scope(store.spark):
+                merge(store, batch)
             store.commit(batch=number)
 
     writer = stream.writeStream.foreachBatch(merge_once)

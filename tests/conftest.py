@@ -4,7 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from seriesflow.schemas import TABLES
 from seriesflow.session import local_session
+from seriesflow.sources.tables import read_table, table_path
 from tests import made_up
 from tests.support import AS_IF_HUGE, settings
 
@@ -41,3 +43,12 @@ def as_if_huge(spark) -> Iterator[None]:
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="session")
+def scattered_dir(spark, awkward_dir, tmp_path_factory) -> str:
+    """The awkward tables as three files each, with rows and their copies dealt out in no order."""
+    folder = tmp_path_factory.mktemp("scattered")
+    for name in TABLES:
+        read_table(spark, awkward_dir, name).repartition(3).write.parquet(table_path(folder, name))
+    return str(folder)
