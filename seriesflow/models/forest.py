@@ -54,12 +54,14 @@ class Forest:
 
     setting: Setting
     feature_names: Sequence[str]
+    label_range: Sequence[float]
     groves: Sequence[RandomForestRegressionModel]
 
     @classmethod
     def fit(cls, rows: DataFrame, feature_names: Sequence[str], setting: Setting) -> "Forest":
         """Fit `label` on the training rows of `Examples`."""
-        return cls(setting, feature_names, fit_groves(rows, feature_names, setting.groves()))
+        label_range = [float(end) for end in rows.agg(F.min("label"), F.max("label")).first()]
+        return cls(setting, feature_names, label_range, fit_groves(rows, feature_names, setting.groves()))
 
     @classmethod
     def load(cls, store: Store) -> "Forest":
@@ -72,7 +74,7 @@ class Forest:
             lambda part: RandomForestRegressionModel.load(f"{store.location}/{part}"),
             saved["groves"],
         )
-        return cls(Setting(**saved["setting"]), saved["feature_names"], groves)
+        return cls(Setting(**saved["setting"]), saved["feature_names"], saved["label_range"], groves)
 
     def save(self, store: Store) -> None:
         """Write the trees, the setting and the feature names; the store's next commit publishes them."""
@@ -81,13 +83,19 @@ class Forest:
         store.notes["forest"] = {
             "setting": asdict(self.setting),
             "feature_names": list(self.feature_names),
+            "label_range": list(self.label_range),
             "groves": list(parts),
         }
 
     def score(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
-        """Add the mean prediction of the trees."""
+        """Add the mean prediction of the trees, held within the range of the training labels.
+
+        On a handful of rows, MLlib's bootstrap can leave a tree with none, and that tree predicts 0.
+        """
+        least, most = map(F.lit, self.label_range)
+        predicted = F.least(F.greatest(mean_vote(self.setting), least), most)
         scored = with_votes(with_vector(rows, self.feature_names), self.groves)
-        return scored.select(*rows.columns, mean_vote(self.setting).alias(name))
+        return scored.select(*rows.columns, predicted.alias(name))
 
 
 def fit_groves(

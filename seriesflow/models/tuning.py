@@ -11,6 +11,7 @@ from seriesflow.models.encoding import with_vector
 from seriesflow.models.forest import Setting, fit_groves, mean_vote, with_votes
 from seriesflow.models.metrics import r_squared
 from seriesflow.operators.splits import FOLDS
+from seriesflow.session import concurrently
 
 GRID = tuple(Setting(max_depth, trees) for max_depth in (10, 15) for trees in (50, 100))
 # Every fold needs two rows to have a variance.
@@ -44,7 +45,7 @@ class Search:
             scores = (r_squared(F.col("label"), mean_vote(setting)) for setting in grid)
             return voted.agg(F.count("*"), *scores).first()
 
-        fold_rows, *scores = zip(*map(score_fold, range(FOLDS)))
+        fold_rows, *scores = zip(*concurrently(train.sparkSession, score_fold, range(FOLDS)))
         return cls(fold_rows, dict(zip(grid, scores)))
 
     @property

@@ -22,14 +22,16 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from seriesflow.functions.columns import aliased, all_of, any_of
 from seriesflow.functions.numbers import quotient
-from seriesflow.session import MIN_BLOCK_ROWS, setting, shuffle_partitions
+from seriesflow.session import SHORT_SERIES_ROWS, setting, shuffle_partitions
 
+LEAST_BLOCKS = 4
 BLOCKS_PER_PARTITION = 2
 CELLS_PER_BLOCK = 14
-MAX_CUTS = 2**17 - 1
+MAX_CUTS = 2**18 - 1
 
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -209,32 +211,42 @@ def _cut(rows: DataFrame, series: Series) -> _Cells | None:
     """Give every row its `_cell`, or return None if no series is long enough to need cutting."""
     if series.keys:
         lengths = rows.groupBy(*series.keys).count()
-        total, longest = lengths.agg(F.sum("count"), F.max("count")).first()
+        total, longest = lengths.agg(F.sum("count"), F.max("count")).fillna(0).first()
     else:
         total = longest = rows.count()
-    if not total:
-        return None
-    smallest = setting(rows.sparkSession, MIN_BLOCK_ROWS)
-    share = max(smallest, math.ceil(total / shuffle_partitions(rows.sparkSession)))
-    if longest <= share:
+    short, partitions = setting(rows.sparkSession, SHORT_SERIES_ROWS), shuffle_partitions(rows.sparkSession)
+    longest_uncut = max(short, math.ceil(total / partitions))
+    if longest <= longest_uncut:
         return None
 
-    block_rows = max(smallest, math.ceil(share / BLOCKS_PER_PARTITION))
-    wanted = min(total, MAX_CUTS // 2, CELLS_PER_BLOCK * math.ceil(total / block_rows))
-    key = F.struct(*series.columns)
-    sample = rows.select(key.alias("key")).sample(wanted / total, seed=0).limit(MAX_CUTS)
-    sample = sample.agg(F.sort_array(F.collect_list("key")).alias("cuts"))
-    count, text = sample.select(F.size("cuts"), F.to_json("cuts", _EXACT_TIMES)).first()
-    cuts = F.from_json(F.lit(text), sample.schema["cuts"].dataType, _EXACT_TIMES)
-
-    # A binary search for the number of cuts at or below the row, one projection per step so that it
-    # stays in generated code.
-    rows = rows.withColumns({"_key": key, "_cell": F.lit(0)})
-    cell = F.col("_cell")
-    for step in (1 << bit for bit in reversed(range(count.bit_length()))):
-        passed = F.get(cuts, cell + (step - 1)) <= F.col("_key")
-        rows = rows.withColumn("_cell", F.when(passed, cell + step).otherwise(cell))
-    return _Cells(rows.drop("_key"), share, block_rows, math.ceil(total / share))
+    block_rows = math.ceil(max(short / LEAST_BLOCKS, total / partitions / BLOCKS_PER_PARTITION))
+    blocks = math.ceil(total / block_rows)
+    cuts = _sample_cuts(rows, series, min(total, MAX_CUTS // 2, blocks * CELLS_PER_BLOCK) / total, block_rows)
+    return _Cells(_with_cell(rows, series, cuts), longest_uncut, block_rows, min(blocks, partitions))
+
+
+def _sample_cuts(rows: DataFrame, series: Series, fraction: float, block_rows: int) -> list[str]:
+    """A sorted sample of sort keys as JSON, leaving out series that seem to be under half a block."""
+    sample = rows.select(*series.columns).sample(fraction, seed=0).limit(MAX_CUTS)
+    by_series = sample.groupBy(*series.keys).agg(F.collect_list(F.struct(*series.columns)).alias("cuts"))
+    sizeable = by_series.where(F.size("cuts") >= fraction * block_rows / 2)
+    in_order = F.sort_array(F.flatten(F.collect_list("cuts")))
+    return sizeable.agg(F.transform(in_order, lambda cut: F.to_json(cut, _EXACT_TIMES))).first()[0]
+
+
+def _with_cell(rows: DataFrame, series: Series, cuts: Sequence[str]) -> DataFrame:
+    """Add `_cell`, the number of cuts at or below a row.
+
+    This is a binary search with one projection per step, so that it stays in generated code. Each step
+    holds only the cuts that it can visit, so the plan holds every cut once.
+    """
+    cuts_type, cell = ArrayType(rows.select(*series.columns).schema), F.col("_cell")
+    rows = rows.withColumns({"_key": F.struct(*series.columns), "_cell": F.lit(0)})
+    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        visited = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), cuts_type, _EXACT_TIMES)
+        passed = F.get(visited, cell) <= F.col("_key")
+        rows = rows.withColumn("_cell", F.shiftleft(cell, 1) + F.when(passed, 1).otherwise(0))
+    return rows.drop("_key")
 
 
 def _with_spans(cells: _Cells, series: Series) -> DataFrame:

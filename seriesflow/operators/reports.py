@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from seriesflow.functions.labels import day_type_label
 from seriesflow.functions.numbers import rounded_mean
 from seriesflow.operators.joins import stack
-from seriesflow.operators.ordering import Series, with_position
+from seriesflow.operators.ordering import Frame, Series, with_position
 from seriesflow.operators.star import HOLIDAYS, WEATHER, Dimension, Star
 from seriesflow.schemas import VOLUME
 from seriesflow.sources.scratch import materialize
@@ -51,10 +51,16 @@ def documents_by_weather(documents: DataFrame) -> DataFrame:
     return _with_mean(_totals(documents, *labels), halves_to_even=True)
 
 
-def ranked(groups: DataFrame, score: Column, ties: Sequence[str]) -> DataFrame:
-    """Add `position`, from 1 for the highest score. Labels are free text, so groups can be many."""
-    scored = materialize(groups.withColumn("_behind", -score))
-    numbered = with_position(scored, Series(("_behind", *ties)), first=1)
+def ranked(groups: DataFrame, score: Column, ties: Sequence[str], few: bool = False) -> DataFrame:
+    """Add `position`, from 1 for the highest score.
+
+    Labels are free text, so the groups are ranked in blocks unless they are known to be `few`.
+    """
+    scored, order = groups.withColumn("_behind", -score), Series(("_behind", *ties))
+    if few:
+        numbered = scored.withColumn("position", Frame.of_short(order).position + 1)
+    else:
+        numbered = with_position(materialize(scored), order, first=1)
     return numbered.withColumn("position", F.col("position").cast("int")).drop("_behind")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seriesflow.functions.labels import day_type_label, holiday_flag
 from seriesflow.functions.times import calendar_fields
 from seriesflow.operators import reports
-from seriesflow.operators.joins import attach
+from seriesflow.operators.joins import attach, is_small
 from seriesflow.schemas import NO_HOLIDAY, VOLUME, WEATHER_LABELS
 from seriesflow.sources.tables import read_star, read_table
 
@@ -19,16 +19,18 @@ def avg_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stats_by_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank holidays and ordinary days by their rounded average traffic, with extremes and counts."""
-    groups = reports.facts_by_holiday(read_star(spark, data_dir))
-    return reports.ranked(groups, F.col("avg_traffic"), ["holiday_name"]).select(
+    star = read_star(spark, data_dir)
+    groups = reports.facts_by_holiday(star)
+    return reports.ranked(groups, F.col("avg_traffic"), ["holiday_name"], is_small(star.holidays)).select(
         "holiday_name", "avg_traffic", "min_traffic", "max_traffic", "record_count", "position"
     )
 
 
 def avg_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the star's weather conditions by their rounded average traffic."""
-    groups = reports.facts_by_weather(read_star(spark, data_dir))
-    return reports.ranked(groups, F.col("avg_traffic"), WEATHER_LABELS).selectExpr(
+    star = read_star(spark, data_dir)
+    groups = reports.facts_by_weather(star)
+    return reports.ranked(groups, F.col("avg_traffic"), WEATHER_LABELS, is_small(star.weather)).selectExpr(
         *WEATHER_LABELS, "avg_traffic", "record_count AS observations", "position"
     )
 

@@ -7,10 +7,10 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MIN_BLOCK_ROWS = "spark.seriesflow.minBlockRows"
+SHORT_SERIES_ROWS = "spark.seriesflow.shortSeriesRows"
 MAX_BROADCAST_BYTES = "spark.seriesflow.maxBroadcastBytes"
 
-_DEFAULTS = {MIN_BLOCK_ROWS: 20_000, MAX_BROADCAST_BYTES: 4 << 20}
+_DEFAULTS = {SHORT_SERIES_ROWS: 20_000, MAX_BROADCAST_BYTES: 4 << 20}
 
 
 def local_session(cores: int | str = "*", memory: str = "8g", partitions: int = 8) -> SparkSession:

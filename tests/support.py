@@ -10,11 +10,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from seriesflow.schemas import TABLES
-from seriesflow.session import MAX_BROADCAST_BYTES, MIN_BLOCK_ROWS
+from seriesflow.session import MAX_BROADCAST_BYTES, SHORT_SERIES_ROWS
 
 # Settings under which small tables take the paths meant for huge ones, in a zone with daylight saving.
 AS_IF_HUGE = {
-    MIN_BLOCK_ROWS: 4,
+    SHORT_SERIES_ROWS: 4,
     MAX_BROADCAST_BYTES: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.session.timeZone": "America/New_York",

@@ -242,3 +242,16 @@ def test_too_short_a_history_gives_no_rows(spark, tmp_path, name):
         csv_files=[{"file_id": 1, "station_id": 1, "content": made_up.as_csv(readings)}],
     )
     assert all_jobs()[name](spark, data_dir).count() == 0
+
+
+@pytest.mark.parametrize("complete_rows", [2, 8])
+def test_a_handful_of_rows_is_enough_to_fit(spark, tmp_path, complete_rows):
+    readings = made_up.hourly_readings(1, datetime(2013, 1, 1, 9), 720 + complete_rows)
+    data_dir = made_up.write_tables(tmp_path, observations=made_up.numbered(readings, "obs_id"))
+    labels = [row["label"] for row in split_rows(data_dir)[0]]
+    chart = rows_of(training.random_forest(spark, data_dir, setting=Setting(max_depth=3, trees=8)))
+    assert chart and all(min(labels) <= row["predicted"] <= max(labels) for row in chart)
+    fitted = rows_of(training.linear_regression(spark, data_dir).where("split = 'train'"))
+    assert [row["predicted"] for row in fitted] == pytest.approx([row["actual"] for row in fitted], abs=0.1)
+    searched = training.forest_grid_search(spark, data_dir, grid=[TINY])
+    assert searched.count() == (3 if len(labels) >= 6 else 0)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seriesflow.operators.ordering import Series, carried, from_positions, windowed
 from seriesflow.operators.splits import fold_ends, with_numbered_split, with_split
 from seriesflow.operators.windows import moving_average
-from seriesflow.session import MIN_BLOCK_ROWS
+from seriesflow.session import SHORT_SERIES_ROWS
 from tests.support import assert_same_rows, rows_of, settings, without
 
 SERIES = Series(order=("time", "id"), keys=("key",))
@@ -35,7 +35,7 @@ def points() -> list[dict]:
 @pytest.fixture(params=[(8, 10**6), (8, 1), (64, 1)], ids=["uncut", "cut", "blocks under the reach"])
 def cutting(request, spark):
     partitions, block_rows = request.param
-    with settings(spark, {"spark.sql.shuffle.partitions": partitions, MIN_BLOCK_ROWS: block_rows}):
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions, SHORT_SERIES_ROWS: block_rows}):
         yield
 
 
