@@ -38,11 +38,11 @@ def fault_list(faults: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *(F.when(faults[name], name) for name in sorted(faults)))
 
 
-def with_parsed(rows: DataFrame, columns: Mapping[str, Column], per_step: int = 3) -> DataFrame:
+def with_computed(rows: DataFrame, columns: Mapping[str, Column], per_step: int = 3) -> DataFrame:
     """Add new columns that are costly to compute, a few at a time out of a one-row generator.
 
-    Unlike a projection, a generator is not copied into every filter on its result. It also gets a
-    generated method of its own, and the JVM compiles only methods under 8,000 bytes.
+    Unlike a projection, a generator is not copied into every filter or join on its result. It also
+    gets a generated method of its own, and the JVM compiles only methods under 8,000 bytes.
     """
     names = list(columns)
     for first in range(0, len(names), per_step):

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.functions.columns import fault_list, with_parsed
+from seriesflow.functions.columns import fault_list, with_computed
 from seriesflow.functions.csv_text import (
     DECIMAL,
     INTEGER,
@@ -44,8 +44,8 @@ def check_lines(deliveries: DataFrame) -> DataFrame:
     texts = {
         f"{name}_text": field_text(F.expr(f"get(fields, {name}_at - 1)")) for name in READING_COLUMNS
     }
-    lines = with_parsed(_data_lines(deliveries, places), texts)
-    lines = with_parsed(lines, {name: _typed(name) for name in READING_COLUMNS})
+    lines = with_computed(_data_lines(deliveries, places), texts)
+    lines = with_computed(lines, {name: _typed(name) for name in READING_COLUMNS})
     bad_columns = fault_list({name: F.isnull(name) for name in READING_COLUMNS})
     reasons = F.when(F.col("fits"), bad_columns).otherwise("field_count").alias("reasons")
     return lines.select("file_id", "station_id", "line_no", "line", *READING_COLUMNS, reasons)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from seriesflow.functions.columns import aliased, all_of, any_of
+from seriesflow.functions.columns import aliased, all_of, any_of, with_computed
 from seriesflow.functions.numbers import quotient
 from seriesflow.session import SHORT_SERIES_ROWS, setting, shuffle_partitions
 
@@ -238,15 +238,16 @@ def _with_cell(rows: DataFrame, series: Series, cuts: Sequence[str]) -> DataFram
     """Add `_cell`, the number of cuts at or below a row.
 
     This is a binary search with one projection per step, so that it stays in generated code. Each step
-    holds only the cuts that it can visit, so the plan holds every cut once.
+    holds only the cuts that it can visit, so the plan holds every cut once. The result is fenced off,
+    or the optimizer would expand the steps into one expression that doubles in size with each.
     """
-    cuts_type, cell = ArrayType(rows.select(*series.columns).schema), F.col("_cell")
-    rows = rows.withColumns({"_key": F.struct(*series.columns), "_cell": F.lit(0)})
+    cuts_type, found = ArrayType(rows.select(*series.columns).schema), F.col("_found")
+    rows = rows.withColumns({"_key": F.struct(*series.columns), "_found": F.lit(0)})
     for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
         visited = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), cuts_type, _EXACT_TIMES)
-        passed = F.get(visited, cell) <= F.col("_key")
-        rows = rows.withColumn("_cell", F.shiftleft(cell, 1) + F.when(passed, 1).otherwise(0))
-    return rows.drop("_key")
+        passed = F.get(visited, found) <= F.col("_key")
+        rows = rows.withColumn("_found", F.shiftleft(found, 1) + F.when(passed, 1).otherwise(0))
+    return with_computed(rows, {"_cell": found}).drop("_key", "_found")
 
 
 def _with_spans(cells: _Cells, series: Series) -> DataFrame:

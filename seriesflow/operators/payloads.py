@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.functions import json_text as js
-from seriesflow.functions.columns import aliased, all_present, any_of, fault_list, with_parsed
+from seriesflow.functions.columns import aliased, all_present, any_of, fault_list, with_computed
 from seriesflow.functions.labels import holiday_name
 from seriesflow.functions.times import parse_day_first
 from seriesflow.operators.joins import spread
@@ -134,7 +134,7 @@ def _parsed(payloads: DataFrame, members: Sequence[str]) -> DataFrame:
         for name, inner in NESTED_MEMBERS.items()
         if name in members
     }
-    return with_parsed(with_parsed(spread(payloads, ["payload_id"]), raw), nested)
+    return with_computed(with_computed(spread(payloads, ["payload_id"]), raw), nested)
 
 
 def _typed(payloads: DataFrame, number: Reader, integer: Reader) -> DataFrame:
@@ -152,7 +152,7 @@ def _typed(payloads: DataFrame, number: Reader, integer: Reader) -> DataFrame:
         name: F.when(F.isnotnull(f"raw_{name}"), F.struct(*inner))
         for name, inner in NESTED_MEMBERS.items()
     }
-    return with_parsed(_parsed(payloads, DOCUMENT_MEMBERS), values).withColumns(objects).drop(*holders)
+    return with_computed(_parsed(payloads, DOCUMENT_MEMBERS), values).withColumns(objects).drop(*holders)
 
 
 def _whole(member: str) -> Column:
