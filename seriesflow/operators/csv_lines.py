@@ -116,7 +116,7 @@ def _headed(deliveries: DataFrame) -> DataFrame:
 def _data_lines(deliveries: DataFrame, from_header: dict[str, Column]) -> DataFrame:
     """The non-empty lines after the headers, as `fields`; `fits` tells if their number is right.
 
-    Lines, not files, are dealt out to the cores, so that one huge file doesn't hold up the job.
+    Where there are few enough splits for one huge file to hold up the job, its lines are dealt out.
     """
     lines = (
         _headed(deliveries)

@@ -1,6 +1,5 @@
 """How a series moves in time: its gaps, its coverage, and how it follows its own past."""
 
-from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,10 +8,12 @@ from pyspark.sql import functions as F
 from seriesflow.functions.columns import all_present
 from seriesflow.functions.numbers import correlation
 from seriesflow.functions.times import hour_number, seconds_between
+from seriesflow.operators.joins import stack
 from seriesflow.operators.ordering import Series, windowed
 from seriesflow.operators.reads import top
 from seriesflow.operators.windows import MEAN_COLUMNS
 from seriesflow.schemas import VOLUME
+from seriesflow.sources.scratch import materialize
 
 # Lags that are judged together, on the rows that have all of them.
 LAG_SETS = ((1, 24), (168,), (720,))
@@ -35,22 +36,26 @@ def usual_gap(gapped: DataFrame, key: str) -> DataFrame:
     return counts.groupBy(key).agg(usual.alias("usual_gap_seconds"))
 
 
-def coverage(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per series: its extent, the clock hours with and without rows, and its longest silence."""
-    times = rows.groupBy(*keys, "date_time").count()
-    steps = windowed(
-        times,
-        Series(("date_time",), tuple(keys)),
-        lambda frame: {"before": F.lag("date_time").over(frame.window)},
-        reach=1,
-    )
+def coverage(rows: DataFrame, series: Series) -> DataFrame:
+    """Per series: its extent, the clock hours with and without rows, and its longest silence.
+
+    One more row, with null keys, treats all rows as a single series. Series share their times, so that
+    one needs only the distinct times in order.
+    """
+    times = materialize(rows.groupBy("date_time").count())
+    each = _coverage(rows.withColumn("count", F.lit(1)), series)
+    return stack(each, _coverage(times, Series(("date_time",))))
+
+
+def _coverage(counted: DataFrame, series: Series) -> DataFrame:
+    steps = windowed(counted, series, lambda frame: {"before": F.lag("date_time").over(frame.window)}, 1)
     time, before = F.col("date_time"), F.col("before")
     hours_on = hour_number(time) - hour_number(before)
 
     def total(value: Column) -> Column:
         return F.coalesce(F.sum(value), F.lit(0))
 
-    return steps.groupBy(*keys).agg(
+    return steps.groupBy(*series.keys).agg(
         total(F.col("count")).alias("row_count"),
         total(F.when(time.isNull(), F.col("count"))).alias("undated_rows"),
         F.min(time).alias("first_time"),

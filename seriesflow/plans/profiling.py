@@ -8,7 +8,6 @@ from seriesflow.functions.labels import holiday_flag
 from seriesflow.functions.numbers import correlation
 from seriesflow.operators import loading, profile, rhythm, windows
 from seriesflow.operators.csv_lines import LINE_ID
-from seriesflow.operators.joins import stack
 from seriesflow.operators.ordering import OBSERVATIONS, Frame, Series, windowed
 from seriesflow.operators.reads import top
 from seriesflow.schemas import MEASURES, READING_COLUMNS, VOLUME
@@ -65,8 +64,7 @@ def volume_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the extent, missing hours and longest outage of each station and, under null, of all."""
-    observations = read_table(spark, data_dir, "observations")
-    return stack(rhythm.coverage(observations, ["station_id"]), rhythm.coverage(observations, []))
+    return rhythm.coverage(read_table(spark, data_dir, "observations"), OBSERVATIONS)
 
 
 def sampling_frequency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,17 +57,14 @@ def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     Where a store has several readings for a time, the one with the highest id speaks for it.
     """
     star = read_star(spark, data_dir)
-    facts = attach(star.facts, star.weather, ["weather_id"], ["record_id"])
-    docs = documents.unnested(read_table(spark, data_dir, "traffic_docs"))
-
-    def readings(rows: DataFrame, row_id: str, name: str) -> DataFrame:
-        values = F.struct(VOLUME, "temp", *WEATHER_LABELS).alias(name)
-        return newest(rows, Series((row_id,), STATION_TIME)).select(*STATION_TIME, values)
-
-    both = readings(facts, "record_id", "record").join(
-        readings(docs.withColumnRenamed("temp_kelvin", "temp"), "doc_id", "document"),
-        list(STATION_TIME),
-        "full",
+    facts = newest(star.facts, Series(("record_id",), STATION_TIME))
+    facts = attach(facts, star.weather, ["weather_id"], ["record_id"])
+    docs = newest(read_table(spark, data_dir, "traffic_docs"), Series(("doc_id",), STATION_TIME))
+
+    record = F.struct(VOLUME, "temp", *WEATHER_LABELS).alias("record")
+    document = F.struct(VOLUME, "temp_kelvin", "weather.main", "weather.description").alias("document")
+    both = facts.select(*STATION_TIME, record).join(
+        docs.select(*STATION_TIME, document), list(STATION_TIME), "full"
     )
     return both.groupBy("station_id").agg(
         F.expr("count_if(record = document) AS agreeing"),

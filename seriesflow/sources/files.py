@@ -12,6 +12,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system's scheme and no trailing slash."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     system, location = locate(spark, path)
@@ -23,8 +29,10 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    entries = system.listStatus(location)
-    return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    # Fetched as one text, since a long-running stream's folders have too many entries for a call each.
+    listing = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def read_text(spark: SparkSession, path: str) -> str:

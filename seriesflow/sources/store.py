@@ -30,7 +30,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
-        self.location = str(location).rstrip("/") if location else fresh_folder(spark, "output")
+        self.location = files.qualified(spark, str(location or fresh_folder(spark, "output")))
         self.version, self.notes, self._tables = 0, {}, {}
         versions = files.names_in(spark, f"{self.location}/_versions")
         newest = max((name for name in versions if name.endswith(".json")), default=None)

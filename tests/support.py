@@ -65,9 +65,9 @@ def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float
         assert all(_close(got[name], wanted[name], tolerance) for name in got), f"{got} != {wanted}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The result has the expected columns, in order and with their types, and the expected rows."""
-    table = actual.toArrow()
+    table = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert [(f.name, f.type) for f in table.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(table.to_pylist(), expected.to_pylist())
 

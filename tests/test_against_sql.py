@@ -1,25 +1,32 @@
-"""Every job whose result SQL can state gives exactly that result."""
+"""Every job whose result SQL can state gives exactly that result, on sample, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from seriesflow.jobs import all_jobs, equivalent_sql
-from tests.support import assert_same_table, run_sql
+from tests.support import AS_IF_HUGE, assert_same_table, run_sql, settings
 
 JOBS = all_jobs()
-WITH_SQL = [name for name in JOBS if equivalent_sql(name)]
+SETTINGS = {"sample_dir": {}, "awkward_dir": AS_IF_HUGE, "empty_dir": {}}
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_tables(spark, sample_dir, name):
-    assert_same_table(JOBS[name](spark, sample_dir), run_sql(sample_dir, equivalent_sql(name)))
+@pytest.fixture(scope="module", params=SETTINGS)
+def started(request, spark):
+    """A data folder and the selected jobs' coming results. Small jobs mostly wait, so they run together."""
+    data_dir = request.getfixturevalue(request.param)
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [case["name"] for case in cases if case["started"] == request.param]
 
+    def result_of(name: str):
+        return JOBS[name](spark, data_dir).toArrow()
 
-@pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_tables_on_the_paths_for_huge_ones(spark, awkward_dir, name):
-    assert_same_table(JOBS[name](spark, awkward_dir), run_sql(awkward_dir, equivalent_sql(name)))
+    with settings(spark, SETTINGS[request.param]), ThreadPoolExecutor(4) as pool:
+        yield data_dir, {name: pool.submit(result_of, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_empty_tables(spark, empty_dir, name):
-    assert_same_table(JOBS[name](spark, empty_dir), run_sql(empty_dir, equivalent_sql(name)))
+@pytest.mark.parametrize("name", [name for name in JOBS if equivalent_sql(name)])
+def test_result_equals_sql(started, name):
+    data_dir, results = started
+    assert_same_table(results.pop(name).result(), run_sql(data_dir, equivalent_sql(name)))
