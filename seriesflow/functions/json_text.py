@@ -1,7 +1,8 @@
 """Members of JSON objects, read without Spark's usual leniency.
 
 Members are parsed as variants, which keep their JSON type. An absent member is SQL null, while a
-JSON `null` is a present variant that every reader below turns into null.
+JSON `null` is a present variant that every reader below turns into null. Of repeated top-level members
+the last counts; a nested object that repeats a member cannot be a variant and is unreadable.
 """
 
 from collections.abc import Sequence

@@ -21,7 +21,7 @@ from seriesflow.sources.store import Store
 GROVE_TREES = 25
 # Every partition sends a histogram per open node, so a fit wants few, well-filled partitions.
 LEAST_PARTITION_ROWS = 20_000
-MOST_PARTITION_ROWS = 500_000
+MOST_PARTITION_ROWS = 5_000_000
 
 
 @dataclass(frozen=True, order=True)

@@ -31,6 +31,7 @@ def ingest_files(store: Store, deliveries: DataFrame) -> DataFrame:
         bad=("quarantine", QUARANTINED_LINE),
     )
     store.append(files=fresh.select("file_id", "station_id"))
+    store.tidy("files")
     return accepted
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from seriesflow.operators import csv_lines, loading
 from seriesflow.operators.ordering import Series, with_position
 from seriesflow.operators.star import STAR_LABELS, split_linked
-from seriesflow.schemas import MEASURES, READING_COLUMNS, VOLUME, WEATHER_LABELS, WEATHER_MEASURES
+from seriesflow.schemas import MEASURES, READING_COLUMNS
 from seriesflow.sources.scratch import materialize
 from seriesflow.sources.store import Store
-from seriesflow.sources.tables import read_deliveries, read_star
+from seriesflow.sources.tables import read_deliveries, read_star_or_empty
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -48,22 +48,16 @@ def csv_load_linked_tables(
     linked = with_position(accepted, Series(csv_lines.LINE_ID), "link", first=last_link + 1)
     store.append(**split_linked(materialize(linked), "link"))
     store.commit(last_link=last_link + accepted.count())
-    return (
-        store.read("traffic_data")
-        .join(store.read("weather"), "weather_id")
-        .join(store.read("holiday"), "holiday_id")
-        .select(
-            *("station_id", "datetime", VOLUME, "weather_id", "holiday_id"),
-            *(*WEATHER_MEASURES, *WEATHER_LABELS, "holiday_name", "is_holiday"),
-        )
-    )
+    traffic, weather, holiday = map(store.read, ("traffic_data", "weather", "holiday"))
+    joined = traffic.join(weather, "weather_id").join(holiday, "holiday_id")
+    return joined.select(*dict.fromkeys(traffic.columns + weather.columns + holiday.columns))
 
 
 def csv_to_star_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the good CSV lines to a copy of the star, extending its dimensions; return all its facts."""
     store = Store(spark, output)
     accepted = loading.ingest_files(store, read_deliveries(spark, data_dir))
-    star = loading.extend_star(store, read_star(spark, data_dir), accepted)
+    star = loading.extend_star(store, read_star_or_empty(spark, data_dir), accepted)
     store.commit()
     is_new = F.col("record_id") > store.notes["last_copied_id"]
     return star.wide("left").select(

@@ -7,7 +7,7 @@ from seriesflow.models.forest import TUNED, Forest, Setting
 from seriesflow.operators import documents, loading
 from seriesflow.operators.csv_lines import LINES
 from seriesflow.sources.store import Store
-from seriesflow.sources.tables import read_deliveries, read_star
+from seriesflow.sources.tables import read_deliveries, read_star_or_empty
 
 
 def end_to_end_refresh(
@@ -26,7 +26,7 @@ def end_to_end_refresh(
         return store.read("observations").count()
 
     def load_star() -> int:
-        star = loading.extend_star(store, read_star(spark, data_dir), store.read("observations"))
+        star = loading.extend_star(store, read_star_or_empty(spark, data_dir), store.read("observations"))
         return star.facts.count()
 
     def migrate() -> int:

@@ -18,6 +18,9 @@ from seriesflow.session import concurrently
 from seriesflow.sources import files
 from seriesflow.sources.scratch import fresh_folder
 
+# How many folders an often-read table may pile up before they are merged.
+MAX_FOLDERS = 8
+
 NamedColumns = tuple[str, Sequence[str]]
 
 
@@ -86,6 +89,11 @@ class Store:
             kept = self._parts(name) if name in append else []
             self._record(name, tables[name].schema, [*kept, part])
 
+    def tidy(self, name: str) -> None:
+        """Rewrite a small table that is read after every append, once it lies in too many folders."""
+        if len(self._parts(name)) > MAX_FOLDERS:
+            self.replace(**{name: self.read(name).hint("rebalance")})
+
     def forget(self, name: str) -> None:
         """Leave a table out of later versions. Its files stay where they are."""
         self._tables.pop(name, None)
@@ -111,6 +119,7 @@ class Store:
             F.when(passes, good_name).otherwise(bad_name).alias("table"),
             *dict.fromkeys([*good_columns, *bad_columns]),
         )
+        # Both tables are written with all columns, so keep the raw text of rejects out of good rows.
         only_bad = [column for column in bad_columns if column not in good_columns]
         routed = routed.withColumns(
             {column: F.when(F.col("table") == bad_name, F.col(column)) for column in only_bad}

@@ -25,6 +25,13 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
     return Star(*(read_table(spark, data_dir, name) for name in Star.TABLE_NAMES))
 
 
+def read_star_or_empty(spark: SparkSession, data_dir: str) -> Star:
+    """Read the star that a load extends; a first load starts from empty tables."""
+    if files.exists(spark, table_path(data_dir, "traffic_records")):
+        return read_star(spark, data_dir)
+    return Star(*(spark.createDataFrame([], TABLES[name]) for name in Star.TABLE_NAMES))
+
+
 def read_dated_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the observations that have a time, and with it a place in their station's series."""
     return read_table(spark, data_dir, "observations").where("date_time IS NOT NULL")

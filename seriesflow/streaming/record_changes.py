@@ -38,17 +38,20 @@ def merge_calls(star: Star, store: Store, requests: DataFrame) -> None:
     if not table.exists:
         table.reset(_tracked(star.facts.withColumn("created_by", F.lit(None).cast("bigint"))))
         store.notes["last_id"] = highest_id(star.facts, "record_id")
-    records = table.read()
     calls = record_calls.check_calls(requests.dropDuplicates(["request_id"]), star)
 
-    posted = records.selectExpr("created_by AS request_id").dropna()
-    posts = materialize(calls.where("valid AND verb = 'POST'").join(posted, "request_id", "left_anti"))
-    created = record_calls.created_records(posts, store.notes["last_id"])
+    posts = store.unseen(calls.where("valid AND verb = 'POST'"), "request_id", "posted")
+    created = materialize(record_calls.created_records(posts, store.notes["last_id"]))
     added = _tracked(created.withColumnRenamed("request_id", "created_by"))
-    reachable = records.where("created_by IS NULL AND NOT deleted")
-    table.merge(_changed(reachable, calls.where("valid")).unionByName(added))
-    store.append(invalid=store.unseen(calls.where("NOT valid"), "request_id", "invalid"))
-    store.notes["last_id"] += posts.count()
+    writes = calls.where("valid AND verb IN ('PUT', 'DELETE')")
+    targets = table.rows_for(writes).where("created_by IS NULL AND NOT deleted")
+    table.merge(_changed(targets, writes).unionByName(added))
+
+    invalid = store.unseen(calls.where("NOT valid"), "request_id", "invalid")
+    store.append(posted=created.select("request_id"), invalid=invalid)
+    store.tidy("posted")
+    store.tidy("invalid")
+    store.notes["last_id"] += created.count()
 
 
 def _table(store: Store) -> KeyedTable:

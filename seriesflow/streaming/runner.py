@@ -52,13 +52,13 @@ def replay(
     A table of that many files or more is streamed where it lies, and a later run picks up files that
     were added. A table of fewer is first cut into files by ranges of its id.
     """
-    store, rows = Store(spark, output), read_table(spark, data_dir, table)
+    store = Store(spark, output)
     if "source" not in store.notes:
-        source, files = table_path(data_dir, table), len(rows.inputFiles())
-        if files < max(batches, 2):
-            source, names = cut_into_files(store, rows, batches)
-            files = len(names)
-        store.commit(source=source, files=files)
+        source = table_path(data_dir, table)
+        names = _data_files(spark, source)
+        if len(names) < max(batches, 2):
+            source, names = cut_into_files(store, read_table(spark, data_dir, table), batches)
+        store.commit(source=source, files=len(names))
     files_per_batch = max(1, math.ceil(store.notes["files"] / batches))
     stream = watch(spark, store.notes["source"], table, files_per_batch)
     start(stream, store.location, merge, availableNow=True).awaitTermination()
@@ -73,4 +73,8 @@ def cut_into_files(store: Store, rows: DataFrame, batches: int) -> tuple[str, li
     files = batches * int(per_batch)
     folder = f"{store.location}/{store.new_part('arrivals')}"
     rows.repartitionByRange(files, rows.columns[0]).write.parquet(folder)
-    return folder, [name for name in names_in(store.spark, folder) if name.startswith("part-")]
+    return folder, _data_files(store.spark, folder)
+
+
+def _data_files(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in names_in(spark, folder) if not name.startswith(("_", "."))]

@@ -45,8 +45,7 @@ def merge_daily_traffic(store: Store, observations: DataFrame) -> None:
         holiday_flag(F.col("holiday")).alias("is_holiday"),
     )
     if table.exists:
-        touched = parts.select(*STATION_DAY).distinct()
-        parts = parts.unionByName(table.read().join(touched, STATION_DAY, "left_semi"))
+        parts = parts.unionByName(table.rows_for(parts))
     table.merge(
         parts.groupBy(*STATION_DAY).agg(
             F.sum("reading_count").alias("reading_count"),
@@ -63,14 +62,18 @@ def merge_series_features(store: Store, observations: DataFrame) -> None:
     table, dated = _features(store), observations.where("date_time IS NOT NULL")
     if table.exists:
         edits = dated.withColumn("removed", F.lit(False))
-        table.merge(refresh.feature_changes(table.read(), edits, OBSERVATIONS).drop("change"))
+        changes = refresh.feature_changes(table.read(), store.read("day_counts"), edits, OBSERVATIONS)
+        table.merge(changes.drop("change"))
     else:
         table.reset(refresh.feature_table(dated, OBSERVATIONS))
+    store.append(day_counts=refresh.rows_per_day(dated, OBSERVATIONS))
+    store.tidy("day_counts")
 
 
 def _days(store: Store) -> KeyedTable:
-    return KeyedTable(store, "daily_traffic", STATION_DAY)
+    return KeyedTable(store, "daily_traffic", ["day", "station_id"])
 
 
 def _features(store: Store) -> KeyedTable:
-    return KeyedTable(store, "features", ["obs_id"])
+    # With the time in the key, a filter on it reaches the scans of both the base and the pending rows.
+    return KeyedTable(store, "features", OBSERVATIONS.order)

@@ -29,7 +29,7 @@ WEATHER = {
     6: ("Fair", "blue"),
 }
 # The last two sort one way by code point and the other way by UTF-16 unit.
-ODD_LABELS = [None, "", "none", "FAIR", "Fair ", "Kite day", "x" * 101, "～", "\U0001f327"]
+ODD_LABELS = [None, "", "none", "FAIR", "Fair ", "Kite day", "x" * 101, "\uff5e", "\U0001f327"]
 ODD_NUMBERS = [None, NAN, INF, -INF, 0.0]
 
 
@@ -280,10 +280,10 @@ def _csv_files(dice: random.Random) -> list[dict]:
         own = [reading for reading in readings if reading["station_id"] == station]
         for start in range(0, len(own), 300):
             text = as_csv(own[start : start + 300], dice.choice(layouts), dice.choice(["\n", "\r\n"]))
-            opening = dice.choice(["", "﻿", "\n\r\n"])
+            opening = dice.choice(["", "\ufeff", "\n\r\n"])
             closing = dice.choice(["", "\n\n", '\n1,"open', "\n \n,", "\n" + text.splitlines()[0]])
             files.append({"station_id": station, "content": opening + text + closing})
-    others = [None, "", "\n", "﻿", as_csv([]), as_csv(readings[:3], READING_COLUMNS[3:])]
+    others = [None, "", "\n", "\ufeff", as_csv([]), as_csv(readings[:3], READING_COLUMNS[3:])]
     files += [files[0], *({"station_id": 8, "content": content} for content in others)]
     return numbered(files, "file_id")
 

@@ -7,7 +7,9 @@ from datetime import datetime
 import pytest
 
 from seriesflow.jobs import equivalent_sql
+from seriesflow.models.forest import Setting
 from seriesflow.plans import csv_loads, documents, star_schema
+from seriesflow.plans.refresh import end_to_end_refresh
 from seriesflow.sources.database import Database, embedded_database
 from seriesflow.sources.store import Store
 from tests import made_up
@@ -133,3 +135,10 @@ def test_a_load_finishes_after_a_lost_task_had_already_committed(spark, monkeypa
         monkeypatch.setattr(Database, "_key_range", lambda *args: stale.pop() if stale else look(*args))
         database.load("numbers", spark.range(100), "id")
         assert sorted(row.id for row in database.read("numbers", "id").collect()) == list(range(100))
+
+
+def test_the_whole_chain_runs_from_a_single_csv_file(spark, tmp_path):
+    readings = made_up.hourly_readings(0, datetime(2013, 1, 1), 1000)
+    (tmp_path / "counts.csv").write_text(made_up.as_csv(readings))
+    stages = end_to_end_refresh(spark, str(tmp_path / "counts.csv"), setting=Setting(max_depth=3, trees=2))
+    assert [stage.row_count for stage in stages.collect()] == [1000, 1000, 1000, 224, 1]

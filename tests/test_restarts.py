@@ -146,3 +146,8 @@ def test_the_refresh_chain_skips_finished_stages(
         ("train", 4, complete * 4 // 5),
         ("predict", 5, len({*lines, *labelled})),
     ]
+
+
+@pytest.mark.parametrize("name", ["stream_series_features", "stream_latest_prediction"])
+def test_the_order_of_arrival_does_not_matter(spark, awkward_dir, scattered_dir, name):
+    assert_same_table(JOBS[name](spark, scattered_dir), run_sql(awkward_dir, equivalent_sql(name)))

@@ -9,9 +9,9 @@ import pytest
 
 from seriesflow.operators.ordering import RECORDS
 from seriesflow.sources import monthly
-from seriesflow.sources.keyed import MAX_PENDING_WRITES, KeyedTable
+from seriesflow.sources.keyed import KeyedTable
 from seriesflow.sources.scratch import materialize, scratch_scope, shared_folder
-from seriesflow.sources.store import Store
+from seriesflow.sources.store import MAX_FOLDERS, Store
 from seriesflow.sources.tables import read_table
 
 
@@ -43,13 +43,26 @@ def test_an_unknown_table_is_named_in_the_error(spark, output):
         Store(spark, output).read("absent")
 
 
-def test_a_keyed_table_keeps_the_last_row_of_each_key_across_a_fold(spark, output):
-    table, expected = KeyedTable(Store(spark, output), "table", ["id"]), {}
-    for write in range(MAX_PENDING_WRITES + 3):
+@pytest.mark.parametrize(("stored_rows", "base_is_kept"), [(5, False), (60_000, True)])
+def test_a_keyed_table_is_rewritten_only_for_changes_in_proportion(spark, output, stored_rows, base_is_kept):
+    table, expected = KeyedTable(Store(spark, output), "table", ["id"]), dict.fromkeys(range(stored_rows), -1)
+    table.merge(spark.range(stored_rows).selectExpr("id", "-1 AS n"))
+    base = table.store.folders("table")
+    for write in range(MAX_FOLDERS + 3):
         table.merge(spark.range(write, write + 3, numPartitions=1).selectExpr("id", f"{write} AS n"))
         expected |= dict.fromkeys(range(write, write + 3), write)
     assert sorted(table.read().collect()) == sorted(expected.items())
-    assert len(table.store.folders("table_pending")) == 2
+    assert sorted(table.rows_for(spark.range(-2, 12)).collect()) == sorted(expected.items())[:12]
+    assert (table.store.folders("table") == base) == base_is_kept
+    assert len(table.store.folders("table_pending")) <= 3
+
+
+def test_tidying_merges_folders_and_keeps_every_row(spark, output):
+    store = Store(spark, output)
+    for _ in range(MAX_FOLDERS + 2):
+        store.append(ledger=spark.range(2, numPartitions=1))
+        store.tidy("ledger")
+    assert (len(store.folders("ledger")), store.read("ledger").count()) == (2, 2 * (MAX_FOLDERS + 2))
 
 
 def test_months_are_sorted_read_selectively_and_replaced_one_by_one(spark, awkward_dir, output):
