@@ -71,8 +71,9 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return low + (high - low) * (place - F.floor(place))
 
     squares = F.sum(times * F.pow(value - F.col("mean"), 2))
+    # The totals have one row per column.
     summary = (
-        ranked.join(F.broadcast(totals.limit(len(columns))), "column_name")
+        ranked.join(F.broadcast(totals), "column_name")
         .groupBy("column_name", "value_count", "mean")
         .agg(
             F.sqrt(F.try_divide(squares, count - 1)).alias("std"),
@@ -94,7 +95,7 @@ def approximate_quartiles(value: Column, accuracy: int = SKETCH_ACCURACY) -> dic
 def describe_approximately(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact counts and extremes of finite values, with sketched quartiles and distinct counts.
 
-    It takes one scan, and only the sketches are shuffled.
+    It takes one scan. One task merges the sketches, so there is one per core rather than per split.
     """
 
     def summary(name: str) -> Column:
@@ -111,7 +112,8 @@ def describe_approximately(rows: DataFrame, columns: Sequence[str]) -> DataFrame
         )
 
     numbers = {name: F.col(name).cast("double") for name in columns}
-    finite = rows.select(*(F.when(is_finite(x), x).alias(name) for name, x in numbers.items()))
+    per_core = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    finite = per_core.select(*(F.when(is_finite(x), x).alias(name) for name, x in numbers.items()))
     return finite.agg(F.array(*map(summary, columns)).alias("all")).select(F.inline("all"))
 
 

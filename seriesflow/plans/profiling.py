@@ -15,8 +15,8 @@ from seriesflow.sources.scratch import materialize
 from seriesflow.sources.store import Store
 from seriesflow.sources.tables import read_dated_observations, read_deliveries, read_table
 
-# A rank error of 0.2%.
-BAND_ACCURACY = 500
+# A rank error of 0.4%.
+BAND_ACCURACY = 250
 
 
 def preview_observations(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
