@@ -7,6 +7,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesflow.functions.literals import literal_table
 from seriesflow.functions.numbers import share_of, varies
 from seriesflow.models.encoding import with_vector
 from seriesflow.models.metrics import errors
@@ -48,7 +49,7 @@ class LeastSquares:
         weights = [self.model.intercept, *self.model.coefficients.toArray().tolist()]
         named = enumerate(zip(["intercept", *self.feature_names], weights), start=1)
         terms = [(term_id, model_name, name, weight) for term_id, (name, weight) in named]
-        return spark.createDataFrame(terms, TABLES["model_terms"]).coalesce(1)
+        return literal_table(spark, terms, TABLES["model_terms"])
 
 
 def lag_regressions(readings: DataFrame, series: Series) -> DataFrame:

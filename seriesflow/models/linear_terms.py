@@ -1,6 +1,5 @@
 """Linear models that are kept as a table of terms: applying them, and forecasting with them."""
 
-import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -8,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesflow.functions.literals import literal_rows
 from seriesflow.operators.features import (
     INDICATOR_COLUMNS,
     NUMERIC_FEATURES,
@@ -24,8 +24,7 @@ FORECAST_HOURS = 24
 MAX_TERMS = 250_000
 
 _PLAIN = (INTERCEPT, *NUMERIC_FEATURES)
-_MODEL = f"""struct<model_name string, indicators map<string, double>,
-    {", ".join(f"{name} double" for name in _PLAIN)}>"""
+_MODEL_COLUMNS = ("model_name string", "indicators map<string, double>", *(f"{n} double" for n in _PLAIN))
 
 
 @dataclass(frozen=True)
@@ -52,16 +51,15 @@ class LinearModels:
     def align(self, featured: DataFrame) -> DataFrame:
         """One row per row and term: `model_name`, `term_no`, `feature_name` and the term's `value`."""
         listed = [
-            {"model_name": model, "term_no": number, "feature_name": name}
+            (model, number, name)
             for model, terms in self.terms.items()
             for number, (name, _) in enumerate(terms)
         ]
-        schema = "array<struct<model_name string, term_no int, feature_name string>>"
         name = F.col("feature_name")
         value = F.when(name.isin(INTERCEPT, *map(F.col, INDICATOR_COLUMNS)), 1.0)
         for feature in NUMERIC_FEATURES:
             value = value.when(name == feature, F.col(feature))
-        each_term = F.inline(F.from_json(F.lit(json.dumps(listed)), schema))
+        each_term = F.inline(literal_rows(listed, "model_name string, term_no int, feature_name string"))
         return featured.select("*", each_term).withColumn("value", value.otherwise(0.0))
 
     def score(self, featured: DataFrame) -> DataFrame:
@@ -114,9 +112,9 @@ class LinearModels:
             weights = defaultdict(float)
             for name, weight in terms:
                 weights[name] += weight
-            plain = {name: weights.pop(name) for name in _PLAIN if name in weights}
-            models.append({"model_name": model, "indicators": weights, **plain})
-        each = F.explode(F.from_json(F.lit(json.dumps(models)), f"array<{_MODEL}>"))
+            plain = [weights.pop(name, None) for name in _PLAIN]
+            models.append((model, weights, *plain))
+        each = F.explode(literal_rows(models, ", ".join(_MODEL_COLUMNS)))
         return rows.withColumn("_model", each).withColumn("model_name", F.col("_model.model_name"))
 
 

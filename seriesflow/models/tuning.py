@@ -7,6 +7,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesflow.functions.literals import literal_table
 from seriesflow.models.encoding import with_vector
 from seriesflow.models.forest import Setting, fit_groves, mean_vote, with_votes
 from seriesflow.models.metrics import r_squared
@@ -60,4 +61,4 @@ class Search:
             for tried, scores in self.scores.items()
             for fold, (count, score) in enumerate(zip(self.fold_rows, scores))
         ]
-        return spark.createDataFrame(rows, SCORES_SCHEMA).coalesce(1)
+        return literal_table(spark, rows, SCORES_SCHEMA)

@@ -28,6 +28,7 @@ from seriesflow.functions.columns import aliased, all_of, any_of, with_computed
 from seriesflow.functions.numbers import quotient
 from seriesflow.session import SHORT_SERIES_ROWS, setting, shuffle_partitions
 
+# More blocks even out the tasks, and more cells shrink the overlap between blocks; both cost cuts.
 LEAST_BLOCKS = 4
 BLOCKS_PER_PARTITION = 2
 CELLS_PER_BLOCK = 14
@@ -214,14 +215,16 @@ def _cut(rows: DataFrame, series: Series) -> _Cells | None:
         total, longest = lengths.agg(F.sum("count"), F.max("count")).fillna(0).first()
     else:
         total = longest = rows.count()
-    short, partitions = setting(rows.sparkSession, SHORT_SERIES_ROWS), shuffle_partitions(rows.sparkSession)
+    short = setting(rows.sparkSession, SHORT_SERIES_ROWS)
+    partitions = shuffle_partitions(rows.sparkSession)
     longest_uncut = max(short, math.ceil(total / partitions))
     if longest <= longest_uncut:
         return None
 
     block_rows = math.ceil(max(short / LEAST_BLOCKS, total / partitions / BLOCKS_PER_PARTITION))
     blocks = math.ceil(total / block_rows)
-    cuts = _sample_cuts(rows, series, min(total, MAX_CUTS // 2, blocks * CELLS_PER_BLOCK) / total, block_rows)
+    wanted_cuts = min(total, MAX_CUTS // 2, blocks * CELLS_PER_BLOCK)
+    cuts = _sample_cuts(rows, series, wanted_cuts / total, block_rows)
     return _Cells(_with_cell(rows, series, cuts), longest_uncut, block_rows, min(blocks, partitions))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.functions.columns import aliased
+from seriesflow.functions.literals import literal_table
 from seriesflow.functions.numbers import is_finite, quotient, without_nan
 from seriesflow.operators.joins import attach
 from seriesflow.operators.ordering import Series, carried
@@ -82,7 +83,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.max(value).alias("max"),
         )
     )
-    names = rows.sparkSession.tvf.explode(F.lit(list(columns))).toDF("column_name")
+    names = literal_table(rows.sparkSession, [(name,) for name in columns], "column_name string")
     return names.join(summary, "column_name", "left").fillna({"value_count": 0})
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seriesflow.functions.literals import literal_table
 from seriesflow.models import serving
 from seriesflow.models.forest import TUNED, Forest, Setting
 from seriesflow.operators import documents, loading
@@ -56,4 +57,5 @@ def end_to_end_refresh(
             finished = {**finished, name: run()}
             store.commit(finished=finished)
     counts = [(name, number, finished[name]) for number, name in enumerate(stages, start=1)]
-    return spark.createDataFrame(counts, "stage string, stage_no int, row_count bigint")
+    report = literal_table(spark, counts, "stage string, stage_no int, row_count bigint")
+    return store.publish("stages", report)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seriesflow.functions.literals import empty_table
 from seriesflow.models import metrics, serving
 from seriesflow.models.encoding import Examples
 from seriesflow.models.forest import TUNED, Forest, Setting
@@ -41,7 +42,7 @@ def predict_latest(
     store = Store(spark, output)
     observations = read_table(spark, data_dir, "observations")
     if not serving.train_and_save(store, observations, OBSERVATIONS, setting):
-        return spark.createDataFrame([], serving.PREDICTIONS_SCHEMA)
+        return empty_table(spark, serving.PREDICTIONS_SCHEMA)
     store.commit()
     return score_with_saved_forest(spark, data_dir, model=store.location, output=store.location)
 

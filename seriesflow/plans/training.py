@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesflow.functions.literals import empty_table
 from seriesflow.models import metrics, tuning
 from seriesflow.models.encoding import Examples
 from seriesflow.models.forest import TUNED, UNTUNED, Forest, Setting
@@ -21,11 +22,10 @@ from seriesflow.operators.ordering import OBSERVATIONS, RECORDS
 from seriesflow.sources.store import Store
 from seriesflow.sources.tables import read_deliveries, read_table
 
-LINEAR, INITIAL, OPTIMIZED = (
-    "Linear Regression",
-    "Random Forest (Initial)",
-    "Random Forest (Optimized)",
-)
+# The names under which the comparison lists its models.
+LINEAR = "Linear Regression"
+INITIAL = "Random Forest (Initial)"
+OPTIMIZED = "Random Forest (Optimized)"
 
 FORECAST_FOREST = Setting(max_depth=10, trees=25)
 FORECAST_FEATURES = (
@@ -40,7 +40,7 @@ def linear_regression(spark: SparkSession, data_dir: str, output: str | None = N
     """Fit the least squares baseline and score all complete rows; store coefficients and errors."""
     examples = _examples(spark, data_dir)
     if examples.train.isEmpty():
-        return _nothing(spark, "obs_id bigint, split string, actual int, predicted double")
+        return empty_table(spark, "obs_id bigint, split string, actual int, predicted double")
     store, model = Store(spark, output), LeastSquares.fit(examples.train, examples.feature_names)
     scored = model.score(examples.rows).selectExpr("obs_id", "split", "label AS actual", "predicted")
     store.replace(scores=scored, coefficients=model.terms(spark, "linear_regression"))
@@ -55,7 +55,7 @@ def random_forest(
     examples = _examples(spark, data_dir)
     if examples.train.isEmpty():
         chart = "ideal_min int, ideal_max int, depth_limit int"
-        return _nothing(spark, f"obs_id bigint, actual int, predicted double, {chart}")
+        return empty_table(spark, f"obs_id bigint, actual int, predicted double, {chart}")
     store, forest = Store(spark, output), Forest.fit(examples.train, examples.feature_names, setting)
     scored = forest.score(examples.test).selectExpr("obs_id", "label AS actual", "predicted")
     store.replace(scores=scored)
@@ -70,7 +70,7 @@ def forest_grid_search(
     """Cross-validate forest sizes on contiguous folds; refit and save the best; return the scores."""
     examples = _examples(spark, data_dir)
     if examples.train.count() < tuning.LEAST_ROWS:
-        return _nothing(spark, tuning.SCORES_SCHEMA)
+        return empty_table(spark, tuning.SCORES_SCHEMA)
     store, search = Store(spark, output), Search.run(examples.train, examples.feature_names, grid)
     Forest.fit(examples.train, examples.feature_names, search.best).save(store)
     return store.publish("search", search.table(spark))
@@ -83,7 +83,7 @@ def model_reload_batch_predict(
     examples = _examples(spark, data_dir)
     if examples.train.isEmpty():
         scores = "predicted_before double, predicted double, feature_count int"
-        return _nothing(spark, f"obs_id bigint, split string, actual int, {scores}")
+        return empty_table(spark, f"obs_id bigint, split string, actual int, {scores}")
     store, fitted = Store(spark, output), Forest.fit(examples.train, examples.feature_names, setting)
     fitted.save(store)
     store.commit()
@@ -113,7 +113,7 @@ def train_compare_and_save(
     if train_rows < tuning.LEAST_ROWS:
         sizes = "train_rows bigint, test_rows bigint, feature_count int"
         errors = "mae double, rmse double, baseline_rmse double"
-        return _nothing(spark, f"model string, {sizes}, {errors}, saved boolean")
+        return empty_table(spark, f"model string, {sizes}, {errors}, saved boolean")
     _require_complete(examples.rows.select("label", *NUMERIC_FEATURES))
 
     search = Search.run(train, names, grid)
@@ -126,9 +126,9 @@ def train_compare_and_save(
         INITIAL: untuned,
         OPTIMIZED: Forest.load(Store(spark, store.location)),
     }
-    scored = stack(*(m.score(examples.test).withColumn("model", F.lit(n)) for n, m in models.items()))
+    scored = [model.score(examples.test).withColumn("model", F.lit(name)) for name, model in models.items()]
     store.replace(
-        predictions=scored.selectExpr("model", *LINE_ID, "label AS actual", "predicted"),
+        predictions=stack(*scored).selectExpr("model", *LINE_ID, "label AS actual", "predicted"),
         search=search.table(spark),
     )
 
@@ -155,7 +155,7 @@ def next_hour_forecast(
     examples = Examples.split(complete, ("hour_start", "station_id"), FORECAST_FEATURES)
     if examples.train.isEmpty():
         volumes = "actual double, naive double, predicted double"
-        return _nothing(spark, f"station_id bigint, hour_start timestamp_ntz, {volumes}")
+        return empty_table(spark, f"station_id bigint, hour_start timestamp_ntz, {volumes}")
     store, forest = Store(spark, output), Forest.fit(examples.train, examples.feature_names, setting)
     forest.save(store)
     scored = forest.score(examples.test).selectExpr(
@@ -173,10 +173,6 @@ def _examples(spark: SparkSession, data_dir: str) -> Examples:
     return Examples.from_readings(read_table(spark, data_dir, "observations"), OBSERVATIONS)
 
 
-def _nothing(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def _require_complete(rows: DataFrame) -> None:
     lacking = profile.column_counts(rows).where("missing_count > 0").collect()
     if lacking:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesflow.functions.literals import empty_table
 from seriesflow.operators.star import Star
 from seriesflow.schemas import TABLES
 from seriesflow.sources import files
@@ -29,7 +30,7 @@ def read_star_or_empty(spark: SparkSession, data_dir: str) -> Star:
     """Read the star that a load extends; a first load starts from empty tables."""
     if files.exists(spark, table_path(data_dir, "traffic_records")):
         return read_star(spark, data_dir)
-    return Star(*(spark.createDataFrame([], TABLES[name]) for name in Star.TABLE_NAMES))
+    return Star(*(empty_table(spark, TABLES[name]) for name in Star.TABLE_NAMES))
 
 
 def read_dated_observations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seriesflow.functions.literals import empty_table
 from seriesflow.models import serving
 from seriesflow.models.forest import TUNED, Forest, Setting
 from seriesflow.operators.ordering import OBSERVATIONS
@@ -59,7 +60,7 @@ def stream_model_refresh(
 
     scored = Store(spark, scores)
     if "predictions" not in scored:
-        return spark.createDataFrame([], f"{serving.PREDICTIONS_SCHEMA}, batch int, model_version int")
+        return empty_table(spark, f"{serving.PREDICTIONS_SCHEMA}, batch int, model_version int")
     return scored.read("predictions")
 
 
