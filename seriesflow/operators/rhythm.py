@@ -108,25 +108,18 @@ def sample_points(points: DataFrame, row_id: str, size: int, seed: int) -> DataF
     can lie, so that little more than the sample itself is sorted.
     """
     ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "lag", row_id), 1)
-    ticketed = points.withColumn("_ticket", ticket).withColumn("_bits", F.length(F.bin("_ticket")))
-    counts = ticketed.groupBy("lag", "_bits").count().collect()
+    ticketed = points.withColumns({"_ticket": ticket, "_scale": F.floor(F.log1p(ticket))})
 
-    pairs, enough_bits = dict.fromkeys(CHART_LAGS, 0), dict.fromkeys(CHART_LAGS, 0)
-    for lag, bits, count in sorted(counts):
-        if pairs[lag] < size:
-            enough_bits[lag] = bits
-        pairs[lag] += count
+    scales, lag = ticketed.groupBy("lag", "_scale").count(), Window.partitionBy("lag")
+    lower = F.sum("count").over(lag.orderBy("_scale")) - F.col("count")
+    needed = scales.withColumns({"pair_count": F.sum("count").over(lag), "_needed": lower < size})
 
-    def by_lag(values: dict[int, int]) -> Column:
-        entries = (F.lit(number).cast("bigint") for entry in values.items() for number in entry)
-        return F.create_map(*entries)[F.col("lag")]
-
-    draw = F.row_number().over(Window.partitionBy("lag").orderBy("_ticket", row_id))
+    # A 63-bit ticket has one of 44 scales, which bounds the broadcast.
     return (
-        ticketed.where(F.col("_bits") <= by_lag(enough_bits))
-        .withColumn("_draw", draw)
+        ticketed.join(F.broadcast(needed.where("_needed")), ["lag", "_scale"])
+        .withColumn("_draw", F.row_number().over(lag.orderBy("_ticket", row_id)))
         .where(F.col("_draw") <= size)
-        .select(*points.columns, by_lag(pairs).alias("pair_count"))
+        .select(*points.columns, "pair_count")
     )
 
 
