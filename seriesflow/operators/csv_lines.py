@@ -39,6 +39,9 @@ def check_lines(deliveries: DataFrame) -> DataFrame:
 
     Columns are bound by each file's own header. `reasons` is empty for a good line, `field_count`
     for one that doesn't split into the header's fields, and otherwise lists the bad columns.
+
+    A good line has a real day-first time, finite decimal measures, a one-byte cloud cover, a 32-bit volume
+    and labels within `LABEL_WIDTHS`. Only rain, snow and the holiday may be missing, and then there is none.
     """
     places = {f"{name}_at": F.array_position("header", name).cast("int") for name in READING_COLUMNS}
     texts = {

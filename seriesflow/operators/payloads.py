@@ -49,7 +49,11 @@ def scan(payloads: DataFrame) -> DataFrame:
 
 
 def validate(payloads: DataFrame) -> DataFrame:
-    """Add the document's members and `reasons`, which lists those that break the schema."""
+    """Add the document's members and `reasons`, which lists those that break the schema.
+
+    `REQUIRED_MEMBERS` must be there, `weather` with both its strings. Any known member that is present must
+    have its type, which null never has. A body that is not one JSON object has the reason `not_object`.
+    """
 
     def mistyped(raw: str, typed: str) -> Column:
         return F.isnotnull(raw) & F.isnull(typed)
@@ -65,7 +69,8 @@ def validate(payloads: DataFrame) -> DataFrame:
 def conform(payloads: DataFrame) -> DataFrame:
     """Add the members as the intake would store them, and `reasons`, which lists unusable ones.
 
-    A default stands in for an absent member only; an explicit null is a fault.
+    Numbers may come as text, and integers as whole decimals. Every member is required but those in
+    `INTAKE_DEFAULTS`, and a default stands in for an absent member only; an explicit null is a fault.
     """
     filled = _typed(payloads, js.coerce_number, js.coerce_integer).withColumns(
         {

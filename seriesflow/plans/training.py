@@ -149,7 +149,10 @@ def train_compare_and_save(
 def next_hour_forecast(
     spark: SparkSession, data_dir: str, output: str | None = None, setting: Setting = FORECAST_FOREST
 ) -> DataFrame:
-    """Learn and save a true one-hour-ahead forecast; return it on the test hours beside the naive one."""
+    """Learn and save a true one-hour-ahead forecast; return it on the test hours beside the naive one.
+
+    The naive forecast repeats the previous hour. Only hours that have all their lags and means are used.
+    """
     hours = windows.hourly_history(read_table(spark, data_dir, "observations"))
     complete = hours.dropna().withColumnRenamed("volume", "label")
     examples = Examples.split(complete, ("hour_start", "station_id"), FORECAST_FEATURES)
