@@ -13,7 +13,7 @@ MAX_BROADCAST_BYTES = "spark.seriesflow.maxBroadcastBytes"
 _DEFAULTS = {SHORT_SERIES_ROWS: 20_000, MAX_BROADCAST_BYTES: 4 << 20}
 
 
-def local_session(cores: int | str = "*", memory: str = "8g", partitions: int = 8) -> SparkSession:
+def local_session(cores: int | str = "*", memory: str = "16g", partitions: int = 8) -> SparkSession:
     """Start a session on this machine, tuned for small files and without Spark's web page."""
     return (
         SparkSession.builder.master(f"local[{cores}]")

@@ -5,6 +5,7 @@ Parquet's statistics rule out row groups by the columns that the files are sorte
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ def write_months(store: Store, name: str, rows: DataFrame, order: Sequence[str])
 
 def read_range(store: Store, name: str, start: Moment, end: Moment) -> DataFrame:
     """The rows from `start` to `end`, both included, read from their months only."""
-    first, last = str(start)[:7], str(end)[:7]
+    first, last = (datetime.fromisoformat(str(bound)).isoformat()[:7] for bound in (start, end))
     return between(store.read(name, lambda month: first <= month <= last), start, end)
 
 

@@ -21,14 +21,14 @@ def stream_latest_prediction(
 ) -> DataFrame:
     """Score each station's newest document with every linear model, from a stream of documents."""
     merge = partial(merge_predictions, LinearModels.load(read_table(spark, data_dir, "model_terms")))
-    return _predictions(runner.replay(spark, data_dir, "traffic_docs", output, merge, batches)).read()
+    return stored_predictions(runner.replay(spark, data_dir, "traffic_docs", output, merge, batches)).read()
 
 
 def merge_predictions(models: LinearModels, store: Store, documents: DataFrame) -> None:
     """Add documents to `history`, and score anew the stations that sent them."""
     senders = documents.select("station_id").distinct()
     history = remember(store, documents).join(senders, "station_id", "left_semi")
-    _predictions(store).merge(serving.score_latest_linear(models, history))
+    stored_predictions(store).merge(serving.score_latest_linear(models, history))
 
 
 def remember(store: Store, documents: DataFrame) -> DataFrame:
@@ -39,5 +39,6 @@ def remember(store: Store, documents: DataFrame) -> DataFrame:
     return store.read("history")
 
 
-def _predictions(store: Store) -> KeyedTable:
+def stored_predictions(store: Store) -> KeyedTable:
+    """The table that `merge_predictions` keeps."""
     return KeyedTable(store, "predictions", ["station_id", "model_name"])

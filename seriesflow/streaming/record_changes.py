@@ -25,7 +25,7 @@ def stream_record_changes(
     merge = partial(merge_calls, read_star(spark, data_dir))
     store = replay(spark, data_dir, "record_requests", output, merge, batches)
     stored_id = F.when(F.isnull("created_by"), F.col("record_id")).alias("stored_record_id")
-    return _table(store).read().where("NOT deleted").select(stored_id, "created_by", *FACT_COLUMNS)
+    return stored_records(store).read().where("NOT deleted").select(stored_id, "created_by", *FACT_COLUMNS)
 
 
 def merge_calls(star: Star, store: Store, requests: DataFrame) -> None:
@@ -34,7 +34,7 @@ def merge_calls(star: Star, store: Store, requests: DataFrame) -> None:
     The order of arrival doesn't matter: every value remembers the request that set it and yields
     only to a later one, a deleted record stays as a marker, and a new one remembers its POST.
     """
-    table = _table(store)
+    table = stored_records(store)
     if not table.exists:
         table.reset(_tracked(star.facts.withColumn("created_by", F.lit(None).cast("bigint"))))
         store.notes["last_id"] = highest_id(star.facts, "record_id")
@@ -54,7 +54,8 @@ def merge_calls(star: Star, store: Store, requests: DataFrame) -> None:
     store.notes["last_id"] += created.count()
 
 
-def _table(store: Store) -> KeyedTable:
+def stored_records(store: Store) -> KeyedTable:
+    """The table that `merge_calls` keeps, with deleted records still in it as markers."""
     return KeyedTable(store, "traffic_records", ["record_id"])
 
 

@@ -15,14 +15,16 @@ from seriesflow.sources.tables import read_table, table_path
 
 REPLAY_BATCHES = 3
 SMALL_FILE_BYTES = 256 << 10
+# By default Spark silently skips a file that was written a week before the newest one it has seen.
+ANY_AGE = "36500d"
 
 Merge = Callable[[Store, DataFrame], None]
 
 
 def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with an input table's schema."""
-    reader = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
+    return reader.schema(TABLES[table]).parquet(folder)
 
 
 def start(stream: DataFrame, output: str, merge: Merge, **trigger) -> StreamingQuery:

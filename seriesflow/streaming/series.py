@@ -20,7 +20,7 @@ def stream_daily_traffic(
 ) -> DataFrame:
     """Keep each station's daily traffic figures current from a stream of observations."""
     store = replay(spark, data_dir, "observations", output, merge_daily_traffic, batches)
-    days = _days(store).read().withColumn("mean_volume", F.expr("volume_sum / reading_count"))
+    days = stored_days(store).read().withColumn("mean_volume", F.expr("volume_sum / reading_count"))
     return days.select(
         *STATION_DAY, "reading_count", "mean_volume", "min_volume", "max_volume", "is_holiday"
     )
@@ -31,12 +31,12 @@ def stream_series_features(
 ) -> DataFrame:
     """Keep lags and moving averages current from a stream, correcting the rows after a late reading."""
     store = replay(spark, data_dir, "observations", output, merge_series_features, batches)
-    return _features(store).read().select("obs_id", "station_id", "date_time", *HISTORY_COLUMNS)
+    return stored_features(store).read().select("obs_id", "station_id", "date_time", *HISTORY_COLUMNS)
 
 
 def merge_daily_traffic(store: Store, observations: DataFrame) -> None:
     """Add observations to the days of `daily_traffic` that they fall on; other days aren't written."""
-    table = _days(store)
+    table = stored_days(store)
     parts = observations.dropna(subset=["date_time", VOLUME]).select(
         "station_id",
         F.col("date_time").cast("date").alias("day"),
@@ -59,7 +59,7 @@ def merge_daily_traffic(store: Store, observations: DataFrame) -> None:
 
 def merge_series_features(store: Store, observations: DataFrame) -> None:
     """Put observations in their place in `features`, and rewrite the rows whose history that shifts."""
-    table, dated = _features(store), observations.where("date_time IS NOT NULL")
+    table, dated = stored_features(store), observations.where("date_time IS NOT NULL")
     if table.exists:
         edits = dated.withColumn("removed", F.lit(False))
         changes = refresh.feature_changes(table.read(), store.read("day_counts"), edits, OBSERVATIONS)
@@ -70,10 +70,12 @@ def merge_series_features(store: Store, observations: DataFrame) -> None:
     store.tidy("day_counts")
 
 
-def _days(store: Store) -> KeyedTable:
+def stored_days(store: Store) -> KeyedTable:
+    """The table that `merge_daily_traffic` keeps."""
     return KeyedTable(store, "daily_traffic", ["day", "station_id"])
 
 
-def _features(store: Store) -> KeyedTable:
+def stored_features(store: Store) -> KeyedTable:
+    """The table that `merge_series_features` keeps."""
     # With the time in the key, a filter on it reaches the scans of both the base and the pending rows.
     return KeyedTable(store, "features", OBSERVATIONS.order)
