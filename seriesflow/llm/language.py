@@ -19,7 +19,11 @@ from seriesflow.llm.tasks import as_strings, batch_column
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
-COMPRESSION_LEVEL = 3
+COMPRESSION_LEVEL = 5
+# Languages differ in their syllables, which zstandard's usual shortest match would overlook.
+SHORTEST_MATCH = 4
+
+_KEEP_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -48,8 +52,8 @@ class LanguageModel:
 
         excerpts = defaultdict(list)
         for language, text in sample.select("lang", "excerpt").collect():
-            excerpts[language].append(text.lower())
-        return cls({language: " ".join(excerpts[language]).encode() for language in sorted(excerpts)})
+            excerpts[language].append(_plain_words(text))
+        return cls({language: b"".join(excerpts[language]) for language in sorted(excerpts)})
 
     def identify(self, docs: DataFrame, min_margin: float = 0.02) -> DataFrame:
         """Add the language of each whole `text`.
@@ -88,7 +92,7 @@ class LanguageModel:
         def guess(text: str) -> tuple[str, float]:
             if not compressors or not letter.search(text):
                 return UNDETERMINED, 0.0
-            data = text.lower().encode()
+            data = _plain_words(text)
             (size, language), *rivals = sorted((len(c.compress(data)), name) for name, c in compressors.items())
             rival_size = rivals[0][0] if rivals else len(plain.compress(data))
             return language, max(0.0, 1 - size / rival_size)
@@ -96,7 +100,15 @@ class LanguageModel:
         return guess
 
 
+def _plain_words(text: str) -> bytes:
+    """A text in lower case, without the ASCII digits, marks and spacing that all languages share."""
+    return b" %s " % b" ".join(text.lower().encode().translate(_KEEP_LETTERS).split())
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    parameters = zstandard.ZstdCompressionParameters.from_level(
+        COMPRESSION_LEVEL, source_size=len(content), dict_size=len(content), min_match=SHORTEST_MATCH
+    )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(level=COMPRESSION_LEVEL)
-    return zstandard.ZstdCompressor(COMPRESSION_LEVEL, dict_data=dictionary)
+    dictionary.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
