@@ -29,6 +29,14 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return fresh
 
 
+def merge_intervals(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Merge intervals, sorted by start, that overlap or touch: each union's first row and its stop."""
+    reach = np.maximum.accumulate(stops)
+    fresh = np.ones(len(starts), bool)
+    fresh[1:] = starts[1:] > reach[:-1]
+    return np.flatnonzero(fresh), reach[np.roll(fresh, -1)]
+
+
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """One permutation of the unsigned 64-bit integers per seed, by the SplitMix64 finalizer."""
     mixed = values + np.uint64(0x9E3779B97F4A7C15 * (seed + 1) % 2**64)
