@@ -9,13 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm import bpe, licenses, packing, quality_rules, sharding
+from seriesflow.llm import bpe, embedding_dedup, licenses, packing, quality_rules, sharding, simhash, substring_dedup
 from seriesflow.llm.arrays import list_lengths, offsets_of
 from seriesflow.llm.language import LanguageModel
 from seriesflow.llm.quality_classifier import QualityClassifier
 from seriesflow.llm.tasks import batch_column
 from seriesflow.sources.tables import table_path
 
+SIMHASH_SHINGLE_WORDS = 3
+SIMHASH_MAX_DISTANCE = 3
+MIN_COSINE = 0.9
 SHARDS = 40
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -28,6 +31,12 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its SimHash and the smallest id of its group of near-duplicates."""
+    docs = read_documents(spark, data_dir)
+    return simhash.near_duplicate_groups(docs, SIMHASH_SHINGLE_WORDS, SIMHASH_MAX_DISTANCE)
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, having learned from the three quarters that aren't `held_out`."""
     docs = read_documents(spark, data_dir).select("doc_id", "text", "lang", _held_out(2, of=4))
@@ -35,6 +44,12 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.identify(docs.drop("lang")).drop("text")
 
 
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every embedding its number of near-duplicates and the smallest id of its group."""
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return embedding_dedup.near_duplicate_vectors(embeddings, MIN_COSINE)
+
+
 def kd_tree_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
     """Deal all documents to shards of near-equal bytes, split by language, source and length."""
     plan = sharding.plan_shards(read_documents(spark, data_dir), SHARD_DIMENSIONS, shards)
@@ -66,6 +81,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's text without the passages of earlier documents, and the spans that went."""
+    return substring_dedup.remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licences that each document states, and name the most restrictive."""
     return licenses.scan(read_documents(spark, data_dir).select("doc_id", "text")).drop("text")
