@@ -22,6 +22,8 @@ LETTER = r"\p{L}"
 COMPRESSION_LEVEL = 5
 # Languages differ in their syllables, which zstandard's usual shortest match would overlook.
 SHORTEST_MATCH = 4
+# A text is compressed in parts. As a whole it would soon be its own dictionary, and only its start would count.
+PART_BYTES = 2048
 
 _KEEP_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 
@@ -93,8 +95,13 @@ class LanguageModel:
             if not compressors or not letter.search(text):
                 return UNDETERMINED, 0.0
             data = _plain_words(text)
-            (size, language), *rivals = sorted((len(c.compress(data)), name) for name, c in compressors.items())
-            rival_size = rivals[0][0] if rivals else len(plain.compress(data))
+            parts = [data[start : start + PART_BYTES] for start in range(0, len(data), PART_BYTES)]
+
+            def size_by(compressor: zstandard.ZstdCompressor) -> int:
+                return sum(len(compressor.compress(part)) for part in parts)
+
+            (size, language), *rivals = sorted((size_by(own), name) for name, own in compressors.items())
+            rival_size = rivals[0][0] if rivals else size_by(plain)
             return language, max(0.0, 1 - size / rival_size)
 
         return guess
