@@ -1,35 +1,37 @@
 """Members of JSON objects, read without Spark's usual leniency.
 
 Members are parsed as variants, which keep their JSON type. An absent member is SQL null, while a
-JSON `null` is a present variant that every reader below turns into null. Of repeated top-level members
-the last counts; a nested object that repeats a member cannot be a variant and is unreadable.
+JSON `null` is a present variant that every reader below turns into null. Of repeated members the last
+counts, at every level.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.times import parse_iso
 
 PLAIN_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)\z"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let a session parse objects that repeat a name. Spark has no such option on the expression itself."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
 
 
 def parse_object(text: Column, members: Sequence[str]) -> Column:
     """The named members as a struct of variants; null unless the text is exactly one JSON object.
 
+    The text is parsed whole or not at all, so a member that cannot be read never passes for an absent one.
     Spark stops at the end of the first value and ignores what follows. So the text is parsed as the
-    first element of an array whose second element holds the text's hash: that element is reached
+    first element of an array whose second element is the text's hash: that element is reached
     intact only if nothing stands between the two.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    schema = f"array<struct<{_variant_fields(members)}, _seal bigint>>"
-    elements = F.from_json(sealed, schema, _STRICT)
-    intact = F.filter(F.array(elements), lambda pair: F.get(pair, 1)["_seal"] == seal)
-    return F.get(F.get(intact, 0), 0)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    intact = F.filter(F.array(pair), lambda parsed: F.try_variant_get(parsed, "$[1]", "bigint") == seal)
+    return F.try_variant_get(F.get(intact, 0), "$[0]", f"struct<{_variant_fields(members)}>")
 
 
 def members_of(value: Column, members: Sequence[str]) -> Column:

@@ -133,6 +133,7 @@ def migrate_times(payloads: DataFrame) -> DataFrame:
 
 def _parsed(payloads: DataFrame, members: Sequence[str]) -> DataFrame:
     """Add the members as variants in `raw`, and those of a nested object in `raw_<object>`."""
+    js.allow_repeated_members(payloads.sparkSession)
     raw = {"raw": js.parse_object(F.col("body"), members)}
     nested = {
         f"raw_{name}": js.members_of(F.col(f"raw.{name}"), inner)

@@ -9,8 +9,9 @@ from datetime import datetime
 import pytest
 
 from seriesflow.operators import csv_lines, payloads
-from seriesflow.schemas import CALENDAR_FIELDS
+from seriesflow.schemas import CALENDAR_FIELDS, DEFAULT_WEATHER, DOCUMENT_MEMBERS
 from seriesflow.sources.tables import read_table
+from tests import made_up
 from tests.support import rows_of, stored
 
 
@@ -104,11 +105,98 @@ JSON_RULES = {
 }
 
 
-def test_json_validation(spark, data_dir):
-    for row in rows_of(payloads.validate(read_table(spark, data_dir, "doc_payloads"))):
+@pytest.fixture(params=["sample_dir", "awkward_dir", "repeated members"])
+def posted(request, spark):
+    """Payloads in a session of which the library knows nothing yet."""
+    session = spark.newSession()
+    if request.param != "repeated members":
+        return read_table(session, request.getfixturevalue(request.param), "doc_payloads")
+    # Made up for the test: each stands before or after the members of a good document.
+    members = [
+        '"holiday":{"k":1,"k":2}',
+        '"rain_1h_mm":[{"k":1,"k":2},3]',
+        '"weather":{"main":"a","description":"b","x":1,"x":2}',
+        '"weather":{"main":1,"main":"a","description":"b"}',
+        '"holiday":{"z":{"k":1,"k":2},"traffic_volume":999}',
+        '"holiday":{"k":tru}',
+    ]
+    good = json.dumps(made_up.as_body(made_up.hourly_readings(1, datetime(2013, 1, 1), 1)[0]))[1:-1]
+    bodies = ["{%s,%s}" % pair for member in members for pair in ((good, member), (member, good))]
+    rows = [(number, 1, body) for number, body in enumerate(bodies)]
+    return session.createDataFrame(rows, "payload_id bigint, station_id bigint, body string")
+
+
+def test_json_validation(posted):
+    for row in rows_of(payloads.validate(posted)):
         body = attempt(json.loads, row["body"] or "")
         if type(body) is not dict:
             assert row["reasons"] == "not_object"
             continue
         judged = [name for name in sorted(JSON_RULES) if name in body or name in payloads.REQUIRED_MEMBERS]
         assert row["reasons"] == ",".join(name for name in judged if not JSON_RULES[name](body.get(name)))
+
+
+def strictly(name: str, value):
+    inner_rules = dict.fromkeys(CALENDAR_FIELDS, is_int32) | dict.fromkeys(("main", "description"), is_a(str))
+    if not (JSON_RULES | inner_rules | {"is_weekend": is_a(bool)})[name](value):
+        return None
+    return datetime.fromisoformat(value[:19]) if name == "date_time" else value
+
+
+def leniently(name: str, value):
+    if strictly(name, 0) is None:
+        return strictly(name, value)
+    if type(value) is str and re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)", value):
+        value = float(value)
+    return strictly(name, int(value) if type(value) is float and value.is_integer() else value)
+
+
+def members_by(read, body: dict) -> dict:
+    def member(name: str):
+        value = body.get(name)
+        if name not in payloads.NESTED_MEMBERS:
+            return read(name, value)
+        inner_names = payloads.NESTED_MEMBERS[name]
+        return {inner: read(inner, value.get(inner)) for inner in inner_names} if type(value) is dict else None
+
+    return {name: member(name) for name in DOCUMENT_MEMBERS}
+
+
+def test_json_scan(posted):
+    for row in rows_of(payloads.scan(posted)):
+        body = attempt(json.loads, row["body"] or "")
+        assert row["corrupt"] == (type(body) is not dict)
+        assert members_by(strictly, {} if row["corrupt"] else body).items() <= row.items()
+
+
+def test_json_intake(posted):
+    for row in rows_of(payloads.conform(posted)):
+        body = attempt(json.loads, row["body"] or "")
+        if type(body) is not dict:
+            assert row["reasons"] == "not_object"
+            continue
+        members = members_by(leniently, payloads.INTAKE_DEFAULTS | body)
+        faults = [name for name, got in members.items() if got is None or type(got) is dict and None in got.values()]
+        assert members.items() <= row.items() and row["reasons"] == ",".join(sorted(faults))
+
+
+def test_json_flattening(posted):
+    flat = {row.pop("payload_id"): row for row in rows_of(payloads.flatten(posted).drop("station_id"))}
+    for payload in rows_of(posted):
+        body = attempt(json.loads, payload["body"] or "")
+        if type(body) is not dict:
+            continue
+        weather = body["weather"] if type(body.get("weather")) is dict else {}
+        assert flat.pop(payload["payload_id"]) == {
+            "date_time_text": strictly("holiday", body.get("date_time")),
+            "holiday": strictly("holiday", body.get("holiday")) or "None",
+            **{
+                name: strictly("temp_kelvin", body.get(member, body.get(name, 0)))
+                for name, member in payloads.MEASURE_MEMBERS.items()
+            },
+            **{
+                name: strictly("main", weather.get(name.removeprefix("weather_"), body.get(name, default)))
+                for name, default in DEFAULT_WEATHER.items()
+            },
+        }
+    assert not flat
