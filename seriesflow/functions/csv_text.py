@@ -13,14 +13,18 @@ from seriesflow.functions.numbers import is_finite
 INTEGER = r"\A[+-]?\d++\z"
 DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
-_QUOTES_CLOSE = r'\A(?:[^"]++|"[^"]*+")*+\z'
-_FIELD = r'((?:[^",]++|"[^"]*+")*+),'
+_FIELD = r'((?: *+"(?:[^"]++|"")*+"|(?! *+"))[^,]*+),'
+_QUOTES_CLOSE = rf"\A(?:{_FIELD})*+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The raw fields of a line, cut at commas outside quotes; null if a quote is left open."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_QUOTES_CLOSE), quoted)
+    """The raw fields of a line, cut at commas outside quotes; null if a quote is left open.
+
+    Only a quote at the start of a field opens one. Elsewhere it is text, such as a mark for inches.
+    """
+    ended = F.concat(line, F.lit(","))
+    quoted = F.regexp_extract_all(ended, F.lit(_FIELD), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(ended.rlike(_QUOTES_CLOSE), quoted)
 
 
 def field_text(field: Column) -> Column:

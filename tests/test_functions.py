@@ -80,6 +80,9 @@ def test_csv_fields(check):
             ',"a,b", " c ""d"" " ,""': ["", "a,b", 'c "d"', ""],
             'so-called "pea",x': ['so-called "pea"', "x"],
             'a,"open': None,
+            '"open"",b': None,
+            '6" snow,12" drift': ['6" snow', '12" drift'],
+            '6" snow,"a,b"': ['6" snow', "a,b"],
             '"' + 'x""' * 50_000 + '"': ['x"' * 50_000],
         },
     )
@@ -95,7 +98,8 @@ def member(read):
     return lambda text: read(json_text.parse_object(text, ["a"])["a"])
 
 
-def test_only_exactly_one_json_object_is_parsed(check):
+def test_only_exactly_one_json_object_is_parsed(spark, check):
+    json_text.allow_repeated_members(spark)
     others = ['{"a":1}x', '{"a":1}]', '{"a":1},{}', '[{"a":1}]', "{'a':1}", '{"a":1,}', '{"a":1,"b":NaN}']
     cases = {' {"a":1} ': 1, '{"a":1,"a":2}': 2, '{"\\u0061":3}': 3, '{"A":1}': None}
     check(member(json_text.as_integer), cases | dict.fromkeys(others))
