@@ -2,7 +2,7 @@
 
 A plain window sends a whole series to one task, which fails when one station holds a third of the
 table or when the table is a single series. The operators here first measure the series. If none
-exceeds one shuffle partition's share of the rows, they use a plain window. Otherwise:
+exceeds one shuffle partition's share of the rows, or a fixed ceiling, they use a plain window. Otherwise:
 
 1. A bounded sample of sort keys cuts the order into *cells*. The keys include the tie-breaker, so
    even a flood of rows with one timestamp is cut up.
@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType
 
 from seriesflow.functions.columns import aliased, all_of, any_of, with_computed
 from seriesflow.functions.numbers import quotient
-from seriesflow.session import SHORT_SERIES_ROWS, setting, shuffle_partitions
+from seriesflow.session import MAX_BLOCK_ROWS, SHORT_SERIES_ROWS, setting, shuffle_partitions
 
 # More blocks even out the tasks, and more cells shrink the overlap between blocks; both cost cuts.
 LEAST_BLOCKS = 4
@@ -95,13 +95,15 @@ def windowed(
     series: Series,
     columns: Callable[[Frame], Mapping[str, Column]],
     reach: int = 0,
+    count: int | None = None,
 ) -> DataFrame:
     """Add window columns that look at most `reach` rows back.
 
     Each block of a long series also gets a copy of the cells within `reach` rows before it. The
-    copies serve as history and are dropped afterwards.
+    copies serve as history and are dropped afterwards. A known `count` of rows saves measuring a
+    series without keys.
     """
-    cells = _cut(rows, series)
+    cells = _cut(rows, series, count)
     if cells is None:
         return rows.withColumns(dict(columns(Frame.of_short(series))))
 
@@ -125,19 +127,21 @@ def windowed(
 
 
 def with_position(
-    rows: DataFrame, series: Series, name: str = "position", first: int = 0
+    rows: DataFrame, series: Series, name: str = "position", first: int = 0, count: int | None = None
 ) -> DataFrame:
     """Number the rows of each series without holes, starting at `first`."""
-    return windowed(rows, series, lambda frame: {name: frame.position + first})
+    return windowed(rows, series, lambda frame: {name: frame.position + first}, count=count)
 
 
-def from_positions(rows: DataFrame, order: Sequence[str], positions: Sequence[int]) -> list[Column]:
+def from_positions(
+    rows: DataFrame, order: Sequence[str], positions: Sequence[int], count: int | None = None
+) -> list[Column]:
     """For each position in the order of all rows, a test for being the row there or a later one.
 
     Only the cells that hold those positions are sorted, so this is much cheaper than numbering.
     """
     series = Series(tuple(order))
-    cells = _cut(rows, series)
+    cells = _cut(rows, series, count)
     if cells is None:
         numbered = rows.withColumn("_place", Frame.of_short(series).position)
     else:
@@ -208,15 +212,16 @@ def _rows_before(window: WindowSpec) -> Column:
     return F.row_number().over(window).cast("bigint") - 1
 
 
-def _cut(rows: DataFrame, series: Series) -> _Cells | None:
+def _cut(rows: DataFrame, series: Series, count: int | None = None) -> _Cells | None:
     """Give every row its `_cell`, or return None if no series is long enough to need cutting."""
     if series.keys:
         lengths = rows.groupBy(*series.keys).count()
         total, longest = lengths.agg(F.sum("count"), F.max("count")).fillna(0).first()
     else:
-        total = longest = rows.count()
-    short = setting(rows.sparkSession, SHORT_SERIES_ROWS)
-    partitions = shuffle_partitions(rows.sparkSession)
+        total = longest = rows.count() if count is None else count
+    ceiling = setting(rows.sparkSession, MAX_BLOCK_ROWS)
+    short = min(ceiling, setting(rows.sparkSession, SHORT_SERIES_ROWS))
+    partitions = max(shuffle_partitions(rows.sparkSession), math.ceil(total / ceiling))
     longest_uncut = max(short, math.ceil(total / partitions))
     if longest <= longest_uncut:
         return None
@@ -265,7 +270,7 @@ def _with_summary(
     """Give the rows of long series their cell's summary: `_cut_cell`, `_length` and `across`.
 
     `inside` aggregates the rows of a cell, and `across` holds windows over those aggregates. Fewer
-    series are long than there are shuffle partitions, so the broadcast has at most one row per cut
+    series are long than there are partitions, so the broadcast has at most one row per cut
     and one per partition.
     """
     sums = cells.rows.groupBy(*series.keys, "_cell").agg(

@@ -18,15 +18,17 @@ def fold_ends(row_count: int, share: Fraction = TRAIN_SHARE, folds: int = FOLDS)
     return [count * size + min(count, extra) for count in range(1, folds + 1)]
 
 
-def with_split(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_split(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
     """Add `split`, which is `train` or `test`, and the training rows' `fold`. No row is moved."""
-    return _labelled(rows, from_positions(rows, order, fold_ends(rows.count())))
+    count = rows.count() if count is None else count
+    return _labelled(rows, from_positions(rows, order, fold_ends(count), count))
 
 
 def with_numbered_split(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """As `with_split`, but sorting all rows to also give each its `position` from 0."""
-    numbered = with_position(rows, Series(tuple(order)))
-    return _labelled(numbered, [F.col("position") >= end for end in fold_ends(rows.count())])
+    count = rows.count()
+    numbered = with_position(rows, Series(tuple(order)), count=count)
+    return _labelled(numbered, [F.col("position") >= end for end in fold_ends(count)])
 
 
 def _labelled(rows: DataFrame, past_each_fold: Sequence[Column]) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SHORT_SERIES_ROWS = "spark.seriesflow.shortSeriesRows"
+MAX_BLOCK_ROWS = "spark.seriesflow.maxBlockRows"
 MAX_BROADCAST_BYTES = "spark.seriesflow.maxBroadcastBytes"
 
-_DEFAULTS = {SHORT_SERIES_ROWS: 20_000, MAX_BROADCAST_BYTES: 4 << 20}
+_DEFAULTS = {SHORT_SERIES_ROWS: 20_000, MAX_BLOCK_ROWS: 10_000_000, MAX_BROADCAST_BYTES: 4 << 20}
 
 
 def local_session(cores: int | str = "*", memory: str = "16g", partitions: int = 8) -> SparkSession:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seriesflow.operators.ordering import Series, carried, from_positions, windowed
 from seriesflow.operators.splits import fold_ends, with_numbered_split, with_split
 from seriesflow.operators.windows import moving_average
-from seriesflow.session import SHORT_SERIES_ROWS
+from seriesflow.session import MAX_BLOCK_ROWS, SHORT_SERIES_ROWS
 from tests.support import assert_same_rows, rows_of, settings, without
 
 SERIES = Series(order=("time", "id"), keys=("key",))
@@ -121,3 +121,13 @@ def test_both_ways_of_splitting_agree(spark, points, count):
     split = rows_of(with_split(rows, SERIES.order))
     assert_same_rows(split, without(rows_of(with_numbered_split(rows, SERIES.order)), "position"))
     assert Counter(row["split"] for row in split)["train"] == count * 4 // 5
+
+
+def test_blocks_keep_to_their_ceiling_however_few_the_shuffle_partitions(spark):
+    def places(frame):
+        return {"at": frame.position, "rank": F.rank().over(frame.window)}
+
+    with settings(spark, {"spark.sql.shuffle.partitions": 1, MAX_BLOCK_ROWS: 500}):
+        numbered = windowed(spark.range(6000), Series(("id",)), places)
+        misplaced, longest_block = numbered.agg(F.count_if(F.col("at") != F.col("id")), F.max("rank")).first()
+    assert misplaced == 0 and longest_block <= 500
