@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.functions.columns import aliased
 from seriesflow.functions.literals import literal_table
 from seriesflow.functions.numbers import is_finite, quotient, without_nan
 from seriesflow.operators.joins import attach
@@ -15,9 +14,10 @@ from seriesflow.sources.scratch import materialize
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 HISTOGRAM_BINS = 50
 
-# A rank error of 0.05%, and a standard error of 0.8% on distinct counts.
-SKETCH_ACCURACY = 2000
+# A rank error of about 0.02%, and a standard error of 0.8% on distinct counts.
+QUANTILE_SKETCH_SIZE = 16_384
 SKETCH_LOG2_BUCKETS = 14
+MERGE_GROUPS = 512
 
 
 def column_counts(rows: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return names.join(summary, "column_name", "left").fillna({"value_count": 0})
 
 
-def approximate_quartiles(value: Column, accuracy: int = SKETCH_ACCURACY) -> dict[str, Column]:
+def approximate_quartiles(value: Column, accuracy: int) -> dict[str, Column]:
     """Aggregates `p25`, `p50` and `p75` from one mergeable sketch; each is a value that occurs."""
     sketch = F.percentile_approx(value, list(QUARTILES.values()), accuracy)
     return {name: F.get(sketch, index) for index, name in enumerate(QUARTILES)}
@@ -96,26 +96,41 @@ def approximate_quartiles(value: Column, accuracy: int = SKETCH_ACCURACY) -> dic
 def describe_approximately(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exact counts and extremes of finite values, with sketched quartiles and distinct counts.
 
-    It takes one scan. One task merges the sketches, so there is one per core rather than per split.
+    It takes one scan. The sketches of its splits are merged in at most `MERGE_GROUPS` groups first, so the
+    last task's work is bounded however many splits there are.
     """
 
-    def summary(name: str) -> Column:
+    def sketched(name: str) -> Column:
         value = F.col(name)
         hashed = F.when(value.isNotNull(), F.xxhash64(value))
-        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_LOG2_BUCKETS))
         return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(value).alias("value_count"),
+            F.count(value).alias("count"),
             F.min(value).alias("min"),
-            *aliased(approximate_quartiles(value)),
             F.max(value).alias("max"),
-            distinct.alias("distinct_estimate"),
+            F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE).alias("ranks"),
+            F.hll_sketch_agg(hashed, SKETCH_LOG2_BUCKETS).alias("distinct"),
+        ).alias(name)
+
+    def summary(name: str) -> Column:
+        count = F.coalesce(F.sum(f"{name}.count"), F.lit(0))
+        ranks = F.kll_merge_agg_double(f"{name}.ranks", QUANTILE_SKETCH_SIZE)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            count.alias("value_count"),
+            F.min(f"{name}.min").alias("min"),
+            *(
+                F.when(count > 0, F.kll_sketch_get_quantile_double(ranks, F.lit(fraction))).alias(quartile)
+                for quartile, fraction in QUARTILES.items()
+            ),
+            F.max(f"{name}.max").alias("max"),
+            F.hll_sketch_estimate(F.hll_union_agg(f"{name}.distinct")).alias("distinct_estimate"),
         )
 
     numbers = {name: F.col(name).cast("double") for name in columns}
-    per_core = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    finite = per_core.select(*(F.when(is_finite(x), x).alias(name) for name, x in numbers.items()))
-    return finite.agg(F.array(*map(summary, columns)).alias("all")).select(F.inline("all"))
+    group = (F.spark_partition_id() % MERGE_GROUPS).alias("_group")
+    finite = rows.select(group, *(F.when(is_finite(x), x).alias(name) for name, x in numbers.items()))
+    merged = finite.groupBy("_group").agg(*map(sketched, columns))
+    return merged.agg(F.array(*map(summary, columns)).alias("all")).select(F.inline("all"))
 
 
 def histogram(rows: DataFrame, column: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
