@@ -51,6 +51,7 @@ def _coverage(counted: DataFrame, series: Series) -> DataFrame:
     steps = windowed(counted, series, lambda frame: {"before": F.lag("date_time").over(frame.window)}, 1)
     time, before = F.col("date_time"), F.col("before")
     hours_on = hour_number(time) - hour_number(before)
+    repeated = time.isNotNull() & (F.col("count") > 1)
 
     def total(value: Column) -> Column:
         return F.coalesce(F.sum(value), F.lit(0))
@@ -62,7 +63,7 @@ def _coverage(counted: DataFrame, series: Series) -> DataFrame:
         F.max(time).alias("last_time"),
         (F.count(time) - F.count_if(hours_on == 0)).alias("covered_hours"),
         total(F.when(hours_on > 1, hours_on - 1)).alias("missing_hours"),
-        F.max(seconds_between(before, time)).alias("longest_gap_seconds"),
+        F.max(F.coalesce(seconds_between(before, time), F.when(repeated, 0))).alias("longest_gap_seconds"),
     )
 
 
