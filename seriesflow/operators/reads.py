@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesflow.functions.times import Moment, clock_time
-from seriesflow.operators.joins import stack
-from seriesflow.operators.ordering import Series, carried, windowed
+from seriesflow.operators.joins import attach, lookup, stack
+from seriesflow.operators.ordering import Series, carried, from_positions, windowed
 from seriesflow.session import shuffle_partitions
 from seriesflow.sources.scratch import materialize
 
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 200
 DOCUMENT_RANGE_SIZE = 500
+# Up to this offset, one task may be handed the rows that a page skips.
+SHALLOW_OFFSET = 1000
 
 _RANGE_START, _ROW, _RANGE_END = 0, 1, 2
 
@@ -40,9 +42,16 @@ def top(rows: DataFrame, order: list[Column], count: int, skip: int = 0) -> Data
 def page(
     rows: DataFrame, series: Series, limit: int = DEFAULT_PAGE_SIZE, offset: int = 0
 ) -> DataFrame:
-    """One newest-first page of the whole table, with `position` from 1."""
+    """One newest-first page of the whole table, with `position` from 1.
+
+    For a deep page, the key at the offset is looked up first, and the skipped rows are filtered out.
+    """
     if not 1 <= limit <= MAX_PAGE_SIZE or offset < 0:
         raise ValueError(f"a page needs a limit from 1 to {MAX_PAGE_SIZE} and no negative offset")
+    if offset > SHALLOW_OFFSET:
+        count = rows.count()
+        (skipped,) = from_positions(rows, series.order, [max(count - offset, 0)], count)
+        rows, offset = rows.where(~skipped), 0
     return top(rows, [F.desc(name) for name in series.order], limit, offset)
 
 
@@ -61,14 +70,24 @@ def check_pages(requests: DataFrame) -> DataFrame:
 def answer_pages(rows: DataFrame, series: Series, pages: DataFrame) -> DataFrame:
     """The rows on each newest-first page, with `request_id` and `position` from 1.
 
-    Rows are ranked once, no deeper than the deepest page, and each request asks for the ranks it
-    shows. The work follows the rows and the answers, not their product.
+    Each series is ranked once, about as deep as its own deepest page, and each request asks for the ranks
+    it shows. The work follows the rows and the answers, not their product.
     """
-    offset = F.col("page_offset").cast("bigint")
-    deepest = pages.agg(F.max(offset + F.col("page_limit"))).first()[0] or 1
-    runs = pages.withColumns({"_skip": offset, "_take": F.col("page_limit")})
-    found = _fetch_runs(_from_one_end(rows, series, deepest, last=True), series, runs)
-    return found.select("request_id", "position", *rows.columns)
+    runs = pages.withColumns({"_skip": F.col("page_offset").cast("bigint"), "_take": F.col("page_limit")})
+    depths = runs.groupBy(*series.keys).agg(F.max(F.col("_skip") + F.col("_take")).alias("depth"))
+    reached = materialize(newest_days(rows, series, depths))
+    ranked = windowed(reached, series, lambda frame: {"_rank": frame.length - frame.position})
+    return _fetch_runs(ranked, series, runs).select("request_id", "position", *rows.columns)
+
+
+def newest_days(rows: DataFrame, series: Series, depths: DataFrame) -> DataFrame:
+    """Of each series in `depths`, the rows of as many of its newest days as hold its `depth` newest rows."""
+    day, keys = F.col("date_time").cast("date"), list(series.keys)
+    days = rows.groupBy(*keys, day.alias("day")).count().join(depths, keys)
+    newer = F.sum("count").over(Window.partitionBy(*keys).orderBy(F.desc("day"))) - F.col("count")
+    needed = days.withColumn("newer", newer).where("newer < depth")
+    firsts = materialize(needed.groupBy(*keys).agg(F.min("day").alias("_first_day")))
+    return attach(rows, firsts, keys, series.order, "inner").where(day >= F.col("_first_day")).select(*rows.columns)
 
 
 def summarize_ranges(rows: DataFrame, series: Series, ranges: DataFrame, value: str) -> DataFrame:
@@ -128,14 +147,15 @@ def _fetch_runs(ranked: DataFrame, series: Series, runs: DataFrame) -> DataFrame
     """For each request, the `_take` rows of its series after the first `_skip` by `_rank`.
 
     Spark sizes the wanted ranks by the requests that they come from, which are hundreds of times
-    fewer. So the requests are spread out first, and the join is kept from broadcasting.
+    fewer. So the requests are spread out first, and the join is kept from broadcasting. It is salted,
+    since most requests may ask for the same few rows.
     """
     wanted = (
         runs.repartition(shuffle_partitions(runs.sparkSession), "request_id")
         .withColumn("position", F.explode(F.sequence(F.lit(1), "_take")))
         .withColumn("_rank", F.col("_skip") + F.col("position"))
     )
-    return wanted.hint("merge").join(ranked, [*series.keys, "_rank"])
+    return lookup(wanted.hint("merge"), ranked, [*series.keys, "_rank"], ["request_id"], "inner")
 
 
 def _from_one_end(rows: DataFrame, series: Series, count: int, last: bool) -> DataFrame:
