@@ -2,7 +2,9 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -31,10 +33,17 @@ def forest_setting(text: str) -> Setting:
     return Setting(max_depth=int(depth), trees=int(trees))
 
 
+def json_file(path: str) -> dict:
+    """Settings from a JSON file, which keeps passwords off the command line."""
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
 def _parser() -> argparse.ArgumentParser:
     """One sub-command per job, with an option for each of the job's own parameters."""
     readers = {
         int: {"type": int},
+        Sequence[str]: {"nargs": "*"},
+        Mapping[str, str] | None: {"type": json_file, "metavar": "JSON_FILE"},
         Setting: {"type": forest_setting, "metavar": "TREESxDEPTH"},
         Sequence[Setting]: {"type": forest_setting, "metavar": "TREESxDEPTH", "nargs": "+"},
     }

@@ -1,4 +1,9 @@
-"""From delivered CSV files, as (`file_id`, `station_id`, `content`), to checked and typed lines."""
+"""From delivered CSV files to checked and typed lines.
+
+Deliveries are either a table of (`file_id`, `station_id`, `content`) or loose files of any size.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +18,7 @@ from seriesflow.functions.csv_text import (
     split_fields,
 )
 from seriesflow.functions.times import parse_day_first
-from seriesflow.operators.joins import spread
+from seriesflow.operators.joins import attach, spread
 from seriesflow.operators.ordering import Series
 from seriesflow.schemas import (
     DRY,
@@ -23,18 +28,22 @@ from seriesflow.schemas import (
     READING_COLUMNS,
     VOLUME,
 )
+from seriesflow.sources.loose_files import LooseFiles
+from seriesflow.sources.scratch import materialize
+
+Deliveries = DataFrame | LooseFiles
 
 LINE_ID = ("file_id", "line_no")
 LINES = Series.per_station(*LINE_ID)
 
 BYTE_ORDER_MARK = "\ufeff"
-# What senders write for "no value". Only type inference reads these as missing.
+# What senders write for "no value". Only the profiles of raw files read these as missing.
 MISSING_MARKERS = ("", "None", "NaN", "n/a")
 
 _DEFAULTS = {"holiday": NO_HOLIDAY, **DRY}
 
 
-def check_lines(deliveries: DataFrame) -> DataFrame:
+def check_lines(deliveries: Deliveries) -> DataFrame:
     """One row per data line, with its raw `line`, its typed values and `reasons`.
 
     Columns are bound by each file's own header. `reasons` is empty for a good line, `field_count`
@@ -42,19 +51,36 @@ def check_lines(deliveries: DataFrame) -> DataFrame:
 
     A good line has a real day-first time, finite decimal measures, a one-byte cloud cover, a 32-bit volume
     and labels within `LABEL_WIDTHS`. Only rain, snow and the holiday may be missing, and then there is none.
+    A loose file may hold several stations: if it has a `station_id` column, that must be an integer.
     """
-    places = {f"{name}_at": F.array_position("header", name).cast("int") for name in READING_COLUMNS}
-    texts = {
-        f"{name}_text": field_text(F.expr(f"get(fields, {name}_at - 1)")) for name in READING_COLUMNS
-    }
-    lines = with_computed(_data_lines(deliveries, places), texts)
-    lines = with_computed(lines, {name: _typed(name) for name in READING_COLUMNS})
-    bad_columns = fault_list({name: F.isnull(name) for name in READING_COLUMNS})
+    own_station = ["station_id"] if isinstance(deliveries, LooseFiles) else []
+    names = [*READING_COLUMNS, *own_station]
+    lines = with_computed(_column_texts(deliveries, names), {name: _typed(name) for name in READING_COLUMNS})
+    if own_station:
+        text = F.col("station_id_text")
+        station = F.when(text.isNull(), F.col("station_id")).when(text.rlike(INTEGER), text.try_cast("bigint"))
+        lines = lines.withColumn("station_id", station)
+    bad_columns = fault_list({name: F.isnull(name) for name in names})
     reasons = F.when(F.col("fits"), bad_columns).otherwise("field_count").alias("reasons")
     return lines.select("file_id", "station_id", "line_no", "line", *READING_COLUMNS, reasons)
 
 
-def infer_types(deliveries: DataFrame) -> DataFrame:
+def missing_counts(deliveries: Deliveries, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """Per column, how many lines lack it, have one of the `markers` in it, or have something else.
+
+    Every line with its header's number of fields counts, before any is rejected or given defaults.
+    """
+    counts = []
+    for name in READING_COLUMNS:
+        text = F.col(f"{name}_text")
+        missing = F.count_if(text.isin(*markers))
+        counts.append(F.struct(F.lit(name), F.count("*"), F.count_if(text.isNull()), missing, F.count(text) - missing))
+    totals = _column_texts(deliveries, READING_COLUMNS).where("fits").agg(F.array(*counts).alias("counts"))
+    columns = ("column_name", "line_count", "absent_count", "missing_count", "filled_count")
+    return totals.select(F.inline("counts")).toDF(*columns)
+
+
+def infer_types(deliveries: Deliveries) -> DataFrame:
     """One row per file and header position: the narrowest type of its values, and their counts."""
     fields = _data_lines(deliveries, {}).select(
         "file_id", F.posexplode(F.when(F.col("fits"), F.col("fields"))).alias("place", "field")
@@ -71,9 +97,8 @@ def infer_types(deliveries: DataFrame) -> DataFrame:
             F.count_if(F.isnull("width")).alias("missing_count"),
         )
     )
-    names = _headed(deliveries).select(
-        "file_id", F.posexplode_outer("header").alias("place", "column_name")
-    )
+    headed = _loose_headers(deliveries) if isinstance(deliveries, LooseFiles) else _headed(deliveries)
+    names = headed.select("file_id", F.posexplode_outer("header").alias("place", "column_name"))
     columns = names.dropna(subset="place").join(seen, ["file_id", "place"], "left").fillna(0)
     return columns.select(
         "file_id",
@@ -116,21 +141,38 @@ def _headed(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _data_lines(deliveries: DataFrame, from_header: dict[str, Column]) -> DataFrame:
+def _loose_headers(files: LooseFiles) -> DataFrame:
+    """The names in each loose file's first non-empty line, and its number."""
+    firsts = files.lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
+    headers = attach(files.lines, materialize(firsts), LINE_ID, LINE_ID, "inner")
+    names = F.transform(split_fields(F.col("line")), field_text).alias("header")
+    return materialize(headers.select("file_id", F.col("line_no").alias("header_no"), names))
+
+
+def _column_texts(deliveries: Deliveries, names: Sequence[str]) -> DataFrame:
+    """The data lines with `<name>_text` for each name; null where the header lacks the column."""
+    places = {f"{name}_at": F.array_position("header", name).cast("int") for name in names}
+    texts = {f"{name}_text": field_text(F.expr(f"get(fields, {name}_at - 1)")) for name in names}
+    return with_computed(_data_lines(deliveries, places), texts)
+
+
+def _data_lines(deliveries: Deliveries, from_header: dict[str, Column]) -> DataFrame:
     """The non-empty lines after the headers, as `fields`; `fits` tells if their number is right.
 
-    Where there are few enough splits for one huge file to hold up the job, its lines are dealt out.
+    Where there are too few splits to keep all cores busy, the lines are dealt out.
     """
-    lines = (
-        _headed(deliveries)
-        .withColumns({"width": F.array_size("header"), **from_header})
-        .select("*", F.posexplode(F.split("text", "\n")).alias("index", "line"))
-        .where("index >= header_no AND line != ''")
-        .selectExpr("file_id", "station_id", "index + 1 AS line_no", "line", "width", *from_header)
-    )
-    return (
-        spread(lines, LINE_ID, source=deliveries)
-        .withColumn("fields", split_fields(F.col("line")))
-        .withColumn("fits", F.array_size("fields") == F.col("width"))
-        .drop("width")
-    )
+    of_file = {"width": F.array_size("header"), **from_header}
+    if isinstance(deliveries, LooseFiles):
+        headers = _loose_headers(deliveries).withColumns(of_file).drop("header")
+        lines = attach(deliveries.lines, headers, ["file_id"], LINE_ID, "inner").where("line_no > header_no")
+    else:
+        exploded = (
+            _headed(deliveries)
+            .withColumns(of_file)
+            .select("*", F.posexplode(F.split("text", "\n")).alias("index", "line"))
+            .where("index >= header_no AND line != ''")
+            .selectExpr("file_id", "station_id", "index + 1L AS line_no", "line", *of_file)
+        )
+        lines = spread(exploded, LINE_ID, source=deliveries)
+    fields = lines.withColumn("fields", split_fields(F.col("line")))
+    return fields.withColumn("fits", F.array_size("fields") == F.col("width")).drop("width")

@@ -7,7 +7,7 @@ from seriesflow.functions.columns import all_present, any_of
 from seriesflow.functions.labels import canonical_doc_id
 from seriesflow.operators.changes import apply_calls, with_state_before
 from seriesflow.operators.joins import stack
-from seriesflow.schemas import DOCUMENT_MEMBERS
+from seriesflow.schemas import DOCUMENT_COLUMNS, DOCUMENT_MEMBERS
 from seriesflow.sources.scratch import materialize
 
 # A document's time and calendar fields are fixed when it is created.
@@ -45,3 +45,17 @@ def call_outcomes(documents: DataFrame, calls: DataFrame) -> DataFrame:
     )
     refused = calls.where("NOT valid").selectExpr("request_id", "verb", "'invalid' AS outcome")
     return stack(answered, refused)
+
+
+def read_responses(documents: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each GET's `outcome` and, if that is `ok`, the whole document as the earlier calls left it."""
+    key, *fields = DOCUMENT_COLUMNS
+    gets = with_state_before(calls.where("valid"), documents, key, fields).where("verb = 'GET'")
+    shown = {key: key} | {name: f"old_{name}" for name in fields}
+    answered = gets.select(
+        "request_id",
+        F.when(F.col("found"), "ok").otherwise("not_found").alias("outcome"),
+        *(F.when(F.col("found"), F.col(source)).alias(name) for name, source in shown.items()),
+    )
+    refused = calls.where("NOT valid AND verb = 'GET'").selectExpr("request_id", "'invalid' AS outcome")
+    return stack(answered, refused)

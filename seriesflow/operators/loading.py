@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.functions.labels import doc_id_from
-from seriesflow.operators import csv_lines, payloads
-from seriesflow.operators.csv_lines import LINE_ID
-from seriesflow.operators.ordering import Series, with_position
-from seriesflow.operators.star import Star, count_labels, highest_id, new_members, resolve_labels
+from seriesflow.operators import csv_lines, payloads, record_calls
+from seriesflow.operators.csv_lines import LINE_ID, Deliveries
+from seriesflow.operators.ordering import RECORDS, Series, with_position
+from seriesflow.operators.star import Star, count_labels, new_members, resolve_labels
 from seriesflow.schemas import DOCUMENT_COLUMNS, FACT_COLUMNS, READING_COLUMNS
 from seriesflow.session import concurrently
+from seriesflow.sources import monthly
+from seriesflow.sources.loose_files import LooseFiles
+from seriesflow.sources.scratch import materialize
 from seriesflow.sources.store import Store
 
 ACCEPTED_LINE = ("file_id", "station_id", "line_no", *READING_COLUMNS)
@@ -18,20 +21,27 @@ POSTED_DOCUMENT = ("payload_id", *DOCUMENT_COLUMNS)
 QUARANTINED_PAYLOAD = ("payload_id", "station_id", "body", "reasons")
 
 
-def ingest_files(store: Store, deliveries: DataFrame) -> DataFrame:
-    """Add the files not yet listed in `files` to `observations` and `quarantine`.
+def ingest_files(store: Store, deliveries: Deliveries) -> DataFrame:
+    """Add the files not yet listed in `files`, or `loose_files`, to `observations` and `quarantine`.
 
-    Returns the newly accepted lines.
+    Returns the newly accepted lines. A loose file that has changed since it was listed is an error.
     """
-    fresh = store.unseen(deliveries, "file_id", "files")
+    if isinstance(deliveries, LooseFiles):
+        ledger = "loose_files"
+        fresh = deliveries.without(store.read(ledger)) if ledger in store else deliveries
+        entries = fresh.listing
+    else:
+        ledger = "files"
+        fresh = store.unseen(deliveries, "file_id", ledger)
+        entries = fresh.select("file_id", "station_id")
     accepted, _ = store.sift(
         csv_lines.check_lines(fresh),
         F.col("reasons") == "",
         good=("observations", ACCEPTED_LINE),
         bad=("quarantine", QUARANTINED_LINE),
     )
-    store.append(files=fresh.select("file_id", "station_id"))
-    store.tidy("files")
+    store.append(**{ledger: entries})
+    store.tidy(ledger)
     return accepted
 
 
@@ -48,7 +58,32 @@ def take_in_payloads(store: Store, posted: DataFrame, id_prefix: str) -> tuple[D
 
 def stored_star(store: Store) -> Star:
     """The star that a store holds."""
-    return Star(*map(store.read, Star.TABLE_NAMES))
+    return Star(*map(store.read, Star.TABLE_NAMES), store.notes.get("last_id"))
+
+
+def apply_record_log(store: Store, original: Star, requests: DataFrame) -> None:
+    """Apply the calls that `outcomes` doesn't list yet to the store's star, which starts as `original`.
+
+    The highest id ever given is noted, so none is given again. If the facts are kept by month, only the
+    months that the calls change are written.
+    """
+    name, (_, *dimensions) = "traffic_records", Star.TABLE_NAMES
+    store.create(**{table: original.tables[table] for table in dimensions})
+    store.notes.setdefault("last_id", original.last_id)
+    star = stored_star(store) if name in store else original
+    last_id = star.highest_given_id()
+    calls = record_calls.check_calls(store.unseen(requests, "request_id", "outcomes"), star)
+    created = materialize(record_calls.created_records(calls, last_id))
+    outcomes = {"outcomes": record_calls.call_outcomes(star.facts, calls, created)}
+
+    if name in store and monthly.is_monthly(store, name):
+        months = monthly.months_of(record_calls.written_records(star.facts, calls, created))
+        changed = record_calls.final_records(store.read(name, months.__contains__), calls, created)
+        monthly.write_months(store, name, changed, RECORDS.order, replaced=months)
+        store.append(**outcomes)
+    else:
+        store.write(replace={name: record_calls.final_records(star.facts, calls, created)}, append=outcomes)
+    store.notes["last_id"] = last_id + created.count()
 
 
 def extend_star(store: Store, original: Star, lines: DataFrame) -> Star:
@@ -58,7 +93,8 @@ def extend_star(store: Store, original: Star, lines: DataFrame) -> Star:
     copied facts from loaded ones.
     """
     store.create(**original.tables)
-    last_id = highest_id(stored_star(store).facts, "record_id")
+    store.notes.setdefault("last_id", original.last_id)
+    last_id = stored_star(store).highest_given_id()
     store.notes.setdefault("last_copied_id", last_id)
 
     def additions(dimension_and_members) -> tuple[str, DataFrame]:

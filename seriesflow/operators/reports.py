@@ -4,7 +4,7 @@ The relational reports round half a vehicle away from zero and the document repo
 side, as the databases that usually hold these shapes do.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,24 @@ def facts_by_weather(star: Star) -> DataFrame:
     return _by_label(star.facts, star.weather, WEATHER)
 
 
+def star_reports(star: Star) -> dict[str, DataFrame]:
+    """The star's three stored reports by name. Only the one by holiday shows extremes."""
+    return {
+        "by_hour": facts_by_hour(star.facts).drop("min_traffic", "max_traffic"),
+        "by_holiday": facts_by_holiday(star),
+        "by_weather": facts_by_weather(star).drop("min_traffic", "max_traffic"),
+    }
+
+
+def stacked_star_reports(named: Mapping[str, DataFrame]) -> DataFrame:
+    """The tables of `star_reports` as one."""
+    return stacked(
+        hour=(named["by_hour"], "hour_of_day", None),
+        holiday=(named["by_holiday"], "holiday_name", None),
+        weather=(named["by_weather"], "weather_main", "weather_description"),
+    )
+
+
 def documents_by_hour(documents: DataFrame) -> DataFrame:
     """Traffic figures per stored `hour_of_day`, even where that contradicts the document's time."""
     hour = F.col("time_features.hour").alias("hour_of_day")

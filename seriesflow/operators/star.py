@@ -51,13 +51,14 @@ STAR_LABELS = (*HOLIDAYS.labels, *WEATHER.labels)
 
 @dataclass(frozen=True)
 class Star:
-    """The facts and the two dimensions that they point at."""
+    """The facts and the two dimensions that they point at; `last_id` is the highest id ever given."""
 
     TABLE_NAMES: ClassVar = ("traffic_records", HOLIDAYS.table, WEATHER.table)
 
     facts: DataFrame
     holidays: DataFrame
     weather: DataFrame
+    last_id: int | None = None
 
     @property
     def tables(self) -> dict[str, DataFrame]:
@@ -69,6 +70,11 @@ class Star:
         """Each dimension's description with its rows."""
         return [(HOLIDAYS, self.holidays), (WEATHER, self.weather)]
 
+    def highest_given_id(self) -> int:
+        """The id after which new facts are numbered, so that none gets the id of a deleted one."""
+        stored = highest_id(self.facts, "record_id")
+        return stored if self.last_id is None else max(stored, self.last_id)
+
     def wide(self, how: str = "inner") -> DataFrame:
         """The facts with their three labels. A `left` join keeps facts that point at nothing."""
         rows = self.facts

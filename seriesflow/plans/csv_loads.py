@@ -1,12 +1,16 @@
 """Loading the CSV files that stations deliver."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.operators import csv_lines, loading
+from seriesflow.operators.joins import stack
 from seriesflow.operators.ordering import Series, with_position
 from seriesflow.operators.star import STAR_LABELS, split_linked
 from seriesflow.schemas import MEASURES, READING_COLUMNS
+from seriesflow.sources.loose_files import LooseFiles
 from seriesflow.sources.scratch import materialize
 from seriesflow.sources.store import Store
 from seriesflow.sources.tables import read_deliveries, read_star_or_empty
@@ -35,6 +39,28 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.infer_types(read_deliveries(spark, data_dir))
 
 
+def csv_missing_counts(
+    spark: SparkSession, data_dir: str, markers: Sequence[str] = csv_lines.MISSING_MARKERS
+) -> DataFrame:
+    """Count each column's absent and missing values in the raw CSV files, before anything is filled in."""
+    return csv_lines.missing_counts(read_deliveries(spark, data_dir), markers)
+
+
+def load_csv_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load one CSV file of any size in parallel, with ids in file order; return what became of each line.
+
+    `data_dir` is the file itself. A rerun adds nothing, and a file that has changed since is refused.
+    """
+    store = Store(spark, output)
+    accepted = loading.ingest_files(store, LooseFiles.under(spark, data_dir, pattern="*"))
+    last_id, count = store.notes.get("last_line_id", 0), accepted.count()
+    store.append(records=with_position(accepted, Series(csv_lines.LINE_ID), "record_id", last_id + 1, count))
+    store.commit(last_line_id=last_id + count)
+    rejected = store.read("quarantine").select("line_no", "reasons")
+    lines = stack(store.read("records").withColumn("reasons", F.lit("")), rejected)
+    return lines.select("line_no", "record_id", "reasons", "station_id", *READING_COLUMNS)
+
+
 def csv_load_linked_tables(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions.columns import aliased
 from seriesflow.functions.labels import holiday_flag
+from seriesflow.functions.literals import literal_table
 from seriesflow.functions.numbers import correlation
-from seriesflow.operators import loading, profile, rhythm, windows
-from seriesflow.operators.csv_lines import LINE_ID
+from seriesflow.operators import csv_lines, loading, profile, rhythm, windows
+from seriesflow.operators.csv_lines import LINE_ID, Deliveries
 from seriesflow.operators.ordering import OBSERVATIONS, Frame, Series, windowed
 from seriesflow.operators.reads import top
 from seriesflow.schemas import MEASURES, READING_COLUMNS, VOLUME
@@ -102,10 +103,11 @@ def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def explore_csv_series(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Study the delivered CSV files; return each station's extent, spread, rhythm and correlations.
 
-    Column counts, summaries, the histogram, the commonest gaps and the chart tables are stored.
+    The raw files' missing counts, summaries, the histogram, the commonest gaps and the chart tables
+    are stored.
     """
-    store = Store(spark, output)
-    loading.ingest_files(store, read_deliveries(spark, data_dir))
+    store, deliveries = Store(spark, output), read_deliveries(spark, data_dir)
+    loading.ingest_files(store, deliveries)
     lines = store.read("observations")
 
     def history(frame: Frame) -> dict[str, Column]:
@@ -117,7 +119,7 @@ def explore_csv_series(spark: SparkSession, data_dir: str, output: str | None =
     return store.publish(
         "stations",
         _station_study(featured),
-        column_counts=profile.column_counts(lines.select(*READING_COLUMNS)),
+        column_counts=_raw_column_counts(deliveries, lines),
         numeric_summary=profile.describe(lines, MEASURES),
         volume_histogram=profile.histogram(lines, VOLUME),
         commonest_gaps=rhythm.commonest_gaps(featured),
@@ -126,6 +128,12 @@ def explore_csv_series(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def _raw_column_counts(deliveries: Deliveries, typed: DataFrame) -> DataFrame:
+    """The type that each column is loaded as, and its counts before lines are rejected or filled in."""
+    types = literal_table(typed.sparkSession, typed.dtypes, "column_name string, data_type string")
+    return types.join(csv_lines.missing_counts(deliveries), "column_name")
+
+
 def _station_study(featured: DataFrame) -> DataFrame:
     volume, on_holiday = F.col(VOLUME), F.col("is_holiday")
     spread = {

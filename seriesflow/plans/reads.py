@@ -1,5 +1,7 @@
 """Ranges, pages and newest rows of the two stores."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from seriesflow.operators.ordering import DOCUMENTS, RECORDS, Series, with_posit
 from seriesflow.operators.reads import DEFAULT_PAGE_SIZE, DOCUMENT_RANGE_SIZE
 from seriesflow.schemas import VOLUME, WEATHER_LABELS
 from seriesflow.sources.store import Store
-from seriesflow.sources.tables import read_star, read_table
+from seriesflow.sources.tables import read_between, read_newest_part, read_star, read_table
 
 # The day that range reports cover unless they are given another range.
 RANGE_START = "2012-10-02 00:00:00"
@@ -21,26 +23,31 @@ def records_in_range_enriched(
     spark: SparkSession, data_dir: str, start: Moment = RANGE_START, end: Moment = RANGE_END
 ) -> DataFrame:
     """List all facts from `start` to `end` in time order, with their holiday and weather."""
-    return star_reads.range_labelled(read_star(spark, data_dir), start, end)
+    facts = read_between(spark, data_dir, "traffic_records", start, end)
+    return star_reads.range_labelled(replace(read_star(spark, data_dir), facts=facts), start, end)
 
 
 def docs_in_range(
     spark: SparkSession, data_dir: str, start: Moment = RANGE_START, end: Moment = RANGE_END
 ) -> DataFrame:
     """List all documents from `start` to `end`, with their `position` in time order."""
-    documents = reads.between(read_table(spark, data_dir, "traffic_docs"), start, end)
+    documents = read_between(spark, data_dir, "traffic_docs", start, end)
     numbered = with_position(documents, DOCUMENTS.merged, first=1)
     return unnested(numbered.select("position", *documents.columns))
 
 
 def latest_record_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the newest fact of the whole store, with its holiday and weather."""
-    return star_reads.latest_labelled(read_star(spark, data_dir))
+    star, recent = read_star(spark, data_dir), read_newest_part(spark, data_dir, "traffic_records")
+    latest = star_reads.latest_labelled(replace(star, facts=recent))
+    # The last month of a monthly table may hold only facts that lack a label.
+    return latest if recent.sameSemantics(star.facts) or not latest.isEmpty() else star_reads.latest_labelled(star)
 
 
 def latest_doc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the newest document of the whole collection."""
-    return docs_page(spark, data_dir, limit=1).drop("position")
+    recent = read_newest_part(spark, data_dir, "traffic_docs")
+    return unnested(reads.page(recent, DOCUMENTS, limit=1).drop("position"))
 
 
 def latest_doc_per_station(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.labels import canonical_doc_id
-from seriesflow.operators import document_calls, record_calls
+from seriesflow.operators import document_calls, loading, record_calls
 from seriesflow.operators.documents import unnested
 from seriesflow.operators.joins import lookup
-from seriesflow.operators.star import highest_id
 from seriesflow.schemas import DOCUMENT_COLUMNS, FACT_COLUMNS
-from seriesflow.sources.scratch import materialize
 from seriesflow.sources.store import Store
 from seriesflow.sources.tables import read_once_each, read_star, read_table
 
@@ -23,19 +21,9 @@ def record_requests_replay(
     highest id ever given are committed together. A later run continues from them, so no request is
     applied twice and no id is given again.
     """
-    store, star = Store(spark, output), read_star(spark, data_dir)
-    if "traffic_records" in store:
-        facts, last_id = store.read("traffic_records"), store.notes["last_id"]
-    else:
-        facts, last_id = star.facts, highest_id(star.facts, "record_id")
-    log = read_once_each(spark, log_dir or data_dir, "record_requests")
-    calls = record_calls.check_calls(store.unseen(log, "request_id", "outcomes"), star)
-    created = materialize(record_calls.created_records(calls, last_id))
-    store.write(
-        replace={"traffic_records": record_calls.final_records(facts, calls, created)},
-        append={"outcomes": record_calls.call_outcomes(facts, calls, created)},
-    )
-    store.commit(last_id=last_id + created.count())
+    store, log = Store(spark, output), read_once_each(spark, log_dir or data_dir, "record_requests")
+    loading.apply_record_log(store, read_star(spark, data_dir), log)
+    store.commit()
     return store.read("traffic_records")
 
 
@@ -43,10 +31,18 @@ def record_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every call to the fact table as the store would have at that moment."""
     star = read_star(spark, data_dir)
     calls = record_calls.check_calls(read_once_each(spark, data_dir, "record_requests"), star)
-    created = record_calls.created_records(calls, highest_id(star.facts, "record_id"))
+    created = record_calls.created_records(calls, star.highest_given_id())
     return record_calls.call_outcomes(star.facts, calls, created)
 
 
+def record_request_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the whole record that each successful create, read or update call returns at its moment."""
+    star = read_star(spark, data_dir)
+    calls = record_calls.check_calls(read_once_each(spark, data_dir, "record_requests"), star)
+    created = record_calls.created_records(calls, star.highest_given_id())
+    return record_calls.call_responses(star.facts, calls, created)
+
+
 def doc_requests_replay(
     spark: SparkSession, data_dir: str, output: str | None = None, log_dir: str | None = None
 ) -> DataFrame:
@@ -74,6 +70,12 @@ def doc_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return document_calls.call_outcomes(read_table(spark, data_dir, "traffic_docs"), calls)
 
 
+def doc_request_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the whole document that each read call sees, after the updates and deletes before it."""
+    calls = document_calls.check_calls(read_once_each(spark, data_dir, "doc_requests"))
+    return unnested(document_calls.read_responses(read_table(spark, data_dir, "traffic_docs"), calls))
+
+
 def lookup_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the stored fact that each GET asks for, and report the misses."""
     gets = _gets(read_table(spark, data_dir, "record_requests"), "record_id")

@@ -24,6 +24,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def version_of(spark: SparkSession, path: str) -> list[int]:
+    """A path's size and time of writing, one of which changes when it is delivered anew."""
+    system, location = locate(spark, path)
+    return [size_of(spark, path), system.getFileStatus(location).getModificationTime()]
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names inside a folder; none if it doesn't exist."""
     system, location = locate(spark, folder)

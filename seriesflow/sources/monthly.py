@@ -4,7 +4,7 @@ This takes the place of a database's indexes: a time range opens only its months
 Parquet's statistics rule out row groups by the columns that the files are sorted on.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,14 +15,26 @@ from seriesflow.operators.reads import between
 from seriesflow.sources.store import Store
 
 
-def write_months(store: Store, name: str, rows: DataFrame, order: Sequence[str]) -> None:
-    """Write rows in place of the months that they fall in.
+def is_monthly(store: Store, name: str) -> bool:
+    """Whether a stored table is kept by month."""
+    return store.partition_column(name) == "period"
+
+
+def months_of(rows: DataFrame) -> set[str]:
+    """The months that rows fall in."""
+    return {month for (month,) in rows.select(month_of(F.col("date_time"))).distinct().collect()}
+
+
+def write_months(
+    store: Store, name: str, rows: DataFrame, order: Sequence[str], replaced: Collection[str] = ()
+) -> None:
+    """Write rows in place of the months that they fall in, and of the `replaced` ones, which may end empty.
 
     `order` should end in a unique column, so that a huge month or hour spreads over many files.
     """
     keyed = rows.withColumn("period", month_of(F.col("date_time")))
     laid_out = keyed.repartitionByRange("period", *order).sortWithinPartitions("period", *order)
-    store.replace_partitions(name, laid_out, "period")
+    store.replace_partitions(name, laid_out, "period", replaced)
 
 
 def read_range(store: Store, name: str, start: Moment, end: Moment) -> DataFrame:

@@ -7,8 +7,10 @@ deleted. One location has one writer at a time.
 """
 
 import json
+import math
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,9 @@ from seriesflow.session import concurrently
 from seriesflow.sources import files
 from seriesflow.sources.scratch import fresh_folder
 
-# How many folders an often-read table may pile up before they are merged.
+# How many folders of like size an often-read table may pile up before they are merged.
 MAX_FOLDERS = 8
+SMALL_FOLDER_BYTES = 64 << 10
 
 NamedColumns = tuple[str, Sequence[str]]
 
@@ -50,6 +53,10 @@ class Store:
             raise FileNotFoundError(f"no table '{name}' has been published at {self.location}")
         return [f"{self.location}/{part}" for part in self._parts(name)]
 
+    def partition_column(self, name: str) -> str | None:
+        """The column by whose values a table's folders are named, if it has one."""
+        return self._tables[name].get("partition_column")
+
     def read(self, name: str, partitions: Callable[[str], bool] | None = None) -> DataFrame:
         """A table's rows; of a partitioned table, optionally only the partitions that pass a test."""
         folders = self.folders(name)
@@ -90,22 +97,40 @@ class Store:
             self._record(name, tables[name].schema, [*kept, part])
 
     def tidy(self, name: str) -> None:
-        """Rewrite a small table that is read after every append, once it lies in too many folders."""
-        if len(self._parts(name)) > MAX_FOLDERS:
-            self.replace(**{name: self.read(name).hint("rebalance")})
+        """Merge folders of like size, once a table that is read after every append has too many of them.
+
+        A row is rewritten only when its folder grows several times larger, so a long stream's cost per
+        batch doesn't grow with the table.
+        """
+        if len(self._parts(name)) <= MAX_FOLDERS:
+            return
+        by_size = defaultdict(list)
+        for part in self._parts(name):
+            size = max(files.size_of(self.spark, f"{self.location}/{part}"), SMALL_FOLDER_BYTES)
+            by_size[math.floor(math.log(size / SMALL_FOLDER_BYTES, MAX_FOLDERS))].append(part)
+        for alike in by_size.values():
+            if len(alike) > MAX_FOLDERS:
+                rows = self._scan(self.read(name).schema, [f"{self.location}/{part}" for part in alike])
+                self._record(name, rows.schema, [part for part in self._parts(name) if part not in alike])
+                self.append(**{name: rows.hint("rebalance")})
 
     def forget(self, name: str) -> None:
         """Leave a table out of later versions. Its files stay where they are."""
         self._tables.pop(name, None)
 
-    def replace_partitions(self, name: str, rows: DataFrame, column: str) -> None:
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, replaced: Collection[str] = ()
+    ) -> None:
         """Write one folder per value of a column, in place of the table's folder for that value.
 
-        The column lives on in the folder names only.
+        The folders of the `replaced` values go even without a successor. The column lives on in the folder
+        names only.
         """
         part, leaves = self._write_partitioned(name, rows, column)
-        kept = [old for old in self._parts(name) if old.rpartition("/")[2] not in leaves]
+        gone = {*leaves, *(f"{column}={value}" for value in replaced)}
+        kept = [old for old in self._parts(name) if old.rpartition("/")[2] not in gone]
         self._record(name, rows.drop(column).schema, kept + [f"{part}/{leaf}" for leaf in leaves])
+        self._tables[name]["partition_column"] = column
 
     def sift(
         self, rows: DataFrame, passes: Column, good: NamedColumns, bad: NamedColumns

@@ -1,14 +1,20 @@
-"""The input tables: one Parquet file or folder each, named `<table>.parquet` in a data folder."""
+"""The input tables.
+
+A data folder has one Parquet file or folder per table, named `<table>.parquet`. The output location of a job
+serves as a data folder too, for the tables that were published there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seriesflow.functions.literals import empty_table
+from seriesflow.functions.times import Moment
+from seriesflow.operators.reads import between
 from seriesflow.operators.star import Star
 from seriesflow.schemas import TABLES
-from seriesflow.sources import files
-
-STATION_IN_PATH = r"/station_id=(-?\d+)/"
+from seriesflow.sources import files, monthly
+from seriesflow.sources.loose_files import LooseFiles
+from seriesflow.sources.store import Store
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,17 +24,36 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table under its declared schema."""
+    if store := _store_with(spark, data_dir, name):
+        return _declared(store.read(name), name)
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_between(spark: SparkSession, data_dir: str, name: str, start: Moment, end: Moment) -> DataFrame:
+    """A table's rows from `start` to `end`, both included; of a monthly table, only those months are read."""
+    if (store := _store_with(spark, data_dir, name)) and monthly.is_monthly(store, name):
+        return _declared(monthly.read_range(store, name, start, end), name)
+    return between(read_table(spark, data_dir, name), start, end)
+
+
+def read_newest_part(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Rows that include a table's newest: the last month of a monthly table, and all of any other."""
+    if (store := _store_with(spark, data_dir, name)) and monthly.is_monthly(store, name):
+        return _declared(monthly.read_newest_month(store, name), name)
+    return read_table(spark, data_dir, name)
+
+
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """Read the fact table and its two dimensions."""
-    return Star(*(read_table(spark, data_dir, name) for name in Star.TABLE_NAMES))
+    store = _store_with(spark, data_dir, "traffic_records")
+    last_id = store.notes.get("last_id") if store else None
+    return Star(*(read_table(spark, data_dir, name) for name in Star.TABLE_NAMES), last_id)
 
 
 def read_star_or_empty(spark: SparkSession, data_dir: str) -> Star:
     """Read the star that a load extends; a first load starts from empty tables."""
-    if files.exists(spark, table_path(data_dir, "traffic_records")):
+    facts = "traffic_records"
+    if files.exists(spark, table_path(data_dir, facts)) or _store_with(spark, data_dir, facts):
         return read_star(spark, data_dir)
     return Star(*(empty_table(spark, TABLES[name]) for name in Star.TABLE_NAMES))
 
@@ -44,20 +69,21 @@ def read_once_each(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows.dropDuplicates(rows.columns[:1])
 
 
-def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered CSV files: the `csv_files` table, or else the `*.csv` files under a path.
-
-    A loose file's id follows from its path. Its station is that of a `station_id=N` folder above it,
-    or 0 without one.
-    """
+def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame | LooseFiles:
+    """Read the delivered CSV files: the `csv_files` table, or else the `*.csv` files under a path."""
     if files.exists(spark, table_path(data_dir, "csv_files")):
         return read_table(spark, data_dir, "csv_files")
-    loose = spark.read.text(
-        str(data_dir), wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True
-    )
-    station = F.regexp_extract("_metadata.file_path", STATION_IN_PATH, 1).try_cast("bigint")
-    return loose.select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.coalesce(station, F.lit(0)).alias("station_id"),
-        F.col("value").alias("content"),
-    )
+    return LooseFiles.under(spark, str(data_dir))
+
+
+def _store_with(spark: SparkSession, data_dir: str, name: str) -> Store | None:
+    if files.exists(spark, table_path(data_dir, name)):
+        return None
+    return store if name in (store := Store(spark, data_dir)) else None
+
+
+def _declared(rows: DataFrame, name: str) -> DataFrame:
+    columns = StructType.fromDDL(TABLES[name]).names
+    if lacking := [column for column in columns if column not in rows.columns]:
+        raise ValueError(f"the stored table '{name}' cannot serve as input: it lacks {lacking}")
+    return rows.select(*columns)

@@ -27,13 +27,22 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path, schema, mode="FAILFAST").withColumnRenamed("_id", "doc_id")
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    schema: str | None = None,
+    multi_line: bool = False,
+    null_marker: str = "\0",
+) -> DataFrame:
     """Well-formed CSV files that share a header; for faulty ones, see `operators.csv_lines`.
 
     Without a schema, an extra pass infers the types, and ISO times are read as clock times. A header
-    or a line that doesn't match the schema is an error.
+    or a line that doesn't match the schema is an error. An empty field is null, and so is `null_marker`,
+    while `""` is empty text. Quoted text may hold line breaks if `multi_line` is set; a file is then not split.
     """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(
+        header=True, escape='"', enforceSchema=False, mode="FAILFAST", multiLine=multi_line, nullValue=null_marker
+    )
     if schema is None:
         inferred = reader.csv(path, inferSchema=True).dtypes
         zoneless = {"timestamp": "timestamp_ntz"}

@@ -90,3 +90,14 @@ def test_a_scope_removes_only_the_working_tables_made_inside_it(spark):
         assert all(file.is_relative_to(urlparse(shared_folder(spark)).path) for file in inside)
     assert inside and not any(file.exists() for file in inside)
     assert outside.count() == 3
+
+
+def test_tidying_leaves_a_much_larger_folder_alone(spark, output):
+    store = Store(spark, output)
+    store.append(ledger=spark.range(200_000).selectExpr("xxhash64(id) AS id"))
+    (large,) = store.folders("ledger")
+    for _ in range(MAX_FOLDERS + 1):
+        store.append(ledger=spark.range(2, numPartitions=1))
+        store.tidy("ledger")
+    assert store.folders("ledger")[:-1] == [large]
+    assert store.read("ledger").count() == 200_000 + 2 * (MAX_FOLDERS + 1)
