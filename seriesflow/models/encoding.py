@@ -3,64 +3,100 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from seriesflow.operators.features import Vocabulary, complete_rows
+from seriesflow.functions.columns import named_struct
+from seriesflow.functions.literals import literal_table
+from seriesflow.operators.features import INDICATOR_COLUMNS, NUMERIC_FEATURES, Vocabulary, complete_rows
+from seriesflow.operators.joins import attach
 from seriesflow.operators.ordering import Series
-from seriesflow.operators.splits import with_split
-from seriesflow.schemas import LABELS
+from seriesflow.operators.splits import fold_ends, with_split
 from seriesflow.sources.scratch import materialize
+from seriesflow.sources.store import Store
 
+NAMES_TABLE = "feature_names"
 
-def with_vector(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add `features`, a vector that follows `names`: plain columns first, then indicators by label.
 
-    A named indicator that no row sets stays 0, and a label that isn't named sets nothing. A missing
-    numeric value is an error.
+@dataclass(frozen=True)
+class FeatureSpace:
+    """A model's `size` features: some `plain` columns, and then the indicators.
+
+    Labels are free text, so the `names` stay a table of `feature_index` and `feature_name`, of any length.
     """
-    indicators = {label: [name for name in names if name.startswith(f"{label}_")] for label in LABELS}
-    indicators = {label: own for label, own in indicators.items() if own}
-    named_last = [name for own in indicators.values() for name in own]
-    plain = list(names[: len(names) - len(named_last)])
-    if plain + named_last != list(names):
-        raise ValueError("feature names must list plain columns, then the indicators label by label")
-
-    encoded = rows
-    for label, own in indicators.items():
-        # Unnamed labels get the slot after the last, which is the one that the encoder drops.
-        indexer = StringIndexerModel.from_labels(own, f"{label}_indicator", f"_{label}_slot", "keep")
-        encoder = OneHotEncoder(inputCol=f"_{label}_slot", outputCol=f"_{label}_vector")
-        indexed = indexer.transform(encoded)
-        encoded = encoder.fit(indexed).transform(indexed)
-    inputs = plain + [f"_{label}_vector" for label in indicators]
-    assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(encoded)
-    return assembled.select(*rows.columns, "features")
+
+    plain: Sequence[str]
+    names: DataFrame
+    size: int
+
+    @classmethod
+    def of_columns(cls, spark: SparkSession, plain: Sequence[str]) -> "FeatureSpace":
+        """Numeric columns, without indicators."""
+        return cls(plain, literal_table(spark, enumerate(plain), "feature_index int, feature_name string"), len(plain))
+
+    @classmethod
+    def of_vocabulary(cls, vocabulary: Vocabulary, plain: Sequence[str] = NUMERIC_FEATURES) -> "FeatureSpace":
+        """Numeric columns and a vocabulary's indicators."""
+        columns = cls.of_columns(vocabulary.indicators.sparkSession, plain)
+        names = materialize(columns.names.union(vocabulary.table(first=len(plain))))
+        return cls(plain, names, len(plain) + vocabulary.size)
+
+    @classmethod
+    def load(cls, store: Store) -> "FeatureSpace":
+        """The features that were last saved in a store."""
+        return cls(store.notes["features"]["plain"], store.read(NAMES_TABLE), store.notes["features"]["size"])
+
+    def save(self, store: Store) -> None:
+        """Write the names; the store's next commit publishes them."""
+        store.replace(**{NAMES_TABLE: self.names})
+        store.notes["features"] = {"plain": list(self.plain), "size": self.size}
+
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add the sparse vector `features`. A row finds the index of each of its indicators by a join.
+
+        A named indicator that no row sets stays 0, and a label that isn't named sets nothing. A missing
+        numeric value is an error.
+        """
+        indexed, slots = rows, []
+        for column in INDICATOR_COLUMNS if self.size > len(self.plain) else ():
+            slots.append(f"_{column}_index")
+            indexed = attach(indexed, self.names.toDF(slots[-1], column), [column], rows.columns)
+        ones = F.array_compact(F.array(*slots).cast("array<int>"))
+        numbers = (F.coalesce(F.col(name).cast("double"), F.raise_error(f"{name} is missing")) for name in self.plain)
+        vector = _sparse_vector(
+            self.size,
+            F.concat(F.lit(list(range(len(self.plain)))), ones),
+            F.concat(F.array(*numbers), F.array_repeat(F.lit(1.0), F.size(ones))),
+        )
+        return indexed.select(*rows.columns, vector.alias("features", metadata={"ml_attr": {"num_attrs": self.size}}))
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Complete feature rows with `label`, split by time into training folds and a test set.
+    """Complete feature rows with `label`, split by time into `train_rows` in folds and a test set.
 
     `row_hash` tells the rows apart wherever they lie, which makes fits repeatable.
     """
 
     rows: DataFrame
-    feature_names: Sequence[str]
+    features: FeatureSpace
+    train_rows: int
 
     @classmethod
-    def split(cls, complete: DataFrame, order: Sequence[str], names: Sequence[str]) -> "Examples":
-        """Split complete rows in the given order."""
-        rows = with_split(materialize(complete), order)
-        return cls(rows.withColumn("row_hash", F.xxhash64(*order)), names)
+    def split(cls, stored: DataFrame, order: Sequence[str], features: FeatureSpace) -> "Examples":
+        """Split a stored table of complete rows in the given order."""
+        count = stored.count()
+        rows = with_split(stored, order, count).withColumn("row_hash", F.xxhash64(*order))
+        return cls(rows, features, fold_ends(count)[-1])
 
     @classmethod
     def from_readings(cls, readings: DataFrame, series: Series) -> "Examples":
         """Build the features of flat readings, and split all stations together."""
         vocabulary = Vocabulary.of(readings)
-        complete = complete_rows(vocabulary.encode(readings), series)
-        return cls.split(complete, series.order, vocabulary.feature_names())
+        complete = materialize(complete_rows(vocabulary.encode(readings), series))
+        return cls.split(complete, series.order, FeatureSpace.of_vocabulary(vocabulary))
 
     @property
     def train(self) -> DataFrame:
@@ -71,3 +107,13 @@ class Examples:
     def test(self) -> DataFrame:
         """The later rows."""
         return self.rows.where("split = 'test'")
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector, read from its JSON form.
+
+    MLlib's own encoders put an entry for every feature into the schema, which would grow with the labels.
+    """
+    stored_form = named_struct({"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values})
+    text = F.to_json(named_struct({"vector": stored_form}))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

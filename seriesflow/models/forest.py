@@ -1,9 +1,9 @@
 """Regression forests on MLlib: fitting, scoring, saving and loading.
 
 MLlib grows a forest level by level, with a pause between levels in which the executors wait. So a
-forest is fitted as several *groves* at once, each an MLlib forest over all the rows. Trees are
-independent, so the mean over the groves' trees is the forest, and its first groves are a smaller
-forest that tuning gets for free.
+forest is fitted as several *groves*, each an MLlib forest over all the rows, which can fill each other's
+pauses where cores are idle. Trees are independent, so the mean over the groves' trees is the forest, and
+its first groves are a smaller forest that tuning gets for free.
 """
 
 import math
@@ -11,17 +11,19 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.models.encoding import with_vector
+from seriesflow.models.encoding import FeatureSpace
 from seriesflow.session import concurrently
 from seriesflow.sources.store import Store
 
 GROVE_TREES = 25
 # Every partition sends a histogram per open node, so a fit wants few, well-filled partitions.
-LEAST_PARTITION_ROWS = 20_000
-MOST_PARTITION_ROWS = 5_000_000
+LEAST_PARTITIONS = 2
+PARTITION_ROWS = 1_000_000
+# Means are rounded to this step, so that trees which agree on a whole number give exactly that number.
+VOTE_STEP = 2.0**-30
 
 
 @dataclass(frozen=True, order=True)
@@ -50,18 +52,22 @@ TUNED = Setting(max_depth=10)
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest: bootstrapped trees on squared error, every feature eligible at each split."""
+    """A fitted forest: bootstrapped trees on squared error, every feature eligible at each split.
+
+    On a handful of rows, MLlib's bootstrap can leave a tree without any. Such a tree predicts 0 and is not
+    one of the `voters`. A forest without voters predicts the `mean_label`.
+    """
 
     setting: Setting
-    feature_names: Sequence[str]
-    label_range: Sequence[float]
+    features: FeatureSpace
     groves: Sequence[RandomForestRegressionModel]
+    voters: int
+    mean_label: float
 
     @classmethod
-    def fit(cls, rows: DataFrame, feature_names: Sequence[str], setting: Setting) -> "Forest":
+    def fit(cls, rows: DataFrame, features: FeatureSpace, setting: Setting) -> "Forest":
         """Fit `label` on the training rows of `Examples`."""
-        label_range = [float(end) for end in rows.agg(F.min("label"), F.max("label")).first()]
-        return cls(setting, feature_names, label_range, fit_groves(rows, feature_names, setting.groves()))
+        return fit_forests(rows, features, [setting])[0]
 
     @classmethod
     def load(cls, store: Store) -> "Forest":
@@ -74,52 +80,54 @@ class Forest:
             lambda part: RandomForestRegressionModel.load(f"{store.location}/{part}"),
             saved["groves"],
         )
-        return cls(Setting(**saved["setting"]), saved["feature_names"], saved["label_range"], groves)
+        return cls(Setting(**saved["setting"]), FeatureSpace.load(store), groves, saved["voters"], saved["mean_label"])
 
     def save(self, store: Store) -> None:
         """Write the trees, the setting and the feature names; the store's next commit publishes them."""
         parts = {store.new_part("forest"): grove for grove in self.groves}
         concurrently(store.spark, lambda part: parts[part].save(f"{store.location}/{part}"), parts)
+        self.features.save(store)
         store.notes["forest"] = {
             "setting": asdict(self.setting),
-            "feature_names": list(self.feature_names),
-            "label_range": list(self.label_range),
             "groves": list(parts),
+            "voters": self.voters,
+            "mean_label": self.mean_label,
         }
 
     def score(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
-        """Add the mean prediction of the trees, held within the range of the training labels.
-
-        On a handful of rows, MLlib's bootstrap can leave a tree with none, and that tree predicts 0.
-        """
-        least, most = map(F.lit, self.label_range)
-        predicted = F.least(F.greatest(mean_vote(self.setting), least), most)
-        scored = with_votes(with_vector(rows, self.feature_names), self.groves)
-        return scored.select(*rows.columns, predicted.alias(name))
-
-
-def fit_groves(
-    rows: DataFrame, feature_names: Sequence[str], groves: Sequence[Setting]
-) -> list[RandomForestRegressionModel]:
-    """Fit one MLlib forest per grove, all at the same time, on vectors that are cached meanwhile.
-
-    A row's partition and its place there follow from its values alone. The bootstrap draws by those,
-    so a lost partition that is computed again gives the same sample. Rows with a similar previous hour
-    lie together: they reach the same tree nodes, which stay in the CPU cache and halve the time.
+        """Add the mean prediction of the trees."""
+        return self.score_vectors(self.features.with_vector(rows), name).drop("features")
+
+    def score_vectors(self, vectors: DataFrame, name: str) -> DataFrame:
+        """The same, for rows that have their `features` already."""
+        if not self.voters:
+            return vectors.withColumn(name, F.lit(self.mean_label))
+        voted = vectors
+        for grove in self.groves:
+            voted = grove.transform(voted)
+        mean = sum(F.col(grove.getPredictionCol()) * grove.getNumTrees for grove in self.groves) / self.voters
+        return voted.select(*vectors.columns, (F.rint(mean / VOTE_STEP) * VOTE_STEP).alias(name))
+
+
+def fit_forests(rows: DataFrame, features: FeatureSpace, settings: Sequence[Setting]) -> list[Forest]:
+    """Fit a forest per setting, on vectors that are cached meanwhile. A shared grove is fitted once.
+
+    The number of partitions, a row's partition and its place there follow from the rows alone. The
+    bootstrap draws by those, so any cluster, and a lost partition that is computed again, gives the same
+    sample. Rows with a similar previous hour lie together: they reach the same tree nodes, which stay in
+    the CPU cache and halve the time.
+
+    Every running fit caches a binned copy of the rows. So groves run side by side only as far as cores would
+    otherwise idle, and one at a time once the rows have a partition for every core.
     """
-    spark, count = rows.sparkSession, rows.count()
-    cores_each = math.ceil(spark.sparkContext.defaultParallelism / len(groves))
-    partitions = max(
-        2, min(cores_each, count // LEAST_PARTITION_ROWS), math.ceil(count / MOST_PARTITION_ROWS)
-    )
-    dealt = rows.repartition(partitions, "row_hash").sortWithinPartitions("lag_1", "row_hash")
-    # Without metadata the indicators are plain numbers, which MLlib splits faster than categories.
-    vectors = with_vector(dealt, feature_names).withMetadata("features", {})
-    vectors = vectors.select("label", "features").persist()
-
-    def fit(grove: Setting) -> RandomForestRegressionModel:
-        return RandomForestRegressor(
-            predictionCol=_vote(grove),
+    spark, (count, mean_label) = rows.sparkSession, rows.agg(F.count("*"), F.avg("label")).first()
+    partitions = max(LEAST_PARTITIONS, math.ceil(count / PARTITION_ROWS))
+    dealt = features.with_vector(rows).repartition(partitions, "row_hash").sortWithinPartitions("lag_1", "row_hash")
+    vectors = dealt.select("label", "features").persist()
+
+    def fit(grove: Setting) -> tuple[RandomForestRegressionModel, int]:
+        model = RandomForestRegressor(
+            predictionCol=f"_vote_{grove.seed}",
             numTrees=grove.trees,
             maxDepth=grove.max_depth,
             seed=grove.seed,
@@ -127,24 +135,17 @@ def fit_groves(
             bootstrap=True,
             cacheNodeIds=True,
         ).fit(vectors)
+        return model, sum(tree.rootNode().impurityStats().count() > 0 for tree in model._java_obj.trees())
 
+    groves = sorted({grove for setting in settings for grove in setting.groves()}, reverse=True)
+    at_once = max(1, spark.sparkContext.defaultParallelism // partitions)
     try:
-        return concurrently(spark, fit, groves)
+        fitted = dict(zip(groves, concurrently(spark, fit, groves, at_once)))
     finally:
         vectors.unpersist()
 
+    def assembled(setting: Setting) -> Forest:
+        models, voters = zip(*(fitted[grove] for grove in setting.groves()))
+        return Forest(setting, features, models, sum(voters), mean_label)
 
-def with_votes(vectors: DataFrame, groves: Sequence[RandomForestRegressionModel]) -> DataFrame:
-    """Add each grove's prediction, for `mean_vote` to combine."""
-    for grove in groves:
-        vectors = grove.transform(vectors)
-    return vectors
-
-
-def mean_vote(setting: Setting) -> Column:
-    """A forest's prediction, from those of its groves."""
-    return sum(F.col(_vote(grove)) * grove.trees for grove in setting.groves()) / setting.trees
-
-
-def _vote(grove: Setting) -> str:
-    return f"_vote_{grove.max_depth}_{grove.trees}_{grove.seed}"
+    return list(map(assembled, settings))

@@ -1,55 +1,66 @@
 """Least squares with an intercept and no penalty: one wide fit, or a small one per series."""
 
-from collections.abc import Sequence
+import json
 from dataclasses import dataclass
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.functions.literals import literal_table
 from seriesflow.functions.numbers import share_of, varies
-from seriesflow.models.encoding import with_vector
+from seriesflow.models.encoding import FeatureSpace
 from seriesflow.models.metrics import errors
 from seriesflow.operators.joins import attach
 from seriesflow.operators.ordering import Frame, Series, windowed
 from seriesflow.operators.splits import TRAIN_SHARE
 from seriesflow.operators.windows import lags
-from seriesflow.schemas import TABLES, VOLUME
+from seriesflow.schemas import VOLUME
 from seriesflow.sources.scratch import materialize
 
 DAY = 24
 # Two lags count as the same signal when they share all but this fraction of their variance.
 COLLINEAR = 1e-11
+# The most features for which MLlib forms the normal equations, and the most steps that each solver takes.
+NORMAL_EQUATION_FEATURES = 4096
+SOLVER_STEPS = {"normal": 2000, "l-bfgs": 200}
 
 
 @dataclass(frozen=True)
 class LeastSquares:
-    """A fitted linear model and the names of its features."""
+    """A fitted linear model and its features."""
 
     model: LinearRegressionModel
-    feature_names: Sequence[str]
+    features: FeatureSpace
 
     @classmethod
-    def fit(cls, rows: DataFrame, feature_names: Sequence[str]) -> "LeastSquares":
-        """Fit `label` in one pass over the rows.
+    def fit(cls, rows: DataFrame, features: FeatureSpace, solver: str | None = None) -> "LeastSquares":
+        """Fit `label`. Both solvers minimise the same error; they differ in what they cost.
 
-        The holiday flag repeats an indicator, so the normal equations are singular and MLlib solves
-        them iteratively. Those steps don't touch the rows, so a tight tolerance is cheap.
+        `normal` makes one pass over the rows, but needs memory for the square of the features, so it is the
+        default only up to `NORMAL_EQUATION_FEATURES`. The holiday flag repeats an indicator, so it solves its
+        equations in steps, which don't touch the rows. `l-bfgs` takes any number of features, at about one
+        pass over the rows for each of its at most 200 steps.
         """
-        regression = LinearRegression(predictionCol="predicted", maxIter=2000, tol=1e-10)
-        return cls(regression.fit(with_vector(rows, feature_names)), feature_names)
+        solver = solver or ("normal" if features.size <= NORMAL_EQUATION_FEATURES else "l-bfgs")
+        if solver not in SOLVER_STEPS:
+            raise ValueError(f"solver must be one of {list(SOLVER_STEPS)}")
+        regression = LinearRegression(predictionCol="predicted", solver=solver, maxIter=SOLVER_STEPS[solver], tol=1e-10)
+        vectors = features.with_vector(rows).select("label", "features")
+        return cls(regression.fit(materialize(vectors)), features)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `predicted`."""
-        return self.model.transform(with_vector(rows, self.feature_names)).drop("features")
+        return self.model.transform(self.features.with_vector(rows)).drop("features")
 
-    def terms(self, spark: SparkSession, model_name: str) -> DataFrame:
+    def terms(self, model_name: str) -> DataFrame:
         """The coefficients in the shape of `model_terms`, so that `LinearModels` can apply them."""
-        weights = [self.model.intercept, *self.model.coefficients.toArray().tolist()]
-        named = enumerate(zip(["intercept", *self.feature_names], weights), start=1)
-        terms = [(term_id, model_name, name, weight) for term_id, (name, weight) in named]
-        return literal_table(spark, terms, TABLES["model_terms"])
+        names = self.features.names
+        weights = F.from_json(F.lit(json.dumps(self.model.coefficients.toArray().tolist())), "array<double>")
+        weighted = names.select(F.col("feature_index") + 2, "feature_name", F.get(weights, "feature_index"))
+        columns = "term_id bigint, feature_name string, weight double"
+        terms = literal_table(names.sparkSession, [(1, "intercept", self.model.intercept)], columns).union(weighted)
+        return terms.select("term_id", F.lit(model_name).alias("model_name"), "feature_name", "weight")
 
 
 def lag_regressions(readings: DataFrame, series: Series) -> DataFrame:

@@ -1,71 +1,54 @@
 """Linear models that are kept as a table of terms: applying them, and forecasting with them."""
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesflow.functions.literals import literal_rows
 from seriesflow.operators.features import (
     INDICATOR_COLUMNS,
     NUMERIC_FEATURES,
     latest_serving_rows,
 )
-from seriesflow.operators.ordering import DOCUMENTS
+from seriesflow.operators.joins import attach, for_each, is_small
+from seriesflow.operators.ordering import DOCUMENTS, Series, with_position
 from seriesflow.operators.reads import newest
 from seriesflow.operators.windows import HISTORY_COLUMNS, HISTORY_REACH, LAGS, MEANS
 from seriesflow.schemas import VOLUME
+from seriesflow.sources.scratch import materialize
 
 INTERCEPT = "intercept"
 FORECAST_HOURS = 24
-# Weights travel inside the query plan, as a fitted model's do.
-MAX_TERMS = 250_000
 
 _PLAIN = (INTERCEPT, *NUMERIC_FEATURES)
-_MODEL_COLUMNS = ("model_name string", "indicators map<string, double>", *(f"{n} double" for n in _PLAIN))
+_ROW_ID = ("station_id", "date_time")
 
 
 @dataclass(frozen=True)
 class LinearModels:
-    """Each model's (feature name, weight) terms, in order.
+    """Any number of models, as a table of `term_id`, `model_name`, `feature_name` and `weight`.
 
     A term's value is 1 for the intercept, a row's numeric feature of that name, 1 for an indicator
-    that the row sets, and 0 for every other name.
+    that the row sets, and 0 for every other name. The terms are joined to the rows, never collected.
     """
 
-    terms: Mapping[str, Sequence[tuple[str, float]]]
-
-    @classmethod
-    def load(cls, model_terms: DataFrame) -> "LinearModels":
-        """Read a table of (`term_id`, `model_name`, `feature_name`, `weight`)."""
-        rows = model_terms.limit(MAX_TERMS + 1).collect()
-        if len(rows) > MAX_TERMS:
-            raise ValueError(f"the models have over {MAX_TERMS} terms; apply them in groups")
-        terms = defaultdict(list)
-        for row in sorted(rows, key=lambda row: row.term_id):
-            terms[row.model_name].append((row.feature_name, row.weight))
-        return cls(dict(terms))
+    terms: DataFrame
 
     def align(self, featured: DataFrame) -> DataFrame:
         """One row per row and term: `model_name`, `term_no`, `feature_name` and the term's `value`."""
-        listed = [
-            (model, number, name)
-            for model, terms in self.terms.items()
-            for number, (name, _) in enumerate(terms)
-        ]
+        numbered = with_position(self.terms, Series(("term_id",), ("model_name",)))
+        listed = numbered.selectExpr("model_name", "int(position) AS term_no", "feature_name")
         name = F.col("feature_name")
         value = F.when(name.isin(INTERCEPT, *map(F.col, INDICATOR_COLUMNS)), 1.0)
         for feature in NUMERIC_FEATURES:
             value = value.when(name == feature, F.col(feature))
-        each_term = F.inline(literal_rows(listed, "model_name string, term_no int, feature_name string"))
-        return featured.select("*", each_term).withColumn("value", value.otherwise(0.0))
+        return for_each(featured, listed, _ROW_ID).withColumn("value", value.otherwise(0.0))
 
     def score(self, featured: DataFrame) -> DataFrame:
-        """One row per row and model, with `model_name` and `predicted`. Nothing is shuffled."""
-        predicted = _steady_part() + _weighted({name: F.col(name) for name in HISTORY_COLUMNS})
-        return self._for_each_model(featured).withColumn("predicted", predicted).drop("_model")
+        """One row per row and model, with `model_name` and `predicted`."""
+        predicted = F.col("_steady") + _weighted({name: F.col(name) for name in HISTORY_COLUMNS})
+        return self._for_each_model(featured).select(*featured.columns, "model_name", predicted.alias("predicted"))
 
     def forecast(self, documents: DataFrame, hours: int = FORECAST_HOURS) -> DataFrame:
         """Run every station forward with every model, each prediction becoming the next one's past.
@@ -94,7 +77,6 @@ class LinearModels:
         steps = F.posexplode(F.reverse(F.slice(future, 1, hours))).alias("index", "predicted")
         return (
             self._for_each_model(latest)
-            .withColumn("_steady", _steady_part())
             .select("station_id", "model_name", "date_time", steps)
             .selectExpr(
                 "station_id",
@@ -106,28 +88,26 @@ class LinearModels:
         )
 
     def _for_each_model(self, rows: DataFrame) -> DataFrame:
-        """Repeat each row for every model, with that model's weights in `_model`."""
-        models = []
-        for model, terms in self.terms.items():
-            weights = defaultdict(float)
-            for name, weight in terms:
-                weights[name] += weight
-            plain = [weights.pop(name, None) for name in _PLAIN]
-            models.append((model, weights, *plain))
-        each = F.explode(literal_rows(models, ", ".join(_MODEL_COLUMNS)))
-        return rows.withColumn("_model", each).withColumn("model_name", F.col("_model.model_name"))
+        """Repeat each row for every model, with the model's numeric weights in `_model`.
+
+        `_steady` is the part of the prediction that doesn't depend on earlier volumes.
+        """
+        plain = (F.sum(F.when(F.col("feature_name") == name, F.col("weight"))).alias(name) for name in _PLAIN)
+        paired = for_each(rows, self.terms.groupBy("model_name").agg(F.struct(*plain).alias("_model")), _ROW_ID)
+        if not is_small(self.terms):
+            # A salted join reads its rows twice, and three follow each other.
+            paired = materialize(paired)
+
+        weights = self.terms.groupBy("model_name", "feature_name").agg(F.sum("weight"))
+        steady = {name: F.col(name) for name in NUMERIC_FEATURES if name not in HISTORY_COLUMNS}
+        total = _weighted({INTERCEPT: F.lit(1.0), **steady})
+        for column in INDICATOR_COLUMNS:
+            own = weights.toDF("model_name", column, f"_{column}_weight")
+            paired = attach(paired, own, ["model_name", column], _ROW_ID)
+            total += F.coalesce(f"_{column}_weight", F.lit(0.0))
+        return paired.withColumn("_steady", total)
 
 
 def _weighted(values: Mapping[str, Column]) -> Column:
     """The sum of weight times value, over the features that both the model and the row have."""
     return sum(F.coalesce(F.col(f"_model.{name}") * x, F.lit(0.0)) for name, x in values.items())
-
-
-def _steady_part() -> Column:
-    """The part of a prediction that doesn't depend on earlier volumes."""
-    plain = {name: F.col(name) for name in NUMERIC_FEATURES if name not in HISTORY_COLUMNS}
-    labels = sum(
-        F.coalesce(F.try_element_at("_model.indicators", F.col(column)), F.lit(0.0))
-        for column in INDICATOR_COLUMNS
-    )
-    return _weighted({INTERCEPT: F.lit(1.0), **plain}) + labels

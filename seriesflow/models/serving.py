@@ -22,10 +22,9 @@ def train_and_save(store: Store, readings: DataFrame, series: Series, setting: S
     Without training rows nothing is saved.
     """
     examples = Examples.from_readings(readings, series)
-    train_rows = examples.train.count()
-    if train_rows:
-        Forest.fit(examples.train, examples.feature_names, setting).save(store)
-    return train_rows
+    if examples.train_rows:
+        Forest.fit(examples.train, examples.features, setting).save(store)
+    return examples.train_rows
 
 
 def score_latest(forest: Forest, documents: DataFrame, history: int = SERVING_HISTORY) -> DataFrame:

@@ -4,15 +4,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.literals import literal_table
-from seriesflow.models.encoding import with_vector
-from seriesflow.models.forest import Setting, fit_groves, mean_vote, with_votes
+from seriesflow.models.encoding import FeatureSpace
+from seriesflow.models.forest import Setting, fit_forests
 from seriesflow.models.metrics import r_squared
 from seriesflow.operators.splits import FOLDS
-from seriesflow.session import concurrently
 
 GRID = tuple(Setting(max_depth, trees) for max_depth in (10, 15) for trees in (50, 100))
 # Every fold needs two rows to have a variance.
@@ -30,23 +29,20 @@ class Search:
     scores: Mapping[Setting, Sequence[float]]
 
     @classmethod
-    def run(
-        cls, train: DataFrame, feature_names: Sequence[str], grid: Sequence[Setting] = GRID
-    ) -> "Search":
+    def run(cls, train: DataFrame, features: FeatureSpace, grid: Sequence[Setting] = GRID) -> "Search":
         """Score every setting on every `fold` of the training rows, fitted on the other folds.
 
-        Settings that differ only in their number of trees share groves, which are fitted once.
+        The folds take turns, so only one fold's rows and trees are held at a time.
         """
-        groves = sorted({grove for setting in grid for grove in setting.groves()}, reverse=True)
 
-        def score_fold(fold: int):
+        def score_fold(fold: int) -> Row:
             held_out = F.col("fold") == fold
-            fitted = fit_groves(train.where(~held_out), feature_names, groves)
-            voted = with_votes(with_vector(train.where(held_out), feature_names), fitted)
-            scores = (r_squared(F.col("label"), mean_vote(setting)) for setting in grid)
-            return voted.agg(F.count("*"), *scores).first()
+            scored, names = features.with_vector(train.where(held_out)), [f"by_{at}" for at in range(len(grid))]
+            for forest, name in zip(fit_forests(train.where(~held_out), features, grid), names):
+                scored = forest.score_vectors(scored, name)
+            return scored.agg(F.count("*"), *(r_squared(F.col("label"), F.col(name)) for name in names)).first()
 
-        fold_rows, *scores = zip(*concurrently(train.sparkSession, score_fold, range(FOLDS)))
+        fold_rows, *scores = zip(*map(score_fold, range(FOLDS)))
         return cls(fold_rows, dict(zip(grid, scores)))
 
     @property

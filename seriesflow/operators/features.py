@@ -25,8 +25,6 @@ NUMERIC_FEATURES = (*WEATHER_MEASURES, "is_holiday", *HISTORY_COLUMNS)
 INDICATOR_COLUMNS = tuple(f"{label}_indicator" for label in LABELS)
 # How many of a station's newest documents live scoring looks at.
 SERVING_HISTORY = 200
-# A model holds its feature names in memory, and so does every task that applies it.
-MAX_INDICATORS = 250_000
 
 
 def with_indicators(readings: DataFrame, baselines: Sequence[str] = ()) -> DataFrame:
@@ -46,39 +44,35 @@ def set_indicators(encoded: DataFrame, *ids: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The indicators for a table's labels.
+    """The `size` indicators for a table's labels.
 
     Each column's first label in code point order is its baseline, which needs no indicator.
     """
 
     indicators: DataFrame
     baselines: list[str]
+    size: int
 
     @classmethod
     def of(cls, readings: DataFrame) -> "Vocabulary":
         """Find the labels of flat readings, in one pass over them."""
         combinations = with_indicators(readings.select(*LABELS).distinct())
         names = materialize(set_indicators(combinations).distinct())
-        firsts = names.groupBy("column_no").agg(F.min("feature_name")).collect()
-        baselines = [name for _, name in firsts]
-        return cls(names.where(~F.col("feature_name").isin(*baselines)), baselines)
+        columns = names.groupBy("column_no").agg(F.min("feature_name"), F.count("*")).collect()
+        baselines = [first for _, first, _ in columns]
+        size = sum(labels - 1 for _, _, labels in columns)
+        return cls(names.where(~F.col("feature_name").isin(*baselines)), baselines, size)
 
     def encode(self, readings: DataFrame) -> DataFrame:
         """Add the three indicator columns."""
         return with_indicators(readings, self.baselines)
 
-    def table(self) -> DataFrame:
-        """Every `feature_name` with its `feature_index`, by column and then by label."""
-        numbered = with_position(self.indicators, Series(("column_no", "feature_name")))
+    def table(self, first: int = 0) -> DataFrame:
+        """Every `feature_name` with its `feature_index` from `first`, by column and then by label."""
+        order = Series(("column_no", "feature_name"))
+        numbered = with_position(self.indicators, order, first=first, count=self.size)
         return numbered.select(F.col("position").cast("int").alias("feature_index"), "feature_name")
 
-    def feature_names(self) -> list[str]:
-        """A model's features: the numeric ones, then the indicators in the order of `table`."""
-        names = self.indicators.limit(MAX_INDICATORS + 1).collect()
-        if len(names) > MAX_INDICATORS:
-            raise ValueError(f"the labels give over {MAX_INDICATORS} indicators; clean them up first")
-        return [*NUMERIC_FEATURES, *(name for _, name in sorted(names))]
-
 
 def complete_rows(encoded: DataFrame, series: Series) -> DataFrame:
     """The readings that have a `label` and every feature, which takes 720 earlier rows.

@@ -47,6 +47,18 @@ def attach(
     return lookup(rows, table, keys, row_id, how)
 
 
+def for_each(rows: DataFrame, table: DataFrame, row_id: Sequence[str]) -> DataFrame:
+    """Repeat every row for each row of a table that is usually small, such as a list of models.
+
+    The table is broadcast if its size allows. Otherwise the rows are dealt into groups that each get a copy.
+    """
+    small = is_small(table)
+    groups = 1 if small else shuffle_partitions(rows.sparkSession) * 4
+    copies = table.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    dealt = rows.withColumn("_group", F.pmod(F.hash(*row_id), F.lit(groups)))
+    return dealt.join(F.broadcast(copies) if small else copies.hint("merge"), "_group").drop("_group")
+
+
 def spread(rows: DataFrame, row_id: Sequence[str], source: DataFrame | None = None) -> DataFrame:
     """Deal rows out to all cores before costly per-row work, if their source has too few splits.
 

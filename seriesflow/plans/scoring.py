@@ -1,17 +1,18 @@
 """Applying saved models."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.literals import empty_table
 from seriesflow.models import metrics, serving
-from seriesflow.models.encoding import Examples
 from seriesflow.models.forest import TUNED, Forest, Setting
 from seriesflow.models.linear_terms import FORECAST_HOURS, LinearModels
-from seriesflow.operators import features
-from seriesflow.operators.features import SERVING_HISTORY
+from seriesflow.operators import features, reports, splits
+from seriesflow.operators.features import SERVING_HISTORY, Vocabulary
+from seriesflow.operators.joins import is_small
 from seriesflow.operators.ordering import OBSERVATIONS
 from seriesflow.schemas import VOLUME
+from seriesflow.sources.scratch import materialize
 from seriesflow.sources.store import Store
 from seriesflow.sources.tables import read_table
 
@@ -66,10 +67,11 @@ def saved_model_scores(spark: SparkSession, data_dir: str, output: str | None =
 
 def saved_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the linear models by their errors on the latest fifth of the complete observations."""
-    test = Examples.from_readings(read_table(spark, data_dir, "observations"), OBSERVATIONS).test
-    scored = _linear_models(spark, data_dir).score(test).withColumnRenamed("label", "actual")
-    best_first = Window.orderBy("rmse", "model_name")
-    return metrics.errors(scored, "model_name").withColumn("position", F.row_number().over(best_first))
+    observations, models = read_table(spark, data_dir, "observations"), _linear_models(spark, data_dir)
+    complete = materialize(features.complete_rows(Vocabulary.of(observations).encode(observations), OBSERVATIONS))
+    test = splits.with_split(complete, OBSERVATIONS.order).where("split = 'test'")
+    errors = metrics.errors(models.score(test).withColumnRenamed("label", "actual"), "model_name")
+    return reports.ranked(errors, -F.col("rmse"), ["model_name"], few=is_small(models.terms))
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str, hours: int = FORECAST_HOURS) -> DataFrame:
@@ -79,4 +81,4 @@ def recursive_forecast(spark: SparkSession, data_dir: str, hours: int = FORECAST
 
 
 def _linear_models(spark: SparkSession, data_dir: str) -> LinearModels:
-    return LinearModels.load(read_table(spark, data_dir, "model_terms"))
+    return LinearModels(read_table(spark, data_dir, "model_terms"))

@@ -1,6 +1,7 @@
 """Fitting, tuning and comparing regressors. Test rows are always the latest, and never fitted on.
 
-With too few training rows to fit anything, each job returns no rows.
+With too few training rows to fit anything, each job returns no rows. In place of a data folder, the jobs
+on observations also take the output of `training_matrix`, and then don't build the features again.
 """
 
 from collections.abc import Sequence
@@ -10,15 +11,18 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions.literals import empty_table
 from seriesflow.models import metrics, tuning
-from seriesflow.models.encoding import Examples
+from seriesflow.models.encoding import Examples, FeatureSpace
 from seriesflow.models.forest import TUNED, UNTUNED, Forest, Setting
+from seriesflow.models.importance import permutation_importance
 from seriesflow.models.least_squares import LeastSquares, lag_regressions
 from seriesflow.models.tuning import GRID, Search
 from seriesflow.operators import loading, profile, windows
 from seriesflow.operators.csv_lines import LINE_ID, LINES
-from seriesflow.operators.features import NUMERIC_FEATURES
+from seriesflow.operators.features import INDICATOR_COLUMNS, NUMERIC_FEATURES
 from seriesflow.operators.joins import stack
 from seriesflow.operators.ordering import OBSERVATIONS, RECORDS
+from seriesflow.schemas import LABELS
+from seriesflow.sources.scratch import materialize
 from seriesflow.sources.store import Store
 from seriesflow.sources.tables import read_deliveries, read_table
 
@@ -36,14 +40,16 @@ FORECAST_FEATURES = (
 )
 
 
-def linear_regression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def linear_regression(
+    spark: SparkSession, data_dir: str, output: str | None = None, solver: str | None = None
+) -> DataFrame:
     """Fit the least squares baseline and score all complete rows; store coefficients and errors."""
     examples = _examples(spark, data_dir)
-    if examples.train.isEmpty():
+    if not examples.train_rows:
         return empty_table(spark, "obs_id bigint, split string, actual int, predicted double")
-    store, model = Store(spark, output), LeastSquares.fit(examples.train, examples.feature_names)
+    store, model = Store(spark, output), LeastSquares.fit(examples.train, examples.features, solver)
     scored = model.score(examples.rows).selectExpr("obs_id", "split", "label AS actual", "predicted")
-    store.replace(scores=scored, coefficients=model.terms(spark, "linear_regression"))
+    store.replace(scores=scored, coefficients=model.terms("linear_regression"))
     store.publish("test_errors", metrics.errors(store.read("scores").where("split = 'test'")))
     return store.read("scores")
 
@@ -53,10 +59,10 @@ def random_forest(
 ) -> DataFrame:
     """Fit the untuned forest and give its actual-versus-predicted chart; store its test errors."""
     examples = _examples(spark, data_dir)
-    if examples.train.isEmpty():
+    if not examples.train_rows:
         chart = "ideal_min int, ideal_max int, depth_limit int"
         return empty_table(spark, f"obs_id bigint, actual int, predicted double, {chart}")
-    store, forest = Store(spark, output), Forest.fit(examples.train, examples.feature_names, setting)
+    store, forest = Store(spark, output), Forest.fit(examples.train, examples.features, setting)
     scored = forest.score(examples.test).selectExpr("obs_id", "label AS actual", "predicted")
     store.replace(scores=scored)
     store.publish("test_errors", metrics.errors(store.read("scores")))
@@ -69,10 +75,10 @@ def forest_grid_search(
 ) -> DataFrame:
     """Cross-validate forest sizes on contiguous folds; refit and save the best; return the scores."""
     examples = _examples(spark, data_dir)
-    if examples.train.count() < tuning.LEAST_ROWS:
+    if examples.train_rows < tuning.LEAST_ROWS:
         return empty_table(spark, tuning.SCORES_SCHEMA)
-    store, search = Store(spark, output), Search.run(examples.train, examples.feature_names, grid)
-    Forest.fit(examples.train, examples.feature_names, search.best).save(store)
+    store, search = Store(spark, output), Search.run(examples.train, examples.features, grid)
+    Forest.fit(examples.train, examples.features, search.best).save(store)
     return store.publish("search", search.table(spark))
 
 
@@ -81,17 +87,27 @@ def model_reload_batch_predict(
 ) -> DataFrame:
     """Fit and save a forest, load it afresh, and score every complete row with both copies."""
     examples = _examples(spark, data_dir)
-    if examples.train.isEmpty():
+    if not examples.train_rows:
         scores = "predicted_before double, predicted double, feature_count int"
         return empty_table(spark, f"obs_id bigint, split string, actual int, {scores}")
-    store, fitted = Store(spark, output), Forest.fit(examples.train, examples.feature_names, setting)
+    store, fitted = Store(spark, output), Forest.fit(examples.train, examples.features, setting)
     fitted.save(store)
     store.commit()
     loaded = Forest.load(Store(spark, store.location))
     scored = loaded.score(fitted.score(examples.rows, "predicted_before")).selectExpr(
         "obs_id", "split", "label AS actual", "predicted_before", "predicted"
     )
-    return store.publish("scores", scored.withColumn("feature_count", F.lit(len(loaded.feature_names))))
+    return store.publish("scores", scored.withColumn("feature_count", F.lit(loaded.features.size)))
+
+
+def forest_feature_importance(spark: SparkSession, data_dir: str, setting: Setting = TUNED) -> DataFrame:
+    """Rank the forest's inputs by how much its test error grows when each is shuffled among the rows."""
+    examples = _examples(spark, data_dir)
+    if not examples.train_rows:
+        errors = "base_rmse double, shuffled_rmse double, importance double"
+        return empty_table(spark, f"feature string, test_rows bigint, {errors}, position int")
+    columns = dict(zip((*NUMERIC_FEATURES, *LABELS), (*NUMERIC_FEATURES, *INDICATOR_COLUMNS)))
+    return permutation_importance(Forest.fit(examples.train, examples.features, setting), examples.test, columns)
 
 
 def train_compare_and_save(
@@ -108,7 +124,7 @@ def train_compare_and_save(
     store = Store(spark, output)
     loading.ingest_files(store, read_deliveries(spark, data_dir))
     examples = Examples.from_readings(store.read("observations"), LINES)
-    train, names = examples.train, examples.feature_names
+    train, features = examples.train, examples.features
     train_rows, train_mean = train.agg(F.count("*"), F.avg("label")).first()
     if train_rows < tuning.LEAST_ROWS:
         sizes = "train_rows bigint, test_rows bigint, feature_count int"
@@ -116,13 +132,13 @@ def train_compare_and_save(
         return empty_table(spark, f"model string, {sizes}, {errors}, saved boolean")
     _require_complete(examples.rows.select("label", *NUMERIC_FEATURES))
 
-    search = Search.run(train, names, grid)
-    untuned = Forest.fit(train, names, initial)
-    tuned = untuned if search.best == initial else Forest.fit(train, names, search.best)
+    search = Search.run(train, features, grid)
+    untuned = Forest.fit(train, features, initial)
+    tuned = untuned if search.best == initial else Forest.fit(train, features, search.best)
     tuned.save(store)
     store.commit()
     models = {
-        LINEAR: LeastSquares.fit(train, names),
+        LINEAR: LeastSquares.fit(train, features),
         INITIAL: untuned,
         OPTIMIZED: Forest.load(Store(spark, store.location)),
     }
@@ -137,7 +153,7 @@ def train_compare_and_save(
         "model",
         F.lit(train_rows).cast("bigint").alias("train_rows"),
         "test_rows",
-        F.lit(len(names)).alias("feature_count"),
+        F.lit(features.size).alias("feature_count"),
         "mae",
         "rmse",
         F.lit(baseline).alias("baseline_rmse"),
@@ -154,12 +170,13 @@ def next_hour_forecast(
     The naive forecast repeats the previous hour. Only hours that have all their lags and means are used.
     """
     hours = windows.hourly_history(read_table(spark, data_dir, "observations"))
-    complete = hours.dropna().withColumnRenamed("volume", "label")
-    examples = Examples.split(complete, ("hour_start", "station_id"), FORECAST_FEATURES)
-    if examples.train.isEmpty():
+    complete = materialize(hours.dropna().withColumnRenamed("volume", "label"))
+    features = FeatureSpace.of_columns(spark, FORECAST_FEATURES)
+    examples = Examples.split(complete, ("hour_start", "station_id"), features)
+    if not examples.train_rows:
         volumes = "actual double, naive double, predicted double"
         return empty_table(spark, f"station_id bigint, hour_start timestamp_ntz, {volumes}")
-    store, forest = Store(spark, output), Forest.fit(examples.train, examples.feature_names, setting)
+    store, forest = Store(spark, output), Forest.fit(examples.train, examples.features, setting)
     forest.save(store)
     scored = forest.score(examples.test).selectExpr(
         "station_id", "hour_start", "label AS actual", "lag_1 AS naive", "predicted"
@@ -173,6 +190,8 @@ def station_lag_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _examples(spark: SparkSession, data_dir: str) -> Examples:
+    if "matrix" in (store := Store(spark, data_dir)):
+        return Examples.split(store.read("matrix").drop("features"), OBSERVATIONS.order, FeatureSpace.load(store))
     return Examples.from_readings(read_table(spark, data_dir, "observations"), OBSERVATIONS)
 
 

@@ -5,19 +5,22 @@ full-size defaults must meet too.
 """
 
 import math
+import threading
 from datetime import datetime
 from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.errors import PySparkException
+from pyspark.ml.regression import RandomForestRegressor
 
 from seriesflow.jobs import all_jobs, equivalent_sql
 from seriesflow.models import forest, tuning
-from seriesflow.models.encoding import Examples, with_vector
+from seriesflow.models.encoding import Examples, FeatureSpace
 from seriesflow.models.forest import Forest, Setting
-from seriesflow.models.linear_terms import LinearModels
 from seriesflow.models.tuning import Search
-from seriesflow.operators.features import INDICATOR_COLUMNS, NUMERIC_FEATURES
+from seriesflow.operators.features import INDICATOR_COLUMNS, NUMERIC_FEATURES, Vocabulary
 from seriesflow.operators.ordering import OBSERVATIONS
 from seriesflow.plans import features, scoring, training
 from seriesflow.sources.store import Store
@@ -75,26 +78,29 @@ def test_a_smaller_forest_is_the_first_groves_of_a_larger_one():
 def test_stored_vectors_follow_the_stored_names(spark, awkward_dir, output):
     features.training_matrix(spark, awkward_dir, output)
     store = Store(spark, output)
+    names = [name for _, name in sorted(store.read("feature_names").collect())]
     for row in store.read("matrix").collect():
-        assert list(row.features.toArray()) == vector_of(row, store.notes["feature_names"])
+        assert list(row.features.toArray()) == vector_of(row, names)
 
 
 def test_unnamed_labels_set_nothing_and_unseen_names_stay_zero(spark):
     rows = spark.createDataFrame(
         [(1.5, "holiday_b"), (2.5, "holiday_new"), (3.5, None)], "temp double, holiday_indicator string"
-    )
-    vectors = with_vector(rows, ["temp", "holiday_a", "holiday_b"]).collect()
-    assert [list(row.features.toArray()) for row in vectors] == [[1.5, 0, 1], [2.5, 0, 0], [3.5, 0, 0]]
-    with pytest.raises(ValueError, match="plain columns"):
-        with_vector(rows, ["holiday_a", "temp"])
+    ).selectExpr("*", *(f"string(NULL) AS {column}" for column in INDICATOR_COLUMNS[1:]))
+    named = spark.createDataFrame([(0, "holiday_b"), (0, "holiday_a")], "column_no int, feature_name string")
+    space = FeatureSpace.of_vocabulary(Vocabulary(named, [], 2), ["temp"])
+    vectors = sorted(list(row.features.toArray()) for row in space.with_vector(rows).collect())
+    assert vectors == [[1.5, 0, 1], [2.5, 0, 0], [3.5, 0, 0]]
+    with pytest.raises(PySparkException, match="temp is missing"):
+        space.with_vector(rows.replace(1.5, None)).collect()
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_least_squares_reaches_the_least_training_error(spark, request, tables, output):
+@pytest.mark.parametrize(("tables", "solver"), [("sample_dir", None), ("awkward_dir", None), ("awkward_dir", "l-bfgs")])
+def test_least_squares_reaches_the_least_training_error(spark, request, tables, solver, output):
     data_dir = request.getfixturevalue(tables)
-    scored = {row["obs_id"]: row for row in rows_of(training.linear_regression(spark, data_dir, output))}
+    scored = {row["obs_id"]: row for row in rows_of(training.linear_regression(spark, data_dir, output, solver))}
     store, (train, test) = Store(spark, output), split_rows(data_dir)
-    (intercept, *terms), = LinearModels.load(store.read("coefficients")).terms.values()
+    intercept, *terms = (term[2:] for term in sorted(store.read("coefficients").collect()))
     names, weights = zip(*terms)
     assert len(scored) == len(train + test) and len(names) == train[0]["feature_count"]
     for row in train + test:
@@ -135,7 +141,7 @@ def test_a_fit_depends_on_neither_the_test_rows_nor_the_order_of_the_input(spark
     for name, observations in (("given", readings), ("tampered", tampered[::-1])):
         data_dir = made_up.write_tables(tmp_path / name, observations=observations)
         examples = Examples.from_readings(read_table(spark, data_dir, "observations"), OBSERVATIONS)
-        fitted = Forest.fit(examples.train, examples.feature_names, TINY)
+        fitted = Forest.fit(examples.train, examples.features, TINY)
         fits.append(rows_of(fitted.score(examples.train)))
     assert len(fits[0]) == 224
     assert_same_rows(*fits)
@@ -148,7 +154,7 @@ def test_the_search_scores_each_setting_as_if_fitted_alone(spark, awkward_dir, o
     assert len(scores) == 12 and all(row["fold_rows"] == folds.count(row["fold"]) for row in scores)
 
     examples = Examples.from_readings(read_table(spark, awkward_dir, "observations"), OBSERVATIONS)
-    alone = Forest.fit(examples.train.where("fold != 1"), examples.feature_names, TINY)
+    alone = Forest.fit(examples.train.where("fold != 1"), examples.features, TINY)
     held_out = rows_of(alone.score(examples.train.where("fold = 1")))
     unexplained = rmse(row["label"] - row["predicted"] for row in held_out) ** 2
     r2 = {(row["max_depth"], row["trees"], row["fold"]): row["r2"] for row in scores}[3, 2, 1]
@@ -157,7 +163,7 @@ def test_the_search_scores_each_setting_as_if_fitted_alone(spark, awkward_dir, o
     best, saved = max(scores, key=lambda row: row["mean_r2"]), Forest.load(Store(spark, output))
     assert best["is_best"] and sum(row["is_best"] for row in scores) == 3
     assert saved.setting == Setting(best["max_depth"], best["trees"])
-    assert saved.feature_names == examples.feature_names
+    assert sorted(saved.features.names.collect()) == sorted(examples.features.names.collect())
 
 
 def test_a_tie_goes_to_lower_depth_then_fewer_trees():
@@ -228,6 +234,7 @@ def test_live_scoring_switches_to_the_retrained_forest(spark, sample_dir, output
         "linear_regression",
         "random_forest",
         "forest_grid_search",
+        "forest_feature_importance",
         "model_reload_batch_predict",
         "train_compare_and_save",
         "next_hour_forecast",
@@ -255,3 +262,53 @@ def test_a_handful_of_rows_is_enough_to_fit(spark, tmp_path, complete_rows):
     assert [row["predicted"] for row in fitted] == pytest.approx([row["actual"] for row in fitted], abs=0.1)
     searched = training.forest_grid_search(spark, data_dir, grid=[TINY])
     assert searched.count() == (3 if len(labels) >= 6 else 0)
+
+
+def test_a_forest_is_the_same_on_any_number_of_cores_and_busy_cores_fit_one_grove_at_a_time(
+    spark, awkward_dir, monkeypatch
+):
+    examples = Examples.from_readings(read_table(spark, awkward_dir, "observations"), OBSERVATIONS)
+    monkeypatch.setattr(forest, "PARTITION_ROWS", examples.train_rows // 3 + 1)
+
+    def predictions(cores: int) -> list[dict]:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return rows_of(Forest.fit(examples.train, examples.features, Setting(3, 4)).score(examples.test))
+
+    on_many_cores, alone, fit = predictions(64), threading.Lock(), RandomForestRegressor.fit
+
+    def fit_alone(regressor, vectors):
+        assert not alone.locked()
+        with alone:
+            return fit(regressor, vectors)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", fit_alone)
+    assert_same_rows(predictions(3), on_many_cores)
+
+
+def test_trees_that_drew_no_rows_do_not_vote(spark):
+    rows = spark.createDataFrame([(1, 1, 3687), (2, 2, 4197)], "row_hash bigint, lag_1 int, label int")
+    fitted = Forest.fit(rows, FeatureSpace.of_columns(spark, ["lag_1"]), Setting(max_depth=2, trees=16))
+    trees = [tree for grove in fitted.groves for tree in grove.trees]
+    for row in fitted.features.with_vector(fitted.score(rows)).collect():
+        votes = [vote for tree in trees if (vote := tree.predict(row.features))]
+        assert len(votes) == fitted.voters < len(trees)
+        assert row.predicted == pytest.approx(fmean(votes))
+
+
+def test_the_previous_hour_matters_most_and_a_constant_not_at_all(spark, sample_dir):
+    ranking = sorted(rows_of(training.forest_feature_importance(spark, sample_dir, SMALL)), key=lambda r: r["position"])
+    train, test = split_rows(sample_dir)
+    mean = fmean(row["label"] for row in train)
+    assert [row["position"] for row in ranking] == list(range(1, 15)) and ranking[0]["feature"] == "lag_1"
+    assert ranking == sorted(ranking, key=lambda row: (-row["importance"], row["feature"]))
+    for row in ranking:
+        assert row["test_rows"] == len(test) and row["importance"] == row["shuffled_rmse"] - row["base_rmse"]
+        assert row["base_rmse"] < 0.5 * rmse(reading["label"] - mean for reading in test)
+        if len({reading.get(row["feature"], reading["obs_id"]) for reading in test}) == 1:
+            assert row["importance"] == pytest.approx(0, abs=1e-6)
+
+
+def test_a_stored_matrix_gives_the_same_fit_as_the_observations(spark, awkward_dir, output):
+    features.training_matrix(spark, awkward_dir, output)
+    charts = (rows_of(training.random_forest(spark, source, setting=TINY)) for source in (output, awkward_dir))
+    assert_same_rows(*charts)

@@ -3,9 +3,9 @@
 import pytest
 
 from seriesflow.operators.joins import attach
-from seriesflow.plans import features, reads, reports, scoring
+from seriesflow.plans import features, profiling, reads, reports, scoring
 from seriesflow.sources.tables import read_star
-from tests.support import plan_of, settings
+from tests.support import AS_IF_HUGE, plan_of, settings
 
 
 @pytest.fixture(autouse=True)
@@ -52,12 +52,23 @@ def test_the_newest_fact_needs_no_sort(spark, sample_dir):
 @pytest.mark.parametrize("job", [reads.doc_range_requests, reads.record_page_requests])
 def test_requests_meet_rows_in_an_equi_join_that_is_not_broadcast(spark, sample_dir, job):
     plan = plan_of(job(spark, sample_dir))
-    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan and "_salt" in plan
 
 
-def test_models_are_applied_without_a_join_or_python(spark, sample_dir):
-    plan = plan_of(scoring.align_latest_features(spark, sample_dir))
-    assert not any(word in plan for word in ("Join", "Cartesian", "Python"))
+def test_model_terms_are_broadcast_only_while_they_are_small(spark, sample_dir):
+    small = plan_of(scoring.align_latest_features(spark, sample_dir))
+    with settings(spark, AS_IF_HUGE):
+        huge = plan_of(scoring.align_latest_features(spark, sample_dir))
+    assert "BroadcastHashJoin [_group" in small and "SortMergeJoin [_group" in huge
+    assert not any(word in small + huge for word in ("NestedLoop", "Cartesian", "Python"))
+
+
+def test_the_approximate_profile_keeps_the_splits_of_its_scan(spark, sample_dir):
+    assert "Coalesce" not in plan_of(profiling.approx_describe(spark, sample_dir))
+
+
+def test_a_deep_page_takes_no_more_than_its_own_rows(spark, sample_dir):
+    assert "TakeOrderedAndProject(limit=20," in plan_of(reads.records_page(spark, sample_dir, offset=30_000))
 
 
 @pytest.mark.usefixtures("as_if_huge")
