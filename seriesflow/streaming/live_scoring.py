@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seriesflow.models import serving
 from seriesflow.models.linear_terms import LinearModels
@@ -10,6 +11,7 @@ from seriesflow.operators.features import SERVING_HISTORY
 from seriesflow.operators.ordering import DOCUMENTS
 from seriesflow.operators.reads import newest
 from seriesflow.sources.keyed import KeyedTable
+from seriesflow.sources.scratch import materialize
 from seriesflow.sources.store import Store
 from seriesflow.sources.tables import read_table
 from seriesflow.streaming import runner
@@ -20,25 +22,38 @@ def stream_latest_prediction(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Score each station's newest document with every linear model, from a stream of documents."""
-    merge = partial(merge_predictions, LinearModels.load(read_table(spark, data_dir, "model_terms")))
+    merge = partial(merge_predictions, LinearModels(read_table(spark, data_dir, "model_terms")))
     return stored_predictions(runner.replay(spark, data_dir, "traffic_docs", output, merge, batches)).read()
 
 
 def merge_predictions(models: LinearModels, store: Store, documents: DataFrame) -> None:
     """Add documents to `history`, and score anew the stations that sent them."""
-    senders = documents.select("station_id").distinct()
-    history = remember(store, documents).join(senders, "station_id", "left_semi")
-    stored_predictions(store).merge(serving.score_latest_linear(models, history))
+    stored_predictions(store).merge(serving.score_latest_linear(models, remember(store, documents)))
 
 
 def remember(store: Store, documents: DataFrame) -> DataFrame:
-    """Keep each station's newest documents, and no others, in `history`."""
-    if "history" in store:
-        documents = documents.unionByName(store.read("history"))
-    store.replace(history=newest(documents, DOCUMENTS, SERVING_HISTORY))
-    return store.read("history")
+    """Keep the newest documents of the stations that sent some, and return those.
+
+    `history` has one row per station, with at most `SERVING_HISTORY` documents. Only the senders' rows are
+    read and written.
+    """
+    table = _history_table(store)
+    if table.exists:
+        documents = documents.unionByName(table.rows_for(documents).select(F.inline("documents")))
+    recent = materialize(newest(documents, DOCUMENTS, SERVING_HISTORY))
+    table.merge(recent.groupBy("station_id").agg(F.collect_list(F.struct("*")).alias("documents")))
+    return recent
+
+
+def stored_history(store: Store) -> DataFrame:
+    """The documents that `remember` has kept of all stations."""
+    return _history_table(store).read().select(F.inline("documents"))
 
 
 def stored_predictions(store: Store) -> KeyedTable:
     """The table that `merge_predictions` keeps."""
     return KeyedTable(store, "predictions", ["station_id", "model_name"])
+
+
+def _history_table(store: Store) -> KeyedTable:
+    return KeyedTable(store, "history", ["station_id"])

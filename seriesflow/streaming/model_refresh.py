@@ -20,7 +20,7 @@ from seriesflow.sources import files
 from seriesflow.sources.store import Store
 from seriesflow.sources.tables import read_table
 from seriesflow.streaming import runner
-from seriesflow.streaming.live_scoring import remember
+from seriesflow.streaming.live_scoring import remember, stored_history
 
 # A new forest is trained once the readings have grown by this factor, so all fits together cost a
 # constant multiple of the last.
@@ -91,8 +91,8 @@ class LiveScorer:
             self.forest, self.version = Forest.load(published), published.notes["model_version"]
         if self.forest is None:
             return
-        if store.notes.get("model_version") == self.version:
-            history = history.join(documents.select("station_id").distinct(), "station_id", "left_semi")
+        if store.notes.get("model_version") != self.version:
+            history = stored_history(store)
         origin = {"batch": F.lit(store.version), "model_version": F.lit(self.version)}
         store.append(predictions=serving.score_latest(self.forest, history).withColumns(origin))
         store.notes["model_version"] = self.version

@@ -9,7 +9,7 @@ from seriesflow.operators import record_calls
 from seriesflow.operators.changes import fold_patches
 from seriesflow.operators.joins import stack
 from seriesflow.operators.record_calls import PATCHABLE
-from seriesflow.operators.star import Star, highest_id
+from seriesflow.operators.star import Star
 from seriesflow.schemas import FACT_COLUMNS
 from seriesflow.sources.keyed import KeyedTable
 from seriesflow.sources.scratch import materialize
@@ -37,7 +37,7 @@ def merge_calls(star: Star, store: Store, requests: DataFrame) -> None:
     table = stored_records(store)
     if not table.exists:
         table.reset(_tracked(star.facts.withColumn("created_by", F.lit(None).cast("bigint"))))
-        store.notes["last_id"] = highest_id(star.facts, "record_id")
+        store.notes["last_id"] = star.highest_given_id()
     calls = record_calls.check_calls(requests.dropDuplicates(["request_id"]), star)
 
     posts = store.unseen(calls.where("valid AND verb = 'POST'"), "request_id", "posted")

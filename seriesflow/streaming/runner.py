@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seriesflow.operators.joins import SPLIT_BYTES, size_in_bytes
 from seriesflow.schemas import TABLES
-from seriesflow.sources.files import names_in
+from seriesflow.sources.files import exists, names_in, version_of
 from seriesflow.sources.scratch import scratch_scope
 from seriesflow.sources.store import Store
 from seriesflow.sources.tables import read_table, table_path
@@ -52,13 +52,16 @@ def replay(
     """Stream a stored table through a merge step in about `batches` batches; return the result.
 
     A table of that many files or more is streamed where it lies, and a later run picks up files that
-    were added. A table of fewer is first cut into files by ranges of its id.
+    were added. A table of fewer is first cut into files by ranges of its id; as the stream follows that
+    copy, a later run refuses such a table if it has changed.
     """
-    store = Store(spark, output)
+    store, source = Store(spark, output), table_path(data_dir, table)
+    if "copied_version" in store.notes and store.notes["copied_version"] != _version(spark, data_dir, table):
+        raise ValueError(f"{table} has changed since it was streamed to {store.location}; use a new output")
     if "source" not in store.notes:
-        source = table_path(data_dir, table)
         names = _data_files(spark, source)
         if len(names) < max(batches, 2):
+            store.notes["copied_version"] = _version(spark, data_dir, table)
             source, names = cut_into_files(store, read_table(spark, data_dir, table), batches)
         store.commit(source=source, files=len(names))
     files_per_batch = max(1, math.ceil(store.notes["files"] / batches))
@@ -78,5 +81,10 @@ def cut_into_files(store: Store, rows: DataFrame, batches: int) -> tuple[str, li
     return folder, _data_files(store.spark, folder)
 
 
+def _version(spark: SparkSession, data_dir: str, table: str) -> list:
+    path = table_path(data_dir, table)
+    return version_of(spark, path) if exists(spark, path) else Store(spark, data_dir).folders(table)
+
+
 def _data_files(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in names_in(spark, folder) if not name.startswith(("_", "."))]
