@@ -6,6 +6,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seriesflow.operators.joins import is_small
+
 KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
 
 
@@ -20,6 +22,15 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
 
 
+def join_by_key(docs: DataFrame, verdicts: DataFrame, how: str, key: str = "doc") -> DataFrame:
+    """Join documents to a stored table that has at most one row per document key.
+
+    The table is broadcast if its size allows. Otherwise the texts are shuffled once, without salt, since
+    every document has its own key, and without being sorted.
+    """
+    return docs.join(verdicts.hint("broadcast" if is_small(verdicts) else "shuffle_hash"), key, how)
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Compute a struct once per row and add its fields, replacing any columns of the same names.
 

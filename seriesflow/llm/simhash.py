@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.llm import golay
 from seriesflow.llm.arrays import list_lengths
-from seriesflow.llm.columns import document_key, keyed
+from seriesflow.llm.columns import document_key, join_by_key, keyed
 from seriesflow.llm.components import LINK_COLUMNS, SpanningLinks, with_component_minimum
 from seriesflow.llm.tasks import as_bytes, batch_column, map_batches
 from seriesflow.operators.joins import attach
@@ -62,9 +62,9 @@ def drop_near_duplicates(
     repeated = exceptions.where("kept").select("doc")
 
     rows = keyed(docs)
-    kept = attach(rows, exceptions.select("doc"), ["doc"], ["doc"], "anti").select("row")
+    kept = join_by_key(rows, exceptions.select("doc"), "anti").select("row")
     if not repeated.isEmpty():
-        versions = attach(rows, repeated, ["doc"], ["doc"], "semi").groupBy("doc")
+        versions = join_by_key(rows, repeated, "semi").groupBy("doc")
         kept = kept.union(versions.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row"))
     return kept.select("row.*")
 
