@@ -59,7 +59,8 @@ def test_every_link_counts_once_across_cliques_blocks_and_copies(spark, as_if_hu
     assert (met.sum(axis=1) <= counts).all() and (counts <= near.sum(axis=1)).all()
     assert counts.sum() >= 0.99 * near.sum()
     groups = groups_of(range(len(vectors)), np.argwhere(met).tolist())
-    assert [(row["component_id"], row["kept"]) for row in found] == [(min(groups[at]), min(groups[at]) == at) for at in groups]
+    expected = [(min(group), min(group) == at) for at, group in groups.items()]
+    assert [(row["component_id"], row["kept"]) for row in found] == expected
 
 
 def test_odd_vectors_and_ids(spark):

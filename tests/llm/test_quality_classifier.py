@@ -23,10 +23,11 @@ def test_linear_time_score_equals_the_sum_over_all_pairs():
     draw = np.random.default_rng(1)
     model = FactorizationMachine(draw.normal(size=1), draw.normal(size=20), draw.normal(size=(3, 20)))
     rows = [(draw.choice(20, size, replace=False), draw.normal(size=size)) for size in (1, 2, 9)]
+    interactions = model.factors.T @ model.factors
     expected = [
         model.bias[0]
         + model.weights[indices] @ values
-        + sum(model.factors[:, i] @ model.factors[:, j] * x * y for (i, x), (j, y) in combinations(zip(indices, values), 2))
+        + sum(interactions[i, j] * x * y for (i, x), (j, y) in combinations(zip(indices, values), 2))
         for indices, values in rows
     ]
     assert model.logits(SparseRows.of(rows)) == pytest.approx(expected)

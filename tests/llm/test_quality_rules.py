@@ -62,6 +62,7 @@ def test_query_covers_the_sample_without_python_or_a_shuffle(spark, sample_dir):
     result = queries.line_quality_rules(spark, sample_dir)
     assert not re.search("Python|Arrow|Exchange", plan_of(result))
     found = {row["doc_id"]: row for row in rows_of(result)}
-    assert all(counts_of(doc["text"]).items() <= found[doc["doc_id"]].items() for doc in stored(sample_dir, "documents"))
+    for doc in stored(sample_dir, "documents"):
+        assert counts_of(doc["text"]).items() <= found[doc["doc_id"]].items()
     good = [found[label["doc_id"]] for label in stored(sample_dir, "labels") if label["quality"]]
     assert all(row["kept"] or row["base_failed"] for row in good)
