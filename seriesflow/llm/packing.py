@@ -5,10 +5,12 @@ Hilbert curve. The documents are laid end to end in that order and the stream is
 order is split into key ranges whose token totals are added up first, so the ids are shuffled once.
 """
 
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,6 +19,7 @@ from seriesflow.llm.arrays import offsets_of, ranges, scramble
 from seriesflow.llm.columns import with_fields
 from seriesflow.llm.hilbert import hilbert_keys
 from seriesflow.llm.tasks import as_bytes, batch_column, map_batches
+from seriesflow.llm.word_cache import WordCache, split_ids
 from seriesflow.operators.ordering import Series, carried
 from seriesflow.sources.scratch import materialize
 
@@ -24,8 +27,8 @@ VECTOR_BUCKETS = 1024
 CURVE_DIMENSIONS = 4
 CURVE_BITS = 15
 
-REMEMBERED_WORDS = 700_000
-WORDS_PER_CALL = 500
+WORDS_PER_CALL = 200
+TRAILING_MARKS = b".,;:!?#$%&*"
 
 _PIECE_COLUMNS = """doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint,
     offset bigint, curve_key bigint, token_ids array<int>"""
@@ -77,8 +80,8 @@ def sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 4096) -> Da
 class _Speller:
     """Turns texts into packed ids.
 
-    A tokenizer that marks the ends of words drops the white space between them, so a word has the same ids
-    wherever it stands. Then only new words are tokenized, which is several times faster than whole texts.
+    Some tokenizers mark the ends of words, drop white space and part letters from punctuation, so a word has
+    the same ids wherever it stands. Then only new words are tokenized, which is several times faster.
     """
 
     def __init__(self, definition: str, stored_type: np.dtype) -> None:
@@ -86,32 +89,47 @@ class _Speller:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        marks_word_ends = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        self._by_word = marks_word_ends and self._whole(b" a \t\n\v\f\rb ") == self._whole(b"a") + self._whole(b"b")
-        self._known: dict[bytes, bytes] = {}
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        apart = b"".join(map(self._whole, (b"a", b"b", TRAILING_MARKS)))
+        self._by_word = suffix and self._whole(b" a \t\n\v\f\rb" + TRAILING_MARKS) == apart
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[at for token, at in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        self._cache = WordCache()
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
-            return [self._whole(text) for text in texts]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self._known))
-        for first in range(0, len(new), WORDS_PER_CALL):
-            self._learn(new[first : first + WORDS_PER_CALL])
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+            return list(map(self._whole, as_bytes(texts)))
+        return self._cache.spell(pc.ascii_split_whitespace(texts), self._encode_words)
+
+    def _encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """A word of letters is encoded apart from the marks after it, so that it is new only once."""
+        stems = [stem if _is_letters(stem := word.rstrip(TRAILING_MARKS)) else word for word in words]
+        tails = [word[len(stem) :] for word, stem in zip(words, stems)]
+        stem_ids, tail_ids = (self._cache.look_up(parts, self._encode_parts) for parts in (stems, tails))
+        return zip(words, map(bytes.__add__, stem_ids, tail_ids))
+
+    def _encode_parts(self, parts: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Words of letters go to the tokenizer many at a time, and are told apart by their end marks."""
+        plain = list(filter(_is_letters, parts))
+        singly = list(set(parts).difference(plain))
+        for first in range(0, len(plain), WORDS_PER_CALL):
+            some = plain[first : first + WORDS_PER_CALL]
+            ids = np.frombuffer(self._whole(b" ".join(some)), self.stored_type)
+            stops = np.flatnonzero(self._ends_word[ids]) + 1
+            if len(stops) == len(some):
+                yield from zip(some, split_ids(ids, stops))
+            else:
+                singly += some
+        yield from zip(singly, map(self._whole, singly))
 
     def _whole(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return np.array(ids, self.stored_type).tobytes()
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, self.stored_type).tobytes()
+
 
-    def _learn(self, words: list[bytes]) -> None:
-        spelled = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self.stored_type).tobytes()
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        bounds = (offsets_of(lengths) * self.stored_type.itemsize).tolist()
-        self._known.update(zip(words, (ids[start:stop] for start, stop in zip(bounds, bounds[1:]))))
+def _is_letters(word: bytes) -> bool:
+    return word.isalpha() or word.decode(errors="replace").isalpha()
 
 
 class _Locator:
@@ -124,7 +142,7 @@ class _Locator:
         self._projection = np.random.default_rng(0).standard_normal((VECTOR_BUCKETS, CURVE_DIMENSIONS))
 
     def __call__(self, texts: pa.Array) -> list[tuple]:
-        documents = [ids + self._end for ids in self._speller(as_bytes(texts))]
+        documents = [ids + self._end for ids in self._speller(texts)]
         points = np.array([self._point(ids) for ids in documents])
         # A projected unit vector is about standard normal, which this logistic curve spreads about evenly.
         cells = ((2**CURVE_BITS - 1) / (1 + np.exp(-1.7 * points))).astype(np.int64)
