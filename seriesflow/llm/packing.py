@@ -5,12 +5,11 @@ Hilbert curve. The documents are laid end to end in that order and the stream is
 order is split into key ranges whose token totals are added up first, so the ids are shuffled once.
 """
 
-from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,7 +18,7 @@ from seriesflow.llm.arrays import offsets_of, ranges, scramble
 from seriesflow.llm.columns import with_fields
 from seriesflow.llm.hilbert import hilbert_keys
 from seriesflow.llm.tasks import as_bytes, batch_column, map_batches
-from seriesflow.llm.word_cache import WordCache, split_ids
+from seriesflow.llm.word_cache import TRAILING_MARKS, WordCache, split_ids, split_words
 from seriesflow.operators.ordering import Series, carried
 from seriesflow.sources.scratch import materialize
 
@@ -28,7 +27,6 @@ CURVE_DIMENSIONS = 4
 CURVE_BITS = 15
 
 WORDS_PER_CALL = 200
-TRAILING_MARKS = b".,;:!?#$%&*"
 
 _PIECE_COLUMNS = """doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint,
     offset bigint, curve_key bigint, token_ids array<int>"""
@@ -53,7 +51,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int
 
     located = batch_column(
         docs.sparkSession,
-        lambda: _Locator(_Speller(definition, stored_type), id_count, end_id),
+        lambda: _Locator(_worker_speller(definition, stored_type), id_count, end_id),
         F.col("text"),
         "curve_key bigint, doc_tokens bigint, ids binary",
     )
@@ -95,41 +93,32 @@ class _Speller:
         vocabulary = self._tokenizer.get_vocab()
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self._ends_word[[at for token, at in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self._cache = WordCache()
+        self._cache = WordCache(self._encode_words)
 
-    def __call__(self, texts: pa.Array) -> list[bytes]:
-        if not self._by_word:
-            return list(map(self._whole, as_bytes(texts)))
-        return self._cache.spell(pc.ascii_split_whitespace(texts), self._encode_words)
+    def __call__(self, texts: list[bytes]) -> list[bytes]:
+        return self._cache.spell(split_words(texts)) if self._by_word else list(map(self._whole, texts))
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        """A word of letters is encoded apart from the marks after it, so that it is new only once."""
-        stems = [stem if _is_letters(stem := word.rstrip(TRAILING_MARKS)) else word for word in words]
-        tails = [word[len(stem) :] for word, stem in zip(words, stems)]
-        stem_ids, tail_ids = (self._cache.look_up(parts, self._encode_parts) for parts in (stems, tails))
-        return zip(words, map(bytes.__add__, stem_ids, tail_ids))
-
-    def _encode_parts(self, parts: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """Words of letters go to the tokenizer many at a time, and are told apart by their end marks."""
-        plain = list(filter(_is_letters, parts))
-        singly = list(set(parts).difference(plain))
+        bare, known = list(map(bytes.strip, words)), {}
+        plain = [word for word in bare if word.isalpha() or word.decode(errors="replace").isalpha()]
         for first in range(0, len(plain), WORDS_PER_CALL):
             some = plain[first : first + WORDS_PER_CALL]
             ids = np.frombuffer(self._whole(b" ".join(some)), self.stored_type)
             stops = np.flatnonzero(self._ends_word[ids]) + 1
             if len(stops) == len(some):
-                yield from zip(some, split_ids(ids, stops))
-            else:
-                singly += some
-        yield from zip(singly, map(self._whole, singly))
+                known.update(zip(some, split_ids(ids, stops)))
+        return [known.get(word) or self._whole(word) for word in bare]
 
     def _whole(self, text: bytes) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
         return np.array(encoding.ids, self.stored_type).tobytes()
 
 
-def _is_letters(word: bytes) -> bool:
-    return word.isalpha() or word.decode(errors="replace").isalpha()
+@lru_cache(maxsize=1)
+def _worker_speller(definition: str, stored_type: np.dtype) -> _Speller:
+    """One speller per Python worker, which so keeps its words from task to task."""
+    return _Speller(definition, stored_type)
 
 
 class _Locator:
@@ -142,7 +131,7 @@ class _Locator:
         self._projection = np.random.default_rng(0).standard_normal((VECTOR_BUCKETS, CURVE_DIMENSIONS))
 
     def __call__(self, texts: pa.Array) -> list[tuple]:
-        documents = [ids + self._end for ids in self._speller(texts)]
+        documents = [ids + self._end for ids in self._speller(as_bytes(texts))]
         points = np.array([self._point(ids) for ids in documents])
         # A projected unit vector is about standard normal, which this logistic curve spreads about evenly.
         cells = ((2**CURVE_BITS - 1) / (1 + np.exp(-1.7 * points))).astype(np.int64)

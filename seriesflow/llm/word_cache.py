@@ -1,39 +1,84 @@
 """Encoding a batch of texts by looking up each of its distinct words once."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from seriesflow.llm.arrays import list_lengths, offsets_of
+REMEMBERED_BYTES = 32 << 20
+TRAILING_MARKS = b".,;:!?#$%&*"
 
-REMEMBERED_WORDS = 700_000
+# Of the bytes that begin a character, those that can begin white space beyond ASCII.
+_UNICODE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+_UNSURE, _SPACE, _SOLID, _MARK = range(4)
 
 
 class WordCache:
-    """The packed ids of a bounded number of words, kept between the batches of a task."""
-
-    def __init__(self) -> None:
-        self._known: dict[bytes, bytes] = {}
-
-    def look_up(self, words: list[bytes], encode: Callable[[list[bytes]], Iterable[tuple]]) -> list[bytes]:
-        """The ids of each word. `encode` gets the distinct unknown ones and gives (word, ids) pairs."""
-        self._known.update(list(encode(list(set(words).difference(self._known)))))
-        return list(map(self._known.__getitem__, words))
-
-    def spell(self, texts: pa.Array, encode: Callable[[list[bytes]], Iterable[tuple]]) -> list[bytes]:
-        """The ids of each text, which is given as a list of words."""
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        words = texts.flatten().cast(pa.binary()).dictionary_encode()
-        ids = self.look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist(), encode)
-        offsets = offsets_of(list_lengths(texts)).astype(np.int32)
-        spelled = pa.ListArray.from_arrays(offsets, pa.array(ids, pa.binary()).take(words.indices))
+    """The packed ids of the words seen so far, forgotten whenever they outgrow `REMEMBERED_BYTES`."""
+
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]]) -> None:
+        self._encode = encode
+        self._words = self._ids = pa.array([], pa.binary())
+
+    def spell(self, texts: pa.ListArray) -> list[bytes]:
+        """The ids of each text, which is given as a list of words. Only new words are encoded."""
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._words = self._ids = pa.array([], pa.binary())
+        words = texts.flatten().dictionary_encode()
+        used = pc.index_in(self._words, words.dictionary)
+        places = np.full(len(words.dictionary), -1)
+        places[used.drop_null()] = np.flatnonzero(used.is_valid())
+
+        new = words.dictionary.filter(places < 0)
+        ids = pa.array(self._encode(new.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, ids])
+        spelled = pa.ListArray.from_arrays(texts.offsets, self._ids.take(places).take(words.indices))
         return pc.binary_join(spelled, pa.scalar(b"")).to_pylist()
 
 
+def split_words(texts: list[bytes]) -> pa.ListArray:
+    """Cut texts, without losing a byte, only where the usual pre-tokenizers cut them as well.
+
+    That is before the last white space ahead of other text, after it too unless it is a plain space, and
+    between a letter and one of the `TRAILING_MARKS`. A part may still hold several of a tokenizer's words.
+    """
+    content = b"".join(texts)
+    kind = np.frombuffer(content.translate(bytes(map(_kind_of, range(256)))), np.uint8)
+    padded = np.frombuffer(b"\0\0" + content, np.uint8)
+    data, one_back, two_back = padded[2:], padded[1:], padded
+    spaces = np.flatnonzero((kind[:-1] == _SPACE) & (kind[1:] >= _SOLID))
+    marks = np.flatnonzero(kind == _MARK)
+    text_starts = np.cumsum([0, *map(len, texts)])
+
+    cut = np.zeros(len(content) + 1, bool)
+    cut[text_starts] = cut[spaces] = cut[spaces[data[spaces] != ord(" ")] + 1] = True
+    cut[marks[_ends_in_letter()[two_back[marks], one_back[marks]]]] = True
+    bounds = np.flatnonzero(cut).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(content)])
+    return pa.ListArray.from_arrays(np.searchsorted(bounds, text_starts).astype(np.int32), words)
+
+
 def split_ids(ids: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
     """Cut an array of ids at the given places, and pack each part."""
     packed, bounds = ids.tobytes(), [0, *(stops * ids.itemsize).tolist()]
-    return (packed[start:stop] for start, stop in zip(bounds, bounds[1:]))
+    return map(packed.__getitem__, map(slice, bounds, bounds[1:]))
+
+
+def _kind_of(byte: int) -> int:
+    if bytes([byte]).isspace():
+        return _SPACE
+    if byte in TRAILING_MARKS:
+        return _MARK
+    return _SOLID if byte > 32 and byte not in _UNICODE_SPACE_LEADS else _UNSURE
+
+
+@cache
+def _ends_in_letter() -> np.ndarray:
+    """For any two bytes, whether they end in a letter of one or two bytes that stays one in lower case."""
+    table = np.zeros((256, 256), bool)
+    for letter in (chr(code).encode() for code in range(0x800) if chr(code).lower().isalpha()):
+        table[letter[0] if len(letter) == 2 else slice(None), letter[-1]] = True
+    return table

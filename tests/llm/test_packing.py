@@ -44,6 +44,7 @@ def test_the_curve_visits_every_cell_once_by_single_steps(dimensions, bits):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_every_id_of_every_odd_row_is_packed_once_however_the_order_is_split(spark, name):
     tricky = "ΟΔΟΣ İt's é ́x <|endoftext|>y 12.5\x1cz w"
+    tricky += "".join(f" a{c}. {c}b\n{c}," for c in map(chr, range(0x880)))
     rows = with_odd_rows([tricky, prose(1, 20_000), *["a flood of copies"] * 30, *(prose(at, at) for at in range(30))])
     docs = documents(spark, rows)
     pieces = in_stream_order(rows_of(packing.pack(docs, tokenizer_file(name), END, 100)), 100)
