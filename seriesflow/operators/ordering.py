@@ -33,6 +33,8 @@ LEAST_BLOCKS = 4
 BLOCKS_PER_PARTITION = 2
 CELLS_PER_BLOCK = 14
 MAX_CUTS = 2**18 - 1
+# Cells between neighbours of a random sample differ widely in size; those between every eighth do not.
+SAMPLES_PER_CUT = 8
 
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -229,7 +231,8 @@ def _cut(rows: DataFrame, series: Series, count: int | None = None) -> _Cells |
     block_rows = math.ceil(max(short / LEAST_BLOCKS, total / partitions / BLOCKS_PER_PARTITION))
     blocks = math.ceil(total / block_rows)
     wanted_cuts = min(total, MAX_CUTS // 2, blocks * CELLS_PER_BLOCK)
-    cuts = _sample_cuts(rows, series, wanted_cuts / total, block_rows)
+    per_cut = min(SAMPLES_PER_CUT, min(total, MAX_CUTS // 2) // wanted_cuts)
+    cuts = _sample_cuts(rows, series, wanted_cuts * per_cut / total, block_rows)[::per_cut]
     return _Cells(_with_cell(rows, series, cuts), longest_uncut, block_rows, min(blocks, partitions))
 
 
