@@ -91,16 +91,17 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan(read_documents(spark, data_dir).select("doc_id", "text")).drop("text")
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents into sequences of 4,096 ids, and list the pieces with a checksum in place of the ids."""
+def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack documents into sequences of 4,096 ids, and give each piece with its ids and their checksum."""
     pieces = packing.pack(docs, _tokenizer_file(tokenizer_dir, WORD_TOKENIZER), END_ID)
     checksum = _ids_digest(docs.sparkSession, zlib.crc32, "bigint").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "curve_key")
+    place = ("sequence_id", "offset", "curve_key")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, "token_ids")
 
 
 def curve_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Say where each piece of each document lies when all are packed along a Hilbert curve."""
-    return packing_manifest(read_documents(spark, data_dir), tokenizer_dir)
+    return packed_pieces(read_documents(spark, data_dir), tokenizer_dir).drop("token_ids")
 
 
 def line_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

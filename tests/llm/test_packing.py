@@ -80,7 +80,7 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark, count, lengths):
 
 
 def test_empty_table(spark):
-    assert rows_of(queries.packing_manifest(documents(spark, []))) == []
+    assert rows_of(queries.packed_pieces(documents(spark, []))) == []
 
 
 def test_query_checksums_on_the_sample(spark, sample_dir):

@@ -48,6 +48,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, monkeypatc
     assert all(trimmed[at]["text"] == prose(at) for at in range(1, JUNK, 2))
     assert all(row["n_chars"] == len(row["text"]) for row in trimmed.values())
     assert {piece["doc_id"] for piece in pieces} == set(trimmed)
+    assert all(len(piece["token_ids"]) == piece["length"] for piece in pieces)
 
 
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
