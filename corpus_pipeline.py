@@ -35,8 +35,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """List the pieces of all rows in sequences of 4,096 ids. A null or empty text is just the end id."""
-    return queries.packing_manifest(docs)
+    """Cut all rows into pieces of sequences of 4,096 ids, which `packing.sequences` joins and pads.
+
+    A null or empty text is just the end id.
+    """
+    return queries.packed_pieces(docs)
 
 
 STAGES = [
