@@ -6,10 +6,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from seriesflow.llm import embedding_dedup, lattice
+from seriesflow.llm import embedding_dedup, lattice, queries
 from seriesflow.llm.lattice import LatticeHash
 from tests.llm.support import groups_of
-from tests.support import rows_of
+from tests.support import rows_of, stored
 
 
 def units(matrix: np.ndarray) -> np.ndarray:
@@ -75,3 +75,11 @@ def test_odd_vectors_and_ids(spark):
 
 def test_empty_table(spark):
     assert rows_of(embedding_dedup.near_duplicate_vectors(embeddings(spark, []))) == []
+
+
+def test_query_matches_all_pairs_on_the_sample(spark, sample_dir):
+    given = stored(sample_dir, "embeddings")
+    vectors = units(np.array([row["embedding"] for row in given]))
+    links = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    found = queries.embedding_near_dedup(spark, sample_dir).select("vec_id", "n_links").collect()
+    assert sorted(found) == sorted(zip((row["vec_id"] for row in given), links.tolist()))
