@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from seriesflow.functions.columns import named_struct
 from seriesflow.functions.literals import literal_table
 from seriesflow.operators.features import INDICATOR_COLUMNS, NUMERIC_FEATURES, Vocabulary, complete_rows
-from seriesflow.operators.joins import attach
+from seriesflow.operators.joins import attach_each
 from seriesflow.operators.ordering import Series
 from seriesflow.operators.splits import fold_ends, with_split
 from seriesflow.sources.scratch import materialize
@@ -59,11 +59,9 @@ class FeatureSpace:
         A named indicator that no row sets stays 0, and a label that isn't named sets nothing. A missing
         numeric value is an error.
         """
-        indexed, slots = rows, []
-        for column in INDICATOR_COLUMNS if self.size > len(self.plain) else ():
-            slots.append(f"_{column}_index")
-            indexed = attach(indexed, self.names.toDF(slots[-1], column), [column], rows.columns)
-        ones = F.array_compact(F.array(*slots).cast("array<int>"))
+        labels = INDICATOR_COLUMNS if self.size > len(self.plain) else ()
+        indexed = attach_each(rows, [(self.names.toDF(f"_{name}", name), [name]) for name in labels], rows.columns)
+        ones = F.array_compact(F.array(*(f"_{name}" for name in labels)).cast("array<int>"))
         numbers = (F.coalesce(F.col(name).cast("double"), F.raise_error(f"{name} is missing")) for name in self.plain)
         vector = _sparse_vector(
             self.size,

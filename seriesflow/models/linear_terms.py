@@ -11,12 +11,11 @@ from seriesflow.operators.features import (
     NUMERIC_FEATURES,
     latest_serving_rows,
 )
-from seriesflow.operators.joins import attach, for_each, is_small
+from seriesflow.operators.joins import attach_each, for_each
 from seriesflow.operators.ordering import DOCUMENTS, Series, with_position
 from seriesflow.operators.reads import newest
 from seriesflow.operators.windows import HISTORY_COLUMNS, HISTORY_REACH, LAGS, MEANS
 from seriesflow.schemas import VOLUME
-from seriesflow.sources.scratch import materialize
 
 INTERCEPT = "intercept"
 FORECAST_HOURS = 24
@@ -94,18 +93,13 @@ class LinearModels:
         """
         plain = (F.sum(F.when(F.col("feature_name") == name, F.col("weight"))).alias(name) for name in _PLAIN)
         paired = for_each(rows, self.terms.groupBy("model_name").agg(F.struct(*plain).alias("_model")), _ROW_ID)
-        if not is_small(self.terms):
-            # A salted join reads its rows twice, and three follow each other.
-            paired = materialize(paired)
-
         weights = self.terms.groupBy("model_name", "feature_name").agg(F.sum("weight"))
-        steady = {name: F.col(name) for name in NUMERIC_FEATURES if name not in HISTORY_COLUMNS}
-        total = _weighted({INTERCEPT: F.lit(1.0), **steady})
-        for column in INDICATOR_COLUMNS:
-            own = weights.toDF("model_name", column, f"_{column}_weight")
-            paired = attach(paired, own, ["model_name", column], _ROW_ID)
-            total += F.coalesce(f"_{column}_weight", F.lit(0.0))
-        return paired.withColumn("_steady", total)
+        tables = [(weights.toDF("model_name", name, f"_{name}"), ["model_name", name]) for name in INDICATOR_COLUMNS]
+
+        labels = sum(F.coalesce(f"_{name}", F.lit(0.0)) for name in INDICATOR_COLUMNS)
+        numbers = {name: F.col(name) for name in NUMERIC_FEATURES if name not in HISTORY_COLUMNS}
+        steady = _weighted({INTERCEPT: F.lit(1.0), **numbers}) + labels
+        return attach_each(paired, tables, _ROW_ID).withColumn("_steady", steady)
 
 
 def _weighted(values: Mapping[str, Column]) -> Column:

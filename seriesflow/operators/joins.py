@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from seriesflow.session import MAX_BROADCAST_BYTES, setting, shuffle_partitions
 
 SPLIT_BYTES = 32 << 20
+SALTS_PER_PARTITION = 4
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -29,10 +30,8 @@ def lookup(
     The rows are salted by their id, so a hot key, or null, spreads over all partitions. A table
     row is copied only for the salts that ask for it.
     """
-    salts = shuffle_partitions(rows.sparkSession) * 4
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_id), F.lit(salts)))
-    found = salted.select(*keys, "_salt").distinct().join(table, list(keys))
-    return salted.join(found, [*keys, "_salt"], how).drop("_salt")
+    salted = _salted(rows, row_id)
+    return salted.join(_asked_for(salted, table, keys), [*keys, "_salt"], how).drop("_salt")
 
 
 def attach(
@@ -47,13 +46,29 @@ def attach(
     return lookup(rows, table, keys, row_id, how)
 
 
+def attach_each(
+    rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], row_id: Sequence[str]
+) -> DataFrame:
+    """Left-join several tables as `attach` does, each by its own keys of the rows.
+
+    A salted join reads its rows twice. Here all ask the given rows, so the reads don't double with each join.
+    """
+    joined = salted = _salted(rows, row_id)
+    for table, keys in tables:
+        if is_small(table):
+            joined = joined.join(F.broadcast(table), list(keys), "left")
+        else:
+            joined = joined.join(_asked_for(salted, table, keys), [*keys, "_salt"], "left")
+    return joined.drop("_salt")
+
+
 def for_each(rows: DataFrame, table: DataFrame, row_id: Sequence[str]) -> DataFrame:
     """Repeat every row for each row of a table that is usually small, such as a list of models.
 
     The table is broadcast if its size allows. Otherwise the rows are dealt into groups that each get a copy.
     """
     small = is_small(table)
-    groups = 1 if small else shuffle_partitions(rows.sparkSession) * 4
+    groups = 1 if small else shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION
     copies = table.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
     dealt = rows.withColumn("_group", F.pmod(F.hash(*row_id), F.lit(groups)))
     return dealt.join(F.broadcast(copies) if small else copies.hint("merge"), "_group").drop("_group")
@@ -73,3 +88,12 @@ def spread(rows: DataFrame, row_id: Sequence[str], source: DataFrame | None = No
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of the parts, matched by column name, with null where a part lacks a column."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), parts)
+
+
+def _salted(rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
+    salts = shuffle_partitions(rows.sparkSession) * SALTS_PER_PARTITION
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*row_id), F.lit(salts)))
+
+
+def _asked_for(salted: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return salted.select(*keys, "_salt").distinct().join(table, list(keys))
