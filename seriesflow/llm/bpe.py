@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.llm.arrays import list_lengths, offsets_of, ranges
+from seriesflow.llm.columns import with_fields
 from seriesflow.llm.tasks import as_strings, batch_column
 
 # How the public byte-level vocabularies split a text into words.
@@ -111,7 +112,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     merges = vocabulary.merges
     ids = batch_column(docs.sparkSession, lambda: Encoder(vocabulary, merges), F.col("text"), "array<int>")
-    return docs.withColumn("token_ids", ids)
+    return with_fields(docs, F.struct(ids.alias("token_ids")))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
