@@ -7,9 +7,9 @@ Decoding joins ids to the vocabulary and concatenates their bytes in order. Noth
 
 import base64
 import heapq
-from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
+from functools import lru_cache
 from pathlib import Path
 
 import duckdb
@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from seriesflow.llm.arrays import list_lengths, offsets_of, ranges
 from seriesflow.llm.columns import with_fields
-from seriesflow.llm.tasks import as_strings, batch_column
+from seriesflow.llm.tasks import as_bytes, batch_column
+from seriesflow.llm.word_cache import WordCache, split_ids, split_words
 
 # How the public byte-level vocabularies split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED_WORDS = 500_000
 LONGEST_QUERIED_WORD = 256
 ROWS_PER_QUERY = 400_000
 
@@ -71,7 +71,7 @@ GROUP BY text
 class Vocabulary:
     """The rank of every token, which is also its id, and the pattern that splits a text into words."""
 
-    ranks: Mapping[bytes, int]
+    ranks: Mapping[bytes, int] = field(hash=False)
     pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
@@ -84,7 +84,7 @@ class Vocabulary:
         lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    @cached_property
+    @property
     def merges(self) -> pa.Table:
         """Every pair of tokens whose bytes together are a token, with the rank of that one."""
         ranks = self.ranks
@@ -97,7 +97,7 @@ class Vocabulary:
         columns = np.array(pairs, np.int32).reshape(-1, 3).T
         return pa.table(dict(zip(("token", "next_token", "merged"), columns)))
 
-    @cached_property
+    @property
     def spellings(self) -> pa.Table:
         """The bytes of every id, in hexadecimal, since SQL concatenates text and not bytes."""
         ids = pa.array(self.ranks.values(), pa.int32())
@@ -110,55 +110,53 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no ids. Rows are encoded one by one, so ids may be null or repeated. Other
     columns stay, and an earlier `token_ids` is replaced. An empty table gives an empty table.
     """
-    merges = vocabulary.merges
-    ids = batch_column(docs.sparkSession, lambda: Encoder(vocabulary, merges), F.col("text"), "array<int>")
+    ids = batch_column(docs.sparkSession, lambda: _worker_encoder(vocabulary), F.col("text"), "array<int>")
     return with_fields(docs, F.struct(ids.alias("token_ids")))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the bytes that `token_ids` stand for; null if the list or an id is null or unknown."""
-    spellings = vocabulary.spellings
-    content = batch_column(rows.sparkSession, lambda: Decoder(spellings), F.col("token_ids"), "binary")
+    content = batch_column(rows.sparkSession, lambda: Decoder(vocabulary), F.col("token_ids"), "binary")
     return rows.withColumn("decoded", content)
 
 
 class Encoder:
-    """Encodes the batches of one partition, and remembers a bounded number of words between them."""
+    """Encodes batches of texts, and remembers a bounded number of words between them."""
 
-    def __init__(self, vocabulary: Vocabulary, merges: pa.Table) -> None:
+    def __init__(self, vocabulary: Vocabulary) -> None:
         self._ranks = vocabulary.ranks
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._pattern = regex.compile(vocabulary.pattern)
         self._byte_ids = np.array([vocabulary.ranks[bytes([byte])] for byte in range(256)], np.int32)
-        self._database = _database("merges", merges)
-        self._known: dict[str, bytes] = {}
+        self._database = _database("merges", vocabulary.merges)
+        self._cache = WordCache(self._encode)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        split = [self._split(text, concurrent=False) for text in as_strings(texts)]
-        self._learn(set().union(*split).difference(self._known))
-        packed = [b"".join(map(self._known.__getitem__, words)) for words in split]
+        # Only the usual pattern is known to cut wherever `split_words` does.
+        usual = self._pattern.pattern == SPLIT_PATTERN
+        packed = self._cache.spell(split_words(as_bytes(texts))) if usual else self._encode(as_bytes(texts))
         offsets = offsets_of([len(ids) // 4 for ids in packed]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
 
-    def _learn(self, words: set[str]) -> None:
-        waiting, rows = {}, 0
-        for word in words:
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
+        split = [self._pattern.findall(text.decode(errors="replace")) for text in texts]
+        known, waiting, rows = {}, {}, 0
+        for word in set().union(*split):
             content = word.encode()
             if content in self._ranks:
-                self._known[word] = np.int32(self._ranks[content]).tobytes()
+                known[word] = np.int32(self._ranks[content]).tobytes()
             elif len(content) > LONGEST_QUERIED_WORD:
-                self._known[word] = np.array(_contract_long_word(content, self._ranks), np.int32).tobytes()
+                known[word] = np.array(_contract_long_word(content, self._ranks), np.int32).tobytes()
             else:
                 waiting[word] = content
                 rows += len(content)
             if rows >= ROWS_PER_QUERY:
-                self._contract(waiting)
+                known.update(self._contract(waiting))
                 waiting, rows = {}, 0
         if waiting:
-            self._contract(waiting)
+            known.update(self._contract(waiting))
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
-    def _contract(self, words: Mapping[str, bytes]) -> None:
+    def _contract(self, words: Mapping[str, bytes]) -> Iterator[tuple[str, bytes]]:
         lengths = np.fromiter(map(len, words.values()), np.int64)
         token = self._byte_ids[np.frombuffer(b"".join(words.values()), np.uint8)]
         next_token = np.roll(token, -1)
@@ -170,16 +168,20 @@ class Encoder:
             "next_token": next_token,
         }
         found = self._database.register("letters", pa.table(letters)).execute(CONTRACT_WORDS_SQL).fetchnumpy()
-        ids = found["token"].tobytes()
-        bounds = (4 * offsets_of(np.bincount(found["word"], minlength=len(words)))).tolist()
-        self._known.update(zip(words, (ids[start:stop] for start, stop in zip(bounds, bounds[1:]))))
+        return zip(words, split_ids(found["token"], np.cumsum(np.bincount(found["word"]))))
+
+
+@lru_cache(maxsize=1)
+def _worker_encoder(vocabulary: Vocabulary) -> Encoder:
+    """One encoder per Python worker, which so keeps its words from task to task."""
+    return Encoder(vocabulary)
 
 
 class Decoder:
     """Decodes the batches of one partition, a bounded number of ids per query."""
 
-    def __init__(self, spellings: pa.Table) -> None:
-        self._database = _database("vocabulary", spellings)
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._database = _database("vocabulary", vocabulary.spellings)
 
     def __call__(self, lists: pa.Array) -> list[bytes | None]:
         tokens = lists.flatten()
