@@ -116,10 +116,26 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add `decoded`, the bytes that `token_ids` stand for; null if the list or an id is null or unknown."""
-    content = batch_column(rows.sparkSession, lambda: Decoder(vocabulary), F.col("token_ids"), "binary")
+    content = batch_column(rows.sparkSession, lambda: _worker_decoder(vocabulary), F.col("token_ids"), "binary")
     return rows.withColumn("decoded", content)
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add `packed_ids`, the ids of each `text` as little-endian unsigned 32-bit integers, and them `decoded`.
+
+    This is `encode` and then `decode`, with the same results for odd rows. Both run in one Python worker per
+    task instead of two, and the ids don't travel to the JVM and back between them.
+    """
+
+    def both_ways(texts: pa.Array) -> list[tuple]:
+        ids = _worker_encoder(vocabulary)(texts)
+        packed = split_ids(ids.flatten().to_numpy().astype("<u4"), np.cumsum(list_lengths(ids)))
+        return list(zip(packed, _worker_decoder(vocabulary)(ids)))
+
+    fields = "packed_ids binary, decoded binary"
+    return with_fields(docs, batch_column(docs.sparkSession, lambda: both_ways, F.col("text"), fields))
+
+
 class Encoder:
     """Encodes batches of texts, and remembers a bounded number of words between them."""
 
@@ -178,7 +194,7 @@ def _worker_encoder(vocabulary: Vocabulary) -> Encoder:
 
 
 class Decoder:
-    """Decodes the batches of one partition, a bounded number of ids per query."""
+    """Decodes batches of id lists, a bounded number of ids per query."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._database = _database("vocabulary", vocabulary.spellings)
@@ -196,6 +212,11 @@ class Decoder:
         return [b"".join(own) if whole else None for own, whole in zip(parts, readable)]
 
 
+@lru_cache(maxsize=1)
+def _worker_decoder(vocabulary: Vocabulary) -> Decoder:
+    return Decoder(vocabulary)
+
+
 def _database(name: str, table: pa.Table) -> duckdb.DuckDBPyConnection:
     """An in-process database with one table. It keeps to its task's core and writes no files."""
     database = duckdb.connect(config={"threads": 1, "temp_directory": ""})

@@ -1,9 +1,7 @@
 """Each corpus operator with its production settings, applied to a whole table of a data folder."""
 
-import hashlib
 import os
 import zlib
-from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,11 +70,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its number of ids and digests of both results."""
     vocabulary = bpe.Vocabulary.read(_tokenizer_file(tokenizer_dir, BYTE_VOCABULARY))
-    encoded = bpe.encode(read_documents(spark, data_dir).select("doc_id", "text"), vocabulary).drop("text")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read_documents(spark, data_dir).select("doc_id", "text"), vocabulary).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _ids_digest(spark, lambda packed: hashlib.sha256(packed).hexdigest(), "string").alias("ids_sha256"),
+        F.expr("octet_length(packed_ids) div 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -94,7 +91,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents into sequences of 4,096 ids, and give each piece with its ids and their checksum."""
     pieces = packing.pack(docs, _tokenizer_file(tokenizer_dir, WORD_TOKENIZER), END_ID)
-    checksum = _ids_digest(docs.sparkSession, zlib.crc32, "bigint").alias("ids_crc32")
+    checksum = _ids_checksum(docs.sparkSession).alias("ids_crc32")
     place = ("sequence_id", "offset", "curve_key")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, "token_ids")
 
@@ -122,11 +119,11 @@ def _tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _ids_digest(spark: SparkSession, digest: Callable, result_type: str) -> Column:
-    """A digest of `token_ids`, written as little-endian unsigned 32-bit integers."""
+def _ids_checksum(spark: SparkSession) -> Column:
+    """The CRC-32 of `token_ids`, written as little-endian unsigned 32-bit integers."""
 
-    def digests(lists: pa.Array) -> list:
+    def checksums(lists: pa.Array) -> list[int]:
         ids, bounds = lists.flatten().to_numpy().astype("<u4"), offsets_of(list_lengths(lists)).tolist()
-        return [digest(ids[start:stop].tobytes()) for start, stop in zip(bounds, bounds[1:])]
+        return [zlib.crc32(ids[start:stop].tobytes()) for start, stop in zip(bounds, bounds[1:])]
 
-    return batch_column(spark, lambda: digests, F.col("token_ids"), result_type)
+    return batch_column(spark, lambda: checksums, F.col("token_ids"), "bigint")

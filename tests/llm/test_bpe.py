@@ -8,6 +8,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from seriesflow.llm import bpe, queries, word_cache
 from tests.llm.support import documents, prose, tokenizer_file, with_odd_rows
@@ -35,6 +36,18 @@ def test_odd_rows_encode_like_the_library_and_decode_exactly(spark, vocabulary):
         assert row["decoded"] == (row["text"] or "").encode()
 
 
+def test_odd_rows_make_the_round_trip_in_one_step(spark, vocabulary):
+    rows = with_odd_rows(["<|endoftext|>", prose(1, 30_000), "a" * 20_001])
+    result = bpe.round_trip(documents(spark, rows).withColumn("decoded", F.lit(1)), vocabulary)
+    assert plan_of(result).count("ArrowEvalPython") == 1
+    found, encode = rows_of(result), library_encoder(vocabulary)
+    assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(rows)
+    for row in found:
+        ids = encode(row["text"] or "")
+        assert row["packed_ids"] == struct.pack(f"<{len(ids)}I", *ids)
+        assert row["decoded"] == (row["text"] or "").encode() and row["token_ids"] == "extra"
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_jumbled_text_over_many_small_queries(name, monkeypatch):
     monkeypatch.setattr(bpe, "ROWS_PER_QUERY", 5_000)
@@ -72,6 +85,7 @@ def test_unknown_and_null_ids_decode_to_null(vocabulary):
 
 def test_empty_table(spark, vocabulary):
     assert rows_of(bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary)) == []
+    assert rows_of(bpe.round_trip(documents(spark, []), vocabulary)) == []
 
 
 def test_query_digests_on_the_sample(spark, sample_dir, vocabulary):
