@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -37,11 +37,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     They go to a Parquet table in the shared folder. That outlives a lost executor, lets each pass
     read only its columns, and tells Spark the true size when it plans a join.
     """
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "rows")
-    rows.write.parquet(folder)
-    _made_in_scope.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, _made_in_scope.get([]))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and then remove the working tables that it made on the way."""
+    made_outside = _made_in_scope.get([])
+    with scratch_scope(spark):
+        return _written(compute(), made_outside)
 
 
 @contextmanager
@@ -56,3 +59,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         for folder in made:
             system, location = locate(spark, folder)
             system.delete(location, True)
+
+
+def _written(rows: DataFrame, made: list[str]) -> DataFrame:
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, "rows")
+    rows.write.parquet(folder)
+    made.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

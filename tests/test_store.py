@@ -10,7 +10,7 @@ import pytest
 from seriesflow.operators.ordering import RECORDS
 from seriesflow.sources import monthly
 from seriesflow.sources.keyed import KeyedTable
-from seriesflow.sources.scratch import materialize, scratch_scope, shared_folder
+from seriesflow.sources.scratch import materialize, materialize_result, scratch_scope, shared_folder
 from seriesflow.sources.store import MAX_FOLDERS, Store
 from seriesflow.sources.tables import read_table
 
@@ -92,6 +92,21 @@ def test_a_scope_removes_only_the_working_tables_made_inside_it(spark):
     assert outside.count() == 3
 
 
+def test_a_result_outlives_its_working_tables_but_not_the_enclosing_scope(spark):
+    given, working = materialize(spark.range(3)), []
+
+    def doubled():
+        rows = materialize(given.selectExpr("2 * id AS id"))
+        working.extend(files_of(rows))
+        return rows
+
+    with scratch_scope(spark):
+        result = materialize_result(spark, doubled)
+        assert working and not any(file.exists() for file in working)
+        assert sorted(row.id for row in result.collect()) == [0, 2, 4]
+    assert not any(file.exists() for file in files_of(result)) and given.count() == 3
+
+
 def test_tidying_leaves_a_much_larger_folder_alone(spark, output):
     store = Store(spark, output)
     store.append(ledger=spark.range(200_000).selectExpr("xxhash64(id) AS id"))
