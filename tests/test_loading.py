@@ -127,6 +127,15 @@ def test_loading_a_database_twice_doubles_nothing(spark, awkward_dir):
     assert_same_rows(rows_of(again), sql_rows(awkward_dir, "database_load_and_extract"))
 
 
+def test_connection_properties_and_the_connection_count_reach_the_database(spark):
+    with embedded_database(spark) as database:
+        # Derby keeps a user's tables in a schema of the user's name, which is made up for the test.
+        as_clerk = Database(spark, database.url, {"user": "clerk"}, connections=3)
+        as_clerk.load("numbers", spark.range(30), "id")
+        assert database.read("clerk.numbers", "id").count() == 30
+        assert as_clerk.read("numbers", "id").selectExpr("spark_partition_id()").distinct().count() == 3
+
+
 def test_a_load_finishes_after_a_lost_task_had_already_committed(spark, monkeypatch):
     with embedded_database(spark) as database:
         database.load("numbers", spark.range(20, 30), "id")
