@@ -41,18 +41,29 @@ in compliance with the License. You may obtain a copy of the License at"""
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at"""
 
+_ZLIB = """Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions: The origin
+of this software must not be misrepresented; you must not claim that you wrote the original software."""
+
+_BOOST = """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the
+software and accompanying documentation covered by this license (the "Software") to use, reproduce, display,
+distribute, execute, and transmit the Software, and to prepare derivative works of the Software"""
+
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 {name} Public License as published by the Free Software Foundation, either version {version} of the License,
 or (at your option) any later version."""
 
+_GNU_NOTICE = "Licensed under the GNU {name} Public License, version {version}."
+_GNU_TITLE = "GNU {name} Public License Version {version}, {date}"
+
 _GNU_LICENSES = (
-    ("GPL-2.0", "General", "2"),
-    ("GPL-3.0", "General", "3"),
-    ("LGPL-2.1", "Lesser General", "2.1"),
-    ("LGPL-3.0", "Lesser General", "3"),
-    ("AGPL-3.0", "Affero General", "3"),
+    ("GPL-2.0", "General", "2", "June 1991"),
+    ("GPL-3.0", "General", "3", "29 June 2007"),
+    ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
 )
 
 _COMMONS_LICENSES = (
@@ -64,7 +75,7 @@ _COMMONS_LICENSES = (
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives", "noncommercial"),
 )
 
-TEMPLATES = (
+_WORDINGS = (
     Template("MIT", "permissive", "sublicense", _MIT),
     Template("MIT", "permissive", "license under mit", "Released under the MIT License."),
     Template("ISC", "permissive", "hereby fee", _ISC),
@@ -74,14 +85,17 @@ TEMPLATES = (
     Template("BSD-3-Clause", "permissive", "bsd 3", "Released under the BSD 3-Clause License."),
     Template("Apache-2.0", "permissive", "apache 2", _APACHE),
     Template("Apache-2.0", "permissive", "apache 2", "Licensed under the Apache License, Version 2.0."),
+    Template("Apache-2.0", "permissive", "apache 2", "Apache License Version 2.0, January 2004"),
+    Template("Zlib", "permissive", "misrepresented", _ZLIB),
+    Template("BSL-1.0", "permissive", "hereby transmit", _BOOST),
     Template("MPL-2.0", "copyleft", "mozilla 2", _MOZILLA),
     Template("Unlicense", "public_domain", "unencumbered", _UNLICENSE),
     Template("CC0-1.0", "public_domain", "cc0", "Dedicated to the public domain under CC0 1.0."),
     Template("All-Rights-Reserved", "proprietary", "reserved rights all", "All rights reserved."),
     *(
-        Template(license, "copyleft", f"gnu {name} {version}", text.format(name=name, version=version))
-        for license, name, version in _GNU_LICENSES
-        for text in (_GNU, "Licensed under the GNU {name} Public License, version {version}.")
+        Template(license, "copyleft", f"gnu {name} {version}", text.format(name=name, version=version, date=date))
+        for license, name, version, date in _GNU_LICENSES
+        for text in (_GNU, _GNU_NOTICE, _GNU_TITLE)
     ),
     *(
         Template(f"CC-{code}-4.0", category, key_words, text)
@@ -92,3 +106,12 @@ TEMPLATES = (
         )
     ),
 )
+
+# The tag by which a source file names its licence.
+_SPDX_TAGS = {
+    license: Template(license, category, f"spdx {license}", f"SPDX-License-Identifier: {license}")
+    for license, category, _, _ in _WORDINGS
+    if category != "proprietary"
+}
+
+TEMPLATES = (*_WORDINGS, *_SPDX_TAGS.values())

@@ -54,6 +54,12 @@ def test_edits_lower_the_coverage_and_scrambled_words_do_not_match():
     assert SCANNER.matches("Released under the Example License. Submit all seats reserved by rights.") == []
 
 
+def test_tags_and_titles_are_found_amid_comment_marks_and_line_breaks():
+    text = "/* SPDX-License-Identifier: LGPL-2.1-or-later */\n" + prose(7) + "\n# GNU GENERAL PUBLIC LICENSE\n#  "
+    found = SCANNER.matches(f"{text}Version 2, June 1991\n{prose(8)}")
+    assert [match.license for match in found] == ["LGPL-2.1", "GPL-2.0"]
+
+
 def test_odd_rows_and_several_notices_at_the_end_of_a_long_text(spark):
     notices = "Released under the MIT License. Released under the MIT License. Licensed under CC BY-NC 4.0."
     rows = with_odd_rows([f"{prose(6, 50_000)}\n{notices}"])
