@@ -4,9 +4,14 @@ import random
 import re
 from collections import Counter
 
+import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from seriesflow.llm import quality_rules, queries
+from seriesflow.llm.quality_rules_sql import LINE_QUALITY_RULES_SQL
 from tests.llm.support import documents, prose, with_odd_rows
-from tests.support import plan_of, rows_of, stored
+from tests.support import assert_same_rows, plan_of, rows_of, stored
 
 
 def counts_of(text: str | None) -> dict:
@@ -66,3 +71,16 @@ def test_query_covers_the_sample_without_python_or_a_shuffle(spark, sample_dir):
         assert counts_of(doc["text"]).items() <= found[doc["doc_id"]].items()
     good = [found[label["doc_id"]] for label in stored(sample_dir, "labels") if label["quality"]]
     assert all(row["kept"] or row["base_failed"] for row in good)
+
+
+def test_query_matches_its_sql_on_the_sample_and_on_jumbled_pages(spark, sample_dir, tmp_path):
+    draw = random.Random(2)
+    parts = ["Home", " | ", " » ", "Read more", "Terms of Use", "!!", ".", "”", "。", " ", "\n", "\n", prose(5, 20)]
+    pages = ["".join(draw.choices(parts, k=draw.randrange(30))) + prose(at, 100) for at in range(200)]
+    rows = with_odd_rows([*pages, *(doc["text"] for doc in stored(sample_dir, "documents"))])
+    table = documents(spark, rows, clashing=False).toArrow()
+    pq.write_table(table, tmp_path / "documents.parquet")
+    with duckdb.connect() as connection:
+        expected = pa.table(connection.register("documents", table).sql(LINE_QUALITY_RULES_SQL)).to_pylist()
+    assert_same_rows(rows_of(queries.line_quality_rules(spark, str(tmp_path))), expected)
+    assert all(any(row[f"n_{rule}_lines"] for row in expected) for rule in quality_rules.LINE_RULES)
