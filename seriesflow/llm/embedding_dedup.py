@@ -29,19 +29,21 @@ from seriesflow.sources.scratch import materialize
 BLOCK_VECTORS = 256
 MAX_CLIQUES = 1024
 NO_CLIQUE = 0
+VISITS_AT_ONCE = 1_000_000
 
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = 0.9,
-    hashing: LatticeHash = LatticeHash(),
+    hashing: LatticeHash | None = None,
     block_vectors: int = BLOCK_VECTORS,
 ) -> DataFrame:
     """One row per `embedding`: `vec_id`, `n_links`, `component_id` and `kept`.
 
     Pairs that the hashing brings together link if their cosine, in double precision, is `min_cosine` or
     more. `n_links` counts the other rows linked directly. The component's id is the smallest id that links
-    reach, and the rows with that id are kept.
+    reach, and the rows with that id are kept. Unless a `hashing` is given, it is sized for the threshold and
+    the number of distinct vectors, with the same recall at every size.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Vectors
     link only with those of their own length. Repeated rows link with each other and each get their row. A
@@ -57,6 +59,7 @@ def near_duplicate_vectors(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
     )
     numbered = materialize(merged.withColumn("node", F.monotonically_increasing_id()))
+    hashing = hashing or LatticeHash.sized_for(numbered.count(), min_cosine)
     nodes = _with_cliques(numbered, min_cosine, hashing, block_vectors)
 
     compare = partial(_compare, min_cosine=min_cosine, hashing=hashing)
@@ -98,7 +101,8 @@ def _visits(nodes: DataFrame, hashing: LatticeHash) -> DataFrame:
         return {"cell": keys.ravel(), **carried, "own": probe == 0}
 
     columns = "cell bigint, node bigint, clique bigint, own boolean"
-    return map_batches(nodes.select("node", "clique", "embedding"), visits, columns)
+    max_rows = math.ceil(VISITS_AT_ONCE / (hashing.tables * (1 + hashing.probes)))
+    return map_batches(nodes.select("node", "clique", "embedding"), visits, columns, max_rows)
 
 
 def _with_cliques(nodes: DataFrame, min_cosine: float, hashing: LatticeHash, block_vectors: int) -> DataFrame:

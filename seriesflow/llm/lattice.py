@@ -1,8 +1,9 @@
 """Locality-sensitive hashing of unit vectors to cells of the E8 lattice, the densest in eight dimensions."""
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from functools import lru_cache
-from itertools import product
+from itertools import count, product
 
 import numpy as np
 
@@ -12,6 +13,11 @@ NEIGHBOURS = np.array(
     + [step for step in product((-0.5, 0.5), repeat=8) if sum(step) % 2 == 0]
 )
 
+# `LatticeHash.sized_for` tries a table on so many random pairs of this length.
+TRIAL_PAIRS, TRIAL_LENGTH = 8192, 64
+# A visit to a cell is shuffled, and costs about as much as comparing this many pairs.
+PAIRS_PER_VISIT = 2
+
 
 def nearest_points(points: np.ndarray) -> np.ndarray:
     """The nearest lattice point to each row. E8 is the whole vectors of even sum, and those moved by 1/2."""
@@ -26,7 +32,7 @@ class LatticeHash:
 
     `scale` is the standard deviation of those numbers. A vector also visits the `probes` neighbouring cells
     whose walls are nearest to it. The defaults bring together about 98 in 100 pairs of cosine 0.9, and 1 in
-    10,000 of unrelated pairs. More blocks with more tables tell the two apart better, for larger tables.
+    10,000 of unrelated pairs. More blocks with more tables tell the two apart better; see `sized_for`.
     """
 
     tables: int = 16
@@ -35,6 +41,34 @@ class LatticeHash:
     scale: float = 0.4
     seed: int = 0
 
+    @classmethod
+    def sized_for(cls, vectors: int, min_cosine: float, recall: float = 0.975) -> "LatticeHash":
+        """The cheapest hashing, no smaller than the default, that finds `recall` of the pairs at `min_cosine`.
+
+        Cells are as wide as the threshold asks. Each further block makes unrelated vectors meet many times less
+        often and needs about two and a half times the tables, so the work grows much slower than the pairs.
+        """
+        if not 0 < recall < 1:
+            raise ValueError("recall must lie between 0 and 1")
+        one_table = cls(tables=1, scale=round(cls.scale * math.sqrt(0.1 / max(1 - min_cosine, 0.05)), 3))
+        by_chance = replace(one_table, blocks=1, probes=0).meeting_rate(0.0)
+        best, least_work = one_table, math.inf
+        for blocks in count(cls.blocks):
+            if not (rate := replace(one_table, blocks=blocks).meeting_rate(min_cosine)):
+                return best
+            tables = next(tables for tables in count(cls.tables) if (1 - rate) ** tables <= 1 - recall)
+            strangers = vectors * (1 + 2 * cls.probes) * by_chance**blocks
+            if (work := tables * ((1 + cls.probes) * PAIRS_PER_VISIT + strangers)) >= least_work:
+                return best
+            best, least_work = replace(one_table, tables=tables, blocks=blocks), work
+
+    def meeting_rate(self, cosine: float) -> float:
+        """The share of random pairs of this cosine that meet in some table. Every call draws the same pairs."""
+        drawn = np.random.default_rng(self.seed).standard_normal((TRIAL_PAIRS, TRIAL_LENGTH, 2))
+        units, across = np.linalg.qr(drawn).Q.transpose(2, 0, 1)
+        ours, theirs = self.cells(units), self.cells(cosine * units + math.sqrt(1 - cosine**2) * across)
+        return float(((ours[..., :1] == theirs) | (theirs[..., :1] == ours)).any(axis=(1, 2)).mean())
+
     def cells(self, units: np.ndarray) -> np.ndarray:
         """Per vector and table, the key of its own cell and then the keys of the cells that it probes."""
         keys = np.empty((len(units), self.tables, 1 + self.probes), np.int64)

@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, on batches of a bounded size."""
 
 import io
+import sys
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -40,16 +41,18 @@ def batch_column(
     return F.arrow_udf(compute, kind)(argument)
 
 
-def map_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], dict], columns: str) -> DataFrame:
-    """Turn each batch of rows into any number of new rows, which `step` returns column by column."""
+def map_batches(
+    rows: DataFrame, step: Callable[[pa.RecordBatch], dict], columns: str, max_rows: int = sys.maxsize
+) -> DataFrame:
+    """Turn each batch of at most `max_rows` rows into any number of new rows, which `step` returns by column."""
     _prepare(rows.sparkSession)
     schema = DataType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_pydict(step(batch), arrow_schema)
+            for start in range(0, batch.num_rows, max_rows):
+                yield pa.RecordBatch.from_pydict(step(batch[start : start + max_rows]), arrow_schema)
 
     return rows.mapInArrow(compute, schema)
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from seriesflow.llm import embedding_dedup, lattice, queries
 from seriesflow.llm.lattice import LatticeHash
@@ -44,6 +45,30 @@ def test_recall_at_the_threshold_and_few_meetings_of_strangers():
     assert meetings(keys, far).mean() <= 0.002
 
 
+@pytest.mark.parametrize(("vectors", "cosine"), [(10**3, 0.7), (10**3, 0.97), (10**7, 0.9), (10**9, 0.9)])
+def test_a_sized_hashing_keeps_its_recall_at_any_size_and_threshold(vectors, cosine):
+    ours, strangers = map(units, np.random.default_rng(4).normal(size=(2, 1000, 96)))
+    aside = units(strangers - (strangers * ours).sum(axis=1, keepdims=True) * ours)
+    hashing = LatticeHash.sized_for(vectors, cosine)
+    assert meetings(*map(hashing.cells, (ours, cosine * ours + math.sqrt(1 - cosine**2) * aside))).mean() >= 0.95
+
+
+def test_more_vectors_get_finer_cells():
+    few, many = (LatticeHash.sized_for(vectors, 0.9) for vectors in (10**5, 10**9))
+    assert few == LatticeHash() and many.blocks == few.blocks + 2 and many.tables < 10 * few.tables
+
+
+def test_a_lower_threshold_finds_its_pairs_in_small_batches(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "VISITS_AT_ONCE", 5_000)
+    shared, *own = np.random.default_rng(5).normal(size=(3, 200, 64))
+    vectors = np.vstack([shared + 0.6 * noise for noise in own])
+    table = embeddings(spark, list(enumerate(vectors.tolist())))
+    found = rows_of(embedding_dedup.near_duplicate_vectors(table, min_cosine=0.7).orderBy("vec_id"))
+    links = (units(vectors) @ units(vectors).T >= 0.7).sum(axis=1) - 1
+    counts = np.array([row["n_links"] for row in found])
+    assert (counts <= links).all() and counts.sum() >= 0.95 * links.sum() > 200
+
+
 def test_every_link_counts_once_across_cliques_blocks_and_copies(spark, as_if_huge):
     draw = np.random.default_rng(3)
     centre, other = draw.normal(size=(2, 32))
