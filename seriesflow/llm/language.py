@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.llm.columns import with_fields
 from seriesflow.llm.tasks import as_strings, batch_column
+from seriesflow.session import shuffle_partitions
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -43,14 +44,18 @@ class LanguageModel:
         The model is a bounded sample: one excerpt of `excerpt_chars` characters from each of at most
         `per_language` documents of a language, and `sample_rows` in all, shared evenly among the languages.
         A hash of the row picks the documents and the places, so the layout of the table doesn't matter.
+        The picks of all input splits meet in two levels, so no task gathers those of a whole language.
         """
         draw = F.xxhash64("doc_id", "text")
         start = F.pmod(draw, F.greatest(F.length("text") - excerpt_chars, F.lit(1))).cast("int")
         excerpt = F.substring("text", start + 1, excerpt_chars)
         usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-        drawn = usable.select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
-        ranked = drawn.withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        sample = ranked.where(F.col("turn") <= per_language).orderBy("turn", "lang").limit(sample_rows)
+        salt = F.spark_partition_id() % shuffle_partitions(docs.sparkSession)
+        drawn = usable.select("lang", salt.alias("salt"), draw.alias("draw"), excerpt.alias("excerpt"))
+        for group in (("lang", "salt"), ("lang",)):
+            turn = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
+            drawn = drawn.withColumn("turn", turn).where(F.col("turn") <= per_language)
+        sample = drawn.orderBy("turn", "lang").limit(sample_rows)
 
         excerpts = defaultdict(list)
         for language, text in sample.select("lang", "excerpt").collect():
