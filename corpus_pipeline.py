@@ -4,11 +4,13 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return the columns that they were given. An empty table passes through every stage as an empty table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.llm import quality_rules, queries, simhash, substring_dedup
-from seriesflow.sources.scratch import materialize
+from seriesflow.sources.scratch import materialize_result
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -52,10 +54,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to a folder's `documents`. Each result is written as Parquet and read by the next."""
+    """Apply all stages to a folder's `documents`. Each result is written as Parquet and read by the next.
+
+    A stage's working tables are removed as soon as its result is written.
+    """
     docs = queries.read_documents(spark, data_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, data_dir))
     return docs
 
 

@@ -1,11 +1,14 @@
 """Each stage's decisions on cases planted in a made-up corpus."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from seriesflow.sources.scratch import materialize
+from seriesflow.sources.scratch import fresh_folder, materialize_result
 from tests.llm.support import documents, prose, with_odd_rows
 from tests.support import rows_of
 
@@ -35,9 +38,16 @@ def data_dir(spark, tmp_path_factory) -> str:
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, monkeypatch):
-    written = []
-    monkeypatch.setattr(corpus_pipeline, "materialize", lambda rows: written.append(materialize(rows)) or written[-1])
+    written, shared = [], Path(urlparse(fresh_folder(spark, "any")).path).parent
+
+    def recorded(*arguments):
+        written.append(materialize_result(*arguments))
+        return written[-1]
+
+    monkeypatch.setattr(corpus_pipeline, "materialize_result", recorded)
+    tables_before = set(shared.glob("rows-*"))
     pieces = rows_of(corpus_pipeline.run(spark, data_dir))
+    assert len(set(shared.glob("rows-*")) - tables_before) == len(corpus_pipeline.STAGES)
     assert all(table.columns == ["doc_id", "text", "lang", "source", "n_chars"] for table in written[:-1])
 
     scored, cleaned, distinct, trimmed = ({row["doc_id"]: row for row in rows_of(table)} for table in written[:-1])
