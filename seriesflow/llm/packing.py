@@ -29,7 +29,7 @@ CURVE_BITS = 15
 WORDS_PER_CALL = 200
 
 _PIECE_COLUMNS = """doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint,
-    offset bigint, curve_key bigint, token_ids array<int>"""
+    offset bigint, curve_key bigint, token_ids array<int>, packed_ids binary"""
 
 
 def pack(docs: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int = 4096) -> DataFrame:
@@ -38,6 +38,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int
     A document is the ids of its whole text under a `tokenizers` file, without special tokens, and then
     `end_id`. A piece has the `token_ids` from `start` on, `length` of the `doc_tokens` of `doc_id`, and lies
     at `offset` in `sequence_id`; both count from 0 without gaps. `curve_key` is the document's place.
+    `packed_ids` has the same ids as little-endian 32-bit integers, ready to be written or hashed.
 
     A null or empty text is just the end id. A long text runs through as many sequences as it needs. Equal
     keys are ordered by id, nulls first, and then by text. Repeated rows are all packed. Other columns are
@@ -152,7 +153,8 @@ def _cut(batch: pa.RecordBatch, stored_type: np.dtype, sequence_length: int) ->
     sequence = ranges(first, last - first + 1)
     low = np.maximum(begins[owner], sequence * sequence_length)
     high = np.minimum((begins + sizes)[owner], (sequence + 1) * sequence_length)
-    ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), stored_type).astype(np.int32)
+    ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), stored_type).astype("<i4")
+    bounds = offsets_of(high - low).astype(np.int32)
     return {
         "doc_id": batch["doc_id"].take(owner),
         "start": low - begins[owner],
@@ -161,5 +163,6 @@ def _cut(batch: pa.RecordBatch, stored_type: np.dtype, sequence_length: int) ->
         "sequence_id": sequence,
         "offset": low - sequence * sequence_length,
         "curve_key": batch["curve_key"].take(owner),
-        "token_ids": pa.ListArray.from_arrays(offsets_of(high - low).astype(np.int32), ids),
+        "token_ids": pa.ListArray.from_arrays(bounds, ids),
+        "packed_ids": list(split_ids(ids, bounds[1:])),
     }

@@ -1,17 +1,13 @@
 """Each corpus operator with its production settings, applied to a whole table of a data folder."""
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.llm import bpe, embedding_dedup, licenses, packing, quality_rules, sharding, simhash, substring_dedup
-from seriesflow.llm.arrays import list_lengths, offsets_of
 from seriesflow.llm.language import LanguageModel
 from seriesflow.llm.quality_classifier import QualityClassifier
-from seriesflow.llm.tasks import batch_column
 from seriesflow.sources.tables import table_path
 
 SIMHASH_SHINGLE_WORDS = 3
@@ -91,7 +87,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack documents into sequences of 4,096 ids, and give each piece with its ids and their checksum."""
     pieces = packing.pack(docs, _tokenizer_file(tokenizer_dir, WORD_TOKENIZER), END_ID)
-    checksum = _ids_checksum(docs.sparkSession).alias("ids_crc32")
+    checksum = F.crc32("packed_ids").alias("ids_crc32")
     place = ("sequence_id", "offset", "curve_key")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, "token_ids")
 
@@ -117,13 +113,3 @@ def _held_out(fold: int, of: int) -> Column:
 
 def _tokenizer_file(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-
-
-def _ids_checksum(spark: SparkSession) -> Column:
-    """The CRC-32 of `token_ids`, written as little-endian unsigned 32-bit integers."""
-
-    def checksums(lists: pa.Array) -> list[int]:
-        ids, bounds = lists.flatten().to_numpy().astype("<u4"), offsets_of(list_lengths(lists)).tolist()
-        return [zlib.crc32(ids[start:stop].tobytes()) for start, stop in zip(bounds, bounds[1:])]
-
-    return batch_column(spark, lambda: checksums, F.col("token_ids"), "bigint")

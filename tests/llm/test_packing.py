@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from seriesflow.llm import packing, queries
 from seriesflow.llm.hilbert import hilbert_keys
 from tests.llm.support import documents, prose, tokenizer_file, with_odd_rows
-from tests.support import AS_IF_HUGE, rows_of, settings, stored
+from tests.support import AS_IF_HUGE, plan_of, rows_of, settings, stored
 
 END = 2
 
@@ -91,3 +91,8 @@ def test_query_checksums_on_the_sample(spark, sample_dir):
     for piece in pieces:
         own = ids[piece["doc_id"]][piece["start"] :][: piece["length"]]
         assert piece["ids_crc32"] == zlib.crc32(struct.pack(f"<{piece['length']}I", *own))
+
+
+def test_cutting_and_checksums_share_one_python_worker(spark):
+    plan = plan_of(queries.packed_pieces(documents(spark, [(1, "a b c")])))
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
