@@ -1,21 +1,15 @@
 """Running NumPy and Arrow code inside Spark tasks, on batches of a bounded size."""
 
-import io
 import sys
-import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
-from importlib import resources
 
 import pyarrow as pa
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from seriesflow.sources.files import locate
-from seriesflow.sources.scratch import fresh_folder
+from seriesflow.sources.shipping import ship_library
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 3 << 20
@@ -71,26 +65,4 @@ def _prepare(spark: SparkSession) -> None:
     """Bound Arrow batches, unless the session already does, and let executors import this library."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-    _ship_library(spark.sparkContext)
-
-
-@cache
-def _ship_library(context: SparkContext) -> None:
-    spark = SparkSession.active()
-    packed = io.BytesIO()
-    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as archive:
-        pending = [("seriesflow", resources.files("seriesflow"))]
-        while pending:
-            name, entry = pending.pop()
-            if entry.is_dir():
-                pending += [(f"{name}/{inner.name}", inner) for inner in entry.iterdir()]
-            elif name.endswith((".py", ".sql")):
-                archive.writestr(name, entry.read_bytes())
-    path = f"{fresh_folder(spark, 'library')}.zip"
-    system, location = locate(spark, path)
-    stream = system.create(location, False)
-    try:
-        stream.write(packed.getvalue())
-    finally:
-        stream.close()
-    context.addPyFile(path)
+    ship_library(spark.sparkContext)

@@ -59,10 +59,8 @@ class FeatureSpace:
         A named indicator that no row sets stays 0, and a label that isn't named sets nothing. A missing
         numeric value is an error.
         """
-        labels = INDICATOR_COLUMNS if self.size > len(self.plain) else ()
-        indexed = attach_each(rows, [(self.names.toDF(f"_{name}", name), [name]) for name in labels], rows.columns)
-        ones = F.array_compact(F.array(*(f"_{name}" for name in labels)).cast("array<int>"))
-        numbers = (F.coalesce(F.col(name).cast("double"), F.raise_error(f"{name} is missing")) for name in self.plain)
+        indexed, numbers, indexes = self._indexed(rows)
+        ones = F.array_compact(F.array(*indexes).cast("array<int>"))
         vector = _sparse_vector(
             self.size,
             F.concat(F.lit(list(range(len(self.plain)))), ones),
@@ -70,6 +68,18 @@ class FeatureSpace:
         )
         return indexed.select(*rows.columns, vector.alias("features", metadata={"ml_attr": {"num_attrs": self.size}}))
 
+    def with_inputs(self, rows: DataFrame) -> DataFrame:
+        """Add the same features as the short array `inputs`: the numbers, then each label's indicator index or -1."""
+        indexed, numbers, indexes = self._indexed(rows)
+        inputs = F.array(*numbers, *(F.coalesce(index, F.lit(-1)).cast("double") for index in indexes))
+        return indexed.select(*rows.columns, inputs.alias("inputs"))
+
+    def _indexed(self, rows: DataFrame) -> tuple[DataFrame, list[Column], list[Column]]:
+        labels = INDICATOR_COLUMNS if self.size > len(self.plain) else ()
+        indexed = attach_each(rows, [(self.names.toDF(f"_{name}", name), [name]) for name in labels], rows.columns)
+        numbers = [F.coalesce(F.col(name).cast("double"), F.raise_error(f"{name} is missing")) for name in self.plain]
+        return indexed, numbers, [F.col(f"_{name}") for name in labels]
+
 
 @dataclass(frozen=True)
 class Examples:

@@ -1,27 +1,34 @@
-"""Regression forests on MLlib: fitting, scoring, saving and loading.
+"""Regression forests: fitting, scoring, saving and loading.
 
-MLlib grows a forest level by level, with a pause between levels in which the executors wait. So a
-forest is fitted as several *groves*, each an MLlib forest over all the rows, which can fill each other's
-pauses where cores are idle. Trees are independent, so the mean over the groves' trees is the forest, and
-its first groves are a smaller forest that tuning gets for free.
+Trees grow level by level, with a pause between levels in which the executors wait. So a forest is fitted
+as several *groves*, each over all the rows, which can fill each other's pauses where cores are idle. Trees
+are independent, so the mean over the groves' trees is the forest, and its first groves are a smaller forest
+that tuning gets for free.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesflow.models.encoding import FeatureSpace
+from seriesflow.models.growing import TIMES_DRAWN, BinnedRows
+from seriesflow.models.trees import NODE_FIELDS, Binning, Tree
 from seriesflow.session import concurrently
+from seriesflow.sources.scratch import short_lived_shuffles
+from seriesflow.sources.shipping import ship_library
 from seriesflow.sources.store import Store
 
 GROVE_TREES = 25
 # Every partition sends a histogram per open node, so a fit wants few, well-filled partitions.
 LEAST_PARTITIONS = 2
 PARTITION_ROWS = 1_000_000
+# About this many rows decide where the bins are cut. The trees are fitted on all rows.
+BINNING_ROWS = 10_000
 # Means are rounded to this step, so that trees which agree on a whole number give exactly that number.
 VOTE_STEP = 2.0**-30
 
@@ -37,31 +44,54 @@ class Setting:
     def groves(self) -> list["Setting"]:
         """The groves that make up this forest, each with a seed of its own."""
         starts = range(0, self.trees, GROVE_TREES)
-        # MLlib seeds a partition's bootstrap with seed + partition number, so seeds lie far apart.
+        # A grove's trees take the seeds from its own on, so those of groves lie far apart.
         return [
             Setting(self.max_depth, min(GROVE_TREES, self.trees - start), self.seed + (start << 32))
             for start in starts
         ]
 
 
-# MLlib needs a depth limit, and a model's size doubles with each level. At 15 it is 6.5 million nodes
-# at most.
+# A model's size doubles with each level, so depth needs a limit. At 15 it is 6.5 million nodes at most.
 UNTUNED = Setting(max_depth=15)
 TUNED = Setting(max_depth=10)
 
 
+@dataclass(frozen=True)
+class Grove:
+    """Trees that were grown together."""
+
+    trees: Sequence[Tree]
+
+    @classmethod
+    def of_table(cls, table: pa.Table, binning: Binning) -> "Grove":
+        """The grove that gave this `table`."""
+
+        def tree(row: pa.StructScalar) -> Tree:
+            fields = [row[name].values.to_numpy() for name in NODE_FIELDS]
+            return Tree.of_nodes(binning, fields, row["ends"].as_py(), row["vote"].as_py())
+
+        return cls(list(map(tree, table.sort_by("tree").to_struct_array())))
+
+    def table(self) -> pa.Table:
+        """One row per tree, with an array per field of its nodes."""
+        types = dict.fromkeys((*NODE_FIELDS, "ends"), pa.list_(pa.int32()))
+        types |= {"value": pa.list_(pa.float64()), "vote": pa.bool_()}
+        columns = {name: pa.array([getattr(tree, name) for tree in self.trees]).cast(types[name]) for name in types}
+        return pa.table({"tree": range(len(self.trees)), **columns})
+
+
 @dataclass(frozen=True)
 class Forest:
     """A fitted forest: bootstrapped trees on squared error, every feature eligible at each split.
 
-    On a handful of rows, MLlib's bootstrap can leave a tree without any. Such a tree predicts 0 and is not
+    On a handful of rows, the bootstrap can leave a tree without any. Such a tree predicts 0 and is not
     one of the `voters`. A forest without voters predicts the `mean_label`.
     """
 
     setting: Setting
     features: FeatureSpace
-    groves: Sequence[RandomForestRegressionModel]
-    voters: int
+    binning: Binning
+    groves: Sequence[Grove]
     mean_label: float
 
     @classmethod
@@ -75,77 +105,110 @@ class Forest:
         saved = store.notes.get("forest")
         if not saved:
             raise FileNotFoundError(f"no model has been saved at {store.location}; train one first")
+        if "binning" not in saved:
+            raise ValueError(f"the model at {store.location} was saved in MLlib's format; train it again")
+        binning = Binning(**saved["binning"])
         groves = concurrently(
             store.spark,
-            lambda part: RandomForestRegressionModel.load(f"{store.location}/{part}"),
+            lambda part: Grove.of_table(store.spark.read.parquet(f"{store.location}/{part}").toArrow(), binning),
             saved["groves"],
         )
-        return cls(Setting(**saved["setting"]), FeatureSpace.load(store), groves, saved["voters"], saved["mean_label"])
+        return cls(Setting(**saved["setting"]), FeatureSpace.load(store), binning, groves, saved["mean_label"])
+
+    @property
+    def voters(self) -> int:
+        """How many trees drew any rows."""
+        return sum(tree.vote for grove in self.groves for tree in grove.trees)
 
     def save(self, store: Store) -> None:
         """Write the trees, the setting and the feature names; the store's next commit publishes them."""
         parts = {store.new_part("forest"): grove for grove in self.groves}
-        concurrently(store.spark, lambda part: parts[part].save(f"{store.location}/{part}"), parts)
+        for part, grove in parts.items():
+            store.spark.createDataFrame(grove.table()).write.parquet(f"{store.location}/{part}")
         self.features.save(store)
         store.notes["forest"] = {
             "setting": asdict(self.setting),
+            "binning": asdict(self.binning),
             "groves": list(parts),
-            "voters": self.voters,
             "mean_label": self.mean_label,
         }
 
     def score(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
         """Add the mean prediction of the trees."""
-        return self.score_vectors(self.features.with_vector(rows), name).drop("features")
+        return self.score_inputs(self.features.with_inputs(rows), name).drop("inputs")
 
-    def score_vectors(self, vectors: DataFrame, name: str) -> DataFrame:
-        """The same, for rows that have their `features` already."""
+    def score_inputs(self, rows: DataFrame, name: str) -> DataFrame:
+        """The same, for rows that have their `inputs` already."""
         if not self.voters:
-            return vectors.withColumn(name, F.lit(self.mean_label))
-        voted = vectors
-        for grove in self.groves:
-            voted = grove.transform(voted)
-        mean = sum(F.col(grove.getPredictionCol()) * grove.getNumTrees for grove in self.groves) / self.voters
-        return voted.select(*vectors.columns, (F.rint(mean / VOTE_STEP) * VOTE_STEP).alias(name))
+            return rows.withColumn(name, F.lit(self.mean_label))
+        context, binning = rows.sparkSession.sparkContext, self.binning
+        ship_library(context)
+        shared = context.broadcast([tree for grove in self.groves for tree in grove.trees])
+
+        def votes(inputs: pa.Array) -> pa.Array:
+            codes = binning.encode(inputs)
+            return pa.array(sum(tree.value.take(tree.leaves(codes)) for tree in shared.value))
+
+        mean = F.arrow_udf(votes, "double")("inputs") / self.voters
+        return rows.withColumn(name, F.rint(mean / VOTE_STEP) * VOTE_STEP)
 
 
 def fit_forests(rows: DataFrame, features: FeatureSpace, settings: Sequence[Setting]) -> list[Forest]:
-    """Fit a forest per setting, on vectors that are cached meanwhile. A shared grove is fitted once.
+    """Fit a forest per setting, on binned rows that are cached meanwhile. A shared grove is fitted once.
 
-    The number of partitions, a row's partition and its place there follow from the rows alone. The
-    bootstrap draws by those, so any cluster, and a lost partition that is computed again, gives the same
-    sample. Rows with a similar previous hour lie together: they reach the same tree nodes, which stay in
-    the CPU cache and halve the time.
+    The bins and the bootstrap follow from `row_hash`, and all sums are exact. So any cluster, and a lost
+    partition that is computed again, gives the same trees. Rows with a similar previous hour lie together:
+    they reach the same tree nodes, so a partition has fewer histograms to fill and to send.
 
-    Every running fit caches a binned copy of the rows. So groves run side by side only as far as cores would
-    otherwise idle, and one at a time once the rows have a partition for every core.
+    Groves run side by side only as far as cores would otherwise idle, and one at a time once the rows have
+    a partition for every core.
     """
-    spark, (count, mean_label) = rows.sparkSession, rows.agg(F.count("*"), F.avg("label")).first()
-    partitions = max(LEAST_PARTITIONS, math.ceil(count / PARTITION_ROWS))
-    dealt = features.with_vector(rows).repartition(partitions, "row_hash").sortWithinPartitions("lag_1", "row_hash")
-    vectors = dealt.select("label", "features").persist()
-
-    def fit(grove: Setting) -> tuple[RandomForestRegressionModel, int]:
-        model = RandomForestRegressor(
-            predictionCol=f"_vote_{grove.seed}",
-            numTrees=grove.trees,
-            maxDepth=grove.max_depth,
-            seed=grove.seed,
-            featureSubsetStrategy="all",
-            bootstrap=True,
-            cacheNodeIds=True,
-        ).fit(vectors)
-        return model, sum(tree.rootNode().impurityStats().count() > 0 for tree in model._java_obj.trees())
-
+    spark, label = rows.sparkSession, F.col("label").cast("double")
+    count, mean_label, magnitude = rows.agg(F.count("*"), F.avg(label), F.sum(F.abs(label))).first()
+    if not count:
+        raise ValueError("a forest needs at least one training row")
     groves = sorted({grove for setting in settings for grove in setting.groves()}, reverse=True)
-    at_once = max(1, spark.sparkContext.defaultParallelism // partitions)
+    at_once, partitions = _layout(count, len(groves), spark.sparkContext.defaultParallelism)
+
+    ship_library(spark.sparkContext)
+    drawn = features.with_inputs(rows).select(
+        "inputs", _exactly_summable(label, magnitude).alias("label"), F.xxhash64("row_hash").alias("draw"), "lag_1"
+    )
+    dealt = drawn.repartitionByRange(partitions, "lag_1", "draw").drop("lag_1")
+    binned = BinnedRows.of(dealt, _binning(drawn, count, features), partitions)
+
+    def fit(grove: Setting) -> Grove:
+        return Grove(binned.grow(range(grove.seed, grove.seed + grove.trees), grove.max_depth))
+
     try:
-        fitted = dict(zip(groves, concurrently(spark, fit, groves, at_once)))
+        binned.blocks.persist().count()
+        with short_lived_shuffles(spark):
+            fitted = dict(zip(groves, concurrently(spark, fit, groves, at_once)))
     finally:
-        vectors.unpersist()
+        binned.blocks.unpersist()
 
     def assembled(setting: Setting) -> Forest:
-        models, voters = zip(*(fitted[grove] for grove in setting.groves()))
-        return Forest(setting, features, models, sum(voters), mean_label)
+        return Forest(setting, features, binned.binning, [fitted[grove] for grove in setting.groves()], mean_label)
 
     return list(map(assembled, settings))
+
+
+def _layout(count: int, groves: int, cores: int) -> tuple[int, int]:
+    """How many groves run at once, and a number of partitions that keeps each one's cores evenly busy."""
+    needed = max(LEAST_PARTITIONS, math.ceil(count / PARTITION_ROWS))
+    at_once = max(1, min(groves, cores // needed))
+    return at_once, math.ceil(needed / (cores // at_once)) * (cores // at_once)
+
+
+def _binning(drawn: DataFrame, count: int, features: FeatureSpace) -> Binning:
+    picked = drawn.where(F.pmod("draw", F.lit(math.ceil(count / BINNING_ROWS))) == 0)
+    sample = picked.orderBy("draw", "inputs").limit(2 * BINNING_ROWS).select(F.slice("inputs", 1, len(features.plain)))
+    numbers = np.array([row[0] for row in sample.collect()]).reshape(-1, len(features.plain))
+    return Binning.of_sample(numbers, features.size)
+
+
+def _exactly_summable(label: Column, magnitude: float) -> Column:
+    """A label less the last bits of its fraction, so that its sums are the same in any order. Whole numbers stay."""
+    _, bits = math.frexp(max(magnitude, 1) * int(TIMES_DRAWN.max()))
+    step = min(1.0, 2.0 ** (bits - 52))
+    return F.rint(label / step) * step

@@ -37,9 +37,9 @@ class Search:
 
         def score_fold(fold: int) -> Row:
             held_out = F.col("fold") == fold
-            scored, names = features.with_vector(train.where(held_out)), [f"by_{at}" for at in range(len(grid))]
+            scored, names = features.with_inputs(train.where(held_out)), [f"by_{at}" for at in range(len(grid))]
             for forest, name in zip(fit_forests(train.where(~held_out), features, grid), names):
-                scored = forest.score_vectors(scored, name)
+                scored = forest.score_inputs(scored, name)
             return scored.agg(F.count("*"), *(r_squared(F.col("label"), F.col(name)) for name in names)).first()
 
         fold_rows, *scores = zip(*map(score_fold, range(FOLDS)))
