@@ -72,6 +72,10 @@ class Grove:
 
         return cls(list(map(tree, table.sort_by("tree").to_struct_array())))
 
+    def pruned(self, depth: int) -> "Grove":
+        """The grove that a fit with a lower depth limit gives."""
+        return Grove([tree.pruned(depth) for tree in self.trees])
+
     def table(self) -> pa.Table:
         """One row per tree, with an array per field of its nodes."""
         types = dict.fromkeys((*NODE_FIELDS, "ends"), pa.list_(pa.int32()))
@@ -154,7 +158,9 @@ class Forest:
 
 
 def fit_forests(rows: DataFrame, features: FeatureSpace, settings: Sequence[Setting]) -> list[Forest]:
-    """Fit a forest per setting, on binned rows that are cached meanwhile. A shared grove is fitted once.
+    """Fit a forest per setting, on binned rows that are cached meanwhile.
+
+    A shared grove is fitted once, to the greatest depth asked for: a shallower tree is the top of a deeper one.
 
     The bins and the bootstrap follow from `row_hash`, and all sums are exact. So any cluster, and a lost
     partition that is computed again, gives the same trees. Rows with a similar previous hour lie together:
@@ -167,7 +173,8 @@ def fit_forests(rows: DataFrame, features: FeatureSpace, settings: Sequence[Sett
     count, mean_label, magnitude = rows.agg(F.count("*"), F.avg(label), F.sum(F.abs(label))).first()
     if not count:
         raise ValueError("a forest needs at least one training row")
-    groves = sorted({grove for setting in settings for grove in setting.groves()}, reverse=True)
+    wanted = sorted(grove for setting in settings for grove in setting.groves())
+    groves = {(grove.trees, grove.seed): grove for grove in wanted}
     at_once, partitions = _layout(count, len(groves), spark.sparkContext.defaultParallelism)
 
     ship_library(spark.sparkContext)
@@ -183,12 +190,13 @@ def fit_forests(rows: DataFrame, features: FeatureSpace, settings: Sequence[Sett
     try:
         binned.blocks.persist().count()
         with short_lived_shuffles(spark):
-            fitted = dict(zip(groves, concurrently(spark, fit, groves, at_once)))
+            fitted = dict(zip(groves, concurrently(spark, fit, groves.values(), at_once)))
     finally:
         binned.blocks.unpersist()
 
     def assembled(setting: Setting) -> Forest:
-        return Forest(setting, features, binned.binning, [fitted[grove] for grove in setting.groves()], mean_label)
+        own = [fitted[grove.trees, grove.seed].pruned(grove.max_depth) for grove in setting.groves()]
+        return Forest(setting, features, binned.binning, own, mean_label)
 
     return list(map(assembled, settings))
 

@@ -81,3 +81,11 @@ def test_busy_cores_grow_one_grove_at_a_time(spark, rows, monkeypatch):
     monkeypatch.setattr(growing.BinnedRows, "grow", grow_alone)
     monkeypatch.setattr(SparkContext, "defaultParallelism", forest.LEAST_PARTITIONS)
     assert Forest.fit(rows, FeatureSpace.of_columns(spark, ["lag_1"]), Setting(1, 50)).voters == 50
+
+
+def test_settings_share_their_deepest_grove_and_equal_separate_fits(spark, rows, monkeypatch):
+    space, depths, grow = FeatureSpace.of_columns(spark, ["lag_1", "temp"]), [], growing.BinnedRows.grow
+    alone = Forest.fit(rows, space, Setting(2, 3))
+    monkeypatch.setattr(growing.BinnedRows, "grow", lambda *given: depths.append(given[-1]) or grow(*given))
+    shallow, _ = forest.fit_forests(rows, space, [Setting(2, 3), Setting(3, 3)])
+    assert depths == [3] and shallow.groves[0].table() == alone.groves[0].table()
