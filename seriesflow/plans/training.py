@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from seriesflow.functions.literals import empty_table
 from seriesflow.models import metrics, tuning
 from seriesflow.models.encoding import Examples, FeatureSpace
-from seriesflow.models.forest import TUNED, UNTUNED, Forest, Setting
+from seriesflow.models.forest import TUNED, UNTUNED, Forest, Setting, fit_forests
 from seriesflow.models.importance import permutation_importance
 from seriesflow.models.least_squares import LeastSquares, lag_regressions
 from seriesflow.models.tuning import GRID, Search
@@ -133,8 +133,7 @@ def train_compare_and_save(
     _require_complete(examples.rows.select("label", *NUMERIC_FEATURES))
 
     search = Search.run(train, features, grid)
-    untuned = Forest.fit(train, features, initial)
-    tuned = untuned if search.best == initial else Forest.fit(train, features, search.best)
+    untuned, tuned = fit_forests(train, features, [initial, search.best])
     tuned.save(store)
     store.commit()
     models = {

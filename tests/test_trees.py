@@ -1,6 +1,7 @@
 """Trees that Spark grows level by level equal those of a plain recursive search over all features."""
 
 import threading
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -11,6 +12,9 @@ from seriesflow.models import forest, growing
 from seriesflow.models.encoding import FeatureSpace
 from seriesflow.models.forest import Forest, Setting
 from seriesflow.operators.features import INDICATOR_COLUMNS, Vocabulary
+from seriesflow.operators.splits import FOLDS
+from seriesflow.plans import training
+from tests import made_up
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +93,12 @@ def test_settings_share_their_deepest_grove_and_equal_separate_fits(spark, rows,
     monkeypatch.setattr(growing.BinnedRows, "grow", lambda *given: depths.append(given[-1]) or grow(*given))
     shallow, _ = forest.fit_forests(rows, space, [Setting(2, 3), Setting(3, 3)])
     assert depths == [3] and shallow.groves[0].table() == alone.groves[0].table()
+
+
+def test_the_study_grows_its_untuned_and_tuned_forest_together(spark, tmp_path, monkeypatch):
+    content = made_up.as_csv(made_up.hourly_readings(1, datetime(2013, 1, 1), 760))
+    data_dir = made_up.write_tables(tmp_path, csv_files=[{"file_id": 1, "station_id": 1, "content": content}])
+    depths, grow = [], growing.BinnedRows.grow
+    monkeypatch.setattr(growing.BinnedRows, "grow", lambda *given: depths.append(given[-1]) or grow(*given))
+    compared = training.train_compare_and_save(spark, data_dir, initial=Setting(2, 2), grid=[Setting(1, 2)])
+    assert compared.count() == 3 and depths == [1] * FOLDS + [2]
