@@ -35,6 +35,8 @@ CELLS_PER_BLOCK = 14
 MAX_CUTS = 2**18 - 1
 # Cells between neighbours of a random sample differ widely in size; those between every eighth do not.
 SAMPLES_PER_CUT = 8
+# Carrying values both ways keeps two sorted copies of a task's rows, so such a task gets about this many.
+CARRIED_TASK_ROWS = 1_000_000
 
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -85,6 +87,13 @@ class Frame(NamedTuple):
         return cls(window, _rows_before(window), F.count("*").over(whole))
 
 
+class _Size(NamedTuple):
+    total: int
+    longest: int
+    ceiling: int
+    partitions: int
+
+
 class _Cells(NamedTuple):
     rows: DataFrame
     longest_uncut: int
@@ -105,7 +114,7 @@ def windowed(
     copies serve as history and are dropped afterwards. A known `count` of rows saves measuring a
     series without keys.
     """
-    cells = _cut(rows, series, count)
+    cells = _cut(rows, series, _measure(rows, series, count))
     if cells is None:
         return rows.withColumns(dict(columns(Frame.of_short(series))))
 
@@ -143,7 +152,7 @@ def from_positions(
     Only the cells that hold those positions are sorted, so this is much cheaper than numbering.
     """
     series = Series(tuple(order))
-    cells = _cut(rows, series, count)
+    cells = _cut(rows, series, _measure(rows, series, count))
     if cells is None:
         numbered = rows.withColumn("_place", Frame.of_short(series).position)
     else:
@@ -184,9 +193,14 @@ def carried(
 
     values = {**totals, **previous, **following}
     whole = Window.partitionBy(*series.keys)
-    cells = _cut(rows, series)
+    size = _measure(rows, series, task_rows=CARRIED_TASK_ROWS)
+
+    def dealt(unsorted: DataFrame, *keys: str) -> DataFrame:
+        return unsorted.repartition(size.partitions, *keys) if size.total > size.ceiling else unsorted
+
+    cells = _cut(rows, series, size)
     if cells is None:
-        return rows.withColumns(around(whole, series.order, values))
+        return dealt(rows, *series.keys).withColumns(around(whole, series.order, values))
 
     def place_of(value: Column) -> Column:
         return F.when(value.isNotNull(), F.struct(*series.order))
@@ -199,7 +213,7 @@ def carried(
     outside = around(whole, ("_cell",), {name: f"_in_{name}" for name in values})
     placed = _with_summary(cells, series, inside, {f"_out_{n}": c for n, c in outside.items()})
     near = around(Window.partitionBy(*series.keys, "_cut_cell"), series.order, values)
-    return placed.select(
+    return dealt(placed, *series.keys, "_cut_cell").select(
         *rows.columns,
         *((near[name] + F.coalesce(f"_out_{name}", F.lit(0))).alias(name) for name in totals),
         *(F.coalesce(near[name], f"_out_{name}").alias(name) for name in (*previous, *following)),
@@ -214,16 +228,21 @@ def _rows_before(window: WindowSpec) -> Column:
     return F.row_number().over(window).cast("bigint") - 1
 
 
-def _cut(rows: DataFrame, series: Series, count: int | None = None) -> _Cells | None:
-    """Give every row its `_cell`, or return None if no series is long enough to need cutting."""
+def _measure(rows: DataFrame, series: Series, count: int | None = None, task_rows: float = math.inf) -> _Size:
+    """The rows in all and in the longest series, and how many partitions keep a task's share under the ceiling."""
     if series.keys:
         lengths = rows.groupBy(*series.keys).count()
         total, longest = lengths.agg(F.sum("count"), F.max("count")).fillna(0).first()
     else:
         total = longest = rows.count() if count is None else count
-    ceiling = setting(rows.sparkSession, MAX_BLOCK_ROWS)
+    ceiling = min(task_rows, setting(rows.sparkSession, MAX_BLOCK_ROWS))
+    return _Size(total, longest, ceiling, max(shuffle_partitions(rows.sparkSession), math.ceil(total / ceiling)))
+
+
+def _cut(rows: DataFrame, series: Series, size: _Size) -> _Cells | None:
+    """Give every row its `_cell`, or return None if no series is long enough to need cutting."""
+    total, longest, ceiling, partitions = size
     short = min(ceiling, setting(rows.sparkSession, SHORT_SERIES_ROWS))
-    partitions = max(shuffle_partitions(rows.sparkSession), math.ceil(total / ceiling))
     longest_uncut = max(short, math.ceil(total / partitions))
     if longest <= longest_uncut:
         return None

@@ -131,3 +131,15 @@ def test_blocks_keep_to_their_ceiling_however_few_the_shuffle_partitions(spark):
         numbered = windowed(spark.range(6000), Series(("id",)), places)
         misplaced, longest_block = numbered.agg(F.count_if(F.col("at") != F.col("id")), F.max("rank")).first()
     assert misplaced == 0 and longest_block <= 500
+
+
+@pytest.mark.parametrize("key", ["id % 1000", "if(id < 3000, 0, id % 1000)"])
+def test_carried_values_take_more_tasks_as_the_rows_grow(spark, key):
+    numbers = spark.range(6000).selectExpr(f"{key} AS key", "id AS time", "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": 1, MAX_BLOCK_ROWS: 500}):
+        counted = carried(numbers, SERIES, totals={"before": F.lit(1)}, following={"next": F.col("id")})
+        found = rows_of(counted.withColumn("task", F.spark_partition_id()))
+    assert max(Counter(row["task"] for row in found).values()) <= 1500
+    for _, members in groupby(sorted(found, key=lambda row: (row["key"], row["id"])), lambda row: row["key"]):
+        ids, before, following = zip(*((row["id"], row["before"], row["next"]) for row in members))
+        assert before == tuple(range(len(ids))) and following == (*ids[1:], None)
