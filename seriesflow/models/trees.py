@@ -109,7 +109,8 @@ class Tree:
             return self
         fields = {name: getattr(self, name)[: self.ends[depth]].copy() for name in NODE_FIELDS}
         last = np.flatnonzero(fields["left"] >= self.ends[depth])
-        fields["left"][last], fields["span"][last] = last, 0
+        fields["left"][last] = last
+        fields["column"][last] = fields["low"][last] = fields["span"][last] = 0
         return replace(self, **fields, ends=self.ends[: depth + 1])
 
     def leaves(self, codes: np.ndarray) -> np.ndarray:
