@@ -1,14 +1,13 @@
 """Regression forests: fitting, scoring, saving and loading.
 
-Trees grow level by level, with a pause between levels in which the executors wait. So a forest is fitted
-as several *groves*, each over all the rows, which can fill each other's pauses where cores are idle. Trees
-are independent, so the mean over the groves' trees is the forest, and its first groves are a smaller forest
-that tuning gets for free.
+A forest is kept as several *groves*, each fitted over all the rows. Trees are independent, so the mean over the
+groves' trees is the forest, and its first groves are a smaller forest that tuning gets for free.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from seriesflow.models.encoding import FeatureSpace
 from seriesflow.models.growing import TIMES_DRAWN, BinnedRows
-from seriesflow.models.trees import NODE_FIELDS, Binning, Tree
+from seriesflow.models.trees import NODE_FIELDS, Binning, Tree, Votes
 from seriesflow.session import concurrently
 from seriesflow.sources.scratch import short_lived_shuffles
 from seriesflow.sources.shipping import ship_library
@@ -26,6 +25,7 @@ from seriesflow.sources.store import Store
 GROVE_TREES = 25
 # Every partition sends a histogram per open node, so a fit wants few, well-filled partitions.
 LEAST_PARTITIONS = 2
+LEAST_PARTITION_ROWS = 50_000
 PARTITION_ROWS = 1_000_000
 # About this many rows decide where the bins are cut. The trees are fitted on all rows.
 BINNING_ROWS = 10_000
@@ -141,19 +141,18 @@ class Forest:
         """Add the mean prediction of the trees."""
         return self.score_inputs(self.features.with_inputs(rows), name).drop("inputs")
 
-    def score_inputs(self, rows: DataFrame, name: str) -> DataFrame:
-        """The same, for rows that have their `inputs` already."""
+    def score_inputs(self, rows: DataFrame, name: str, inputs: str = "inputs") -> DataFrame:
+        """The same, for rows that have their `inputs` already. Such steps in a row share one Python worker."""
         if not self.voters:
             return rows.withColumn(name, F.lit(self.mean_label))
         context, binning = rows.sparkSession.sparkContext, self.binning
         ship_library(context)
-        shared = context.broadcast([tree for grove in self.groves for tree in grove.trees])
+        shared = context.broadcast(Votes([tree for grove in self.groves for tree in grove.trees]))
 
         def votes(inputs: pa.Array) -> pa.Array:
-            codes = binning.encode(inputs)
-            return pa.array(sum(tree.value.take(tree.leaves(codes)) for tree in shared.value))
+            return pa.array(shared.value.total(binning.encode(inputs)))
 
-        mean = F.arrow_udf(votes, "double")("inputs") / self.voters
+        mean = F.arrow_udf(votes, "double")(inputs) / self.voters
         return rows.withColumn(name, F.rint(mean / VOTE_STEP) * VOTE_STEP)
 
 
@@ -163,11 +162,7 @@ def fit_forests(rows: DataFrame, features: FeatureSpace, settings: Sequence[Sett
     A shared grove is fitted once, to the greatest depth asked for: a shallower tree is the top of a deeper one.
 
     The bins and the bootstrap follow from `row_hash`, and all sums are exact. So any cluster, and a lost
-    partition that is computed again, gives the same trees. Rows with a similar previous hour lie together:
-    they reach the same tree nodes, so a partition has fewer histograms to fill and to send.
-
-    Groves run side by side only as far as cores would otherwise idle, and one at a time once the rows have
-    a partition for every core.
+    partition that is computed again, gives the same trees. Groves of one depth grow in the same jobs.
     """
     spark, label = rows.sparkSession, F.col("label").cast("double")
     count, mean_label, magnitude = rows.agg(F.count("*"), F.avg(label), F.sum(F.abs(label))).first()
@@ -175,22 +170,21 @@ def fit_forests(rows: DataFrame, features: FeatureSpace, settings: Sequence[Sett
         raise ValueError("a forest needs at least one training row")
     wanted = sorted(grove for setting in settings for grove in setting.groves())
     groves = {(grove.trees, grove.seed): grove for grove in wanted}
-    at_once, partitions = _layout(count, len(groves), spark.sparkContext.defaultParallelism)
+    partitions = _partitions(count, spark.sparkContext.defaultParallelism)
 
     ship_library(spark.sparkContext)
     drawn = features.with_inputs(rows).select(
-        "inputs", _exactly_summable(label, magnitude).alias("label"), F.xxhash64("row_hash").alias("draw"), "lag_1"
+        "inputs", _exactly_summable(label, magnitude).alias("label"), F.xxhash64("row_hash").alias("draw")
     )
-    dealt = drawn.repartitionByRange(partitions, "lag_1", "draw").drop("lag_1")
-    binned = BinnedRows.of(dealt, _binning(drawn, count, features), partitions)
-
-    def fit(grove: Setting) -> Grove:
-        return Grove(binned.grow(range(grove.seed, grove.seed + grove.trees), grove.max_depth))
-
+    binned = BinnedRows.of(drawn, _binning(drawn, count, features), partitions, count)
+    fitted = {}
     try:
         binned.blocks.persist().count()
         with short_lived_shuffles(spark):
-            fitted = dict(zip(groves, concurrently(spark, fit, groves.values(), at_once)))
+            for depth in sorted({grove.max_depth for grove in groves.values()}):
+                alike = [key for key, grove in groves.items() if grove.max_depth == depth]
+                grown = iter(binned.grow([seed + at for trees, seed in alike for at in range(trees)], depth))
+                fitted |= {(trees, seed): Grove(list(islice(grown, trees))) for trees, seed in alike}
     finally:
         binned.blocks.unpersist()
 
@@ -201,11 +195,10 @@ def fit_forests(rows: DataFrame, features: FeatureSpace, settings: Sequence[Sett
     return list(map(assembled, settings))
 
 
-def _layout(count: int, groves: int, cores: int) -> tuple[int, int]:
-    """How many groves run at once, and a number of partitions that keeps each one's cores evenly busy."""
-    needed = max(LEAST_PARTITIONS, math.ceil(count / PARTITION_ROWS))
-    at_once = max(1, min(groves, cores // needed))
-    return at_once, math.ceil(needed / (cores // at_once)) * (cores // at_once)
+def _partitions(count: int, cores: int) -> int:
+    """A number of partitions that keeps the cores evenly busy, or as many of them as there are rows for."""
+    busy = max(LEAST_PARTITIONS, min(cores, count // LEAST_PARTITION_ROWS))
+    return math.ceil(count / PARTITION_ROWS / busy) * busy
 
 
 def _binning(drawn: DataFrame, count: int, features: FeatureSpace) -> Binning:

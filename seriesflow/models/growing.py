@@ -1,152 +1,265 @@
-"""Growing bootstrapped trees with one Spark job per level.
+"""Growing bootstrapped trees in Spark jobs. Only the splits are collected.
 
-Every partition totals its rows by tree, node, column and code. Spark groups those *cells* by tree and range of
-nodes, each group picks its nodes' best splits, and only the splits are collected. Empty cells are never sent.
+1. Large nodes are split with one job per level. Every partition totals its rows by node, tree and cell, Spark
+   groups the totals by node, and each group picks its splits.
+2. Once the rows of a node fit in a task, Spark shuffles them there, and the task grows all that lies below.
+
+Resamples of many rows mostly agree on their best split. So a node is known by its *region*, whichever trees have
+it, and its rows are found and shuffled once for all of them.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from seriesflow.models.trees import Binning, Tree
+from seriesflow.models.cells import DENSE_CELLS, SPLIT, Cells, best_splits, runs
+from seriesflow.models.trees import Binning, Tree, gather
 
-# A group gets the cells of at most this many nodes, counting a node once per partition.
+# A group gets the cells of at most this many nodes, counting a node once per tree and partition.
 GROUP_NODES = 8192
-# A column with more possible cells than this is totalled by sorting, not in an array of them all.
-DENSE_CELLS = 1 << 20
-# Columns are totalled together while their codes occur in at most this many combinations.
-BUNDLE_CODES = 4096
-
-_SPLIT = np.dtype(
-    [("node", "i8"), ("column", "i4"), ("low", "i4"), ("span", "i4"), ("value", "f8"), ("child_values", "f8", 2)]
-)
+# A node fits in a task with half a core's share of the rows, but within these bounds.
+LEAST_SUBTREE_ROWS = 100_000
+SUBTREE_ROWS = 1_000_000
+# Where trees disagree, a row lies in many nodes. They are shuffled in waves of about this many rows per partition.
+WAVE_ROWS = 2_000_000
+
+_BLOCK = "codes binary, labels binary, draws binary"
 _POISSON_SHARES = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 # How often a row is drawn, for each value of 16 random bits.
 TIMES_DRAWN = _POISSON_SHARES.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
+# The way to a node: the column, low and span of each split above it, and whether it lies to the right.
+Path = tuple[tuple[int, int, int, bool], ...]
+# A tree's seed, the way to one of its nodes, and the packed splits of each level from there down.
+Piece = tuple[int, Path, Sequence[bytes]]
+
 
 def bootstrap(draws: np.ndarray, seed: int) -> np.ndarray:
     """How often each row is in a tree's resample. It follows from the row's random `draw`, wherever the row lies."""
-    factor = np.random.SeedSequence(seed % 2**64).generate_state(1, np.uint64) | np.uint64(1)
-    return TIMES_DRAWN.take((draws.view(np.uint64) * factor >> np.uint64(48)).view(np.int64))
+    return gather(TIMES_DRAWN, (draws.view(np.uint64) * _factor(seed) >> np.uint64(48)).view(np.int64))
+
+
+@dataclass
+class _Node:
+    """A node of about so many `rows`, and the way to it in each tree that has it, by seed."""
+
+    rows: float
+    paths: dict[int, Path] = field(default_factory=dict)
+
+    @property
+    def path(self) -> Path:
+        return next(iter(self.paths.values()))
+
+
+@dataclass
+class _Batch:
+    """The `roots` of subtrees, by seed and way, that are grown on one copy of the rows of a `host` node."""
+
+    host: _Node
+    roots: list[tuple[int, Path]]
+    work: float
 
 
 @dataclass(frozen=True)
 class BinnedRows:
-    """Training rows, packed batch by batch into `blocks`."""
+    """`count` training rows, packed batch by batch into `blocks`."""
 
     blocks: DataFrame
     binning: Binning
     partitions: int
+    count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, binning: Binning, partitions: int) -> "BinnedRows":
-        """Pack `inputs`, `label` and `draw`. A task will hold one of the given number of partitions at once."""
+    def of(cls, rows: DataFrame, binning: Binning, partitions: int, count: int) -> "BinnedRows":
+        """Pack `inputs`, `label` and `draw`, and deal the blocks evenly. A task will hold one partition at once."""
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                arrays = (binning.encode(batch["inputs"]), batch["label"].to_numpy(), batch["draw"].to_numpy())
-                yield pa.record_batch([[array.tobytes()] for array in arrays], ["codes", "labels", "draws"])
+                yield _block(binning.encode(batch["inputs"]), batch["label"].to_numpy(), batch["draw"].to_numpy())
 
-        return cls(rows.mapInArrow(pack, "codes binary, labels binary, draws binary"), binning, partitions)
+        return cls(rows.mapInArrow(pack, _BLOCK).repartition(partitions), binning, partitions, count)
 
     def grow(self, seeds: Sequence[int], max_depth: int) -> list[Tree]:
         """One tree per seed, each on its own resample of all rows."""
-        trees = dict.fromkeys(seeds, Tree.root(self.binning))
-        for depth in range(max_depth):
-            if growing := {seed: tree for seed, tree in trees.items() if tree.depth == depth}:
-                trees |= {seed: trees[seed].split(splits) for seed, splits in self._best_splits(growing).items()}
-        return list(trees.values())
-
-    def _best_splits(self, trees: dict[int, Tree]) -> dict[int, np.ndarray]:
-        shared = self.blocks.sparkSession.sparkContext.broadcast(trees)
-        binning, group_nodes = self.binning, max(1, GROUP_NODES // self.partitions)
-
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            codes, labels, draws = _unpacked(batches, binning)
+        fitting = min(SUBTREE_ROWS, max(LEAST_SUBTREE_ROWS, self.count / self._cores / 2))
+        large, small, pieces = [_Node(self.count, dict.fromkeys(seeds, ()))] if max_depth else [], [], []
+        while large:
+            children = {}
+            for seed, path, packed, weights in self._split_large(large):
+                pieces.append((seed, path, [packed]))
+                column, low, span, *_ = np.frombuffer(packed, SPLIT).item()
+                if span and len(path) + 1 < max_depth:
+                    for right, weight in zip((False, True), weights):
+                        way = (*path, (column, low, span, right))
+                        children.setdefault(frozenset(_region(way).items()), _Node(weight)).paths[seed] = way
+            large = [node for node in children.values() if node.rows > fitting]
+            small += [node for node in children.values() if node.rows <= fitting]
+        batches = _batches(small, max_depth, self._cores)
+        waves = math.ceil(sum(batch.host.rows for batch in batches) / (WAVE_ROWS * self.partitions))
+        for wave in range(min(waves, len(batches))):
+            pieces += self._grow_small(batches[wave::waves], max_depth)
+        return _assembled(pieces, seeds, self.binning)
+
+    @property
+    def _cores(self) -> int:
+        return self.blocks.sparkSession.sparkContext.defaultParallelism
+
+    def _split_large(self, nodes: Sequence[_Node]) -> list[tuple[int, Path, bytes, list[float]]]:
+        """For each node and tree: the seed, the way, the packed split and the weights of the children."""
+        shared, binning = self.blocks.sparkSession.sparkContext.broadcast(nodes), self.binning
+        group_trees = max(1, min(GROUP_NODES // self.partitions, DENSE_CELLS // self.partitions // binning.code_limit))
+
+        def tally(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            codes, labels, draws = _unpacked(blocks, binning)
             if not len(labels):
                 return
-            codes, nodes = codes.reshape(len(labels), -1), max(tree.ends[-1] for tree in shared.value.values())
-            bundles = _bundles(codes, min(BUNDLE_CODES, len(labels) // nodes))
-            for seed, tree in shared.value.items():
-                times = bootstrap(draws, seed)
-                drawn = np.flatnonzero(times > 0)
-                if len(drawn):
-                    # A weight and a weighted label are the two parts of one number, which halves the additions.
-                    amounts = (1 + 1j * labels.take(drawn)) * times.take(drawn)
-                    resampled = (bundle._replace(ids=bundle.ids.take(drawn)) for bundle in bundles)
-                    totals = _cell_totals(tree, tree.leaves(codes.take(drawn, axis=0)), resampled, amounts)
-                    yield from _in_groups(seed, totals, group_nodes * binning.code_limit)
+            cells = Cells(codes, binning)
+            for at, rows in _rows_at([node.path for node in shared.value], codes):
+                seeds = list(shared.value[at].paths)
+                for group in runs(len(seeds), group_trees):
+                    sums = _resampled_totals(cells, rows, labels, draws, seeds[group])
+                    filled = sums.real.any(axis=0)
+                    values = (at, group.start, cells.keys[filled].tobytes(), sums[:, filled].tobytes())
+                    yield pa.record_batch([[value] for value in values], ["node", "first", "keys", "sums"])
 
         def choose(parts: pa.Table) -> pa.Table:
-            return pa.table({"seed": parts["seed"][:1], "splits": [_choose(parts, binning).tobytes()]})
-
-        cells = self.blocks.mapInArrow(tally, "seed bigint, group bigint, column bigint, steps binary, sums binary")
-        chosen = defaultdict(list)
+            keys = [np.frombuffer(packed, np.int64) for packed in parts["keys"].to_pylist()]
+            packed = zip(keys, parts["sums"].to_pylist())
+            sums = np.hstack([np.frombuffer(own, complex).reshape(-1, len(cells)) for cells, own in packed if own])
+            keys, places = np.unique(np.concatenate(keys), return_inverse=True)
+            totals = np.zeros((len(sums), len(keys)), complex)
+            for total, own in zip(totals, sums):
+                filled, added = _added_up(places, own, len(keys))
+                total[filled] = added
+            drew = np.flatnonzero(totals.real.any(axis=1))
+            splits, weights = best_splits(totals[drew], keys, binning)
+            found = {"trees": drew + parts["first"][0].as_py(), "splits": splits, "weights": weights}
+            return pa.table({"node": parts["node"][:1], **{name: [own.tobytes()] for name, own in found.items()}})
+
+        tallied = self.blocks.mapInArrow(tally, "node bigint, first bigint, keys binary, sums binary")
+        tasks = min(self.partitions, sum(math.ceil(len(node.paths) / group_trees) for node in nodes))
+        groups = tallied.where("length(keys) > 0").repartition(tasks, "node", "first").groupBy("node", "first")
+        try:
+            chosen = groups.applyInArrow(choose, "node bigint, trees binary, splits binary, weights binary").collect()
+        finally:
+            shared.destroy()
+        found = []
+        for at, trees, splits, weights in sorted(chosen):
+            ways, weights = list(nodes[at].paths.items()), np.frombuffer(weights).reshape(-1, 2).tolist()
+            for tree, split, own in zip(np.frombuffer(trees, np.int64), np.frombuffer(splits, SPLIT), weights):
+                found.append((*ways[tree], split.tobytes(), own))
+        return found
+
+    def _grow_small(self, batches: Sequence[_Batch], max_depth: int) -> list[Piece]:
+        """Shuffle the rows of each batch to a task, and grow its subtrees there."""
+        shared, binning = self.blocks.sparkSession.sparkContext.broadcast(batches), self.binning
+        loads, tasks = np.zeros(min(len(batches), max(self._cores, 2 * self.partitions))), []
+        for batch in batches:
+            tasks.append(int(loads.argmin()))
+            loads[tasks[-1]] += batch.work
+
+        def deal(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held = _unpacked(blocks, binning)
+            for at, rows in _rows_at([batch.host.path for batch in shared.value], held[0]):
+                for run in runs(len(rows)):
+                    yield _block(*(array.take(rows[run], axis=0) for array in held), task=tasks[at], batch=at)
+
+        def finish(blocks: pa.Table) -> pa.Table:
+            codes, labels, draws = _unpacked(blocks.to_batches(), binning)
+            cells, roots = Cells(codes, binning), shared.value[blocks["batch"][0].as_py()].roots
+            grown = {}
+            for at, rows in _rows_at([path for _, path in roots], codes):
+                seed, path = roots[at]
+                rows, amounts = _resample(rows, labels, draws, seed)
+                levels = cells.subtrees(rows, amounts, np.zeros_like(rows), max_depth - len(path))
+                grown[at] = [splits.tobytes() for splits in levels]
+            batch = pa.repeat(blocks["batch"][0], len(grown))
+            return pa.table({"batch": batch, "root": list(grown), "levels": list(grown.values())})
+
+        dealt = self.blocks.mapInArrow(deal, f"{_BLOCK}, task int, batch int").repartitionById(len(loads), "task")
+        grown = dealt.groupBy("task", "batch").applyInArrow(finish, "batch int, root bigint, levels array<binary>")
         try:
-            groups = cells.repartition(self.partitions, "seed", "group").groupBy("seed", "group")
-            for seed, splits in groups.applyInArrow(choose, "seed bigint, splits binary").collect():
-                chosen[seed].append(np.frombuffer(splits, _SPLIT))
+            return [(*batches[batch].roots[root], levels) for batch, root, levels in grown.collect()]
         finally:
             shared.destroy()
-        return {seed: np.concatenate(sorted(parts, key=lambda part: part["node"][0])) for seed, parts in chosen.items()}
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch], binning: Binning) -> list[np.ndarray]:
-    blocks = [block for batch in batches for block in batch.to_pylist()]
-    types = {"codes": binning.code_type, "labels": np.float64, "draws": np.int64}
-    return [np.frombuffer(b"".join(block[name] for block in blocks), kind) for name, kind in types.items()]
+@lru_cache(4096)
+def _factor(seed: int) -> np.ndarray:
+    return np.random.SeedSequence(seed % 2**64).generate_state(1, np.uint64) | np.uint64(1)
 
 
-class _Bundle(NamedTuple):
-    """Some columns as one: each row's id among `size` combinations, and per column each combination's code."""
+def _block(codes: np.ndarray, labels: np.ndarray, draws: np.ndarray, **address: int) -> pa.RecordBatch:
+    packed = {"codes": [codes.tobytes()], "labels": [labels.tobytes()], "draws": [draws.tobytes()]}
+    return pa.record_batch(packed | {name: pa.array([value], pa.int32()) for name, value in address.items()})
 
-    ids: np.ndarray
-    size: int
-    codes: dict[int, np.ndarray]
 
+def _unpacked(batches: Iterable[pa.RecordBatch], binning: Binning) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    blocks = [{name: batch[name][at] for name in batch.schema.names} for batch in batches for at in range(len(batch))]
+    codes, labels, draws = (
+        np.frombuffer(b"".join(block[name].as_buffer() for block in blocks), kind)
+        for name, kind in {"codes": binning.code_type, "labels": np.float64, "draws": np.int64}.items()
+    )
+    return codes.reshape(len(labels), len(codes) // max(1, len(labels))), labels, draws
 
-def _bundles(codes: np.ndarray, most: int) -> list[_Bundle]:
-    """Put each column into the first bundle that then has at `most` so many combinations, or into a new one."""
-    bundles = []
-    for column, own in enumerate(codes.T):
-        width = int(own.max()) + 1
-        for at, bundle in enumerate(bundles):
-            if bundle.size > most or bundle.size * width > DENSE_CELLS:
-                continue
-            pairs = bundle.ids * np.int64(width) + own
-            occurs = np.bincount(pairs) > 0
-            if occurs.sum() <= most:
-                before, code = np.divmod(np.flatnonzero(occurs), width)
-                joined = {name: known[before] for name, known in bundle.codes.items()} | {column: code}
-                bundles[at] = _Bundle((np.cumsum(occurs) - 1).astype(np.uint16).take(pairs), len(code), joined)
-                break
-        else:
-            bundles.append(_Bundle(own.copy(), width, {column: np.arange(width)}))
-    return bundles
-
-
-def _cell_totals(tree: Tree, leaves: np.ndarray, bundles: Iterator[_Bundle], amounts: np.ndarray) -> Iterator[tuple]:
-    """Each column, its filled cells on the last level, as node * `code_limit` + code in order, and their sums."""
-    limit, reached = tree.binning.code_limit, np.bincount(leaves) > 0
-    nodes, places = np.flatnonzero(reached), np.cumsum(reached) - 1
-    first_open = nodes.searchsorted(tree.ends[-2] if tree.depth else 0)
-    for ids, size, codes in bundles:
-        row_cells = (places * size).take(leaves)
-        joint, joint_sums = _added_up(np.add(row_cells, ids, out=row_cells), amounts, len(nodes) * size)
-        start = joint.searchsorted(first_open * size)
-        place, combination = np.divmod(joint[start:], size)
-        for column, code in codes.items():
-            cells, sums = place * limit + code[combination], joint_sums[start:]
-            if len(codes) > 1:
-                cells, sums = _added_up(cells, sums, len(nodes) * limit)
-            yield column, nodes[cells // limit] * limit + cells % limit, sums
+
+def _region(path: Path) -> dict[int, int]:
+    """For each column that is tested on a way, a bit for each code that passes."""
+    region = {}
+    for column, low, span, right in path:
+        codes = ((1 << span) - 1) << low
+        region[column] = region.get(column, -1) & (codes if right else ~codes)
+    return region
+
+
+def _rows_at(paths: Sequence[Path], codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The number of each way that some rows take, and those rows. Steps that ways share are taken once."""
+
+    def below(ways: Iterable[int], rows: np.ndarray, depth: int) -> Iterator[tuple[int, np.ndarray]]:
+        if not len(rows):
+            return
+        for step, alike in groupby(ways, lambda at: paths[at][depth : depth + 1]):
+            if step:
+                column, low, span, right = step[0]
+                goes_right = codes[:, column][rows] - low < span
+                yield from below(alike, rows.compress(goes_right == right), depth + 1)
+            else:
+                yield from ((at, rows) for at in alike)
+
+    return below(sorted(range(len(paths)), key=paths.__getitem__), np.arange(len(codes)), 0)
+
+
+def _resample(rows: np.ndarray, labels: np.ndarray, draws: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the rows that a tree draws, and their amounts."""
+    times = np.concatenate([bootstrap(draws.take(rows[run]), seed) for run in runs(len(rows))])
+    drawn = np.flatnonzero(times > 0)
+    rows, amounts = rows.take(drawn), np.empty(len(drawn), complex)
+    for run in runs(len(rows)):
+        amounts.real[run] = times.take(drawn[run])
+        np.multiply(amounts.real[run], labels.take(rows[run]), out=amounts.imag[run])
+    return rows, amounts
+
+
+def _resampled_totals(
+    cells: Cells, rows: np.ndarray, labels: np.ndarray, draws: np.ndarray, seeds: Sequence[int]
+) -> np.ndarray:
+    """For each tree, the sums by cell of its resample of one node's rows."""
+    sums = np.zeros((len(seeds), cells.joint_size), complex)
+    for run in runs(len(rows)):
+        places = cells.joint.take(rows[run], axis=0).T.astype(np.int64, order="C")
+        once, own = 1 + 1j * labels.take(rows[run]), draws.take(rows[run])
+        for total, seed in zip(sums, seeds):
+            amounts = once * bootstrap(own, seed)
+            for place in places:
+                np.add.at(total, place, amounts)
+    return np.stack(list(map(cells.of_joint, sums)))
 
 
 def _added_up(cells: np.ndarray, amounts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,52 +273,35 @@ def _added_up(cells: np.ndarray, amounts: np.ndarray, limit: int) -> tuple[np.nd
     return filled, sums[filled]
 
 
-def _in_groups(seed: int, totals: Iterator[tuple], group_cells: int) -> Iterator[pa.RecordBatch]:
-    """A row per column and range of nodes. Cells go as the steps between them, which compress well."""
-    rows = []
-    for column, cells, sums in totals:
-        groups = cells // group_cells
-        starts = np.flatnonzero(np.diff(groups, prepend=-1)).tolist()
-        for start, stop in zip(starts, [*starts[1:], len(cells)]):
-            steps = np.diff(cells[start:stop], prepend=0)
-            rows.append((seed, int(groups[start]), column, steps.tobytes(), sums[start:stop].tobytes()))
-    if rows:
-        yield pa.record_batch(list(map(list, zip(*rows))), ["seed", "group", "column", "steps", "sums"])
-
-
-def _choose(parts: pa.Table, binning: Binning) -> np.ndarray:
-    """For each node, the split that lowers the squared error most; of equal ones, the first by column and code."""
-    by_column, limit = defaultdict(list), binning.code_limit
-    for part in parts.to_pylist():
-        cells = np.frombuffer(part["steps"], np.int64).cumsum()
-        by_column[part["column"]].append((cells, np.frombuffer(part["sums"], complex)))
-    offers = []
-    for column in sorted(by_column):
-        cells, sums = map(np.concatenate, zip(*by_column[column]))
-        least = cells.min()
-        cells, sums = _added_up(cells - least, sums, cells.max() - least + 1)
-        offers.append(_best_in_column(*np.divmod(cells + least, limit), sums, column, binning))
-    gains, splits = map(np.stack, zip(*offers))
-    return splits[gains.argmax(axis=0), np.arange(gains.shape[1])]
-
-
-def _best_in_column(
-    node: np.ndarray, code: np.ndarray, sums: np.ndarray, column: int, binning: Binning
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's highest gain and its split: the bins above a cell go right, or else the cell's one indicator."""
-    leads, numeric = np.diff(node, prepend=-1) > 0, column < len(binning.cuts)
-    starts, owner = np.flatnonzero(leads), np.cumsum(leads) - 1
-    whole = np.add.reduceat(sums, starts)
-    right = np.cumsum(whole)[owner] - np.cumsum(sums) if numeric else sums * (code > 0)
-    left = whole[owner] - right
-    means = [side.imag / np.maximum(side.real, 1) for side in (left, right)]
-    gains = left.real * right.real * (means[0] - means[1]) ** 2
-    highest = np.maximum.reduceat(gains, starts)
-    tops = np.flatnonzero(gains == highest[owner])
-    best = tops[tops.searchsorted(starts)]
-
-    splits = np.empty(len(starts), _SPLIT)
-    splits["node"], splits["column"], splits["low"] = node[starts], column, code[best] + numeric
-    splits["span"] = (highest > 0) * (len(binning.cuts[column]) - code[best] if numeric else 1)
-    splits["value"], splits["child_values"] = whole.imag / whole.real, np.column_stack([mean[best] for mean in means])
-    return highest, splits
+def _batches(nodes: Sequence[_Node], max_depth: int, cores: int) -> list[_Batch]:
+    """The nodes' subtrees in batches, the most work first, and none with much more than a core's share.
+
+    A node whose region lies within that of a larger one needs no rows of its own.
+    """
+    hosts = []
+    for node in sorted(nodes, key=lambda node: -node.rows):
+        region = _region(node.path)
+        for around, batch in hosts:
+            if around.keys() <= region.keys() and not any(region[column] & ~around[column] for column in around):
+                break
+        else:
+            hosts.append((region, batch := _Batch(node, [], 0)))
+        batch.roots += node.paths.items()
+        batch.work += node.rows * len(node.paths) * (max_depth - len(node.path))
+    share, batches = sum(batch.work for _, batch in hosts) / cores, []
+    for _, whole in hosts:
+        parts = min(len(whole.roots), math.ceil(whole.work / share))
+        batches += [_Batch(whole.host, whole.roots[part::parts], whole.work / parts) for part in range(parts)]
+    return sorted(batches, key=lambda batch: -batch.work)
+
+
+def _assembled(pieces: Iterable[Piece], seeds: Sequence[int], binning: Binning) -> list[Tree]:
+    """The trees, each level of which is its pieces' splits from left to right."""
+    levels = defaultdict(list)
+    for seed, path, packed in sorted(pieces, key=lambda piece: [right for *_, right in piece[1]]):
+        for depth, splits in enumerate(packed, len(path)):
+            levels[seed, depth].append(splits)
+    trees = dict.fromkeys(seeds, Tree.root(binning))
+    for seed, depth in sorted(levels):
+        trees[seed] = trees[seed].split(np.frombuffer(b"".join(levels[seed, depth]), SPLIT))
+    return [trees[seed] for seed in seeds]

@@ -13,6 +13,8 @@ import pyarrow as pa
 BINS = 32
 # Rows walk down a tree in runs that stay in the CPU cache.
 WALK_ROWS = 16_384
+# A row's way through this many levels fits in a byte.
+TOP_LEVELS = 8
 NODE_FIELDS = ("column", "low", "span", "left", "value")
 
 
@@ -21,6 +23,11 @@ def as_matrix(inputs: pa.Array) -> np.ndarray:
     return inputs.flatten().to_numpy().reshape(len(inputs), -1)
 
 
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The values at places that are known to exist. NumPy is quickest when it need not raise errors."""
+    return values.take(places, mode="wrap")
+
+
 @dataclass(frozen=True)
 class Binning:
     """The `cuts` between the bins of each numeric column, for a model with `size` features."""
@@ -93,13 +100,13 @@ class Tree:
 
     def split(self, splits: np.ndarray) -> "Tree":
         """The tree with one more level, given a record per node of the last one. Those without a `span` stay leaves."""
-        made, size = splits[splits["span"] > 0], self.ends[-1]
+        made, size = np.flatnonzero(splits["span"]), self.ends[-1]
         children = np.arange(size, size + 2 * len(made))
-        added = (*[np.zeros_like(children)] * 3, children, made["child_values"].ravel())
+        added = (*[np.zeros_like(children)] * 3, children, splits["child_values"][made].ravel())
         fields = {name: np.concatenate([getattr(self, name), new]) for name, new in zip(NODE_FIELDS, added)}
         for name in ("column", "low", "span", "value"):
-            fields[name][splits["node"]] = splits[name]
-        fields["left"][made["node"]] = children[::2]
+            fields[name][size - len(splits) : size] = splits[name]
+        fields["left"][size - len(splits) + made] = children[::2]
         ends = (*self.ends, size + len(children)) if len(made) else self.ends
         return self.of_nodes(self.binning, list(fields.values()), ends, True)
 
@@ -113,18 +120,14 @@ class Tree:
         fields["column"][last] = fields["low"][last] = fields["span"][last] = 0
         return replace(self, **fields, ends=self.ends[: depth + 1])
 
-    def leaves(self, codes: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches."""
-        reached = np.empty(len(codes), np.int64)
-        for start in range(0, len(codes), WALK_ROWS):
-            run = codes[start : start + WALK_ROWS]
-            rows, node = np.arange(0, run.size, run.shape[1]), 0
-            for _ in range(self.depth):
-                # Codes are unsigned, so one below `low` wraps around to beyond any span.
-                above = run.take(rows + self.column.take(node)) - self.low.take(node)
-                node = self.left.take(node) + (above < self.span.take(node))
-            reached[start : start + WALK_ROWS] = node
-        return reached
+    def walk(self, codes: np.ndarray, nodes: np.ndarray, levels: int) -> np.ndarray:
+        """The node that each row reaches some levels below the one that it is in."""
+        rows = np.arange(0, codes.size, codes.shape[1])
+        for _ in range(levels):
+            # Codes are unsigned, so one below `low` wraps around to beyond any span.
+            above = gather(codes, rows + gather(self.column, nodes)) - gather(self.low, nodes)
+            nodes = gather(self.left, nodes) + (above < gather(self.span, nodes))
+        return nodes
 
     def predict(self, vector: Sequence[float]) -> float:
         """The prediction for one vector of `FeatureSpace.with_vector`."""
@@ -134,3 +137,47 @@ class Tree:
             stays_left = vector[column] <= cuts[column][before] if column < len(cuts) else not vector[before]
             node = self.left[node] + (not stays_left)
         return float(self.value[node])
+
+
+class Votes:
+    """The sum of some trees' predictions.
+
+    The tops of the trees ask few distinct questions. Each is answered once, as a bit per row, and rows pass
+    those levels 64 to a word. Only below them does each row walk on its own.
+    """
+
+    def __init__(self, trees: Sequence[Tree]) -> None:
+        self._tops, questions = [], {}
+        for tree in trees:
+            nodes, levels = np.zeros(1, np.int64), []
+            for _ in range(min(tree.depth, TOP_LEVELS)):
+                asked = zip(*(field[nodes].tolist() for field in (tree.column, tree.low, tree.span)))
+                levels.append(np.array([questions.setdefault(question, len(questions)) for question in asked]))
+                nodes = np.concatenate([tree.left[nodes], tree.left[nodes] + (tree.span[nodes] > 0)])
+            self._tops.append((tree, levels, nodes))
+        self._questions = list(questions)
+
+    def total(self, codes: np.ndarray) -> np.ndarray:
+        """The sum for each row."""
+        starts = range(0, len(codes), WALK_ROWS)
+        return np.concatenate([np.empty(0), *(self._of_run(codes[start : start + WALK_ROWS]) for start in starts)])
+
+    def _of_run(self, codes: np.ndarray) -> np.ndarray:
+        columns = np.ascontiguousarray(np.pad(codes.T, ((0, 0), (0, -len(codes) % 64))))
+        words, total = columns.shape[1] // 64, np.zeros(len(codes))
+        answers = np.empty((len(self._questions), words), np.uint64)
+        for answer, (column, low, span) in zip(answers, self._questions):
+            answer[:] = np.packbits(columns[column] - low < span).view(np.uint64)
+        inside, turns = np.empty((1 << TOP_LEVELS, words), np.uint64), np.empty((TOP_LEVELS, words), np.uint64)
+        for tree, levels, nodes in self._tops:
+            inside[0] = 2**64 - 1
+            for asked, turn in zip(levels, turns):
+                left, right = inside[: len(asked)], inside[len(asked) : 2 * len(asked)]
+                np.bitwise_and(left, answers.take(asked, axis=0), out=right)
+                left ^= right
+                np.bitwise_or.reduce(right, out=turn)
+            bits = np.unpackbits(turns[: len(levels)].view(np.uint8), axis=1).view(np.uint64)
+            bits <<= np.arange(len(levels), dtype=np.uint64)[:, None]
+            ways = np.bitwise_or.reduce(bits).view(np.uint8)[: len(codes)]
+            total += gather(tree.value, tree.walk(codes, gather(nodes, ways), tree.depth - len(levels)))
+        return total

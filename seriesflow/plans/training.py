@@ -94,7 +94,9 @@ def model_reload_batch_predict(
     fitted.save(store)
     store.commit()
     loaded = Forest.load(Store(spark, store.location))
-    scored = loaded.score(fitted.score(examples.rows, "predicted_before")).selectExpr(
+    rows = fitted.features.with_inputs(examples.rows).withColumnRenamed("inputs", "inputs_before")
+    rows = fitted.score_inputs(loaded.features.with_inputs(rows), "predicted_before", "inputs_before")
+    scored = loaded.score_inputs(rows, "predicted").selectExpr(
         "obs_id", "split", "label AS actual", "predicted_before", "predicted"
     )
     return store.publish("scores", scored.withColumn("feature_count", F.lit(loaded.features.size)))

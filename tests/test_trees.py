@@ -8,7 +8,7 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from seriesflow.models import forest, growing
+from seriesflow.models import cells, forest, growing, trees
 from seriesflow.models.encoding import FeatureSpace
 from seriesflow.models.forest import Forest, Setting
 from seriesflow.operators.features import INDICATOR_COLUMNS, Vocabulary
@@ -102,3 +102,39 @@ def test_the_study_grows_its_untuned_and_tuned_forest_together(spark, tmp_path,
     monkeypatch.setattr(growing.BinnedRows, "grow", lambda *given: depths.append(given[-1]) or grow(*given))
     compared = training.train_compare_and_save(spark, data_dir, initial=Setting(2, 2), grid=[Setting(1, 2)])
     assert compared.count() == 3 and depths == [1] * FOLDS + [2]
+
+
+def test_small_nodes_take_no_job_per_level_and_grow_as_large_ones_do(spark, rows, monkeypatch):
+    space, levels, split = space_with(spark, 4), [], growing.BinnedRows._split_large
+    monkeypatch.setattr(growing.BinnedRows, "_split_large", lambda *given: levels.append(given[-1]) or split(*given))
+    in_tasks = Forest.fit(rows, space, Setting(5, 6)).groves[0].table()
+    assert len(levels) == 1
+
+    monkeypatch.setattr(growing, "SUBTREE_ROWS", 100)
+    monkeypatch.setattr(growing, "WAVE_ROWS", 1000)
+    monkeypatch.setattr(growing, "GROUP_NODES", 8)
+    assert Forest.fit(rows, space, Setting(5, 6)).groves[0].table() == in_tasks
+    assert len(levels) > 3
+
+
+@pytest.fixture
+def coded() -> tuple[cells.Cells, np.ndarray]:
+    random = np.random.default_rng(0)
+    codes = random.integers(0, [32, 32, 3, 40], (3001, 4)).astype(np.uint8)
+    labels = codes[:, :3] @ [50.0, 20.0, 300.0] + 400 * (codes[:, 3] == 7) + random.integers(0, 90, len(codes))
+    return cells.Cells(codes, trees.Binning([list(range(31))] * 3, 40)), labels
+
+
+def grown(held: cells.Cells, labels: np.ndarray, depth: int) -> trees.Tree:
+    tree, all_rows = trees.Tree.root(held.binning), np.arange(len(labels))
+    for splits in held.subtrees(all_rows, 1 + 1j * labels, np.zeros_like(all_rows), depth):
+        tree = tree.split(splits)
+    return tree
+
+
+def test_votes_by_bits_equal_a_walk_from_the_root(coded, monkeypatch):
+    held, labels = coded
+    voters = [trees.Tree.root(held.binning), *(grown(held, labels, depth) for depth in (1, 8, 14))]
+    walked = sum(tree.value[tree.walk(held.codes, np.zeros(len(labels), int), tree.depth)] for tree in voters)
+    monkeypatch.setattr(trees, "WALK_ROWS", 1000)
+    assert np.array_equal(trees.Votes(voters).total(held.codes), walked)
