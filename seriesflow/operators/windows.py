@@ -32,13 +32,15 @@ def moving_average(window: WindowSpec, size: int, least: int, value: str = VOLUM
     """The mean of an integer column over the last `size` rows, the current one included.
 
     It is null with fewer than `least` values. Spark adds up a sliding frame anew for every row; the
-    difference of two running totals costs the same for any size, and is exact for integers.
+    difference of two running totals costs the same for any size, and is exact for integers. Each total has a frame
+    of its own, since the lag of a total would take a second pass over the rows.
     """
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def up_to(aggregate: Column, last: int) -> Column:
+        return F.coalesce(aggregate.over(window.rowsBetween(Window.unboundedPreceding, last)), F.lit(0))
 
     def trailing(aggregate: Column) -> Column:
-        running = F.coalesce(aggregate.over(so_far), F.lit(0))
-        return running - F.lag(running, size, 0).over(window)
+        return up_to(aggregate, Window.currentRow) - up_to(aggregate, -size)
 
     count = trailing(F.count(value))
     return F.when(count >= least, trailing(F.sum(value)) / count)

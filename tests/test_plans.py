@@ -2,7 +2,9 @@
 
 import pytest
 
+from seriesflow.operators import windows
 from seriesflow.operators.joins import attach
+from seriesflow.operators.ordering import RECORDS
 from seriesflow.plans import features, profiling, reads, reports, scoring
 from seriesflow.sources.tables import read_star
 from tests.support import AS_IF_HUGE, plan_of, settings
@@ -76,3 +78,8 @@ def test_a_dimension_beyond_the_size_limit_is_joined_with_salt(spark, sample_dir
     star = read_star(spark, sample_dir)
     plan = plan_of(attach(star.facts, star.holidays, ["holiday_id"], ["record_id"]))
     assert "Broadcast" not in plan and "_salt" in plan
+
+
+def test_lags_and_means_share_one_pass_over_the_sorted_rows(spark, sample_dir):
+    plan = plan_of(windows.with_history(read_star(spark, sample_dir).facts, RECORDS))
+    assert plan.count("Window [") == 1
