@@ -251,31 +251,38 @@ def _cut(rows: DataFrame, series: Series, size: _Size) -> _Cells | None:
     blocks = math.ceil(total / block_rows)
     wanted_cuts = min(total, MAX_CUTS // 2, blocks * CELLS_PER_BLOCK)
     per_cut = min(SAMPLES_PER_CUT, min(total, MAX_CUTS // 2) // wanted_cuts)
-    cuts = _sample_cuts(rows, series, wanted_cuts * per_cut / total, block_rows)[::per_cut]
-    return _Cells(_with_cell(rows, series, cuts), longest_uncut, block_rows, min(blocks, partitions))
+    cuts, owners = _sample_cuts(rows, series, wanted_cuts * per_cut / total, block_rows)
+    return _Cells(_with_cell(rows, series, cuts[::per_cut], owners), longest_uncut, block_rows, min(blocks, partitions))
 
 
-def _sample_cuts(rows: DataFrame, series: Series, fraction: float, block_rows: int) -> list[str]:
-    """A sorted sample of sort keys as JSON, leaving out series that seem to be under half a block."""
+def _sample_cuts(rows: DataFrame, series: Series, fraction: float, block_rows: int) -> tuple[list[str], list[int]]:
+    """A sorted sample of sort keys as JSON, and their `_owner`s, leaving out series that seem under half a block."""
     sample = rows.select(*series.columns).sample(fraction, seed=0).limit(MAX_CUTS)
     by_series = sample.groupBy(*series.keys).agg(F.collect_list(F.struct(*series.columns)).alias("cuts"))
     sizeable = by_series.where(F.size("cuts") >= fraction * block_rows / 2)
     in_order = F.sort_array(F.flatten(F.collect_list("cuts")))
-    return sizeable.agg(F.transform(in_order, lambda cut: F.to_json(cut, _EXACT_TIMES))).first()[0]
+    as_json = F.transform(in_order, lambda cut: F.to_json(cut, _EXACT_TIMES))
+    return tuple(sizeable.agg(as_json, F.collect_set(_owner(series))).first())
 
 
-def _with_cell(rows: DataFrame, series: Series, cuts: Sequence[str]) -> DataFrame:
-    """Add `_cell`, the number of cuts at or below a row.
+def _owner(series: Series) -> Column:
+    """A hash that the rows of one series share."""
+    return F.xxhash64(F.lit(0), *series.keys)
+
+
+def _with_cell(rows: DataFrame, series: Series, cuts: Sequence[str], owners: Sequence[int]) -> DataFrame:
+    """Add `_cell`, the number of cuts at or below a row. A series without cuts is one cell, 0, without a search.
 
     This is a binary search with one projection per step, so that it stays in generated code. Each step
     holds only the cuts that it can visit, so the plan holds every cut once. The result is fenced off,
     or the optimizer would expand the steps into one expression that doubles in size with each.
     """
     cuts_type, found = ArrayType(rows.select(*series.columns).schema), F.col("_found")
-    rows = rows.withColumns({"_key": F.struct(*series.columns), "_found": F.lit(0)})
+    key = F.when(_owner(series).isin(*owners), F.struct(*series.columns))
+    rows = rows.withColumns({"_key": key, "_found": F.lit(0)})
     for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
         visited = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), cuts_type, _EXACT_TIMES)
-        passed = F.get(visited, found) <= F.col("_key")
+        passed = F.col("_key") >= F.get(visited, found)
         rows = rows.withColumn("_found", F.shiftleft(found, 1) + F.when(passed, 1).otherwise(0))
     return with_computed(rows, {"_cell": found}).drop("_key", "_found")
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from seriesflow.operators import windows
+from seriesflow.operators import ordering, windows
 from seriesflow.operators.joins import attach
 from seriesflow.operators.ordering import RECORDS
 from seriesflow.plans import features, profiling, reads, reports, scoring
@@ -83,3 +83,11 @@ def test_a_dimension_beyond_the_size_limit_is_joined_with_salt(spark, sample_dir
 def test_lags_and_means_share_one_pass_over_the_sorted_rows(spark, sample_dir):
     plan = plan_of(windows.with_history(read_star(spark, sample_dir).facts, RECORDS))
     assert plan.count("Window [") == 1
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_short_series_beside_a_long_one_skip_the_search_among_its_cuts(spark):
+    rows = spark.range(50_000).selectExpr("if(id < 49900, 0, id) AS station_id", "id AS date_time", "id AS record_id")
+    placed = ordering._cut(rows, RECORDS, ordering._measure(rows, RECORDS)).rows
+    assert placed.where("station_id > 0").select("_cell").distinct().collect() == [(0,)]
+    assert placed.where("station_id = 0").select("_cell").distinct().count() > 100
