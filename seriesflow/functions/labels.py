@@ -30,4 +30,8 @@ def canonical_doc_id(text: Column) -> Column:
 
 def doc_id_from(prefix: str, number: Column) -> Column:
     """A document id made of 8 given hex digits and a 64-bit number. Distinct numbers never clash."""
-    return F.concat(F.lit(prefix), F.translate(F.lpad(F.hex(number), 16, "0"), "ABCDEF", "abcdef"))
+    digits = F.hex(number)
+    # Unlike `translate`, these work on the bytes and make no string per character.
+    for letter in "ABCDEF":
+        digits = F.replace(digits, F.lit(letter), F.lit(letter.lower()))
+    return F.concat(F.lit(prefix), F.lpad(digits, 16, "0"))

@@ -19,8 +19,12 @@ def without_nan(value: Column) -> Column:
 
 
 def kelvin_to_celsius(kelvin: Column) -> Column:
-    """Degrees Celsius, to two decimals."""
-    return F.round(kelvin - FREEZING_KELVIN, 2)
+    """Degrees Celsius, to two decimals. Spark rounds by way of text, which is slow and needed only near a half."""
+    celsius = kelvin - FREEZING_KELVIN
+    hundredths = F.rint(celsius * 100)
+    clear = (F.abs(celsius * 100 - hundredths) < 0.499) & (F.abs(hundredths) < 1e9)
+    # Adding zero turns a negative zero into a plain one.
+    return F.when(clear, hundredths / 100 + 0.0).otherwise(F.round(celsius, 2))
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:

@@ -1,7 +1,10 @@
 """The physical plans have the shapes that matter on large tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from seriesflow.functions.labels import doc_id_from
+from seriesflow.functions.numbers import kelvin_to_celsius
 from seriesflow.operators import ordering, windows
 from seriesflow.operators.joins import attach
 from seriesflow.operators.ordering import RECORDS
@@ -91,3 +94,12 @@ def test_short_series_beside_a_long_one_skip_the_search_among_its_cuts(spark):
     placed = ordering._cut(rows, RECORDS, ordering._measure(rows, RECORDS)).rows
     assert placed.where("station_id > 0").select("_cell").distinct().collect() == [(0,)]
     assert placed.where("station_id = 0").select("_cell").distinct().count() > 100
+
+
+def test_ids_and_celsius_of_documents_avoid_slow_text_functions_and_stay_the_same(spark):
+    odd = "array(double('NaN'), double('inf'), 1e300, 123456789012.345d, NULL)"
+    rows = spark.range(-5, 400_000).selectExpr("id", f"if(id < 0, get({odd}, int(id + 5)), id / 1000) AS kelvin")
+    made = rows.withColumns({"doc_id": doc_id_from("a", F.col("id")), "celsius": kelvin_to_celsius(F.col("kelvin"))})
+    assert "translate" not in plan_of(made) and "rint" in plan_of(made)
+    same = "doc_id = format_string('a%016x', id) AND string(celsius) <=> string(round(kelvin - 273.15d, 2))"
+    assert made.where(same).count() == rows.count()
