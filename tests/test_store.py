@@ -116,3 +116,15 @@ def test_tidying_leaves_a_much_larger_folder_alone(spark, output):
         store.tidy("ledger")
     assert store.folders("ledger")[:-1] == [large]
     assert store.read("ledger").count() == 200_000 + 2 * (MAX_FOLDERS + 1)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("count", [0, 5000])
+def test_rows_with_a_source_are_computed_once_and_stored_in_ranges(spark, output, count):
+    computed, source = spark.sparkContext.accumulator(0), spark.range(count).repartition(3)
+    rows = source.mapInArrow(lambda batches: (computed.add(len(batch)) or batch for batch in batches), source.schema)
+    table = KeyedTable(Store(spark, output), "table", ["id"])
+    table.reset(rows, source)
+    kept = sorted(table.read().selectExpr("input_file_name() AS file", "id").collect())
+    assert computed.value == count and [row.id for row in kept] == list(range(count))
+    assert len({row.file for row in kept}) == min(count, 8)
