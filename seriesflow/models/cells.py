@@ -137,8 +137,9 @@ def best_splits(sums: np.ndarray, keys: np.ndarray, binning: Binning) -> tuple[n
         gains = left.real * right.real * (means[0] - means[1]) ** 2
         cell = gains.argmax(axis=1)
         best = np.arange(len(cell)), cell
-        chosen["column"], chosen["low"] = column[cell], code[cell] + numeric[cell]
-        chosen["span"], chosen["value"] = spans[cell] * (gains[best] > 0), (whole.imag / whole.real)[:, 0]
+        for name, field in (("column", column), ("low", code + numeric), ("span", spans)):
+            chosen[name] = field[cell] * (gains[best] > 0)
+        chosen["value"] = (whole.imag / whole.real)[:, 0]
         for at, side in enumerate((left, right)):
             chosen["child_values"][:, at], weights[run, at] = means[at][best], side.real[best]
     return splits, weights

@@ -61,8 +61,13 @@ class Binning:
     def encode(self, inputs: pa.Array) -> np.ndarray:
         """The codes of some rows."""
         matrix = as_matrix(inputs)
-        bins = [np.searchsorted(cuts, column) for cuts, column in zip(self.cuts, matrix.T)]
-        return np.column_stack([*bins, matrix[:, len(bins) :] + 1]).astype(self.code_type, order="C")
+        codes = np.empty(matrix.shape, self.code_type)
+        codes[:, len(self.cuts) :] = matrix[:, len(self.cuts) :] + 1
+        for column, cuts in enumerate(map(np.array, self.cuts)):
+            # With so few cuts, comparing with them all is quicker than a search.
+            above = ~(matrix[:, column].copy() <= cuts[~np.isnan(cuts), None])
+            codes[:, column] = above.view(np.uint8).sum(axis=0, dtype=np.uint8)
+        return codes
 
 
 @dataclass(frozen=True)

@@ -4,6 +4,7 @@ import threading
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
@@ -138,3 +139,18 @@ def test_votes_by_bits_equal_a_walk_from_the_root(coded, monkeypatch):
     walked = sum(tree.value[tree.walk(held.codes, np.zeros(len(labels), int), tree.depth)] for tree in voters)
     monkeypatch.setattr(trees, "WALK_ROWS", 1000)
     assert np.array_equal(trees.Votes(voters).total(held.codes), walked)
+
+
+def test_numbers_find_their_bins_without_a_search(monkeypatch):
+    numbers = [-np.inf, -1.0, 0.5, 0.6, 2.0, 7.0, np.inf, np.nan]
+    cuts = [[], [0.5, 2.0], [-np.inf, 2.0, np.inf, np.nan]]
+    expected = [[*(np.searchsorted(own, number) for own in cuts), 0] for number in numbers]
+    inputs = pa.array([[number] * len(cuts) + [-1.0] for number in numbers])
+    monkeypatch.setattr(np, "searchsorted", None)
+    assert trees.Binning(cuts, 4).encode(inputs).tolist() == expected
+
+
+def test_nodes_with_too_many_cells_grow_the_same_in_halves(coded, monkeypatch):
+    together = forest.Grove([grown(*coded, 9)]).table()
+    monkeypatch.setattr(cells, "DENSE_CELLS", 500)
+    assert forest.Grove([grown(*coded, 9)]).table() == together
