@@ -3,7 +3,8 @@
 A weight and a weighted label are the two parts of one complex *amount*, which halves the additions.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import zip_longest
 from typing import NamedTuple
 
@@ -15,6 +16,12 @@ from seriesflow.models.trees import WALK_ROWS, Binning, gather
 DENSE_CELLS = 1 << 20
 # Columns are totalled together while their codes occur in at most this many combinations.
 BUNDLE_CODES = 1024
+# Sorting rows by cell costs as much as adding them up for this many trees, and a product as adding this many rows.
+SORT_COST = 8
+PRODUCT_COST = 256
+# Single precision adds up so many rows of such digits exactly, if no row counts over 16 times.
+PRODUCT_ROWS = 1024
+DIGIT_BITS = 10
 
 SPLIT = np.dtype([("column", "u2"), ("low", "u4"), ("span", "u2"), ("value", "f8"), ("child_values", "f8", 2)])
 
@@ -25,43 +32,63 @@ def runs(length: int, size: int = WALK_ROWS) -> Iterator[slice]:
 
 
 class Cells:
-    """Rows of `codes`, and the `keys` of the cells that they fill: column * `code_limit` + code, in order.
-
-    Each row is listed by its places among those cells, `single`, and among `joint_size` combinations, `joint`.
-    """
+    """Rows of `codes`, and the `keys` of the cells that they fill: column * `code_limit` + code, in order."""
 
     def __init__(self, codes: np.ndarray, binning: Binning) -> None:
-        self.codes, self.binning = codes, binning
-        bundles = _bundles(codes, min(BUNDLE_CODES, len(codes) // codes.shape[1]))
-        *firsts, self.joint_size = np.cumsum([0, *(bundle.size for bundle in bundles)]).tolist()
-        self.joint = np.empty((len(codes), len(bundles)), np.min_scalar_type(self.joint_size))
+        self.codes, self.binning, self.columns = codes, binning, np.ascontiguousarray(codes.T)
+        filled = (np.flatnonzero(np.bincount(own)) for own in self.columns)
+        self.keys = np.concatenate([column * binning.code_limit + own for column, own in enumerate(filled)])
+
+    @cached_property
+    def single(self) -> np.ndarray:
+        """Each row's places among the cells."""
+        single = np.empty(self.codes.shape, np.min_scalar_type(len(self.keys)))
+        for column, own in enumerate(self.columns):
+            single[:, column] = self._places(column, np.arange(int(own.max()) + 1)).astype(single.dtype)[own]
+        return single
+
+    @cached_property
+    def joint(self) -> "_Joint":
+        """Each row's fewer places among combinations of cells."""
+        bundles = _bundles(self.columns.T, min(BUNDLE_CODES, len(self.codes) // len(self.columns)))
+        *firsts, size = np.cumsum([0, *(bundle.size for bundle in bundles)]).tolist()
+        places = np.empty((len(self.codes), len(bundles)), np.min_scalar_type(size))
         keys, sources = [], []
         for at, (bundle, first) in enumerate(zip(bundles, firsts)):
-            np.add(bundle.ids, first, out=self.joint[:, at], dtype=np.int64, casting="unsafe")
+            np.add(bundle.ids, first, out=places[:, at], dtype=np.int64, casting="unsafe")
             filled = np.flatnonzero(np.bincount(bundle.ids))
-            keys += [column * binning.code_limit + code[filled] for column, code in bundle.codes.items()]
+            keys += [column * self.binning.code_limit + code[filled] for column, code in bundle.codes.items()]
             sources += [first + filled] * len(bundle.codes)
         order = np.argsort(keys := np.concatenate(keys))
-        self._sources = np.concatenate(sources)[order]
-        self.keys, self._starts = np.unique(keys[order], return_index=True)
-        self.single = np.empty(codes.shape, np.min_scalar_type(len(self.keys)))
-        for column, own in enumerate(codes.T):
-            places = self.keys.searchsorted(column * binning.code_limit + np.arange(int(own.max()) + 1))
-            self.single[:, column] = places.astype(self.single.dtype)[own]
-
-    def of_joint(self, sums: np.ndarray) -> np.ndarray:
-        """Each node's sums by cell, given those by combination."""
-        return np.add.reduceat(sums.take(self._sources, axis=-1), self._starts, axis=-1)
+        return _Joint(places, size, np.concatenate(sources)[order], keys[order].searchsorted(self.keys))
 
-    def subtrees(self, rows: np.ndarray, amounts: np.ndarray, nodes: np.ndarray, depth: int) -> list[np.ndarray]:
+    def resampled_totals(self, rows: np.ndarray, labels: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """Each tree's sums by cell of some rows, given their labels and the `times` that each tree draws them."""
+        if len(rows) * (times.shape[1] - SORT_COST) > PRODUCT_COST * len(self.keys) and np.isfinite(labels).all():
+            return self._by_products(rows, labels, times)
+        places, size, by_cell = self._listing(len(rows), 1)
+        sums, firsts = np.zeros(times.shape[1] * size, complex), np.arange(times.shape[1])[:, None] * size
+        places = places.take(rows, axis=0).T.astype(np.int64, order="C")
+        for trees in runs(len(firsts), max(1, WALK_ROWS // len(rows))):
+            weights = times.T[trees].astype(float, order="C")
+            amounts = np.empty(weights.size, complex)
+            amounts.real, amounts.imag = weights.ravel(), (weights * labels).ravel()
+            for place in places:
+                np.add.at(sums, (firsts[trees] + place).ravel(), amounts)
+        return by_cell(sums.reshape(-1, size))
+
+    def subtrees(
+        self, rows: np.ndarray, amounts: np.ndarray, nodes: np.ndarray, depth: int, sums: np.ndarray | None = None
+    ) -> list[np.ndarray]:
         """The splits of up to `depth` levels, from the `nodes` that the given rows are in, which count from 0.
 
-        Of two children only the lighter is totalled: the other has the rest of the parent's sums.
+        Of two children only the lighter is totalled: the other has the rest of the parent's `sums`.
         """
         levels, count = [], int(nodes.max()) + 1
-        if self._too_many(count):
+        if self.too_many(count):
             return self._in_halves(rows, amounts, nodes, depth)
-        sums = self._totals(rows, amounts, nodes, np.arange(count))
+        if sums is None:
+            sums = self._totals(rows, amounts, nodes, np.arange(count))
         while True:
             splits, weights = best_splits(sums, self.keys, self.binning)
             levels.append(splits)
@@ -73,16 +100,46 @@ class Cells:
                 rows, amounts, nodes = rows[kept], amounts[kept], gather(np.cumsum(made) - 1, nodes[kept])
                 splits, weights, sums = splits[made], weights[made], sums[made]
             self._descend(rows, nodes, splits)
-            if self._too_many(2 * len(splits)):
+            if self.too_many(2 * len(splits)):
                 return levels + self._in_halves(rows, amounts, nodes, depth - len(levels))
             lighter = 2 * np.arange(len(splits)) + weights.argmin(axis=1)
             totalled, parents = self._totals(rows, amounts, nodes, lighter), sums
             sums = np.empty((2 * len(splits), len(self.keys)), complex)
             sums[lighter], sums[lighter ^ 1] = totalled, np.subtract(parents, totalled, out=parents)
 
-    def _too_many(self, nodes: int) -> bool:
+    def too_many(self, nodes: int) -> bool:
+        """Whether the sums of so many nodes are too large to be held at once."""
         return nodes > 1 and nodes * len(self.keys) > DENSE_CELLS
 
+    def _places(self, column: int, codes: np.ndarray) -> np.ndarray:
+        return self.keys.searchsorted(column * self.binning.code_limit + codes)
+
+    def _listing(self, rows: int, nodes: int) -> tuple[np.ndarray, int, Callable[[np.ndarray], np.ndarray]]:
+        """The places by which so many rows are added up soonest, their number, and the way from there to cells."""
+        if rows * (len(self.columns) - self.joint.places.shape[1]) > nodes * len(self.joint.sources):
+            return self.joint.places, self.joint.size, self.joint.by_cell
+        return self.single, len(self.keys), np.asarray
+
+    def _by_products(self, rows: np.ndarray, labels: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """Total a cell for all trees by one matrix product. A later column's fullest cell has the rest of the whole."""
+        digits, units = _digits(labels)
+        sums, times = np.zeros((len(self.keys), len(units), times.shape[1])), np.ascontiguousarray(times)
+        for column, own in enumerate(self.codes.take(rows, axis=0).T.copy()):
+            order, counts = own.argsort(kind="stable"), np.bincount(own)
+            places, counts = self._places(column, np.flatnonzero(counts)), counts[counts > 0]
+            fullest = int(places[counts.argmax()]) if column else None
+            for place, count, end in zip(places.tolist(), counts.tolist(), counts.cumsum().tolist()):
+                if place == fullest:
+                    continue
+                for start in range(end - count, end, PRODUCT_ROWS):
+                    inside = order[start : min(end, start + PRODUCT_ROWS)]
+                    sums[place] += digits.take(inside, axis=0).T @ times.take(inside, axis=0).astype(np.float32)
+            if fullest is None:
+                whole = sums[places].sum(axis=0)
+            else:
+                sums[fullest] = whole - sums[places].sum(axis=0)
+        return sum(unit * sums[:, at].T for at, unit in enumerate(units))
+
     def _in_halves(self, rows: np.ndarray, amounts: np.ndarray, nodes: np.ndarray, depth: int) -> list[np.ndarray]:
         """Grow each half of the nodes over just the cells that its rows fill."""
         halves, early = [], nodes <= nodes.max() // 2
@@ -104,14 +161,13 @@ class Cells:
         """The sums by cell of the `wanted` nodes, of which each pair of children has one at least."""
         is_wanted = np.bincount(wanted, minlength=2 * len(wanted)) > 0
         picked = np.flatnonzero(gather(is_wanted, nodes))
-        bundled = len(picked) * (self.single.shape[1] - self.joint.shape[1]) > len(wanted) * len(self._sources)
-        places, size = (self.joint, self.joint_size) if bundled else (self.single, len(self.keys))
+        places, size, by_cell = self._listing(len(picked), len(wanted))
         sums, firsts = np.zeros(len(wanted) * size, complex), (np.cumsum(is_wanted) - 1) * size
         for run in runs(len(picked)):
             first, own = gather(firsts, gather(nodes, picked[run])), gather(amounts, picked[run])
             for place in places.take(gather(rows, picked[run]), axis=0).T:
                 np.add.at(sums, first + place, own)
-        return self.of_joint(sums.reshape(-1, size)) if bundled else sums.reshape(-1, size)
+        return by_cell(sums.reshape(-1, size))
 
 
 def best_splits(sums: np.ndarray, keys: np.ndarray, binning: Binning) -> tuple[np.ndarray, np.ndarray]:
@@ -145,6 +201,30 @@ def best_splits(sums: np.ndarray, keys: np.ndarray, binning: Binning) -> tuple[n
     return splits, weights
 
 
+def _digits(labels: np.ndarray) -> tuple[np.ndarray, list[complex]]:
+    """Each row's amount as a few small whole numbers, and the unit of each: its weight, then its label's digits."""
+    digits, units = [np.ones(len(labels))], [1 + 0j]
+    while largest := np.abs(labels).max():
+        unit = 2.0 ** (int(np.frexp(largest)[1]) - DIGIT_BITS)
+        digits.append(np.trunc(labels / unit))
+        units.append(1j * unit)
+        labels = labels - digits[-1] * unit
+    return np.stack(digits, axis=1, dtype=np.float32), units
+
+
+class _Joint(NamedTuple):
+    """Rows by their `places` among `size` combinations. `sources` lists those of each cell, from its start on."""
+
+    places: np.ndarray
+    size: int
+    sources: np.ndarray
+    starts: np.ndarray
+
+    def by_cell(self, sums: np.ndarray) -> np.ndarray:
+        """Each node's sums by cell, given those by combination."""
+        return np.add.reduceat(sums.take(self.sources, axis=-1), self.starts, axis=-1)
+
+
 class _Bundle(NamedTuple):
     """Some columns as one: each row's id among `size` combinations, and per column each combination's code."""
 

@@ -5,7 +5,7 @@
 2. Once the rows of a node fit in a task, Spark shuffles them there, and the task grows all that lies below.
 
 Resamples of many rows mostly agree on their best split. So a node is known by its *region*, whichever trees have
-it, and its rows are found and shuffled once for all of them.
+it, and its rows are found, shuffled, totalled and divided once for all of them.
 """
 
 import math
@@ -13,14 +13,15 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, pairwise, starmap
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from seriesflow.models.cells import DENSE_CELLS, SPLIT, Cells, best_splits, runs
-from seriesflow.models.trees import Binning, Tree, gather
+from seriesflow.models.cells import DENSE_CELLS, SORT_COST, SPLIT, Cells, best_splits, runs
+from seriesflow.models.trees import WALK_ROWS, Binning, Tree, gather
 
 # A group gets the cells of at most this many nodes, counting a node once per tree and partition.
 GROUP_NODES = 8192
@@ -29,8 +30,18 @@ LEAST_SUBTREE_ROWS = 100_000
 SUBTREE_ROWS = 1_000_000
 # Where trees disagree, a row lies in many nodes. They are shuffled in waves of about this many rows per partition.
 WAVE_ROWS = 2_000_000
+# In a task, a node is split on its own while it has this many rows, counted once per tree. Lesser ones go in bulk.
+SHARED_ROWS = 16_384
+# Subtrees grow in bulk while their widest levels have about this many cells, which stay in the CPU cache.
+BULK_CELLS = 1 << 18
+# A task takes nodes in turns where they list more rows than this together.
+LISTED_ROWS = 2_000_000
+# The resamples of so many rows are held at once.
+RESAMPLED_ROWS = 65_536
 
 _BLOCK = "codes binary, labels binary, draws binary"
+# A node's place has a bit for each step of the way to it.
+_PLACE_BITS = np.finfo(float).nmant
 _POISSON_SHARES = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)])
 # How often a row is drawn, for each value of 16 random bits.
 TIMES_DRAWN = _POISSON_SHARES.searchsorted((np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
@@ -43,7 +54,7 @@ Piece = tuple[int, Path, Sequence[bytes]]
 
 def bootstrap(draws: np.ndarray, seed: int) -> np.ndarray:
     """How often each row is in a tree's resample. It follows from the row's random `draw`, wherever the row lies."""
-    return gather(TIMES_DRAWN, (draws.view(np.uint64) * _factor(seed) >> np.uint64(48)).view(np.int64))
+    return _times_drawn(draws, _factor(seed))[:, 0]
 
 
 @dataclass
@@ -122,9 +133,9 @@ class BinnedRows:
                 return
             cells = Cells(codes, binning)
             for at, rows in _rows_at([node.path for node in shared.value], codes):
-                seeds = list(shared.value[at].paths)
-                for group in runs(len(seeds), group_trees):
-                    sums = _resampled_totals(cells, rows, labels, draws, seeds[group])
+                factors = np.concatenate(list(map(_factor, shared.value[at].paths)))
+                for group in runs(len(factors), group_trees):
+                    sums = _resampled_totals(cells, rows, labels, draws, factors[group])
                     filled = sums.real.any(axis=0)
                     values = (at, group.start, cells.keys[filled].tobytes(), sums[:, filled].tobytes())
                     yield pa.record_batch([[value] for value in values], ["node", "first", "keys", "sums"])
@@ -174,12 +185,7 @@ class BinnedRows:
         def finish(blocks: pa.Table) -> pa.Table:
             codes, labels, draws = _unpacked(blocks.to_batches(), binning)
             cells, roots = Cells(codes, binning), shared.value[blocks["batch"][0].as_py()].roots
-            grown = {}
-            for at, rows in _rows_at([path for _, path in roots], codes):
-                seed, path = roots[at]
-                rows, amounts = _resample(rows, labels, draws, seed)
-                levels = cells.subtrees(rows, amounts, np.zeros_like(rows), max_depth - len(path))
-                grown[at] = [splits.tobytes() for splits in levels]
+            grown = _Subtrees(cells, labels, draws, roots, max_depth).grow()
             batch = pa.repeat(blocks["batch"][0], len(grown))
             return pa.table({"batch": batch, "root": list(grown), "levels": list(grown.values())})
 
@@ -191,6 +197,132 @@ class BinnedRows:
             shared.destroy()
 
 
+class _Shared(NamedTuple):
+    """The `rows` of a node in a task. Per tree that has it: its root, its place from left to right, its sums."""
+
+    path: Path
+    rows: np.ndarray
+    roots: np.ndarray
+    places: np.ndarray
+    sums: np.ndarray
+
+
+class _Subtrees:
+    """The subtrees below the `roots` of a batch, which grow together wherever they have the same node."""
+
+    def __init__(
+        self, cells: Cells, labels: np.ndarray, draws: np.ndarray, roots: Sequence[tuple[int, Path]], max_depth: int
+    ) -> None:
+        self.cells, self.labels, self.draws, self.max_depth = cells, labels, draws, max_depth
+        self.paths, self.factors = [path for _, path in roots], np.concatenate([_factor(seed) for seed, _ in roots])
+        self._found = defaultdict(list)
+
+    def grow(self) -> dict[int, list[bytes]]:
+        """For the number of each root, the packed splits of each level from there down."""
+        alike, grown = defaultdict(list), defaultdict(list)
+        for root, path in enumerate(self.paths):
+            alike[len(path), frozenset(_region(path).items())].append(root)
+        groups = list(map(np.array, alike.values()))
+        for at, rows in _rows_at([self.paths[group[0]] for group in groups], self.cells.columns.T):
+            for run in runs(len(groups[at]), max(1, DENSE_CELLS // len(self.cells.keys))):
+                roots = groups[at][run]
+                self._below(_Shared(self.paths[roots[0]], rows, roots, np.zeros(len(roots)), self._sums(rows, roots)))
+        for depth in sorted(self._found):
+            roots, places, splits = map(np.concatenate, zip(*self._found.pop(depth)))
+            order = np.lexsort((places, roots))
+            for own in _stretches(roots[order]):
+                grown[int(roots[order[own.start]])].append(splits[order[own]].tobytes())
+        return grown
+
+    def _sums(self, rows: np.ndarray, roots: np.ndarray) -> np.ndarray:
+        return _resampled_totals(self.cells, rows, self.labels, self.draws, self.factors[roots])
+
+    def _below(self, top: _Shared) -> None:
+        """Grow all below a node, in turns of nodes of one depth."""
+        turns = [[top]]
+        while turns:
+            nodes, sizeable, lesser = turns.pop(), [], []
+            for node in nodes:
+                pays = len(node.rows) >= max(SHARED_ROWS / len(node.roots), len(self.cells.keys))
+                (sizeable if pays and len(node.path) < _PLACE_BITS else lesser).append(node)
+            listed = sum(len(node.rows) for node in sizeable) + sum(len(node.rows) * len(node.roots) for node in lesser)
+            if len(nodes[0].path) + 1 == self.max_depth:
+                roots, places, sums = _by_tree(nodes)
+                self._found[self.max_depth - 1].append((roots, places, self._best(sums)))
+            elif len(nodes) > 1 and (listed > LISTED_ROWS or self.cells.too_many(sum(len(n.roots) for n in nodes))):
+                turns += [nodes[: len(nodes) // 2], nodes[len(nodes) // 2 :]]
+            else:
+                if lesser:
+                    self._in_bulk(lesser)
+                if sizeable:
+                    turns += filter(None, self._split(sizeable))
+
+    def _best(self, sums: np.ndarray) -> np.ndarray:
+        return best_splits(sums, self.cells.keys, self.cells.binning)[0]
+
+    def _split(self, nodes: Sequence[_Shared]) -> tuple[list[_Shared], list[_Shared]]:
+        """Split nodes until their children list many rows. Give the nodes that have to wait, and the children."""
+        roots, places, sums = _by_tree(nodes)
+        splits, agreed = self._best(sums), defaultdict(list)
+        owners = (at for at, node in enumerate(nodes) for _ in node.roots)
+        for tree, (owner, (column, low, span)) in enumerate(zip(owners, splits[["column", "low", "span"]].tolist())):
+            if span:
+                agreed[owner, (column, low, span)].append(tree)
+        waiting, children, done, listed = [], defaultdict(list), np.ones(len(roots), bool), 0
+        for (owner, split), trees in agreed.items():
+            node = _Shared(nodes[owner].path, nodes[owner].rows, roots[trees], places[trees], sums[trees])
+            if listed > 2 * LISTED_ROWS:
+                waiting.append(node)
+                done[trees] = False
+                continue
+            listed += len(node.rows)
+            for child in self._children(node, *split):
+                children[frozenset(_region(child.path).items())].append(child)
+        self._found[len(nodes[0].path)].append((roots[done], places[done], splits[done]))
+        return waiting, [_Shared(alike[0].path, alike[0].rows, *_by_tree(alike)) for alike in children.values()]
+
+    def _children(self, node: _Shared, column: int, low: int, span: int) -> Iterator[_Shared]:
+        """Both sides of a split. Only the smaller is totalled: the other has the rest of the node's sums."""
+        goes_right = gather(self.cells.columns[column], node.rows) - low < span
+        sides = node.rows.compress(~goes_right), node.rows.compress(goes_right)
+        smaller = min(sides, key=len)
+        totalled = self._sums(smaller, node.roots)
+        for right, rows in zip((False, True), sides):
+            way = (*node.path, (column, low, span, right))
+            sums = totalled if rows is smaller else node.sums - totalled
+            yield _Shared(way, rows, node.roots, node.places + right * 0.5 ** len(way), sums)
+
+    def _in_bulk(self, nodes: Sequence[_Shared]) -> None:
+        """Grow all below some nodes, many at once, each tree on its own list of the rows that it draws."""
+        (roots, places, sums), depth, drawn, first = _by_tree(nodes), len(nodes[0].path), [], 0
+        for node in nodes:
+            times = _times_drawn(gather(self.draws, node.rows), self.factors[node.roots]).T
+            trees, at = np.nonzero(times)
+            drawn.append((gather(node.rows, at), times[trees, at], first + trees))
+            first += len(node.roots)
+        rows, times, owners = map(np.concatenate, zip(*drawn))
+        starts = owners.searchsorted(np.arange(len(roots) + 1))
+        widest = np.minimum(np.diff(starts), min(len(rows), 1 << (self.max_depth - depth - 1)))
+        for own in _stretches(widest.cumsum() * len(self.cells.keys) // BULK_CELLS):
+            run = slice(starts[own.start], starts[own.stop])
+            amounts = times[run] * (1 + 1j * gather(self.labels, rows[run]))
+            levels = self.cells.subtrees(rows[run], amounts, owners[run] - own.start, self.max_depth - depth, sums[own])
+            tops = np.arange(own.start, own.stop)
+            for level, splits in enumerate(levels, depth):
+                self._found[level].append((roots[tops], places[tops], splits))
+                tops = np.repeat(tops[splits["span"] > 0], 2)
+
+
+def _stretches(values: np.ndarray) -> Iterator[slice]:
+    """The stretches of equal values."""
+    return starmap(slice, pairwise([0, *np.flatnonzero(np.diff(values)) + 1, len(values)]))
+
+
+def _by_tree(nodes: Sequence[_Shared]) -> list[np.ndarray]:
+    """The roots, the places and the sums of some nodes, end to end."""
+    return list(map(np.concatenate, zip(*((node.roots, node.places, node.sums) for node in nodes))))
+
+
 @lru_cache(4096)
 def _factor(seed: int) -> np.ndarray:
     return np.random.SeedSequence(seed % 2**64).generate_state(1, np.uint64) | np.uint64(1)
@@ -236,30 +368,28 @@ def _rows_at(paths: Sequence[Path], codes: np.ndarray) -> Iterator[tuple[int, np
     return below(sorted(range(len(paths)), key=paths.__getitem__), np.arange(len(codes)), 0)
 
 
-def _resample(rows: np.ndarray, labels: np.ndarray, draws: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Those of the rows that a tree draws, and their amounts."""
-    times = np.concatenate([bootstrap(draws.take(rows[run]), seed) for run in runs(len(rows))])
-    drawn = np.flatnonzero(times > 0)
-    rows, amounts = rows.take(drawn), np.empty(len(drawn), complex)
-    for run in runs(len(rows)):
-        amounts.real[run] = times.take(drawn[run])
-        np.multiply(amounts.real[run], labels.take(rows[run]), out=amounts.imag[run])
-    return rows, amounts
+def _times_drawn(draws: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """How often each row is drawn, with a column for the factor of each tree's seed."""
+    if len(factors) <= SORT_COST:
+        # NumPy is slow along a short last axis.
+        return gather(TIMES_DRAWN, (factors[:, None] * draws.view(np.uint64) >> np.uint64(48)).view(np.int64)).T
+    times = np.empty((len(draws), len(factors)), np.uint8)
+    for run in runs(len(draws), max(1, WALK_ROWS // len(factors))):
+        bits = draws[run, None].view(np.uint64) * factors
+        bits >>= np.uint64(48)
+        TIMES_DRAWN.take(bits.view(np.int64), out=times[run], mode="wrap")
+    return times
 
 
 def _resampled_totals(
-    cells: Cells, rows: np.ndarray, labels: np.ndarray, draws: np.ndarray, seeds: Sequence[int]
+    cells: Cells, rows: np.ndarray, labels: np.ndarray, draws: np.ndarray, factors: np.ndarray
 ) -> np.ndarray:
     """For each tree, the sums by cell of its resample of one node's rows."""
-    sums = np.zeros((len(seeds), cells.joint_size), complex)
-    for run in runs(len(rows)):
-        places = cells.joint.take(rows[run], axis=0).T.astype(np.int64, order="C")
-        once, own = 1 + 1j * labels.take(rows[run]), draws.take(rows[run])
-        for total, seed in zip(sums, seeds):
-            amounts = once * bootstrap(own, seed)
-            for place in places:
-                np.add.at(total, place, amounts)
-    return np.stack(list(map(cells.of_joint, sums)))
+    sums = np.zeros((len(factors), len(cells.keys)), complex)
+    for run in runs(len(rows), math.ceil(len(rows) / math.ceil(len(rows) / RESAMPLED_ROWS))):
+        own = rows[run]
+        sums += cells.resampled_totals(own, gather(labels, own), _times_drawn(gather(draws, own), factors))
+    return sums
 
 
 def _added_up(cells: np.ndarray, amounts: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:

@@ -154,3 +154,47 @@ def test_nodes_with_too_many_cells_grow_the_same_in_halves(coded, monkeypatch):
     together = forest.Grove([grown(*coded, 9)]).table()
     monkeypatch.setattr(cells, "DENSE_CELLS", 500)
     assert forest.Grove([grown(*coded, 9)]).table() == together
+
+
+@pytest.mark.parametrize("step", [1, 2**-20 + 2**-2])
+def test_many_trees_are_totalled_exactly_without_adding_row_by_row(coded, monkeypatch, step):
+    held, labels = coded[0], (coded[1] - 1500) * step
+    times = np.random.default_rng(1).integers(0, growing.TIMES_DRAWN.max() + 1, (len(labels), 40), np.uint8)
+    column, code = np.divmod(held.keys, held.binning.code_limit)
+    expected = (times.T * (1 + 1j * labels)) @ (held.codes[:, column] == code)
+    assert np.array_equal(held.resampled_totals(np.arange(len(labels)), labels, times[:, :3]), expected[:3])
+    monkeypatch.setattr(cells.Cells, "_listing", None)
+    assert np.array_equal(held.resampled_totals(np.arange(len(labels)), labels, times), expected)
+
+
+def grown_together(held: cells.Cells, labels: np.ndarray, roots: list, depth: int) -> tuple[dict, np.ndarray]:
+    draws = np.random.default_rng(1).integers(-(2**63), 2**63, len(labels))
+    return growing._Subtrees(held, labels, draws, roots, depth).grow(), draws
+
+
+@pytest.mark.parametrize(
+    ("shared_rows", "dense_cells", "listed_rows"), [(1, 2**20, 10**6), (2000, 2**20, 500), (300, 500, 10**6)]
+)
+def test_subtrees_grow_together_as_each_does_alone(coded, monkeypatch, shared_rows, dense_cells, listed_rows):
+    (held, labels), steps = coded, ((0, 8, 24, True), (1, 20, 12, False))
+    roots = [(seed, [(), steps[:1], steps, steps[::-1]][seed % 4]) for seed in range(48)]
+    monkeypatch.setattr(growing, "SHARED_ROWS", shared_rows)
+    monkeypatch.setattr(growing, "LISTED_ROWS", listed_rows)
+    for module in (growing, cells):
+        monkeypatch.setattr(module, "DENSE_CELLS", dense_cells)
+    together, draws = grown_together(held, labels, roots, 7)
+    for at, inside in growing._rows_at([path for _, path in roots], held.codes):
+        seed, path = roots[at]
+        drawn = np.repeat(inside, growing.bootstrap(draws[inside], seed))
+        alone = held.subtrees(drawn, 1 + 1j * labels[drawn], np.zeros_like(drawn), 7 - len(path))
+        assert together[at] == [splits.tobytes() for splits in alone]
+
+
+def test_trees_that_agree_total_their_rows_once_for_all(coded, monkeypatch):
+    held, totalled, total = coded[0], [], cells.Cells.resampled_totals
+    labels = 1000.0 * (held.codes[:, 0] > 15) + 100 * (held.codes[:, 1] > 15) + 10 * (held.codes[:, 2] > 0)
+    monkeypatch.setattr(cells.Cells, "resampled_totals", lambda *given: totalled.append(given[1]) or total(*given))
+    monkeypatch.setattr(cells.Cells, "subtrees", None)
+    together, _ = grown_together(held, labels, [(seed, ()) for seed in range(50)], 3)
+    assert [len(levels) for levels in together.values()] == [3] * 50
+    assert len(totalled) == 4 and sum(map(len, totalled)) <= 2 * len(labels)
