@@ -143,10 +143,8 @@ def _headed(deliveries: DataFrame) -> DataFrame:
 
 def _loose_headers(files: LooseFiles) -> DataFrame:
     """The names in each loose file's first non-empty line, and its number."""
-    firsts = files.lines.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
-    headers = attach(files.lines, materialize(firsts), LINE_ID, LINE_ID, "inner")
     names = F.transform(split_fields(F.col("line")), field_text).alias("header")
-    return materialize(headers.select("file_id", F.col("line_no").alias("header_no"), names))
+    return materialize(files.first_lines.select("file_id", F.col("line_no").alias("header_no"), names))
 
 
 def _column_texts(deliveries: Deliveries, names: Sequence[str]) -> DataFrame:

@@ -54,6 +54,23 @@ class LooseFiles:
         A task numbers the lines of its split as it reads them, and they are stored with those numbers. The
         running total of a file's splits then gives each line its place, so the lines are not shuffled.
         """
+        return _numbered(self._stored.where("filled"), self._splits, ["file_id", "split"])
+
+    @cached_property
+    def first_lines(self) -> DataFrame:
+        """Of `lines`, the first of each file.
+
+        The totals of the splits tell where those are stored, so the scan skips what lies before and after them.
+        """
+        opening = self._splits.where("filled_before = 0 AND first_filled IS NOT NULL")
+        opening = opening.withColumnRenamed("first_filled", "read_no")
+        low, high = opening.agg(F.min("read_no"), F.max("read_no")).first()
+        near = self._stored.where(F.col("read_no").between(low, high))
+        return _numbered(near, opening, ["file_id", "split", "read_no"])
+
+    @cached_property
+    def _stored(self) -> DataFrame:
+        """All lines as they were read, `filled` unless empty. `read_no` rises by one within a `split`."""
         oldest = self.listing.agg(F.min("version.written")).first()[0]
         recent = self.text.where(F.unix_micros("_metadata.file_modification_time") >= F.lit(oldest))
         read = recent.select(
@@ -62,10 +79,22 @@ class LooseFiles:
             F.monotonically_increasing_id().alias("read_no"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
-        stored = materialize(read)
+        return materialize(read.withColumn("filled", F.col("line") != ""))
 
-        splits = stored.groupBy("file_id", "split").agg(F.min("read_no").alias("first"), F.count("*").alias("lines"))
+    @cached_property
+    def _splits(self) -> DataFrame:
+        """Per split, the `read_no` of its `first` and `first_filled` line, and its file's lines `before` it."""
+        splits = self._stored.groupBy("file_id", "split").agg(
+            F.min("read_no").alias("first"),
+            F.min(F.when(F.col("filled"), F.col("read_no"))).alias("first_filled"),
+            F.count("*").alias("lines"),
+            F.count_if("filled").alias("filled_lines"),
+        )
         listed = materialize(splits.join(self.listing.select("file_id", "station_id"), "file_id"))
-        placed = materialize(carried(listed, Series(("split",), ("file_id",)), totals={"before": F.col("lines")}))
-        numbered = attach(stored.where("line != ''"), placed, ["file_id", "split"], ["read_no"], "inner")
-        return numbered.selectExpr("file_id", "station_id", "before + read_no - first + 1 AS line_no", "line")
+        totals = {"before": F.col("lines"), "filled_before": F.col("filled_lines")}
+        return materialize(carried(listed, Series(("split",), ("file_id",)), totals=totals))
+
+
+def _numbered(stored: DataFrame, splits: DataFrame, keys: list[str]) -> DataFrame:
+    placed = attach(stored, splits, keys, ["read_no"], "inner")
+    return placed.selectExpr("file_id", "station_id", "before + read_no - first + 1 AS line_no", "line")

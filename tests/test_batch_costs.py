@@ -13,19 +13,11 @@ from seriesflow.sources.store import Store
 from seriesflow.sources.tables import read_table, table_path
 from seriesflow.streaming import live_scoring, model_refresh, runner, series
 from tests import made_up
-from tests.support import settings
+from tests.support import rows_scanned, settings
 
 MANY_FILES = {"spark.sql.adaptive.enabled": False}
 
 
-def rows_scanned(result) -> int:
-    """Run a plan, and count the rows that its Parquet scans decode."""
-    result.collect()
-    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
-    files = [scans.apply(at) for at in range(scans.size()) if "parquet" in scans.apply(at).nodeName()]
-    return sum(scan.metrics().apply("numOutputRows").value() for scan in files)
-
-
 def test_history_keeps_200_documents_a_station_and_rewrites_only_the_senders(spark, sample_dir, output):
     store, documents = Store(spark, output), read_table(spark, sample_dir, "traffic_docs")
     sizes = dict(documents.groupBy("station_id").count().collect())

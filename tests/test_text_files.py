@@ -9,10 +9,11 @@ from seriesflow.plans import csv_loads
 from seriesflow.schemas import READING_COLUMNS
 from seriesflow.sources import text_files
 from seriesflow.sources.loose_files import LooseFiles
+from seriesflow.sources.scratch import materialize
 from seriesflow.sources.store import Store
 from seriesflow.sources.tables import read_table
 from tests import made_up
-from tests.support import assert_same_rows, rows_of, settings, stored, without
+from tests.support import AS_IF_HUGE, assert_same_rows, rows_of, rows_scanned, settings, stored, without
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 8_000, "spark.sql.files.openCostInBytes": 1}
 READINGS = made_up.hourly_readings(7, datetime(2013, 1, 1), 1000)
@@ -42,6 +43,28 @@ def test_one_file_is_read_by_many_tasks_and_numbered_in_file_order(spark, tmp_pa
     assert rows_of(csv_loads.load_csv_file(spark, str(file), output).orderBy("line_no")) == loaded
 
 
+def test_finding_the_header_takes_no_pass_over_the_lines(spark, tmp_path, monkeypatch):
+    (file := tmp_path / "counts.csv").write_text(made_up.as_csv(READINGS))
+    scanned = []
+    monkeypatch.setattr(csv_lines, "materialize", lambda rows: scanned.append(rows_scanned(rows)) or materialize(rows))
+    with settings(spark, SMALL_SPLITS | {"spark.sql.adaptive.enabled": False}):
+        assert csv_lines.check_lines(LooseFiles.under(spark, str(file))).count() == len(READINGS)
+    assert 0 < sum(scanned) < len(READINGS) / 4
+
+
+@pytest.mark.parametrize("sizes", [{}, AS_IF_HUGE])
+def test_the_header_is_the_first_line_with_text_in_whichever_split(spark, tmp_path, sizes):
+    # Made up for the test: files without text, splits of only empty lines, and lines that come twice.
+    contents = ["", "\n\r\n", "\r\n" * 9000 + "temp\n\n1\n1", "temp\n" + "\n" * 9000 + "temp\n2\n", " \n3\n", "temp"]
+    for station, content in enumerate(contents):
+        (folder := tmp_path / f"station_id={station}").mkdir()
+        (folder / "counts.csv").write_bytes(content.encode())
+    with settings(spark, SMALL_SPLITS | sizes):
+        lines = csv_lines.check_lines(LooseFiles.under(spark, str(tmp_path)))
+        found = sorted(lines.select("station_id", "line_no", "temp").collect())
+    assert found == [(2, 9003, 1), (2, 9004, 1), (3, 9002, None), (3, 9003, 2), (4, 2, None)]
+
+
 def test_a_new_file_is_loaded_and_a_grown_one_refused(spark, tmp_path, output):
     (folder := tmp_path / "delivered").mkdir()
     (folder / "a.csv").write_text(made_up.as_csv(READINGS[:1]))
