@@ -18,27 +18,32 @@ from seriesflow.schemas import VOLUME
 from seriesflow.sources.scratch import materialize
 
 
-def facts_by_hour(facts: DataFrame) -> DataFrame:
-    """Traffic figures per `hour_of_day`."""
-    return _with_mean(_totals(facts, F.hour("date_time").alias("hour_of_day")))
+def facts_by_hour(facts: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Traffic figures per `hour_of_day`. Known `totals` per hour save reading the facts."""
+    return _with_mean(_totals(facts, _hour_of_day()) if totals is None else totals)
 
 
-def facts_by_holiday(star: Star) -> DataFrame:
-    """Traffic figures per `holiday_name`."""
-    return _by_label(star.facts, star.holidays, HOLIDAYS)
+def facts_by_holiday(star: Star, totals: DataFrame | None = None) -> DataFrame:
+    """Traffic figures per `holiday_name`. Known `totals` per holiday id save reading the facts."""
+    return _by_label(star.facts, star.holidays, HOLIDAYS, totals)
 
 
-def facts_by_weather(star: Star) -> DataFrame:
-    """Traffic figures per `weather_main` and `weather_description`."""
-    return _by_label(star.facts, star.weather, WEATHER)
+def facts_by_weather(star: Star, totals: DataFrame | None = None) -> DataFrame:
+    """Traffic figures per `weather_main` and `weather_description`. Known `totals` per id save reading the facts."""
+    return _by_label(star.facts, star.weather, WEATHER, totals)
 
 
 def star_reports(star: Star) -> dict[str, DataFrame]:
-    """The star's three stored reports by name. Only the one by holiday shows extremes."""
+    """The star's three stored reports by name, from one pass over the facts.
+
+    Only the one by holiday shows extremes.
+    """
+    facts = star.facts.select(_hour_of_day(), HOLIDAYS.id, WEATHER.id, VOLUME)
+    hours, holidays, weather = _totals_by_each(facts, "hour_of_day", HOLIDAYS.id, WEATHER.id)
     return {
-        "by_hour": facts_by_hour(star.facts).drop("min_traffic", "max_traffic"),
-        "by_holiday": facts_by_holiday(star),
-        "by_weather": facts_by_weather(star).drop("min_traffic", "max_traffic"),
+        "by_hour": facts_by_hour(star.facts, hours).drop("min_traffic", "max_traffic"),
+        "by_holiday": facts_by_holiday(star, holidays),
+        "by_weather": facts_by_weather(star, weather).drop("min_traffic", "max_traffic"),
     }
 
 
@@ -99,6 +104,24 @@ def stacked(**reports: tuple[DataFrame, str, str | None]) -> DataFrame:
     )
 
 
+def _hour_of_day() -> Column:
+    return F.hour("date_time").alias("hour_of_day")
+
+
+def _totals_by_each(rows: DataFrame, *keys: str) -> list[DataFrame]:
+    """The `_totals` by each of several integer keys on its own, from a single scan of the rows.
+
+    The keys are stacked rather than combined, so there are only as many groups as in the separate totals.
+    """
+    one_key_each = rows.select(VOLUME, F.posexplode(F.array(*keys)).alias("_by", "_key"))
+    totals = materialize(_totals(one_key_each, F.col("_by"), F.col("_key")))
+    figures = totals.drop("_by", "_key").columns
+    return [
+        totals.where(F.col("_by") == at).select(F.col("_key").cast(rows.schema[key].dataType).alias(key), *figures)
+        for at, key in enumerate(keys)
+    ]
+
+
 def _totals(rows: DataFrame, *keys: Column) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.sum(VOLUME).alias("volume_sum"),
@@ -113,9 +136,10 @@ def _with_mean(totals: DataFrame, halves_to_even: bool = False) -> DataFrame:
     return totals.withColumn("avg_traffic", mean)
 
 
-def _by_label(facts: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+def _by_label(facts: DataFrame, members: DataFrame, dimension: Dimension, by_id: DataFrame | None) -> DataFrame:
     """Total the facts by id before the join, so that it sees one row per id and no hot key."""
-    labelled = _totals(facts, F.col(dimension.id)).join(members, dimension.id)
+    by_id = _totals(facts, F.col(dimension.id)) if by_id is None else by_id
+    labelled = by_id.join(members, dimension.id)
     totals = labelled.groupBy(*dimension.labels).agg(
         F.sum("volume_sum").alias("volume_sum"),
         F.min("min_traffic").alias("min_traffic"),

@@ -71,9 +71,15 @@ class Star:
         return [(HOLIDAYS, self.holidays), (WEATHER, self.weather)]
 
     def highest_given_id(self) -> int:
-        """The id after which new facts are numbered, so that none gets the id of a deleted one."""
-        stored = highest_id(self.facts, "record_id")
-        return stored if self.last_id is None else max(stored, self.last_id)
+        """The id after which new facts are numbered, so that none gets the id of a deleted one.
+
+        Only a higher id can replace `last_id`, so the scan skips the row groups that have none.
+        """
+        if self.last_id is None:
+            return highest_id(self.facts, "record_id")
+        # Finding no fact counts as 0, which must not replace a negative id.
+        candidates = self.facts if self.last_id < 0 else self.facts.where(F.col("record_id") > self.last_id)
+        return max(highest_id(candidates, "record_id"), self.last_id)
 
     def wide(self, how: str = "inner") -> DataFrame:
         """The facts with their three labels. A `left` join keeps facts that point at nothing."""
