doc_range_requests: join on blocks of rows instead of single rows

Symptom: Answering range requests on 10 MB of input shuffled 223 MB.
Evidence: The final fetch wrote 202 MB of that. It shuffled a key for each of the 3.1 million answer rows, and about as many copies of documents, because every request had a salt of its own.
Fix: Requests ask for blocks of consecutive rows, sized from the mean answer, and neighbouring requests share a salt. Answer rows arise after the join, and a block is copied only where many requests want it. Nothing new is broadcast.
Effect: at 1 GB of input CPU 744 -> 443 s, shuffle 3.60 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.43 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 352 -> 143 MB; at 6 GB of input CPU 2639 -> 1049 s, shuffle 22.56 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.26 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 503 -> 319 MB; with hot keys, at 1 GB of input CPU 716 -> 437 s, shuffle 3.26 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.43 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 369 -> 136 MB.

@@ -25,7 +25,7 @@ def is_small(rows: DataFrame) -> bool:
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows to a table of any size that has one row per key.
+    """Join rows to a table of any size that has one row, or a bounded few, per key.
 
     The rows are salted by their id, so a hot key, or null, spreads over all partitions. A table
     row is copied only for the salts that ask for it.

@@ -1,8 +1,11 @@
 """Reads by time, for facts and documents alike: one at a time, or a whole table of requests."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesflow.functions.numbers import quotient
 from seriesflow.functions.times import Moment, clock_time
 from seriesflow.operators.joins import attach, lookup, stack
 from seriesflow.operators.ordering import Series, carried, from_positions, windowed
@@ -14,6 +17,8 @@ MAX_PAGE_SIZE = 200
 DOCUMENT_RANGE_SIZE = 500
 # Up to this offset, one task may be handed the rows that a page skips.
 SHALLOW_OFFSET = 1000
+# This many neighbouring ranges share one copy of a block. More mean fewer copies, but more work under one join key.
+RANGES_PER_COPY = 256
 
 _RANGE_START, _ROW, _RANGE_END = 0, 1, 2
 
@@ -123,39 +128,52 @@ def summarize_ranges(rows: DataFrame, series: Series, ranges: DataFrame, value:
 def answer_ranges(rows: DataFrame, series: Series, ranges: DataFrame, size: int) -> DataFrame:
     """The earliest `size` rows of each range request, with `position` from 1 and `truncated`.
 
-    Sorting the ends of the ranges in among the rows turns each range into a run of row numbers,
-    which an equi-join then fetches.
+    Sorting the ends of the ranges in among the rows turns each range into a run of row numbers. An
+    equi-join fetches the blocks that hold the run, so the rows of an answer arise only after the shuffle.
+    Ranges that start near each other share a salt, so a block is copied only where many ask for it.
     """
     marked, order = _with_range_ends(rows, series, ranges)
-    counted = materialize(carried(marked, order, totals={"_before": _is_row().cast("int")}))
+    totals = {"_before": _is_row().cast("int"), "_started": (F.col("_kind") == _RANGE_START).cast("int")}
+    counted = materialize(carried(marked, order, totals=totals))
     matches = F.max("_before") - F.min("_before")
-    runs = (
+    runs = materialize(
         counted.where(~_is_row())
         .groupBy("request_id", *series.keys)
         .agg(
-            F.min("_before").alias("_skip"),
-            F.least(matches, F.lit(size)).cast("int").alias("_take"),
+            F.min("_before").alias("_first"),
+            F.least(matches, F.lit(size)).cast("int").alias("_shown"),
             (matches > size).alias("truncated"),
+            quotient(F.min("_started"), RANGES_PER_COPY).alias("_copy"),
         )
+        .where("_shown > 0")
     )
-    ranked = counted.where(_is_row()).selectExpr(*rows.columns, "_before + 1 AS _rank")
-    found = _fetch_runs(ranked, series, runs.where("_take > 0"))
-    return found.select("request_id", "position", *rows.columns, "truncated")
+
+    # Larger blocks mean fewer join keys but more surplus rows at a run's ends; the root of its length balances them.
+    block_rows = math.isqrt(int(runs.agg(F.avg("_shown")).first()[0] or 1))
+    first_block = quotient(F.col("_first"), block_rows)
+    last_block = quotient(F.col("_first") + F.col("_shown") - 1, block_rows)
+    block_runs = runs.withColumns({"_skip": first_block, "_take": (last_block - first_block + 1).cast("int")})
+    block_rank = (quotient(F.col("_before"), block_rows) + 1).alias("_rank")
+    blocks = counted.where(_is_row()).select(*rows.columns, "_before", block_rank)
+
+    position = (F.col("_before") - F.col("_first") + 1).cast("int")
+    found = _fetch_runs(blocks, series, block_runs, salt_by="_copy").where(position.between(1, F.col("_shown")))
+    return found.select("request_id", position.alias("position"), *rows.columns, "truncated")
 
 
-def _fetch_runs(ranked: DataFrame, series: Series, runs: DataFrame) -> DataFrame:
-    """For each request, the `_take` rows of its series after the first `_skip` by `_rank`.
+def _fetch_runs(ranked: DataFrame, series: Series, runs: DataFrame, salt_by: str = "request_id") -> DataFrame:
+    """For each request, the rows of its series with the `_take` values of `_rank` after the first `_skip`.
 
-    Spark sizes the wanted ranks by the requests that they come from, which are hundreds of times
+    Spark sizes the wanted ranks by the requests that they come from, which are many times
     fewer. So the requests are spread out first, and the join is kept from broadcasting. It is salted,
-    since most requests may ask for the same few rows.
+    since most requests may ask for the same few rows. Requests that agree in `salt_by` share their copies.
     """
     wanted = (
         runs.repartition(shuffle_partitions(runs.sparkSession), "request_id")
         .withColumn("position", F.explode(F.sequence(F.lit(1), "_take")))
         .withColumn("_rank", F.col("_skip") + F.col("position"))
     )
-    return lookup(wanted.hint("merge"), ranked, [*series.keys, "_rank"], ["request_id"], "inner")
+    return lookup(wanted.hint("merge"), ranked, [*series.keys, "_rank"], [salt_by], "inner")
 
 
 def _from_one_end(rows: DataFrame, series: Series, count: int, last: bool) -> DataFrame:
